@@ -10,6 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions.numbers import using
+
 TAG = "$"
 DAMAGE_FIELD = "_damage"
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": DAMAGE_FIELD}
@@ -19,14 +21,26 @@ _DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _NON_FINITE_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
 
 
-def tag_strings(json_text: Column) -> Column:
-    return F.regexp_replace(json_text, f'"{_STRING_REST}', f'"\\{TAG}$1')
+def parse_tagged(json_text: Column, json_schema: str) -> Column:
+    """Parse a text with its strings tagged; null unless it is exactly one valid JSON value of that type.
+
+    On its own, ``from_json`` salvages the start of a broken text and ignores whatever follows a complete one.
+    Inside an envelope both show as damage.
+    """
+    tagged = F.regexp_replace(json_text, f'"{_STRING_REST}', f'"\\{TAG}$1')
+    envelope = F.concat(F.lit('{"content":['), tagged, F.lit('],"closed":true}'))
+    schema = f"content array<{json_schema}>, closed boolean, {DAMAGE_FIELD} string"
+
+    def content(opened):
+        is_whole = opened[DAMAGE_FIELD].isNull() & opened["closed"] & (F.size(opened["content"]) == 1)
+        return F.when(is_whole, F.get(opened["content"], 0))
+
+    return using(F.from_json(envelope, schema, STRICT_JSON), content)
 
 
-def tagged_schema(names: Iterable[str], *untagged: str) -> str:
+def tagged_schema(names: Iterable[str]) -> str:
     """Type of a struct that takes the named fields of a tagged object as text."""
-    fields = [*(TAG + name for name in names), *untagged]
-    return f"struct<{', '.join(f'`{field}`: string' for field in fields)}>"
+    return f"struct<{', '.join(f'`{TAG}{name}`: string' for name in names)}>"
 
 
 def untag(tagged: Column) -> Column:
@@ -41,7 +55,7 @@ def as_text(tagged: Column) -> Column:
 
 def as_number(tagged: Column, number_type: str) -> Column:
     """The value of a bare number, NaN and the infinities included; null for every other type."""
-    return F.translate(tagged, '"', "").try_cast(number_type)
+    return F.when(~tagged.startswith(TAG), F.btrim(tagged, F.lit('"')).try_cast(number_type))
 
 
 def as_quoted_decimal(tagged: Column, number_type: str) -> Column:

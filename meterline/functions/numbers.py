@@ -1,6 +1,7 @@
 """Arithmetic on meter values."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,15 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression(value)``, with the value computed once however often the expression names it."""
+    return F.transform(F.array(value), expression)[0]
+
+
+def or_zero(value: Column | str) -> Column:
+    return F.coalesce(value, F.lit(0))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
     return F.abs(value) < math.inf
@@ -51,6 +61,7 @@ def array_median(values: Column | str) -> Column:
     """Median of the non-null numbers of a short array; null if there are none."""
 
     def middle(ordered):
-        return midpoint(F.get(ordered, F.shiftright(F.size(ordered) - 1, 1)), F.get(ordered, F.shiftright(F.size(ordered), 1)))
+        size = F.size(ordered)
+        return midpoint(F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1)))
 
-    return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]
+    return using(F.sort_array(F.array_compact(values)), middle)

@@ -56,8 +56,13 @@ def utc_date(seconds: Column | str) -> Column:
 
 
 def epoch_text(seconds: Column | str) -> Column:
-    """The stored form of a time: seven decimals, and the text ``null`` for a missing one."""
-    return F.format_string(EPOCH_FORMAT, seconds)
+    """The stored form of a time: seven decimals, and the text ``null`` for a missing one.
+
+    For ordinary times a decimal gives the same digits as the formatter, at less than half the cost.
+    """
+    seconds = column(seconds)
+    as_decimal = seconds.try_cast("decimal(18, 7)").cast("string")
+    return F.when(seconds.between(1, EPOCH_LIMIT), as_decimal).otherwise(F.format_string(EPOCH_FORMAT, seconds))
 
 
 def whole_epoch_text(seconds: Column) -> Column:

@@ -4,9 +4,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.numbers import or_zero
 from meterline.functions.times import QUARTER_HOUR, floor_to
 from meterline.models.linear import clipped, product_sums, robust_scale, weighted_sum
-from meterline.operators.ordered import along, before
+from meterline.operators.folds import before
+from meterline.operators.ordered import Ordering
 from meterline.operators.readings import slot_means
 from meterline.schemas import SERIES
 from meterline.sources.folders import materialize
@@ -72,19 +74,19 @@ def score_anomalies(readings: DataFrame) -> DataFrame:
     products = product_sums(tamed, tamed.columns)[0]
     covariance = products[:-1, :-1] / max(products[-1, -1], 1) + 0.1 * np.eye(len(TRAITS))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    largest = F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS])
     scored = traits.select(
         *SERIES,
         "quarter_start",
         "readings",
         F.sqrt(sum(F.pow(weighted_sum(TRAITS, axis), 2) for axis in whitening)).alias("anomaly_score"),
-        F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS])["name"].alias(
-            "main_trait"
-        ),
-    ).withColumn("normality", -F.col("anomaly_score"))
+        largest["name"].alias("main_trait"),
+    ).withColumns({"normality": -F.col("anomaly_score"), "one": F.lit(1)})
 
-    ranked = along(scored, [], ["normality", *SERIES, "quarter_start"], {"ahead": before(F.sum, F.lit(1).cast("long"))})
     return (
-        ranked.withColumn("anomaly_rank", F.coalesce("ahead", F.lit(0)) + 1)
+        Ordering.sampled(scored, [], ["normality", *SERIES, "quarter_start"], traits.count())
+        .along(scored, ahead=before(F.sum, "one"))
+        .withColumn("anomaly_rank", or_zero("ahead") + 1)
         .withColumn("series_rank", F.min("anomaly_rank").over(Window.partitionBy(*SERIES)))
-        .drop("normality", "ahead")
+        .drop("normality", "one", "ahead")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.times import CADENCE, DAY
-from meterline.operators.readings import slot_means
+from meterline.operators.readings import slot_means, with_day
 from meterline.schemas import SERIES
 
 
@@ -13,7 +13,7 @@ def _adjacent_pairs(readings: DataFrame) -> DataFrame:
     in_day = Window.partitionBy(*SERIES, "day").orderBy("slot")
     is_adjacent = F.lag("slot").over(in_day) == F.col("slot") - CADENCE
     return (
-        slot_means(readings)
+        with_day(slot_means(readings))
         .withColumn("day", F.explode(F.sequence("day", F.floor((F.col("slot") + CADENCE) / DAY))))
         .select(*SERIES, "day", F.when(is_adjacent, F.lag("value").over(in_day)).alias("x"), F.col("value").alias("y"))
         .where(F.col("x").isNotNull())

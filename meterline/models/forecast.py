@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from meterline.functions.numbers import array_median
 from meterline.functions.times import floor_to
 from meterline.models.linear import clipped, product_sums, ridge_weights, robust_scale, weighted_sum
-from meterline.operators.ordered import exact_medians, with_neighbours
-from meterline.operators.readings import usable, with_day
+from meterline.operators.ordered import Ordering, exact_medians
+from meterline.operators.readings import usable
 from meterline.operators.rows import with_costly_column
 from meterline.schemas import SERIES
 from meterline.sources.folders import materialize
@@ -23,8 +23,10 @@ def _intervals(readings: DataFrame) -> DataFrame:
     sums = {}
     for seconds in CLOSING_SECONDS:
         is_closing = F.col("t") >= F.col("interval_start") + INTERVAL - seconds
-        sums |= {f"sum_{seconds}": F.when(is_closing, F.col("value")), f"count_{seconds}": is_closing.cast("int")}
-    return exact_medians(values, [*SERIES, "interval_start"], "value", sums).select(
+        sums[f"sum_{seconds}"] = F.when(is_closing, F.col("value").cast("double"))
+        sums[f"count_{seconds}"] = is_closing.cast("int")
+    by_value = Ordering.sampled(values, [*SERIES, "interval_start"], ["value"], readings.count())
+    return exact_medians(values, by_value, sums).select(
         *SERIES,
         "interval_start",
         F.col("median").alias("level"),
@@ -46,7 +48,7 @@ def forecast_next_interval(readings: DataFrame, test_one_in: int = 5) -> DataFra
 
     level, scale, upcoming = F.col("level"), F.col("scale"), F.col("later")[0]
     item = F.struct("interval_start", "level")
-    pairs = with_neighbours(with_day(intervals, "interval_start"), SERIES, ["interval_start"], item, EARLIER_LEVELS, "day")
+    pairs = Ordering(SERIES, ["interval_start"]).with_neighbours(intervals, item, EARLIER_LEVELS)
     pairs = pairs.where(upcoming["interval_start"] == F.col("interval_start") + INTERVAL)
     variation = F.array_append(F.transform("earlier.level", lambda earlier: F.abs(earlier - level)), F.col("spread"))
     known = [F.col("earlier.level")[index] for index in range(EARLIER_LEVELS)]

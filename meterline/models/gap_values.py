@@ -1,42 +1,73 @@
-"""Values for holes, learned from the fleet."""
+"""Values for single slots, learned from how the fleet's known values relate to their neighbours."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import array_median, midpoint
-from meterline.functions.times import CADENCE, floor_to
-from meterline.models.linear import clipped, fold_of, product_sums, ridge_weights, robust_scale, weighted_sum
-from meterline.models.shapes import assign_clusters, load_profiles
-from meterline.operators.joins import join_on
-from meterline.operators.ordered import with_neighbours
-from meterline.operators.readings import median_levels, slot_grid, slot_means
-from meterline.operators.rows import repeat, with_costly_column
+from meterline.functions.numbers import clamp, midpoint, or_zero, whole_quotient
+from meterline.functions.times import CADENCE
+from meterline.models.linear import clipped, fold_of, product_sums, ridge_weights, robust_scale
+from meterline.operators.readings import slot_means, slot_ordering
+from meterline.operators.rows import repeat
 from meterline.schemas import SERIES
 from meterline.sources.folders import materialize
 
 REACH = 3
 FOLDS = 5
-PATTERN_SECONDS = 300
-MIN_FITTED_INTERVALS = 6
 
+_SIDES = ("earlier", "later")
+_NEIGHBOURS = [f"{side}_{rank}" for side in _SIDES for rank in range(REACH)]
 _FEATURES = [f"{kind}_{rank}" for rank in range(REACH) for kind in ("plain", "near")]
 
 
+def _neighbourhoods(readings: DataFrame) -> DataFrame:
+    """Each occupied slot that has a later one, with the value and the slot of each of ``_NEIGHBOURS``."""
+    slots = slot_ordering(readings).with_neighbours(slot_means(readings), F.struct("slot", "value"), REACH)
+    columns = {}
+    for side in _SIDES:
+        for rank in range(REACH):
+            columns[f"{side}_{rank}"] = F.col(side)[rank]["value"]
+            columns[f"{side}_{rank}_slot"] = F.col(side)[rank]["slot"]
+    return slots.withColumns(columns).where(F.col("later_0").isNotNull()).select(*SERIES, "slot", "value", *columns)
+
+
+def _typical(values: dict[str, Column]) -> Column:
+    """The mean of both sides' medians of a figure per neighbour; a side short of neighbours gives its nearest."""
+    medians = []
+    for side in _SIDES:
+        nearest, second, third = (values[f"{side}_{rank}"] for rank in range(REACH))
+        third = F.coalesce(third, nearest)
+        medians.append(clamp(nearest, F.least(second, third), F.greatest(second, third)))
+    return midpoint(*medians)
+
+
 def _with_features(slots: DataFrame) -> DataFrame:
-    """Describe each slot by its ``earlier`` and ``later`` neighbours alone, relative to their median."""
+    """Describe each inner slot by its neighbours alone, relative to their ``centre`` and ``scale``."""
     centre, scale = F.col("centre"), F.col("scale")
-    values = F.concat("earlier.value", "later.value")
-    spread = array_median(F.transform(values, lambda value: F.abs(value - centre)))
-    slots = with_costly_column(slots, "centre", array_median(values))
-    slots = with_costly_column(slots, "scale", robust_scale(spread, centre))
+    spread = _typical({name: F.abs(F.col(name) - centre) for name in _NEIGHBOURS})
     features = {}
     for rank in range(REACH):
-        pair = [F.col(side)[rank] for side in ("earlier", "later")]
-        deviation = [clipped(neighbour["value"] - centre, scale) for neighbour in pair]
-        nearness = [F.coalesce(CADENCE / F.abs(neighbour["slot"] - F.col("slot")), F.lit(0.0)) for neighbour in pair]
+        pair = [f"{side}_{rank}" for side in _SIDES]
+        deviation = [clipped(F.col(name) - centre, scale) for name in pair]
+        nearness = [or_zero(CADENCE / F.abs(F.col(f"{name}_slot") - F.col("slot"))) for name in pair]
         features[f"plain_{rank}"] = deviation[0] + deviation[1]
         features[f"near_{rank}"] = deviation[0] * nearness[0] + deviation[1] * nearness[1]
-    return slots.withColumns(features)
+    return (
+        slots.where(F.col("earlier_0").isNotNull())
+        .withColumn("centre", _typical({name: F.col(name) for name in _NEIGHBOURS}))
+        .withColumn("scale", robust_scale(spread, centre))
+        .withColumns(features | {"fold": fold_of("device_id", FOLDS)})
+    )
+
+
+def _with_empty_slots(occupied: DataFrame) -> DataFrame:
+    """Add the empty slots. Each has the neighbours of the occupied one before it, which becomes the nearest."""
+    is_occupied = F.col("step") == 0
+    moved = {"slot": F.col("slot") + F.col("step") * CADENCE, "value": F.when(is_occupied, F.col("value"))}
+    for own, suffix in (("value", ""), ("slot", "_slot")):
+        chain = [own, *[f"earlier_{rank}{suffix}" for rank in range(REACH)]]
+        for nearer, name in zip(chain, chain[1:]):
+            moved[name] = F.when(is_occupied, F.col(name)).otherwise(F.col(nearer))
+    return repeat(occupied, whole_quotient(F.col("later_0_slot") - F.col("slot"), CADENCE), "step").withColumns(moved)
 
 
 def learn_gap_values(readings: DataFrame) -> DataFrame:
@@ -45,80 +76,16 @@ def learn_gap_values(readings: DataFrame) -> DataFrame:
     A linear model weighs the three nearest occupied slots on each side by rank and distance. Each meter gets
     the model trained on the other folds of meters, so the errors on occupied slots are honest.
     """
-    neighbourhoods = with_neighbours(slot_means(readings), SERIES, ["slot"], F.struct("slot", "value"), REACH, "day")
-    left, right = F.col("earlier")[0], F.col("later")[0]
-    occupied = neighbourhoods.where(right.isNotNull()).select(*SERIES, "slot", "value", "earlier", "later")
-    fold = fold_of("device_id", FOLDS)
-
-    examples = _with_features(occupied.where(left.isNotNull()))
-    examples = examples.withColumn("target", clipped(F.col("value") - F.col("centre"), F.col("scale")))
-    products = product_sums(examples, [*_FEATURES, "target"], fold, FOLDS)
-    models = [ridge_weights(products[[other for other in range(FOLDS) if other != own]].sum(axis=0)) for own in range(FOLDS)]
-
-    # An empty slot has the neighbours of the occupied one before it, which itself becomes the nearest.
-    is_occupied = F.col("step") == 0
-    shifted = F.slice(F.array_prepend("earlier", F.struct("slot", "value")), 1, REACH)
-    slots = repeat(occupied, F.floor((right["slot"] - F.col("slot")) / CADENCE), "step").select(
-        *SERIES,
-        (F.col("slot") + F.col("step") * CADENCE).alias("slot"),
-        F.when(is_occupied, F.col("value")).alias("actual"),
-        F.when(is_occupied, F.col("earlier")).otherwise(shifted).alias("earlier"),
-        "later",
-    )
-    correction = F.coalesce(*[F.when(fold == own, weighted_sum(_FEATURES, model)) for own, model in enumerate(models)])
-    return _with_features(slots.where(left.isNotNull())).select(
-        *SERIES,
-        "slot",
-        "actual",
-        midpoint(left["value"], right["value"]).alias("midpoint"),
-        (F.col("centre") + F.col("scale") * correction).alias("estimate"),
-    )
-
-
-def _load_patterns(levels: DataFrame) -> DataFrame:
-    """Per cluster of load shapes and interval, the mean standardised level of the members that reported."""
-    clusters = assign_clusters(load_profiles(levels)).select(*SERIES, "mean", "deviation", "cluster_id")
-    return (
-        join_on(levels, clusters, SERIES)
-        .groupBy(F.col("cluster_id").alias("pattern_id"), "interval_start")
-        .agg(F.avg((F.col("level") - F.col("mean")) / F.col("deviation")).alias("shape"))
-    )
-
-
-def fill_outages_from_fleet(readings: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
-    """An ``estimate`` for every empty slot of a long outage, beside the ``midpoint`` that the cleaner would use.
-
-    Each series is regressed on the fleet's load pattern that fits its own readings best, with ``fit`` as the
-    share of variance explained, and follows that pattern through the outage. Where no pattern fits or none of
-    its meters reported, ``pattern_id`` is null and the estimate is the midpoint.
-    """
-    levels = materialize(median_levels(readings, PATTERN_SECONDS))
-    patterns = materialize(_load_patterns(levels))
-    best_fits = (
-        levels.join(patterns, "interval_start")
-        .groupBy(*SERIES, "pattern_id")
-        .agg(
-            F.count("*").alias("intervals"),
-            F.regr_r2("level", "shape").alias("fit"),
-            F.regr_slope("level", "shape").alias("slope"),
-            F.regr_intercept("level", "shape").alias("intercept"),
-        )
-        .where((F.col("intervals") >= MIN_FITTED_INTERVALS) & (F.col("slope") > 0))
-        .groupBy(*SERIES)
-        .agg(F.max(F.struct("fit", "pattern_id", "slope", "intercept")).alias("best"))
-        .select(*SERIES, "best.*")
-    )
-    outages = (
-        slot_grid(slot_means(readings))
-        .where((F.col("span") > longer_than_seconds) & (F.col("age") > 0))
-        .withColumn("interval_start", floor_to("slot", PATTERN_SECONDS))
-    )
-    matched = join_on(outages, best_fits, SERIES, "left").join(patterns, ["pattern_id", "interval_start"], "left")
-    flat, has_shape = midpoint("value", "next_value"), F.col("shape").isNotNull()
-    return matched.select(
+    occupied = materialize(_neighbourhoods(readings))
+    centre, scale = F.col("centre"), F.col("scale")
+    examples = _with_features(occupied).withColumn("target", clipped(F.col("value") - centre, scale))
+    products = product_sums(examples, [*_FEATURES, "target"], F.col("fold"), FOLDS)
+    models = [ridge_weights(sum(products[other] for other in range(FOLDS) if other != own)) for own in range(FOLDS)]
+    correction = sum(F.col(name) * F.lit(list(by_fold))[F.col("fold")] for name, *by_fold in zip(_FEATURES, *models))
+    return _with_features(_with_empty_slots(occupied)).select(
         *SERIES,
         "slot",
-        F.coalesce(F.col("intercept") + F.col("slope") * F.col("shape"), flat).alias("estimate"),
-        flat.alias("midpoint"),
-        *[F.when(has_shape, F.col(name)).alias(name) for name in ("pattern_id", "fit")],
+        F.col("value").alias("actual"),
+        midpoint("earlier_0", "later_0").alias("midpoint"),
+        (centre + scale * correction).alias("estimate"),
     )

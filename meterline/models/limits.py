@@ -10,14 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_finite
+from meterline.functions.numbers import is_finite, using
 from meterline.operators.joins import fits_broadcast, join_on
 from meterline.schemas import SERIES
-from meterline.session import PIECE_ROWS, setting
+from meterline.session import MIN_PIECE_ROWS, setting
 from meterline.sources.folders import materialize
 
 TOLERANCE = 1e-9
-PIECES_PER_ARRAY = 5
 
 
 def derive_range_limits(readings: DataFrame, sigmas: float = 3, max_steps: int = 20) -> DataFrame:
@@ -28,7 +27,7 @@ def derive_range_limits(readings: DataFrame, sigmas: float = 3, max_steps: int =
     tally = materialize(
         readings.where(is_finite("value")).groupBy(*SERIES, F.col("value").cast("double").alias("value")).count()
     )
-    most_gathered = PIECES_PER_ARRAY * setting(readings.sparkSession, PIECE_ROWS)
+    most_gathered = setting(readings.sparkSession, MIN_PIECE_ROWS)
     large = materialize(tally.groupBy(*SERIES).count().where(F.col("count") > most_gathered).select(*SERIES))
     if large.isEmpty():
         states = _clip_gathered(tally, sigmas, max_steps)
@@ -88,20 +87,15 @@ def _clip_gathered(tally: DataFrame, sigmas: float, max_steps: int) -> DataFrame
         def advance(sums):
             mean = sums["total"] / sums["kept"]
             variance = total(lambda value: (value - mean) * (value - mean)) / sums["kept"]
-            return _using(variance, lambda known: _next_state(state, sums["kept"], mean, known, sigmas))
+            return using(variance, lambda known: _next_state(state, sums["kept"], mean, known, sigmas))
 
         sums = F.struct(total(lambda value: 1).alias("kept"), total(lambda value: value).alias("total"))
-        return F.when(state["is_stable"], state).otherwise(_using(sums, advance))
+        return F.when(state["is_stable"], state).otherwise(using(sums, advance))
 
     series = tally.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("entries"))
     return series.select(*SERIES, F.aggregate(F.sequence(F.lit(0), F.lit(max_steps)), _unclipped(), step).alias("state"))
 
 
-def _using(value: Column, expression) -> Column:
-    """``expression(value)``, with the value computed once however often the expression names it."""
-    return F.transform(F.array(value), expression)[0]
-
-
 def _clip_spread(tally: DataFrame, series: DataFrame, share, sigmas: float, max_steps: int) -> DataFrame:
     state, value, count = F.col("state"), F.col("value"), F.col("count")
     states = series.withColumn("state", _unclipped())

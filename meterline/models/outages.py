@@ -1,0 +1,64 @@
+"""Long outages, reconstructed from the meters that kept reporting."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meterline.functions.numbers import midpoint
+from meterline.functions.times import CADENCE, floor_to
+from meterline.models.shapes import assign_clusters, load_profiles
+from meterline.operators.joins import join_on
+from meterline.operators.readings import median_levels, slot_grid, slot_steps
+from meterline.schemas import SERIES
+from meterline.sources.folders import materialize
+
+PATTERN_SECONDS = 300
+MIN_FITTED_INTERVALS = 6
+
+
+def _load_patterns(levels: DataFrame) -> DataFrame:
+    """Per cluster of load shapes and interval, the mean standardised level of the members that reported."""
+    clusters = assign_clusters(load_profiles(levels)).select(*SERIES, "mean", "deviation", "cluster_id")
+    return (
+        join_on(levels, clusters, SERIES)
+        .groupBy(F.col("cluster_id").alias("pattern_id"), "interval_start")
+        .agg(F.avg((F.col("level") - F.col("mean")) / F.col("deviation")).alias("shape"))
+    )
+
+
+def fill_outages_from_fleet(readings: DataFrame, longer_than_seconds: int = 600) -> DataFrame:
+    """An ``estimate`` for every empty slot of a long outage, beside the ``midpoint`` that the cleaner would use.
+
+    Each series is regressed on the fleet's load pattern that fits its own readings best, with ``fit`` as the
+    share of variance explained, and follows that pattern through the outage. Where no pattern fits or none of
+    its meters reported, ``pattern_id`` is null and the estimate is the midpoint.
+    """
+    levels = materialize(median_levels(readings, PATTERN_SECONDS))
+    patterns = materialize(_load_patterns(levels))
+    best_fits = (
+        levels.join(patterns, "interval_start")
+        .groupBy(*SERIES, "pattern_id")
+        .agg(
+            F.count("*").alias("intervals"),
+            F.regr_r2("level", "shape").alias("fit"),
+            F.regr_slope("level", "shape").alias("slope"),
+            F.regr_intercept("level", "shape").alias("intercept"),
+        )
+        .where((F.col("intervals") >= MIN_FITTED_INTERVALS) & (F.col("slope") > 0))
+        .groupBy(*SERIES)
+        .agg(F.max(F.struct("fit", "pattern_id", "slope", "intercept")).alias("best"))
+        .select(*SERIES, "best.*")
+    )
+    outages = (
+        slot_grid(slot_steps(readings).where(F.col("steps") * CADENCE > longer_than_seconds))
+        .where(F.col("step") > 0)
+        .withColumn("interval_start", floor_to("slot", PATTERN_SECONDS))
+    )
+    matched = join_on(outages, best_fits, SERIES, "left").join(patterns, ["pattern_id", "interval_start"], "left")
+    flat, has_shape = midpoint("value", "next_value"), F.col("shape").isNotNull()
+    return matched.select(
+        *SERIES,
+        "slot",
+        F.coalesce(F.col("intercept") + F.col("slope") * F.col("shape"), flat).alias("estimate"),
+        flat.alias("midpoint"),
+        *[F.when(has_shape, F.col(name)).alias(name) for name in ("pattern_id", "fit")],
+    )

@@ -12,11 +12,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import clamp, interpolate
+from meterline.functions.numbers import clamp, interpolate, or_zero
 from meterline.functions.times import CADENCE
-from meterline.operators.ordered import along, before
-from meterline.operators.readings import slot_means
-from meterline.operators.rows import repeat
+from meterline.operators.folds import before
+from meterline.operators.readings import slot_grid, slot_means, slot_ordering
 from meterline.schemas import SERIES
 
 # The functions that run in tasks travel with them, so executors need no copy of this package.
@@ -72,18 +71,22 @@ def fill_smooth_curve(readings: DataFrame, stiffness: float = 10, block_size: in
             block = block.append_column(name, pa.array(values))
         return block
 
-    ranked = along(slot_means(readings), SERIES, ["slot"], {"rank": before(F.sum, F.lit(1).cast("long"))}, block="day")
-    rank = F.coalesce("rank", F.lit(0))
-    reached = F.sequence(F.floor(F.greatest(rank - overlap, F.lit(0)) / block_size), F.floor((rank + overlap) / block_size))
-    blocks = ranked.withColumn("block", F.explode(reached))
-    blocks = blocks.select(*SERIES, "block", "slot", "value", (F.floor(rank / block_size) == F.col("block")).alias("is_own"))
+    slots = slot_means(readings).withColumn("one", F.lit(1))
+    rank = or_zero("rank")
+    first, own, last = (F.floor(F.greatest(rank + shift, F.lit(0)) / block_size) for shift in (-overlap, 0, overlap))
+    blocks = (
+        slot_ordering(readings)
+        .along(slots, rank=before(F.sum, "one"))
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .select(*SERIES, "block", "slot", "value", (F.col("block") == own).alias("is_own"))
+    )
     schema = f"{blocks.schema.toDDL()}, fitted double, next_fitted double, steps bigint"
     solved = blocks.groupBy(*SERIES, "block").applyInArrow(fit_block, schema).where("is_own").drop("block", "is_own")
 
     step = F.col("step")
-    return repeat(solved, "steps", "step").select(
+    return slot_grid(solved).select(
         *SERIES,
-        (F.col("slot") + step * CADENCE).alias("slot"),
+        "slot",
         F.when(step == 0, F.col("value")).alias("value"),
         interpolate("fitted", "next_fitted", step / F.col("steps")).alias("fitted"),
     )

@@ -5,17 +5,31 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_finite, is_true
+from meterline.functions.numbers import is_finite, or_zero
 from meterline.functions.times import CADENCE, HOUR, MINUTE, floor_to
 from meterline.operators.cleaning import is_gap
 from meterline.operators.components import connected_components
-from meterline.operators.ordered import along, before, exact_medians, following, previous
-from meterline.operators.readings import slot_means, timed, with_day, with_time
+from meterline.operators.folds import before, following, previous
+from meterline.operators.ordered import Ordering, exact_medians
+from meterline.operators.readings import timed, usable, with_time
+from meterline.operators.rows import repeat_in_place
 from meterline.schemas import SERIES
 from meterline.sources.folders import materialize
 
 SLOTS_PER_HOUR = HOUR // CADENCE
 
+# Which slots of ten minutes are occupied fits into the bits of one integer.
+SLOTS_PER_MASK = 60
+MASK_SECONDS = SLOTS_PER_MASK * CADENCE
+
+
+def _occupancy(timed_readings: DataFrame) -> DataFrame:
+    """Per series and ten minutes from ``mask_start``: the ``readings``, and a ``mask`` of the slots they occupy."""
+    place = (F.floor(F.col("t") / CADENCE) % SLOTS_PER_MASK).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    masks = timed_readings.groupBy(*SERIES, floor_to("t", MASK_SECONDS).alias("mask_start"))
+    return masks.agg(F.count("*").alias("readings"), F.bit_or(bit).alias("mask"))
+
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The instants at which a series has several rows; ``is_conflict`` if their finite values differ."""
@@ -41,17 +55,18 @@ def series_completeness(readings: DataFrame) -> DataFrame:
 
     Each series is given the fleet's hours from one array, whose length the calendar bounds.
     """
-    in_hour = Window.partitionBy(*SERIES, "hour_start").orderBy("slot")
-    index = F.floor((F.col("slot") - F.col("hour_start")) / CADENCE)
+    masks = [
+        F.max(F.when(F.col("mask_start") % HOUR == second, F.col("mask")).otherwise(0))
+        for second in reversed(range(0, HOUR, MASK_SECONDS))
+    ]
+    holes = F.split(F.concat(*[F.lpad(F.bin(mask), SLOTS_PER_MASK, "0") for mask in masks]), "1+")
     reported = materialize(
-        slot_means(readings)
-        .withColumn("hour_start", floor_to("slot", HOUR))
-        .withColumn("hole_before", index - F.coalesce(F.lag(index).over(in_hour) + 1, F.lit(0)))
-        .groupBy(*SERIES, "hour_start")
+        _occupancy(usable(readings))
+        .groupBy(*SERIES, floor_to("mask_start", HOUR).alias("hour_start"))
         .agg(
             F.sum("readings").alias("readings"),
-            F.count("*").alias("occupied_slots"),
-            F.greatest(F.max("hole_before"), SLOTS_PER_HOUR - 1 - F.max(index)).alias("longest_hole"),
+            F.sum(F.bit_count("mask")).alias("occupied_slots"),
+            F.length(F.array_max(holes)).cast("long").alias("longest_hole"),
         )
     )
     hours = reported.select("hour_start").distinct().agg(F.collect_list("hour_start")).scalar()
@@ -72,14 +87,15 @@ def series_completeness(readings: DataFrame) -> DataFrame:
 
 def cadence_profile(readings: DataFrame) -> DataFrame:
     """Per series, the steps between its distinct times, and how many gaps are only clock jitter."""
-    times = timed(readings).select(*SERIES, "t").distinct()
-    pairs = along(times, SERIES, ["t"], {"next": following("t")}).where(F.col("next").isNotNull())
-    steps = materialize(
-        pairs.select(*SERIES, (F.col("next") - F.col("t")).alias("step"), is_gap(F.col("t"), F.col("next")).alias("gap"))
-    )
-    is_jitter = F.col("gap") & (F.col("step") < 1.5 * CADENCE)
-    counts = {"gaps": F.col("gap").cast("int"), "jitter_gaps": is_jitter.cast("int")}
-    return exact_medians(steps, SERIES, "step", counts).select(
+    times = timed(readings).select(*SERIES, "t")
+    by_time = Ordering.sampled(times, SERIES, ["t"], readings.count())
+    pairs = by_time.along(by_time.counted(times), next=following("t"))
+    steps = pairs.withColumn("step", F.col("next") - F.col("t")).where(F.col("step") > 0)
+    gap = is_gap(F.col("t"), F.col("next"))
+    counts = {"gaps": gap.cast("int"), "jitter_gaps": (gap & (F.col("step") < 1.5 * CADENCE)).cast("int")}
+    # Steps add up to the series' span, so a dense series has few different ones: merging them needs no cuts.
+    by_step = Ordering(SERIES, ["step"], has_crowds=not by_time.is_even)
+    return exact_medians(steps, by_step, counts).select(
         *SERIES,
         F.col("count").alias("step_count"),
         *[F.col(name).alias(f"{name}_step") for name in ("min", "median", "max")],
@@ -122,12 +138,23 @@ def series_roll_call(readings: DataFrame, rules: DataFrame, silent_after_seconds
 
 def _fleet_attendance(readings: DataFrame) -> DataFrame:
     """Per occupied slot: the series ``present`` in it, and how many have their first or last slot there."""
-    slots = timed(readings).select(*SERIES, floor_to("t", CADENCE).alias("slot")).distinct()
-    spans = slots.groupBy(*SERIES).agg(F.min("slot").alias("starting"), F.max("slot").alias("ending"))
-    events = spans.unpivot([], ["starting", "ending"], "event", "slot")
-    events = events.unionByName(slots.select(F.lit("present").alias("event"), "slot"))
-    return events.groupBy("slot").agg(
-        *[F.count_if(F.col("event") == event).alias(event) for event in ("present", "starting", "ending")]
+    in_series = Window.partitionBy(*SERIES).orderBy("mask_start")
+    mask, place = F.col("mask"), F.col("place")
+    masks = _occupancy(timed(readings)).withColumns(
+        {
+            "first_place": F.when(F.lag(mask).over(in_series).isNull(), F.bit_count(mask.bitwiseXOR(mask - 1)) - 1),
+            "last_place": F.when(F.lead(mask).over(in_series).isNull(), F.length(F.bin(mask)) - 1),
+        }
+    )
+    return (
+        repeat_in_place(masks, F.lit(SLOTS_PER_MASK), "place")
+        .where(F.bit_get(mask, place.cast("int")) == 1)
+        .groupBy((F.col("mask_start") + place * CADENCE).alias("slot"))
+        .agg(
+            F.count("*").alias("present"),
+            F.count_if(place == F.col("first_place")).alias("starting"),
+            F.count_if(place == F.col("last_place")).alias("ending"),
+        )
     )
 
 
@@ -137,26 +164,27 @@ def fleet_outages(readings: DataFrame, one_in: int = 10) -> DataFrame:
     A series is expected from its first slot to its last, so a running sum of starts and ends gives the number
     without generating any empty slot. Each occupied slot then stands for itself and the empty stretch after it.
     """
-    folds = {"carried": before(F.sum, F.col("starting") - F.col("ending")), "next": following("slot")}
-    slots = along(with_day(materialize(_fleet_attendance(readings))), [], ["slot"], folds, block="day")
-    expected = F.coalesce("carried", F.lit(0)) + F.col("starting")
+    attendance = materialize(_fleet_attendance(readings).withColumn("change", F.col("starting") - F.col("ending")))
+    by_slot = Ordering.sampled(attendance, [], ["slot"], attendance.count())
+    slots = by_slot.along(attendance, carried=before(F.sum, "change"), next=following("slot"))
+    expected = or_zero("carried") + F.col("starting")
     slot_end = F.col("slot") + CADENCE
 
     def stretch(start, end, expected, present):
         missing = (expected - present) * F.floor((end - start) / CADENCE)
         is_down = present * one_in < expected
-        return F.struct(start.alias("start"), end.alias("end"), is_down.alias("is_down"), missing.alias("missing"))
+        return F.struct(start.alias("slot"), end.alias("end"), is_down.alias("is_down"), missing.alias("missing"))
 
     occupied = stretch(F.col("slot"), slot_end, expected, F.col("present"))
     empty = stretch(slot_end, F.col("next"), expected - F.col("ending"), F.lit(0))
-    stretches = slots.select("day", F.inline(F.array(occupied, empty))).where(F.col("end") > F.col("start"))
-    up_until = previous(F.when(~F.col("is_down"), F.col("end")))
+    stretches = slots.select(F.inline(F.array(occupied, empty))).where(F.col("end") > F.col("slot"))
+    stretches = stretches.withColumn("up_end", F.when(~F.col("is_down"), F.col("end")))
     return (
-        along(stretches, [], ["start"], {"up_until": up_until}, block="day")
+        by_slot.along(stretches, up_until=previous("up_end"))
         .where("is_down")
         .groupBy("up_until")
         .agg(
-            F.min("start").alias("outage_start"),
+            F.min("slot").alias("outage_start"),
             F.max("end").alias("outage_end"),
             F.sum("missing").alias("missing_readings"),
         )
@@ -165,15 +193,18 @@ def fleet_outages(readings: DataFrame, one_in: int = 10) -> DataFrame:
 
 
 def device_outages(readings: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
-    """One row per long silence of a device, on all its signals, with the times ``start`` and ``end`` around it."""
+    """One row per long silence of a device, on all its signals, with the times ``start`` and ``end`` around it.
+
+    No such silence fits within a period of that length, so each period is reduced to its first and last time.
+    """
     spans = (
         timed(readings)
         .where(F.col("device_id").isNotNull())
         .groupBy("device_id", floor_to("t", longer_than_seconds).alias("slot"))
         .agg(F.min("t").alias("first"), F.max("t").alias("start"))
     )
-    pairs = along(with_day(spans), ["device_id"], ["slot"], {"end": following("first")}, block="day")
-    return pairs.where(is_true(F.col("end") - F.col("start") > longer_than_seconds)).select("device_id", "start", "end")
+    pairs = spans.withColumn("end", F.lead("first").over(Window.partitionBy("device_id").orderBy("slot")))
+    return pairs.where(F.col("end") - F.col("start") > longer_than_seconds).select("device_id", "start", "end")
 
 
 def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
@@ -193,5 +224,5 @@ def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFr
         .withColumn("group_id", F.coalesce("root", "device_id"))
     )
     others = groups.groupBy(F.col("root").alias("group_id")).count()
-    size = F.coalesce("count", F.lit(0)) + 1
+    size = or_zero("count") + 1
     return devices.join(others, "group_id", "left").select("device_id", "outages", "group_id", size.alias("group_size"))

@@ -7,13 +7,14 @@ from meterline.functions import json_values as J
 from meterline.functions.numbers import is_finite
 from meterline.functions.times import MINUTE, epoch_seconds, floor_to, is_plausible
 from meterline.operators.checks import with_in_range
-from meterline.operators.ordered import along, before, following
+from meterline.operators.folds import before, following
+from meterline.operators.ordered import Ordering
 from meterline.operators.records import NUMBER_FIELDS, parse, parse_distinct, utf8_text
 from meterline.operators.rows import with_costly_column
 from meterline.schemas import RECORD_ID, SERIES
+from meterline.sources.folders import materialize
 
 TOPIC_PARTITION = ("topic", "msg_partition")
-OFFSET_BLOCK_BITS = 16
 
 
 def delay_ms() -> Column:
@@ -34,12 +35,12 @@ def partition_totals(records: DataFrame) -> DataFrame:
 
 def lost_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing within each partition, and the timestamps on both sides."""
-    offsets = records.select(*RECORD_ID, "msg_timestamp").distinct()
-    offsets = offsets.withColumn("block", F.shiftright("msg_offset", OFFSET_BLOCK_BITS))
+    offsets = records.select(*RECORD_ID, "msg_timestamp")
+    by_offset = Ordering.sampled(offsets, TOPIC_PARTITION, ["msg_offset"], records.count())
     folds = {"next_offset": following("msg_offset"), "after_timestamp": following("msg_timestamp")}
     last_missing = F.col("next_offset") - 1
     return (
-        along(offsets, TOPIC_PARTITION, ["msg_offset"], folds, block="block")
+        by_offset.along(by_offset.counted(offsets), **folds)
         .where(last_missing > F.col("msg_offset"))
         .select(
             *TOPIC_PARTITION,
@@ -90,11 +91,8 @@ def payload_field_census(records: DataFrame) -> DataFrame:
 
     Each payload is reduced to its layout before the shuffle, and each distinct layout is exploded once.
     """
-    text = utf8_text("msg_value")
-    is_object = F.from_json(text, f"{J.DAMAGE_FIELD} string", J.STRICT_JSON)[J.DAMAGE_FIELD].isNull()
-    fields = F.when(is_object, F.from_json(J.tag_strings(text), "map<string, string>", J.STRICT_JSON))
     layouts = (
-        with_costly_column(records, "fields", fields)
+        with_costly_column(records, "fields", J.parse_tagged(utf8_text("msg_value"), "map<string, string>"))
         .select(
             *RECORD_ID,
             "msg_timestamp",
@@ -122,7 +120,7 @@ def clock_drift(records: DataFrame, min_minutes: int = 5) -> DataFrame:
     one row per meter and minute, however many records the meter sends.
     """
     return (
-        parse_distinct(records, "device_id", "t_measurement")
+        parse(records)
         .where(F.col("device_id").isNotNull() & is_plausible("t_measurement"))
         .groupBy("device_id", F.floor(epoch_seconds("msg_timestamp") / MINUTE).alias("minute"))
         .agg(F.min(delay_ms()).alias("lag"))
@@ -143,11 +141,13 @@ def out_of_order_arrivals(records: DataFrame) -> DataFrame:
     Records of the same instant are ordered by measurement time, so none of them can overtake another.
     """
     measured = F.col("t_measurement")
-    arrivals = parse_distinct(records, *SERIES, "t_measurement").where(is_plausible(measured))
-    order = ["msg_timestamp", "t_measurement", "msg_offset"]
+    arrivals = parse(records).where(is_plausible(measured))
+    arrivals = materialize(arrivals.select(*RECORD_ID, *SERIES, "msg_timestamp", measured))
+    by_arrival = Ordering.sampled(arrivals, SERIES, ["msg_timestamp", "t_measurement", "msg_offset"], arrivals.count())
     return (
-        along(arrivals, SERIES, order, {"newest_before": before(F.max, measured)})
+        by_arrival.along(by_arrival.counted(arrivals), newest_before=before(F.max, "t_measurement"))
         .where(measured < F.col("newest_before"))
         .select(*RECORD_ID, *SERIES, measured, "newest_before")
+        .distinct()
         .withColumn("behind_seconds", F.col("newest_before") - measured)
     )

@@ -6,50 +6,86 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import midpoint
+from meterline.functions.numbers import is_true, midpoint, or_zero, whole_quotient
 from meterline.functions.times import CADENCE, DAY, MINUTE, QUARTER_HOUR, floor_to
-from meterline.operators.ordered import along, earliest_near_best, following, previous
-from meterline.operators.readings import slot_grid, slot_means, usable, with_day
-from meterline.operators.rows import repeat, repeat_in_place
+from meterline.operators.folds import previous
+from meterline.operators.ordered import COPIES, Ordering
+from meterline.operators.readings import slot_steps, usable
+from meterline.operators.rows import repeat_in_place
 from meterline.schemas import EXPORT_SIGNAL, IMPORT_SIGNAL, SERIES
 from meterline.sources.folders import materialize
 
 PEAK_TOLERANCE = 1e-6
 
 
-def _filled_slots(readings: DataFrame) -> DataFrame:
-    """Every slot of each series' span; those that are not ``measured`` hold the midpoint of their neighbours."""
-    measured = F.col("age") == 0
-    value = F.when(measured, F.col("value")).otherwise(midpoint("value", "next_value"))
-    return slot_grid(slot_means(readings)).select(*SERIES, "slot", value.alias("value"), measured.alias("measured"))
-
-
 def quarter_hour_energy(readings: DataFrame) -> DataFrame:
-    """Energy per series and quarter hour, with measured and estimated amounts kept apart."""
-    kinds = {"measured": F.col("measured"), "estimated": ~F.col("measured")}
+    """Energy per series and quarter hour, with measured and estimated amounts kept apart.
+
+    Empty slots are estimated as the midpoint of their hole. They are counted, not generated: a hole gives one
+    row for each quarter hour that it touches.
+    """
+    slot, quarter = F.col("slot"), F.col("quarter_start")
+    hole_end = slot + F.col("steps") * CADENCE
+    touched = F.sequence(floor_to(slot, QUARTER_HOUR), hole_end - 1, F.lit(QUARTER_HOUR))
+    overlap = F.least(hole_end, quarter + QUARTER_HOUR) - F.greatest(slot + CADENCE, quarter)
+    empty_slots, holds_slot = whole_quotient(overlap, CADENCE), quarter <= slot
     return (
-        _filled_slots(readings)
-        .groupBy(*SERIES, floor_to("slot", QUARTER_HOUR).alias("quarter_start"))
+        slot_steps(readings)
+        .withColumn("quarter_start", F.explode(touched))
+        .groupBy(*SERIES, quarter)
         .agg(
-            *[F.count_if(is_kind).alias(f"{kind}_slots") for kind, is_kind in kinds.items()],
-            *[
-                F.sum(F.when(is_kind, F.col("value")).otherwise(0.0)).alias(f"{kind}_energy")
-                for kind, is_kind in kinds.items()
-            ],
+            F.count_if(holds_slot).alias("measured_slots"),
+            F.sum(empty_slots).alias("estimated_slots"),
+            or_zero(F.sum(F.when(holds_slot, F.col("value")))).alias("measured_energy"),
+            or_zero(F.sum(empty_slots * midpoint("value", "next_value"))).alias("estimated_energy"),
         )
         .withColumn("total_energy", F.col("measured_energy") + F.col("estimated_energy"))
     )
 
 
+def _filled_slots(readings: DataFrame, reach: int) -> DataFrame:
+    """The ``measured`` slots, and the empty ones within ``reach`` slots of one, holding their hole's midpoint."""
+    step, steps = F.col("step"), F.col("steps")
+    kept = F.least(steps, F.lit(2 * reach + 1))
+    return repeat_in_place(slot_steps(readings), kept, "step").select(
+        *SERIES,
+        (F.col("slot") + F.when(step <= reach, step).otherwise(step + steps - kept) * CADENCE).alias("slot"),
+        F.when(step == 0, F.col("value")).otherwise(midpoint("value", "next_value")).alias("value"),
+        (step == 0).alias("measured"),
+    )
+
+
+def _in_overlapping_days(rows: DataFrame, time: str, look_ahead: int) -> DataFrame:
+    """Add ``day``, and repeat the first ``look_ahead`` seconds of each day for the one before, as not ``is_own``."""
+    own_day = F.floor(F.col(time) / DAY)
+    days = F.sequence(F.floor((F.col(time) - look_ahead) / DAY), own_day)
+    return rows.withColumn("day", F.explode(days)).withColumn("is_own", F.col("day") == own_day)
+
+
+def _earliest_peaks(stretches: DataFrame) -> DataFrame:
+    """Per series, the first stretch whose ``energy`` is within the tolerance of the greatest, ``best``.
+
+    Only a stretch that beats all earlier ones of its day and comes near that day's best can win, so a handful
+    per day reach the window over the series.
+    """
+    near_best, record = F.col("best") - PEAK_TOLERANCE, F.col("record")
+    for scope in ([*SERIES, "day"], SERIES):
+        ordered = Window.partitionBy(*scope).orderBy("slot")
+        ends = {"best": Window.unboundedFollowing, "record": -1}
+        frames = {name: ordered.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
+        stretches = stretches.withColumns({name: F.max("energy").over(frame) for name, frame in frames.items()})
+        stretches = stretches.where((F.col("energy") >= near_best) & ~is_true(record >= F.col("energy")))
+    return stretches.where(~is_true(record >= near_best))
+
+
 def peak_demand(readings: DataFrame, minutes: int = 15) -> DataFrame:
     """Each series' heaviest stretch of ``minutes``, wherever it starts; of equal ones, the earliest.
 
-    A day's window also gets the first slots of the next day. A stretch is summed from one-minute sums rather
-    than as a difference of running totals, which one huge value would blur for the rest of the day.
+    All stretches within one hole are equal, so the middle of a long hole is left out. A stretch is summed from
+    one-minute sums rather than as a difference of running totals, which one huge value would blur for good.
     """
     per_minute = MINUTE // CADENCE
-    reach = minutes * MINUTE - CADENCE
-    own_day = F.floor(F.col("slot") / DAY)
+    length = minutes * per_minute
     in_day = Window.partitionBy(*SERIES, "day").orderBy("slot")
     terms = {"energy": F.col("value"), "measured_slots": F.col("measured").cast("long")}
 
@@ -57,14 +93,14 @@ def peak_demand(readings: DataFrame, minutes: int = 15) -> DataFrame:
         return reduce(operator.add, [F.lead(name, k * per_minute).over(in_day) for k in range(minutes)])
 
     stretches = (
-        _filled_slots(readings)
-        .withColumn("day", F.explode(F.sequence(F.floor((F.col("slot") - reach) / DAY), own_day)))
+        _in_overlapping_days(_filled_slots(readings, length), "slot", minutes * MINUTE)
         .withColumns({name: F.sum(term).over(in_day.rowsBetween(0, per_minute - 1)) for name, term in terms.items()})
-        .withColumns({name: over_stretch(name) for name in terms} | {"end": F.lead("slot", reach // CADENCE).over(in_day)})
-        .where((F.col("day") == own_day) & F.col("end").isNotNull())
+        .withColumns({name: over_stretch(name) for name in terms} | {"end": F.lead("slot", length - 1).over(in_day)})
+        .where(F.col("is_own") & F.col("end").isNotNull())
+    )
+    return _earliest_peaks(stretches).select(
+        *SERIES, F.col("slot").alias("peak_start"), F.col("best").alias("peak_energy"), "measured_slots"
     )
-    peaks = earliest_near_best(stretches, SERIES, "day", "slot", "energy", lambda best: best - PEAK_TOLERANCE)
-    return peaks.select(*SERIES, F.col("slot").alias("peak_start"), F.col("best").alias("peak_energy"), "measured_slots")
 
 
 def net_export_asof(readings: DataFrame, max_age_seconds: float = 30) -> DataFrame:
@@ -73,40 +109,48 @@ def net_export_asof(readings: DataFrame, max_age_seconds: float = 30) -> DataFra
     This as-of join forms no pairs: both signals are put in one order, exports first and by value within an
     instant, and each import takes the export before it.
     """
-    is_export = ~F.col("is_import")
+    is_import = F.col("signal_name") == IMPORT_SIGNAL
     points = (
         usable(readings)
         .where(F.col("device_id").isNotNull() & F.col("signal_name").isin(IMPORT_SIGNAL, EXPORT_SIGNAL))
-        .withColumn("is_import", F.col("signal_name") == IMPORT_SIGNAL)
-        .withColumn("t_measurement", F.when(F.col("is_import"), F.col("t_measurement")))
-        .groupBy("device_id", "t", "is_import", "value", "t_measurement")
-        .count()
+        .select(
+            "device_id",
+            "t",
+            is_import.alias("is_import"),
+            "value",
+            F.when(is_import, F.col("t_measurement")).alias("t_measurement"),
+            *[F.when(~is_import, F.col(name)).alias(f"export_{name}") for name in ("t", "value")],
+        )
     )
-    folds = {f"export_{name}": previous(F.when(is_export, F.col(name))) for name in ("t", "value")}
-    imports = along(points, ["device_id"], ["t", "is_import", "value"], folds).where("is_import")
-    age = F.col("t") - F.col("export_t")
-    export_value = F.when(age <= max_age_seconds, F.col("export_value"))
-    return repeat(imports, "count").select(
+    ordering = Ordering.sampled(points, ["device_id"], ["t", "is_import", "value"], readings.count())
+    paired = ordering.along(
+        ordering.counted(points), partner_t=previous("export_t"), partner_value=previous("export_value")
+    )
+    age = F.col("t") - F.col("partner_t")
+    export_value = F.when(age <= max_age_seconds, F.col("partner_value"))
+    imports = paired.where("is_import").select(
         "device_id",
         "t_measurement",
         F.col("value").alias("import_value"),
         export_value.alias("export_value"),
         F.when(age <= max_age_seconds, age).alias("export_age"),
         (export_value.cast("double") - F.col("value").cast("double")).alias("net_export"),
+        COPIES,
     )
+    return ordering.expanded(imports)
 
 
 def fleet_load_curve(readings: DataFrame, hold_minutes: int = 5) -> DataFrame:
     """The sum of all series' levels per signal and minute; a silent series keeps its level for a while."""
+    minutes = usable(readings).groupBy(*SERIES, floor_to("t", MINUTE).alias("reported"))
+    next_report = F.lead("reported").over(Window.partitionBy(*SERIES, "day").orderBy("reported"))
     levels = (
-        usable(readings)
-        .groupBy(*SERIES, floor_to("t", MINUTE).alias("reported"))
-        .agg(F.avg("value").alias("level"))
+        _in_overlapping_days(minutes.agg(F.avg("value").alias("level")), "reported", hold_minutes * MINUTE)
+        .withColumn("lasts", F.least(whole_quotient(next_report - F.col("reported"), MINUTE), F.lit(hold_minutes + 1)))
+        .where("is_own")
     )
-    spans = along(with_day(levels, "reported"), SERIES, ["reported"], {"next": following("reported")}, block="day")
-    lasts = F.least(F.floor((F.col("next") - F.col("reported")) / MINUTE), F.lit(hold_minutes + 1))
     curve = materialize(
-        repeat_in_place(spans, lasts, "age")
+        repeat_in_place(levels, "lasts", "age")
         .groupBy("signal_name", (F.col("reported") + F.col("age") * MINUTE).alias("minute_start"))
         .agg(
             F.count_if(F.col("age") == 0).alias("reporting_series"),

@@ -1,76 +1,83 @@
 """Faults in the values of a series: stuck meters, spikes, violations of limits, shifts and drift."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import array_median, is_finite
+from meterline.functions.numbers import array_median, is_finite, is_true, or_zero
 from meterline.operators.checks import with_in_range
-from meterline.operators.ordered import (
-    PIECE,
-    after,
-    along,
-    before,
-    cut_into_pieces,
-    earliest_near_best,
-    following,
-    with_neighbours,
-)
-from meterline.operators.readings import slot_means, usable
+from meterline.operators.folds import after, before, following, overall, strictly_before
+from meterline.operators.ordered import COPIES, Ordering
+from meterline.operators.readings import slot_means, slot_ordering, usable
 from meterline.operators.records import parse_distinct
-from meterline.operators.rows import repeat, with_costly_column
+from meterline.operators.rows import with_costly_column
 from meterline.schemas import SERIES
+from meterline.sources.folders import materialize
 
 GAIN_TOLERANCE = 1e-9
 
 
-def _or_zero(name: str) -> Column:
-    return F.coalesce(name, F.lit(0))
-
-
 def stuck_value_runs(readings: DataFrame, min_readings: int = 10, min_seconds: int = 180) -> DataFrame:
     """Long runs of consecutive readings with the same value.
 
-    Runs are first found within pieces of a series. Only those that are long enough or touch an end of their
+    Runs are first found within the pieces of a series. Only those that are long enough or touch an end of their
     piece go on to be joined across the cuts.
     """
-    order = ["t", "value"]
-    points = usable(readings).groupBy(*SERIES, *order).agg(F.count("*").alias("readings"))
-    in_piece = Window.partitionBy(*SERIES, PIECE).orderBy(*order)
+    points = usable(readings).select(*SERIES, "t", "value")
+    ordering = Ordering.sampled(points, SERIES, ["t", "value"], readings.count())
+    in_piece = Window.partitionBy(*ordering.piece_keys).orderBy(*ordering.order)
     changes = ~F.col("value").eqNullSafe(F.lag("value").over(in_piece))
     is_long = (F.col("readings") >= min_readings) & (F.col("run_end") - F.col("run_start") >= min_seconds)
-    content = [F.min("value").alias("value"), F.sum("readings").alias("readings")]
     parts = (
-        cut_into_pieces(points, SERIES, order)
+        ordering.in_pieces(ordering.counted(points))
         .withColumns({"changes": changes, "is_last": F.lead("t").over(in_piece).isNull()})
         .withColumn("part", F.count_if("changes").over(in_piece))
-        .groupBy(*SERIES, PIECE, "part")
-        .agg(F.min("t").alias("run_start"), F.max("t").alias("run_end"), *content, F.bool_or("is_last").alias("is_last"))
+        .groupBy(*ordering.piece_keys, "part", "value")
+        .agg(
+            F.min("t").alias("run_start"),
+            F.max("t").alias("run_end"),
+            F.sum(COPIES).alias("readings"),
+            F.bool_or("is_last").alias("is_last"),
+        )
         .where(is_long | (F.col("part") == 1) | F.col("is_last"))
     )
-    in_series = Window.partitionBy(*SERIES).orderBy(PIECE, "part")
+    in_series = Window.partitionBy(*SERIES).orderBy("run_start", "value")
     continues = (F.col("part") == 1) & F.col("value").eqNullSafe(F.lag("value").over(in_series))
     return (
         parts.withColumn("begins", ~continues)
         .withColumn("run", F.count_if("begins").over(in_series))
-        .groupBy(*SERIES, "run")
-        .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), *content)
+        .groupBy(*SERIES, "run", "value")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("readings").alias("readings"),
+        )
         .where(is_long)
-        .drop("run")
+        .select(*SERIES, "run_start", "run_end", "value", "readings")
     )
 
 
 def spike_readings(readings: DataFrame, reach: int = 5, threshold: float = 6, min_spread: float = 1) -> DataFrame:
     """Points that lie far from the median of their neighbourhood, in units of its median absolute deviation."""
-    points = usable(readings).select(*SERIES, "t", "value").distinct()
+    points = usable(readings).select(*SERIES, "t", "value")
+    ordering = Ordering.sampled(points, SERIES, ["t", "value"], readings.count())
     value, median = F.col("value").cast("double"), F.col("local_median")
-    around = with_neighbours(points, SERIES, ["t", "value"], value, reach)
-    around = around.withColumn("values", F.concat(F.array(value), "earlier", "later"))
-    distance = F.abs(value - median)
-    suspects = with_costly_column(around, "local_median", array_median("values")).where(distance > threshold * min_spread)
-    spread = array_median(F.transform("values", lambda other: F.abs(other - median)))
+    around = ordering.with_neighbours(ordering.grouped(points).count(), value, reach)
+
+    # The median can only be far away if half of the neighbourhood is, which spares most points the sorting.
+    others = [F.col(side)[index] for side in ("earlier", "later") for index in range(reach)]
+    size = 1 + sum(other.isNotNull().cast("int") for other in others)
+    far_above, far_below = (
+        sum(is_true(sign * (other - value) > threshold * min_spread).cast("int") for other in others)
+        for sign in (1, -1)
+    )
+    suspects = around.where(2 * F.greatest(far_above, far_below) >= size)
+
+    values = F.concat(F.array(value), "earlier", "later")
+    spread = array_median(F.transform(values, lambda other: F.abs(other - median)))
+    suspects = with_costly_column(suspects, "local_median", array_median(values))
     return (
         with_costly_column(suspects, "local_spread", spread)
-        .where(distance > threshold * F.col("local_spread"))
+        .where(F.abs(value - median) > threshold * F.greatest("local_spread", F.lit(min_spread)))
         .select(*SERIES, F.col("t").alias("t_measurement"), "value", "local_median", "local_spread")
     )
 
@@ -78,63 +85,61 @@ def spike_readings(readings: DataFrame, reach: int = 5, threshold: float = 6, mi
 def rolling_baseline(readings: DataFrame, seconds: int = 300) -> DataFrame:
     """Each reading with the count, mean and extremes of its series from ``seconds`` ago until just before it.
 
-    A sliding frame would take quadratic time in a dense series. Instead time is cut into periods as long as
-    the history: a history is the *early* part of the reading's own period and the *late* part of the one
-    before, divided at the same phase, so two running aggregates give it.
+    A sliding frame would take quadratic time in a dense series. Instead time is cut into periods as long as the
+    history, and each reading is also a guest in the next period. A history is then the period's *own* readings at
+    an earlier phase and its *guests* at the same or a later one, so two running aggregates give it.
     """
-    points = usable(readings).groupBy(*SERIES, "t", "t_measurement", "value").count()
-    period = F.floor(F.col("t") / seconds)
-    # At equal phase a reading sorts ahead of both kinds of history, so it sees the late one but not the early.
-    reading, early, late = 0, 1, 2
-    role = F.col("role")
-    roles = points.withColumn("role", F.explode(F.lit([reading, early, late]))).select(
+    is_guest, period = F.col("is_guest"), F.floor(F.col("t") / seconds)
+    # Whole ticks, as fine as a bigint allows; a guest comes just after the readings of its phase.
+    phase = F.floor((F.col("t") - period * seconds) * 2 ** (62 - seconds.bit_length()))
+    visits = usable(readings).select(*SERIES, "t", "t_measurement", "value", F.explode(F.lit([0, 1])).alias("is_guest"))
+    visits = visits.select(
         *SERIES,
-        F.when(role == late, period + 1).otherwise(period).alias("period"),
-        (F.col("t") - period * seconds).alias("phase"),
-        role,
-        F.when(role == reading, F.col("t_measurement")).alias("t_measurement"),
-        "value",
-        "count",
+        (period + is_guest).alias("period"),
+        (2 * phase + is_guest).alias("tick"),
+        F.when(is_guest == 0, F.col("t_measurement")).alias("t_measurement"),
+        F.when(is_guest == 0, F.col("value")).alias("own"),
+        F.when(is_guest == 1, F.col("value")).alias("guest"),
     )
-    terms = {
-        "count": (F.sum, F.col("count")),
-        "sum": (F.sum, F.col("value").cast("double") * F.col("count")),
-        "min": (F.min, F.col("value")),
-        "max": (F.max, F.col("value")),
-    }
-    folds = {}
-    for name, (aggregate, term) in terms.items():
-        folds[f"early_{name}"] = before(aggregate, F.when(role == early, term))
-        folds[f"late_{name}"] = after(aggregate, F.when(role == late, term))
-    count = _or_zero("early_count") + _or_zero("late_count")
+    ordering = Ordering.sampled(visits, [*SERIES, "period"], ["tick"], 2 * readings.count())
+
+    terms, folds = {}, {}
+    for role, side in (("own", strictly_before), ("guest", after)):
+        terms[f"{role}_rows"] = F.when(F.col(role).isNotNull(), F.col(COPIES))
+        terms[f"{role}_amount"] = F.col(role).cast("double") * F.col(COPIES)
+        folds[f"{role}_count"] = side(F.sum, f"{role}_rows")
+        folds[f"{role}_sum"] = side(F.sum, f"{role}_amount")
+        folds[f"{role}_min"] = side(F.min, role)
+        folds[f"{role}_max"] = side(F.max, role)
+    count = or_zero("own_count") + or_zero("guest_count")
+    least, greatest = F.least("own_min", "guest_min"), F.greatest("own_max", "guest_max")
     histories = (
-        along(roles, [*SERIES, "period"], ["phase", "role", "value"], folds)
-        .where(role == reading)
+        ordering.along(ordering.counted(visits).withColumns(terms), **folds)
+        .where(F.col("own").isNotNull())
         .select(
             *SERIES,
             "t_measurement",
-            "value",
+            F.col("own").alias("value"),
             count.alias("history_count"),
-            F.try_divide(_or_zero("early_sum") + _or_zero("late_sum"), count).alias("history_mean"),
-            F.least("early_min", "late_min").alias("history_min"),
-            F.greatest("early_max", "late_max").alias("history_max"),
-            "count",
+            F.try_divide(or_zero("own_sum") + or_zero("guest_sum"), count).alias("history_mean"),
+            least.alias("history_min"),
+            greatest.alias("history_max"),
+            (~F.col("own").between(least, greatest)).alias("outside_history"),
+            COPIES,
         )
     )
-    is_outside = ~F.col("value").between(F.col("history_min"), F.col("history_max"))
-    return repeat(histories, "count", "copy").drop("count", "copy").withColumn("outside_history", is_outside)
+    return ordering.expanded(histories)
 
 
 def range_violation_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Runs of consecutive times at which a series breaks its rules. A run is known by the time that ends it."""
-    bad_value = F.when(~F.col("in_range"), F.col("value"))
-    instants = (
-        with_in_range(usable(readings), rules)
-        .where(F.col("in_range").isNotNull())
-        .groupBy(*SERIES, "t")
-        .agg(F.count(bad_value).alias("bad"), F.min(bad_value).alias("least"), F.max(bad_value).alias("greatest"))
+    by_time = Ordering.sampled(usable(readings), SERIES, ["t"], readings.count())
+    judged = with_in_range(usable(readings), rules).where(F.col("in_range").isNotNull())
+    points = judged.select(*SERIES, "t", F.when(~F.col("in_range"), F.col("value")).alias("bad_value"))
+    instants = by_time.grouped(points).agg(
+        F.count("bad_value").alias("bad"), F.min("bad_value").alias("least"), F.max("bad_value").alias("greatest")
     )
-    next_good = following(F.when(F.col("bad") == 0, F.col("t")))
+    instants = instants.withColumn("good_time", F.when(F.col("bad") == 0, F.col("t")))
     extent = {
         "episode_start": F.min("t"),
         "episode_end": F.max("t"),
@@ -143,7 +148,7 @@ def range_violation_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame
         "max_value": F.max("greatest"),
     }
     return (
-        along(instants, SERIES, ["t"], {"recovered_at": next_good})
+        by_time.along(instants, recovered_at=following("good_time"))
         .where(F.col("bad") > 0)
         .groupBy(*SERIES, "recovered_at")
         .agg(*[figure.alias(name) for name, figure in extent.items()])
@@ -153,23 +158,32 @@ def range_violation_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame
 
 def level_shifts(readings: DataFrame, min_slots: int = 30) -> DataFrame:
     """Per series, the split into two levels that explains most of the variance of its slots."""
-    folds = {
-        "slots_before": before(F.sum, F.lit(1).cast("long")),
-        "sum_before": before(F.sum, "value"),
-        "slots_later": after(F.sum, F.lit(1).cast("long")),
-        "sum_later": after(F.sum, "value"),
-    }
-    left, right = F.col("slots_before"), _or_zero("slots_later") + 1
-    step = F.col("mean_after") - F.col("mean_before")
+    by_slot = slot_ordering(readings)
+    # The later sum is taken on its own: as a difference from the total, one huge early value would blur it.
+    slots = by_slot.along(
+        slot_means(readings).withColumn("one", F.lit(1)),
+        sum_later=after(F.sum, "value"),
+        sum_before=before(F.sum, "value"),
+        slots_before=before(F.sum, "one"),
+        slots=overall(F.sum, "one"),
+    )
+    left, right = F.col("slots_before"), F.col("slots") - F.col("slots_before")
+    step, best = F.col("mean_after") - F.col("mean_before"), F.col("best")
     splits = (
-        along(slot_means(readings), SERIES, ["slot"], folds, block="day")
-        .where((left >= min_slots) & (right >= min_slots))
+        slots.where((left >= min_slots) & (right >= min_slots))
         .withColumn("mean_before", F.col("sum_before") / left)
-        .withColumn("mean_after", (_or_zero("sum_later") + F.col("value")) / right)
-        .withColumn("gain", left * right / (left + right) * step * step)
+        .withColumn("mean_after", (or_zero("sum_later") + F.col("value")) / right)
+        .withColumn("gain", left * right / F.col("slots") * step * step)
+    )
+    return (
+        by_slot.along(splits, best=overall(F.max, "gain"))
+        .where(F.col("gain") >= best - GAIN_TOLERANCE * (1 + best))
+        .groupBy(*SERIES)
+        .agg(
+            F.min("slot").alias("shift_slot"),
+            *[F.min_by(name, "slot").alias(name) for name in ("slots_before", "mean_before", "mean_after")],
+        )
     )
-    best = earliest_near_best(splits, SERIES, "day", "slot", "gain", lambda top: top - GAIN_TOLERANCE * (1 + top))
-    return best.select(*SERIES, F.col("slot").alias("shift_slot"), "slots_before", "mean_before", "mean_after")
 
 
 def value_drift(readings: DataFrame, records: DataFrame, min_values: int = 30) -> DataFrame:
@@ -177,24 +191,24 @@ def value_drift(readings: DataFrame, records: DataFrame, min_values: int = 30) -
     sides = {"stored": ~F.col("is_fresh"), "fresh": F.col("is_fresh")}
     stored = readings.select(*SERIES, "value", F.lit(False).alias("is_fresh"))
     fresh = parse_distinct(records, *SERIES, "value").select(*SERIES, "value", F.lit(True).alias("is_fresh"))
-    tally = (
+    tally = materialize(
         stored.unionByName(fresh)
         .where(is_finite("value"))
         .groupBy(*SERIES, "value")
         .agg(*[F.count_if(is_side).alias(side) for side, is_side in sides.items()])
     )
     folds = {f"{side}_below": before(F.sum, side) for side in sides}
-    folds |= {f"{side}_above": after(F.sum, side) for side in sides}
+    folds |= {f"{side}_total": overall(F.sum, side) for side in sides}
 
     def share(side):
-        up_to = _or_zero(f"{side}_below") + F.col(side)
-        return F.try_divide(up_to, up_to + _or_zero(f"{side}_above"))
+        return F.try_divide(or_zero(f"{side}_below") + F.col(side), f"{side}_total")
 
     def mean(side):
         return F.try_divide(F.sum(F.col("value").cast("double") * F.col(side)), F.sum(side))
 
     return (
-        along(tally, SERIES, ["value"], folds)
+        Ordering.sampled(tally, SERIES, ["value"], tally.count())
+        .along(tally, **folds)
         .groupBy(*SERIES)
         .agg(
             *[F.sum(side).alias(f"{side}_count") for side in sides],

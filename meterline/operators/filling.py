@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from meterline.functions.numbers import interpolate, midpoint, whole_quotient
 from meterline.functions.times import CADENCE, MICROS, to_micros
 from meterline.operators.checks import with_in_range
-from meterline.operators.joins import fits_broadcast, join_on, look_up
-from meterline.operators.ordered import along, following, previous
-from meterline.operators.readings import slot_grid, slot_means, usable
+from meterline.operators.folds import following, previous
+from meterline.operators.joins import fits_broadcast, look_up
+from meterline.operators.ordered import Ordering
+from meterline.operators.readings import slot_grid, slot_means, slot_ordering, slot_steps, usable
 from meterline.operators.rows import repeat
 from meterline.schemas import SERIES
 
@@ -31,8 +32,10 @@ def fill_linear(readings: DataFrame) -> DataFrame:
     Filling stops half a cadence before the next measurement, so clock jitter never doubles a reading.
     """
     cadence = CADENCE * MICROS
-    instants = usable(readings).groupBy(*SERIES, to_micros("t").alias("t_micros")).agg(F.avg("value").alias("value"))
-    pairs = along(instants, SERIES, ["t_micros"], {"end": following("t_micros"), "end_value": following("value")})
+    points = usable(readings).select(*SERIES, to_micros("t").alias("t_micros"), "value")
+    by_time = Ordering.sampled(points, SERIES, ["t_micros"], readings.count())
+    instants = by_time.grouped(points).agg(F.avg("value").alias("value"))
+    pairs = by_time.along(instants, end=following("t_micros"), end_value=following("value"))
     distance = F.col("end") - F.col("t_micros")
     missing = F.greatest(whole_quotient(distance - cadence // 2, cadence), F.lit(0))
     offset = F.col("step") * cadence
@@ -47,8 +50,8 @@ def fill_linear(readings: DataFrame) -> DataFrame:
 
 def resample_to_grid(readings: DataFrame, max_age_seconds: int = 300) -> DataFrame:
     """Every slot of each series' span, carrying the last value forward while it is young enough."""
-    age = F.col("age")
-    return slot_grid(slot_means(readings)).select(
+    age = F.col("step") * CADENCE
+    return slot_grid(slot_steps(readings).drop("next_value")).select(
         *SERIES,
         "slot",
         F.when(age == 0, F.col("readings")).otherwise(0).alias("readings"),
@@ -63,25 +66,27 @@ def fill_by_strategy(readings: DataFrame, rules: DataFrame) -> DataFrame:
     named = named.where(F.col("strategy").isin(*STRATEGY_PRECEDENCE))
     precedence = F.array_position(F.lit(list(STRATEGY_PRECEDENCE)), F.col("strategy"))
     chosen = named.groupBy(*SERIES).agg(F.min_by("strategy", precedence).alias("strategy"))
-    grid = look_up(slot_grid(slot_means(readings)), chosen, SERIES, F.lit(True), broadcast=fits_broadcast(named))
+    grid = look_up(slot_grid(slot_steps(readings).drop("readings")), chosen, SERIES, broadcast=fits_broadcast(named))
 
-    value = F.when(F.col("age") == 0, F.col("value"))
-    for name, estimate in _estimates(F.col("value"), F.col("next_value"), F.col("age") / F.col("span")).items():
+    step = F.col("step")
+    value = F.when(step == 0, F.col("value"))
+    for name, estimate in _estimates(F.col("value"), F.col("next_value"), step / F.col("steps")).items():
         value = value.when(F.col("strategy") == name, estimate)
     return grid.fillna({"strategy": DEFAULT_STRATEGY}).select(
-        *SERIES, "slot", "strategy", value.alias("value"), (F.col("age") > 0).alias("is_filled")
+        *SERIES, "slot", "strategy", value.alias("value"), (step > 0).alias("is_filled")
     )
 
 
 def compare_strategies(readings: DataFrame) -> DataFrame:
     """Per series, each strategy's mean absolute error when an occupied slot is estimated from its neighbours."""
-    folds = {
-        "left_slot": previous("slot"),
-        "left": previous("value"),
-        "right_slot": following("slot"),
-        "right": following("value"),
-    }
-    trials = along(slot_means(readings), SERIES, ["slot"], folds, block="day").dropna(subset=["left", "right"])
+    slots = slot_ordering(readings).along(
+        slot_means(readings),
+        left_slot=previous("slot"),
+        left=previous("value"),
+        right_slot=following("slot"),
+        right=following("value"),
+    )
+    trials = slots.dropna(subset=["left", "right"])
     fraction = (F.col("slot") - F.col("left_slot")) / (F.col("right_slot") - F.col("left_slot"))
     estimates = _estimates(F.col("left"), F.col("right"), fraction)
     errors = trials.groupBy(*SERIES).agg(
@@ -96,15 +101,17 @@ def compare_strategies(readings: DataFrame) -> DataFrame:
 def repair_out_of_range(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each reading that breaks its series' rules, with the midpoint of the nearest good instants as its repair.
 
-    Good readings are averaged per instant before the shuffle; only the bad ones are joined back.
+    Good readings are averaged per instant; only the instants with a bad reading are joined back.
     """
-    judged = with_in_range(usable(readings), rules).where(F.col("in_range").isNotNull())
+    by_time = Ordering.sampled(usable(readings), SERIES, ["t"], readings.count())
     is_good = F.col("in_range")
-    instants = judged.groupBy(*SERIES, "t").agg(
+    judged = with_in_range(usable(readings), rules).where(is_good.isNotNull())
+    instants = by_time.grouped(judged.select(*SERIES, "t", "value", is_good)).agg(
         F.avg(F.when(is_good, F.col("value"))).alias("good"), F.bool_and(is_good).alias("all_good")
     )
-    around = along(instants, SERIES, ["t"], {"good_before": previous("good"), "good_after": following("good")})
-    return join_on(judged.where(~is_good), around.where(~F.col("all_good")), [*SERIES, "t"]).select(
+    around = by_time.along(instants, good_before=previous("good"), good_after=following("good"))
+    repairs = judged.where(~is_good).join(around.where(~F.col("all_good")), [*SERIES, "t"])
+    return repairs.select(
         *SERIES,
         "t_measurement",
         "value",

@@ -29,7 +29,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], condition: Column, *, broadcast: bool
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *conditions: Column, broadcast: bool
 ) -> DataFrame:
     """Left join of many rows, some with a very frequent key, to a lookup table. Null matches nothing.
 
@@ -45,5 +45,5 @@ def look_up(
         keys = [*keys, "_salt"]
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key) == F.col(name) for key, name in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), [*matches, condition], "left")
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [*matches, *conditions], "left")
     return joined.drop("_salt", *renamed.values())

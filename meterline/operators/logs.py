@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from meterline.functions.numbers import is_true
 from meterline.functions.times import MICROS
-from meterline.operators.ordered import along, following
+from meterline.operators.folds import following
+from meterline.operators.ordered import Ordering
 from meterline.sources.run_log import BATCH_STARTED, READ_FAILED, WRITE_FAILED, WRITE_SUCCEEDED
 
 _KINDS = {BATCH_STARTED: "INFO", WRITE_SUCCEEDED: "INFO", READ_FAILED: "ERROR", WRITE_FAILED: "ERROR"}
@@ -57,15 +58,18 @@ def failure_spells(log: DataFrame) -> DataFrame:
         "read_failures": is_failure & message.startswith(READ_FAILED),
         "write_failures": is_failure & message.startswith(WRITE_FAILED),
     }
+    outcomes = log.where(is_failure | is_success)
     instants = (
-        log.where(is_failure | is_success)
-        .distinct()
+        outcomes.distinct()
         .groupBy("log_timestamp")
-        .agg(F.bool_or(is_success).alias("succeeded"), *[F.count_if(term).alias(name) for name, term in counted.items()])
+        .agg(
+            F.max(F.when(is_success, F.col("log_timestamp"))).alias("succeeded_at"),
+            *[F.count_if(term).alias(name) for name, term in counted.items()],
+        )
     )
-    next_success = following(F.when(F.col("succeeded"), F.col("log_timestamp")))
     return (
-        along(instants, [], ["log_timestamp"], {"recovered_at": next_success})
+        Ordering.sampled(outcomes, [], ["log_timestamp"], log.count())
+        .along(instants, recovered_at=following("succeeded_at"))
         .where(F.col("failures") > 0)
         .groupBy("recovered_at")
         .agg(F.min("log_timestamp").alias("first_failure"), *[F.sum(name).alias(name) for name in counted])

@@ -1,221 +1,196 @@
-"""Window functions along ordered groups that are too large for one task.
+"""Window functions over groups of which some may be too large for one task.
 
 A plain window sends a whole series to one task, and the series of a shared default id can hold a third of a
-table. Here each group is cut into consecutive *pieces*, windows run within pieces, and only a few rows per
-piece cross the cuts. The results equal those of the plain window.
-
-There are two ways to cut. Rows on a grid, such as 10-second slots or topic offsets, bring a ``block`` column
-whose size is bounded by construction. Other rows are cut by ``cut_into_pieces``, which follows the density
-of the data. Either way, callers aggregate first, so that no two rows of a group tie in the order.
+table. An ``Ordering`` finds such groups in a sample, as a global sort does, and cuts them into consecutive
+*pieces*. Windows run within pieces, and one row per piece carries their results across the cuts. The rows are
+still shuffled once, and the results equal those of the plain window wherever the cuts fall.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import column
-from meterline.session import PIECE_ROWS, setting
+from meterline.functions.numbers import or_zero
+from meterline.operators.folds import Fold, before, overall
+from meterline.operators.joins import join_on
+from meterline.operators.rows import repeat
+from meterline.session import MAX_PIECE_ROWS, MIN_PIECE_ROWS, setting, shuffle_partitions
 
 PIECE = "_piece"
-IS_CUT = "_is_cut"
+COPIES = "copies"
 
-_SEARCH_DEPTH = 16
-MAX_CUTS = 2**_SEARCH_DEPTH - 1
+# Together these bound the sample to a million rows, and the two broadcasts to one small row per piece.
+MAX_PIECES = 2**15
+SAMPLES_PER_PIECE = 32
 
-Aggregate = Callable[[Column], Column]
+# The high bits of a piece's number tell its group, the low ones its place in that group.
+_PLACE_BITS = 32
 
 
 @dataclass(frozen=True)
-class Fold:
-    """Something a row learns from the rows on one side of it.
-
-    ``total(value, position)`` condenses a piece into the one value that can stand in for it, and
-    ``over(name, keys, order)`` is the window expression on the column of that name.
-    """
-
-    value: Column
-    total: Callable[[Column, Column], Column]
-    over: Callable[[str, Sequence[str], Sequence[str]], Column]
-
-
-def previous(value: Column | str) -> Fold:
-    """The nearest non-null value among the earlier rows."""
-    return _nearest(value, F.max_by, "lag")
-
-
-def following(value: Column | str) -> Fold:
-    """The nearest non-null value among the later rows."""
-    return _nearest(value, F.min_by, "lead")
+class Ordering:
+    """Groups of ``keys`` in ascending ``order``, and how they are shared among tasks.
 
-
-def before(aggregate: Aggregate, value: Column | str) -> Fold:
-    """``F.sum``, ``F.min`` or ``F.max`` over the earlier rows; null if there are none."""
-    return _running(aggregate, value, F.asc)
-
-
-def after(aggregate: Aggregate, value: Column | str) -> Fold:
-    """``F.sum``, ``F.min`` or ``F.max`` over the later rows; null if there are none.
-
-    Runs over the reversed order, because a frame that is open at its end takes quadratic time.
+    Without ``cuts`` every group stays whole. ``has_crowds`` tells that a piece's worth of rows tie in one
+    position, which no cut can separate; copies are then merged ahead of the shuffle.
     """
-    return _running(aggregate, value, F.desc)
 
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
+    has_crowds: bool = False
+
+    @classmethod
+    def sampled(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int, piece_rows: int | None = None
+    ) -> "Ordering":
+        """Plan cuts for the groups that hold two pieces or more of ``rows``, of which there are at most ``size``.
+
+        By default a piece is half of a shuffle partition's share. Unless the table is small, this scans it.
+        """
+        spark = rows.sparkSession
+        share = max(size // (2 * shuffle_partitions(spark)), setting(spark, MIN_PIECE_ROWS))
+        piece_rows = max(piece_rows or min(share, setting(spark, MAX_PIECE_ROWS)), size // MAX_PIECES + 1)
+        if size < 2 * piece_rows:
+            return cls(keys, order)
+
+        step = min(SAMPLES_PER_PIECE, piece_rows)
+        starts = F.filter(F.sort_array(F.collect_list("_position")), lambda _, index: index % step == 0)
+        distinct_starts = F.array_distinct("_starts")
+        large_groups = (
+            rows.select(*keys, _position(order).alias("_position"))
+            .sample(step / piece_rows, seed=0)
+            .groupBy(*keys)
+            .agg(starts.alias("_starts"))
+            .where(F.size("_starts") > 2)
+            .select(
+                *keys,
+                F.slice(distinct_starts, 2, MAX_PIECES).alias("_cuts"),
+                (F.size(distinct_starts) < F.size("_starts")).alias("_crowded"),
+            )
+            .toArrow()
+        )
+        has_crowds = bool(pc.any(large_groups["_crowded"]).as_py())
+        most_cuts = pc.max(pc.list_value_length(large_groups["_cuts"])).as_py()
+        if not most_cuts:
+            return cls(keys, order, has_crowds=has_crowds)
+        first_pieces = pa.array(range(0, len(large_groups) << _PLACE_BITS, 1 << _PLACE_BITS), pa.int64())
+        cuts = large_groups.drop_columns("_crowded").append_column(PIECE, first_pieces)
+        return cls(keys, order, spark.createDataFrame(cuts), most_cuts, has_crowds)
+
+    @property
+    def is_even(self) -> bool:
+        """Whether no group is large enough to need special care."""
+        return self.cuts is None and not self.has_crowds
+
+    @property
+    def piece_keys(self) -> list[str]:
+        """The columns that tell the pieces of ``in_pieces`` apart."""
+        return list(self.keys) if self.cuts is None else [*self.keys, PIECE]
+
+    def in_pieces(self, rows: DataFrame) -> DataFrame:
+        """If there are cuts, add ``PIECE``: null in whole groups, and never decreasing along the others."""
+        if self.cuts is None or PIECE in rows.columns:
+            return rows
+        rows = join_on(rows, F.broadcast(self.cuts), self.keys, "left").withColumn("_passed", F.lit(0))
+        # Binary search for the number of cuts at or before each row, unrolled to stay in generated code.
+        passed, position = F.col("_passed"), _position(self.order)
+        for level in reversed(range(self.most_cuts.bit_length())):
+            is_beyond = F.get("_cuts", passed + (2**level - 1)) <= position
+            rows = rows.withColumn("_passed", F.when(is_beyond, passed + 2**level).otherwise(passed))
+        return rows.withColumn(PIECE, F.col(PIECE) + passed).drop("_cuts", "_passed")
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """Group rows by position. Unless there are crowds, this shares its shuffle with the windows after it."""
+        rows = self.in_pieces(rows)
+        if self.piece_keys and not self.has_crowds:
+            rows = rows.repartition(*self.piece_keys)
+        return rows.groupBy(*self.piece_keys, *self.order)
+
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """Add ``COPIES``, the number of rows that each stands for. Equal rows are merged if there are crowds."""
+        if self.has_crowds:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+        return rows.withColumn(COPIES, F.lit(1).cast("long"))
+
+    def expanded(self, rows: DataFrame) -> DataFrame:
+        """Undo ``counted``."""
+        return (repeat(rows, COPIES, "_copy") if self.has_crowds else rows).drop(COPIES, "_copy")
+
+    def along(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add one column per fold. Rows that tie see each other in an arbitrary order."""
+        rows = self.in_pieces(rows)
+        windows = {name: fold.over(fold.source, self.piece_keys, self.order) for name, fold in folds.items()}
+        if self.cuts is None:
+            return rows.withColumns(windows)
+        position = _position(self.order)
+        carried = (
+            rows.where(F.col(PIECE).isNotNull())
+            .groupBy(PIECE)
+            .agg(*[fold.condense(F.col(fold.source), position).alias(name) for name, fold in folds.items()])
+            .withColumn("_group", F.shiftright(PIECE, _PLACE_BITS))
+            .withColumns({name: fold.over(name, ["_group"], [PIECE]) for name, fold in folds.items()})
+            .select(PIECE, F.struct(*folds).alias("_carried"))
+        )
+        return (
+            rows.withColumns(windows)
+            .join(F.broadcast(carried), PIECE, "left")
+            .withColumns({name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()})
+            .drop(PIECE, "_carried")
+        )
 
-def _nearest(value: Column | str, pick: Callable[[Column, Column], Column], shift: str) -> Fold:
-    def over(name, keys, order):
-        return F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(Window.partitionBy(*keys).orderBy(*order))
+    def with_neighbours(self, rows: DataFrame, item: Column, reach: int) -> DataFrame:
+        """Add the arrays ``earlier`` and ``later``: the non-null ``item`` of ``reach`` rows on each side.
 
-    return Fold(column(value), lambda item, position: pick(item, F.when(item.isNotNull(), position)), over)
+        Both start with the nearest row and are padded with nulls at the ends of a group. Rows must not tie. In a
+        group with cuts, the ``2 * reach`` rows at each end of a piece go through a second window, in which the
+        outer ``reach`` of them find their neighbours beyond the cut.
+        """
+        in_piece = Window.partitionBy(*self.piece_keys).orderBy(*self.order)
+        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
 
+        def neighbours(window):
+            return {
+                side: F.array(*[shift("_item", distance).over(window) for distance in range(1, reach + 1)])
+                for side, shift in (("earlier", F.lag), ("later", F.lead))
+            }
 
-def _running(aggregate: Aggregate, value: Column | str, direction: Callable[[str], Column]) -> Fold:
-    def over(name, keys, order):
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return aggregate(F.col(name)).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        def near_end(distance):
+            return F.lag("_item", distance).over(in_piece).isNull() | F.lead("_item", distance).over(in_piece).isNull()
 
-    return Fold(column(value), lambda item, position: aggregate(item), over)
+        rows = self.in_pieces(rows).withColumn("_item", item)
+        if self.cuts is None:
+            return rows.withColumns(neighbours(in_piece)).drop("_item")
+        local = rows.withColumns(neighbours(in_piece) | {"_rim": near_end(reach), "_margin": near_end(2 * reach)})
+        is_cut = F.col(PIECE).isNotNull()
+        rims = local.where(is_cut).where("_margin").withColumns(neighbours(in_group)).where("_rim")
+        return local.where(~(is_cut & F.col("_rim"))).unionByName(rims).drop("_item", "_rim", "_margin", PIECE)
 
 
 def _position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def cut_into_pieces(points: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``PIECE``, which never decreases along a group, and ``IS_CUT``, true in groups that have a cut.
-
-    A point starts a new piece if its hash is among the lowest, on average once in ``PIECE_ROWS`` points, so
-    dense stretches get many cuts and most small groups get none. The choice depends on the data alone, which
-    makes it the same in every branch of a plan and after every retry. The broadcast holds at most
-    ``MAX_CUTS`` positions; in tables large enough to reach that, a piece is about 1/65,535 of the rows.
-    """
-    piece_rows = setting(points.sparkSession, PIECE_ROWS)
-    placed = points.withColumns({"_group": F.xxhash64(F.lit(0), *keys), "_position": _position(order)})
-    drawn = (
-        placed.select(F.xxhash64(*keys, *order).alias("_draw"), "_group", "_position")
-        .where(F.col("_draw") <= 2**64 // piece_rows - 2**63 - 1)
-        .orderBy("_draw", "_group", "_position")
-        .limit(MAX_CUTS)
-    )
-    cuts = F.sort_array(F.collect_list("_position")).alias("_cuts")
-    if keys:
-        placed = placed.join(F.broadcast(drawn.groupBy("_group").agg(cuts)), "_group", "left")
-    else:
-        placed = placed.withColumn("_cuts", drawn.agg(cuts).scalar())
-
-    # Binary search for the number of cuts at or before each point, unrolled to stay in generated code.
-    placed = placed.withColumns({PIECE: F.lit(0), IS_CUT: F.col("_cuts").isNotNull()})
-    for level in reversed(range(_SEARCH_DEPTH)):
-        step = f"if(get(_cuts, {PIECE} + {2**level - 1}) <= _position, {PIECE} + {2**level}, {PIECE})"
-        placed = placed.withColumn(PIECE, F.expr(step))
-    return placed.drop("_group", "_position", "_cuts")
-
-
-def along(
-    points: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    folds: Mapping[str, Fold],
-    block: str | None = None,
-) -> DataFrame:
-    """Add one column per fold, computed along each group of ``keys`` in ascending ``order``.
-
-    Every piece is condensed to one row, the folds run over those rows, and each result joins its piece as a
-    stand-in ahead of the first row and behind the last. ``block`` names a column that never decreases along
-    the order; the result is then partitioned by the keys and that column.
-    """
-    piece = block or PIECE
-    pieces = points if block else cut_into_pieces(points, keys, order)
-    rows = pieces.withColumns({name: fold.value for name, fold in folds.items()})
-
-    # Stand-ins carry all columns: with equal columns, both branches share the shuffle that made the points.
-    passengers = [name for name in rows.columns if name not in {*keys, piece, *folds}]
-    stand_ins = (
-        (rows if block else rows.where(IS_CUT))
-        .groupBy(*keys, piece)
-        .agg(
-            *[F.first(name).alias(name) for name in passengers],
-            *[fold.total(F.col(name), _position(order)).alias(name) for name, fold in folds.items()],
-        )
-        .withColumns({name: fold.over(name, keys, [piece]) for name, fold in folds.items()})
-        .withColumn("_side", F.explode(F.lit([-1, 1])))
-    )
-    return (
-        rows.withColumn("_side", F.lit(0))
-        .unionByName(stand_ins)
-        .withColumns({name: fold.over(name, [*keys, piece], ["_side", *order]) for name, fold in folds.items()})
-        .where(F.col("_side") == 0)
-        .drop("_side", PIECE, IS_CUT)
-    )
-
-
-def with_neighbours(
-    points: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    item: Column | str,
-    reach: int,
-    block: str | None = None,
-) -> DataFrame:
-    """Add the arrays ``earlier`` and ``later``: the non-null ``item`` of ``reach`` rows on each side.
+def exact_medians(rows: DataFrame, by_value: Ordering, sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per group: ``count``, ``min``, ``median`` and ``max`` of the non-null column that orders it, and any ``sums``.
 
-    Both start with the nearest row and are padded with nulls at the ends of a group. Rows well inside a piece
-    are settled there. The ``2 * reach`` rows at each end of a piece go through a second window per group, in
-    which the outer ``reach`` of them find all their true neighbours.
-    """
-    pieces = points if block else cut_into_pieces(points, keys, order)
-    pieces = pieces.withColumn("_item", column(item))
-    in_piece = Window.partitionBy(*keys, block or PIECE).orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
-
-    def neighbours(window):
-        return {
-            side: F.array(*[shift("_item", distance).over(window) for distance in range(1, reach + 1)])
-            for side, shift in (("earlier", F.lag), ("later", F.lead))
-        }
-
-    def near_end(distance):
-        return F.lag("_item", distance).over(in_piece).isNull() | F.lead("_item", distance).over(in_piece).isNull()
-
-    local = pieces.withColumns(neighbours(in_piece) | {"_rim": near_end(reach), "_margin": near_end(2 * reach)})
-    rims = local.where("_margin").withColumns(neighbours(in_group)).where("_rim")
-    return local.where(~F.col("_rim")).unionByName(rims).drop("_item", "_rim", "_margin", PIECE, IS_CUT)
-
-
-def earliest_near_best(
-    rows: DataFrame, keys: Sequence[str], block: str, order: str, score: str, near: Callable[[Column], Column]
-) -> DataFrame:
-    """Per group, the first row whose score is at least ``near(best)``, with the greatest score as ``best``.
-
-    ``near`` must not decrease. Only rows that beat all earlier ones of their block and come near its best can
-    win, so a handful of rows per block reach the window over the group.
-    """
-    for scope in ([*keys, block], keys):
-        ordered = Window.partitionBy(*scope).orderBy(order)
-        best = F.max(score).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        record = F.max(score).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.withColumns({"best": best, "_record": record})
-        rows = rows.where(F.col(score) >= near(F.col("best")))
-        rows = rows.where(F.col("_record").isNull() | (F.col(score) > F.col("_record")))
-    return rows.where(F.col("_record").isNull() | (F.col("_record") < near(F.col("best")))).drop("_record")
-
-
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, sums: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Per group: ``count``, ``min``, ``median`` and ``max`` of a non-null column, plus any further ``sums``.
-
-    Unlike the built-in ``median``, this never holds a group's distinct values in the memory of one task: they
-    are counted, and running counts from both sides locate the middle one or two.
+    Unlike the built-in ``median``, this never holds a group's values in the memory of one task: running counts
+    locate the middle one or two.
     """
-    sums = {"count": F.lit(1), **(sums or {})}
-    tally = rows.groupBy(*keys, value).agg(*[F.sum(term).alias(name) for name, term in sums.items()])
-    ranked = along(tally, keys, [value], {"_below": before(F.sum, "count"), "_above": after(F.sum, "count")})
-    imbalance = F.abs(F.coalesce("_below", F.lit(0)) - F.coalesce("_above", F.lit(0)))
-    return ranked.groupBy(*keys).agg(
+    (value,), sums = by_value.order, sums or {}
+    terms = rows.select(*by_value.keys, value, *[term.alias(name) for name, term in sums.items()])
+    ranked = by_value.along(by_value.counted(terms), below=before(F.sum, COPIES), count=overall(F.sum, COPIES))
+    below = or_zero("below")
+    is_middle = (F.col("count") / 2).between(below, below + F.col(COPIES))
+    return ranked.groupBy(*by_value.keys).agg(
+        F.sum(COPIES).alias("count"),
         F.min(value).alias("min"),
-        F.avg(F.when(imbalance <= F.col("count"), F.col(value))).alias("median"),
+        F.avg(F.when(is_middle, F.col(value))).alias("median"),
         F.max(value).alias("max"),
-        *[F.sum(name).alias(name) for name in sums],
+        *[F.sum(F.col(name) * F.col(COPIES)).alias(name) for name in sums],
     )

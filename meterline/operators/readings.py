@@ -5,14 +5,18 @@ at or before a reading's time. Averaging into slots happens before the shuffle,
 a day of it becomes at most 8,640 rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_finite
+from meterline.functions.numbers import is_finite, whole_quotient
 from meterline.functions.times import CADENCE, DAY, floor_to, is_plausible, parse_epoch
-from meterline.operators.ordered import exact_medians
-from meterline.operators.rows import repeat, repeat_in_place, with_costly_column
+from meterline.operators.folds import following
+from meterline.operators.ordered import Ordering, exact_medians
+from meterline.operators.rows import repeat, with_costly_column
 from meterline.schemas import SERIES
+from meterline.session import MAX_PIECE_ROWS, setting
 
 
 def with_time(readings: DataFrame) -> DataFrame:
@@ -32,55 +36,44 @@ def usable(readings: DataFrame) -> DataFrame:
 
 
 def with_day(rows: DataFrame, seconds: str = "slot") -> DataFrame:
-    """Add ``day``, the block within which windows over gridded times run."""
+    """Add ``day``, the number of the UTC day that holds a time."""
     return rows.withColumn("day", F.floor(F.col(seconds) / DAY))
 
 
+def slot_ordering(readings: DataFrame, keys: Sequence[str] = SERIES, slot: str = "slot") -> Ordering:
+    """The ordering for readings that have been aggregated to slots, or to any coarser grid.
+
+    A dense series is then no longer than any other. Only one whose history fills several pieces, which takes
+    years, is cut; the sample is rounded so that it proposes no other cuts.
+    """
+    piece_rows = setting(readings.sparkSession, MAX_PIECE_ROWS)
+    stretches = timed(readings).withColumn(slot, floor_to("t", piece_rows * CADENCE))
+    return Ordering.sampled(stretches, keys, [slot], readings.count(), piece_rows)
+
+
 def slot_means(readings: DataFrame) -> DataFrame:
-    """One row per series and occupied ``slot``: the mean ``value``, the number of ``readings`` and the ``day``."""
+    """One row per series and occupied ``slot``, with the mean ``value`` and the number of ``readings``."""
     slots = usable(readings).groupBy(*SERIES, floor_to("t", CADENCE).alias("slot"))
-    return with_day(slots.agg(F.avg("value").alias("value"), F.count("*").alias("readings")))
+    return slots.agg(F.avg("value").alias("value"), F.count("*").alias("readings"))
 
 
-def median_levels(readings: DataFrame, width: int) -> DataFrame:
-    """One row per series and interval of ``width`` seconds: ``interval_start`` and the median as ``level``."""
-    values = usable(readings).withColumn("interval_start", floor_to("t", width))
-    medians = exact_medians(values, [*SERIES, "interval_start"], "value")
-    return medians.select(*SERIES, "interval_start", F.col("median").alias("level"))
+def slot_steps(readings: DataFrame) -> DataFrame:
+    """``slot_means`` with the ``next_value`` of the series and the number of ``steps`` of one slot to it.
+
+    A series' last slot has one step and no next value.
+    """
+    folds = {"next_slot": following("slot"), "next_value": following("value")}
+    steps = F.coalesce(whole_quotient(F.col("next_slot") - F.col("slot"), CADENCE), F.lit(1))
+    return slot_ordering(readings).along(slot_means(readings), **folds).withColumn("steps", steps).drop("next_slot")
 
 
 def slot_grid(slots: DataFrame) -> DataFrame:
-    """From ``slot_means``, one row per series and slot between its first and last occupied ones.
+    """Repeat each occupied slot for every ``step`` of its ``steps``: 0 is the slot itself, the rest its hole."""
+    return repeat(slots, "steps", "step").withColumn("slot", F.col("slot") + F.col("step") * CADENCE)
 
-    ``age`` is the number of seconds since the latest occupied slot, 0 in that slot itself. ``value`` and
-    ``readings`` are that slot's; ``next_value`` belongs to the occupied slot ``span`` seconds after it, and
-    both are null in the last. Holes within a day are exploded where they are found. Holes that reach into
-    another day can have any length, so they are found from one row per day and spread over all tasks.
-    """
-    in_day = Window.partitionBy(*SERIES, "day").orderBy("slot")
-    inner = slots.select(
-        *SERIES,
-        "slot",
-        "value",
-        "readings",
-        (F.lead("slot").over(in_day) - F.col("slot")).alias("span"),
-        F.lead("value").over(in_day).alias("next_value"),
-    )
-    days = slots.groupBy(*SERIES, "day").agg(
-        F.min("slot").alias("first_slot"),
-        F.min_by("value", "slot").alias("first_value"),
-        *[F.max_by(name, "slot").alias(name) for name in ("slot", "value", "readings")],
-    )
-    by_day = Window.partitionBy(*SERIES).orderBy("day")
-    overnight = days.select(
-        *SERIES,
-        "slot",
-        "value",
-        "readings",
-        (F.lead("first_slot").over(by_day) - F.col("slot")).alias("span"),
-        F.lead("first_value").over(by_day).alias("next_value"),
-    )
-    steps = F.floor(F.col("span") / CADENCE)
-    grid = repeat_in_place(inner, steps, "step").unionByName(repeat(overnight, F.coalesce(steps, F.lit(1)), "step"))
-    age = F.col("step") * CADENCE
-    return grid.withColumns({"slot": F.col("slot") + age, "age": age}).drop("step")
+
+def median_levels(readings: DataFrame, width: int) -> DataFrame:
+    """One row per series and interval of ``width`` seconds: ``interval_start`` and the median as ``level``."""
+    values = usable(readings).withColumn("interval_start", floor_to("t", width))
+    by_value = Ordering.sampled(values, [*SERIES, "interval_start"], ["value"], readings.count())
+    return exact_medians(values, by_value).select(*SERIES, "interval_start", F.col("median").alias("level"))

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_values as J
-from meterline.functions.numbers import is_finite, is_true
+from meterline.functions.numbers import is_finite, is_true, using
 from meterline.functions.times import epoch_text, is_plausible
-from meterline.operators.rows import with_costly_column
 from meterline.schemas import PAYLOAD_TYPES, READING_FIELDS, RECORD_ID, SERIES, TIME_FIELDS
 
 NUMBER_FIELDS = (*TIME_FIELDS, "value")
@@ -35,26 +34,26 @@ def parse(records: DataFrame, *, quoted_numbers: bool = False) -> DataFrame:
     a cut-off text or an earlier use of a repeated name, so those few payloads get a second, exact reading.
     """
     text = utf8_text("msg_value")
-    typed, exact = F.col("_typed"), F.col("_exact")
-    exact_parse = F.from_json(J.tag_strings(text), J.tagged_schema(NUMBER_FIELDS, J.DAMAGE_FIELD), J.STRICT_JSON)
-    parsed = with_costly_column(records, "_typed", F.from_json(text, _PAYLOAD_SCHEMA, J.STRICT_JSON))
-    parsed = with_costly_column(parsed, "_exact", F.when(typed[J.DAMAGE_FIELD].isNotNull(), exact_parse))
-
-    is_valid = exact[J.DAMAGE_FIELD].isNull()
-    fields, quoted = {}, []
-    for name, kind in PAYLOAD_TYPES.items():
-        field = typed[name]
-        if name in NUMBER_FIELDS:
-            tagged = exact[J.TAG + name]
-            forms = [J.as_number(tagged, kind), J.as_quoted_non_finite(tagged, kind)]
-            if quoted_numbers:
-                quoted.append(J.as_quoted_decimal(tagged, kind))
-                forms.append(quoted[-1])
-            field = F.when(exact.isNull(), field).otherwise(F.coalesce(*forms))
-        fields[name] = F.when(is_valid, field)
-    if quoted_numbers:
-        fields["recovered"] = is_valid & F.coalesce(*quoted).isNotNull()
-    return parsed.withColumns(fields).drop("_typed", "_exact")
+
+    def as_parsed(typed):
+        return F.struct(*[typed[name].alias(name) for name in READING_FIELDS], F.lit(False).alias("recovered"))
+
+    def read_again(tagged):
+        fields, quoted = {name: J.as_text(tagged[J.TAG + name]) for name in SERIES}, []
+        for name in NUMBER_FIELDS:
+            value, kind = tagged[J.TAG + name], PAYLOAD_TYPES[name]
+            quoted.append(J.as_quoted_decimal(value, kind) if quoted_numbers else F.lit(None))
+            fields[name] = F.coalesce(J.as_number(value, kind), J.as_quoted_non_finite(value, kind), quoted[-1])
+        recovered = F.coalesce(*quoted).isNotNull()
+        return F.struct(*[fields[name].alias(name) for name in READING_FIELDS], recovered.alias("recovered"))
+
+    exact = using(J.parse_tagged(text, J.tagged_schema(READING_FIELDS)), read_again)
+    payload = using(
+        F.from_json(text, _PAYLOAD_SCHEMA, J.STRICT_JSON),
+        lambda typed: F.when(typed[J.DAMAGE_FIELD].isNull(), as_parsed(typed)).otherwise(exact),
+    )
+    parsed = records.select("*", F.inline(F.array(payload)))
+    return parsed if quoted_numbers else parsed.drop("recovered")
 
 
 def parse_distinct(records: DataFrame, *fields: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import column, whole_quotient
-from meterline.session import PIECE_ROWS, setting, shuffle_partitions
+from meterline.functions.numbers import column
+from meterline.session import MIN_PIECE_ROWS, setting, shuffle_partitions
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -16,24 +16,26 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def repeat_in_place(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
-    """Each row ``count`` times, numbered from 0 in ``index``. For counts with a small known bound."""
-    count = column(count)
-    return rows.withColumn(index, F.explode(F.when(count > 0, F.sequence(F.lit(0).cast("long"), count - 1))))
+    """Each row ``count`` times, numbered from 0 in ``index``. For positive counts with a known bound."""
+    return rows.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), column(count) - 1)))
 
 
-def repeat(rows: DataFrame, count: Column | str, index: str = "copy") -> DataFrame:
+def repeat(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in ``index``, however large a single count is.
 
     Counts are cut into chunks that are dealt out to all tasks before they are exploded, so a hole of years
     or a row with a billion copies neither builds a huge array nor keeps one task busy.
     """
     spark = rows.sparkSession
-    size = setting(spark, PIECE_ROWS)
-    counted = rows.withColumn("_count", column(count))
-    chunks = repeat_in_place(counted, whole_quotient(F.col("_count") + (size - 1), size), "_chunk")
-    first = F.col("_chunk") * size
+    size = setting(spark, MIN_PIECE_ROWS)
+    first, total = F.col("_first"), F.col("_count")
+    chunks = (
+        rows.withColumn("_count", column(count).cast("long"))
+        .where(total > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), total - 1, F.lit(size))))
+    )
     return (
         chunks.repartition(shuffle_partitions(spark), *chunks.columns)
-        .withColumn(index, F.explode(F.sequence(first, F.least(first + size, F.col("_count")) - 1)))
-        .drop("_count", "_chunk")
+        .withColumn(index, F.explode(F.sequence(first, F.least(first + size, total) - 1)))
+        .drop("_count", "_first")
     )

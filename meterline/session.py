@@ -5,20 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-PIECE_ROWS = "spark.meterline.pieceRows"
+MIN_PIECE_ROWS = "spark.meterline.minPieceRows"
+MAX_PIECE_ROWS = "spark.meterline.maxPieceRows"
 BROADCAST_BYTES = "spark.meterline.broadcastBytes"
 
-_DEFAULTS = {PIECE_ROWS: 10_000, BROADCAST_BYTES: 64 * 2**20}
+_DEFAULTS = {MIN_PIECE_ROWS: 50_000, MAX_PIECE_ROWS: 20_000_000, BROADCAST_BYTES: 64 * 2**20}
+
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Incremental jobs run the same few dozen plans for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str = "meterline", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizes and connector packages come from ``spark-submit``."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def setting(spark: SparkSession, key: str) -> int:

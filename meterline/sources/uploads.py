@@ -36,15 +36,9 @@ def parse_json_files(files: DataFrame) -> DataFrame:
     Numbers may be quoted. Any other file gives a single row with ``rejected`` true.
     """
     schema = f"array<{J.tagged_schema(READING_FIELDS)}>"
-    text, elements = F.col("file_text"), F.col("_elements")
-    parsed = with_costly_column(files, "_elements", F.from_json(J.tag_strings(text), schema, J.STRICT_JSON))
-
-    # Skipping a value checks its syntax, whereas reading it may salvage the start of a broken file.
-    wrapped = F.concat(F.lit('{"list":'), text, F.lit("}"))
-    is_json = F.from_json(wrapped, f"{J.DAMAGE_FIELD} string", J.STRICT_JSON)[J.DAMAGE_FIELD].isNull()
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    is_list = trimmed.startswith("[") & trimmed.endswith("]")
-    is_complete = is_list & is_json & F.forall(elements, lambda element: element.isNotNull())
+    parsed = with_costly_column(files, "_elements", J.parse_tagged(F.col("file_text"), schema))
+    elements = F.col("_elements")
+    is_complete = F.forall(elements, lambda element: element.isNotNull())
 
     fields = []
     for name, kind in PAYLOAD_TYPES.items():

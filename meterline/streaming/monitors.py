@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.numbers import is_true
 from meterline.functions.times import MICROS, epoch_seconds, floor_to
 from meterline.operators.checks import check_by_rules
-from meterline.operators.ordered import along, following
 from meterline.operators.readings import timed, with_day
 from meterline.operators.records import parse
 from meterline.sources.folders import cached
@@ -70,8 +69,8 @@ def start_silence_alerts(
             F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("silent_since")
         )
         with cached(periods):
-            meters = with_day(periods.dropna(subset="device_id"))
-            pauses = along(meters, ["device_id"], ["slot"], {"heard_again": following("first")}, block="day")
+            heard_again = F.lead("first").over(Window.partitionBy("device_id").orderBy("slot"))
+            pauses = periods.dropna(subset="device_id").withColumn("heard_again", heard_again)
             deadline = F.unix_micros("silent_since") + limit
             pause_end = F.coalesce(F.unix_micros("heard_again"), F.lit(clock_of(periods, "silent_since")))
             is_unchanged = F.col("heard_again").isNull() & is_true(F.lit(earlier_clock) > deadline)

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from meterline.session import BROADCAST_BYTES, PIECE_ROWS, overridden
+from meterline.session import BROADCAST_BYTES, MAX_PIECE_ROWS, MIN_PIECE_ROWS, overridden
 from tests import odd_fleet
 
 pytest.register_assert_rewrite("tests.compare")
@@ -30,7 +30,8 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: many cuts per series, and no lookup is broadcast."""
-    with overridden(spark, {PIECE_ROWS: 7, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    settings = {MIN_PIECE_ROWS: 7, MAX_PIECE_ROWS: 7, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overridden(spark, settings):
         yield
 
 
