@@ -1,81 +1,150 @@
-"""Run the stages of the meter data flow, or any report, from the command line."""
+"""Run the stages of the meter data flow, the jobs around them, or any report."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.times import CADENCE
-from meterline.plans import maintenance, stages
+from meterline.plans import loading, maintenance, stages
+from meterline.plans.refresh import CheckedStore
 from meterline.queries.catalog import QUERIES
 from meterline.session import build_session
-from meterline.sources.table import read_stored
+from meterline.sources import csv_export
+from meterline.sources.table import Table, read_stored
 from meterline.sources.topic import broker_records, file_records
+from meterline.streaming import monitors, readings
+from meterline.streaming.cleaning import StreamCleaner
 from meterline.streaming.ingest import start_archive, start_ingest
 
+# The streaming jobs that need nothing but the topic and keep a single table.
+STREAMS = {
+    "distinct-readings": readings.start_distinct_readings,
+    "latest-reading": readings.start_latest_reading,
+    "minute-totals": readings.start_minute_totals,
+    "net-export": readings.start_net_export,
+    "online-sessions": monitors.start_online_sessions,
+    "silence-alerts": monitors.start_silence_alerts,
+    "topic-throughput": monitors.start_topic_throughput,
+}
 
-def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return broker_records(spark, args.brokers, args.topic) if args.brokers else file_records(spark, args.records)
+LOADERS = {"json": loading.load_json_folder, "csv": loading.load_csv_folder}
 
 
-def _rules(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return read_stored(spark, args.rules) if args.rules else None
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """All four stages, from the topic to checked readings."""
+    stages.run_all_stages(_topic(spark, args), args.base, _optional_table(spark, args.rules))
 
 
-def _preview(rows: DataFrame) -> None:
-    rows.printSchema()
-    rows.show(truncate=False)
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 1: append the topic to the raw table."""
+    start_ingest(_topic(spark, args), args.raw, args.checkpoint, args.log, every=args.every).awaitTermination()
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """all four stages, from the topic to checked readings"""
-    stages.run_all_stages(_records(spark, args), args.base, _rules(spark, args))
+def process(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 2: parse all raw records into the flat table."""
+    stages.run_processing(spark, args.raw, args.flat, args.log)
 
 
-def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """stage 1: append the topic to the raw table"""
-    records = _records(spark, args)
-    start_ingest(records, args.raw, args.checkpoint, args.log, every=args.every).awaitTermination()
+def clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 3: fill gaps and impute missing values."""
+    stages.run_cleaning(spark, args.flat, args.cleaned, args.cadence)
+
+
+def check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage 4: label every reading with the outcome of its checks."""
+    stages.run_checking(spark, args.readings, args.checked, _optional_table(spark, args.rules))
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """append the topic to an archive, byte for byte"""
-    start_archive(_records(spark, args), args.archive, args.checkpoint, every=args.every).awaitTermination()
+    """Append the topic to an archive, byte for byte."""
+    start_archive(_topic(spark, args), args.archive, args.checkpoint, every=args.every).awaitTermination()
 
 
-def process(spark: SparkSession, args: argparse.Namespace) -> None:
-    """stage 2: parse all raw records into the flat table"""
-    stages.run_processing(spark, args.raw, args.flat, args.log)
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the raw table's new batches into few files, with each record once."""
+    maintenance.compact_raw_table(spark, args.raw)
 
 
 def process_new(spark: SparkSession, args: argparse.Namespace) -> None:
-    """add only new raw records to a flat table"""
+    """Add only the new raw records to a flat table."""
     maintenance.process_new_records(spark, args.raw, args.flat)
 
 
-def clean(spark: SparkSession, args: argparse.Namespace) -> None:
-    """stage 3: fill gaps and impute missing values"""
-    stages.run_cleaning(spark, args.flat, args.cleaned, args.cadence)
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a load of records into cleaned and checked tables that begin with a history of readings."""
+    store = CheckedStore(spark, args.base, read_stored(spark, args.rules))
+    store.load_history(read_stored(spark, args.history))
+    store.apply(read_stored(spark, args.records))
 
 
-def check(spark: SparkSession, args: argparse.Namespace) -> None:
-    """stage 4: label every reading with the outcome of its checks"""
-    stages.run_checking(spark, args.readings, args.checked, _rules(spark, args))
+def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a load of records into a store with one value per series and time."""
+    store = maintenance.ReadingStore(spark, args.store)
+    store.load(read_stored(spark, args.history))
+    store.merge(read_stored(spark, args.records))
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """rewrite the raw table into few files, with each record once"""
-    maintenance.compact_raw_table(spark, args.raw)
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Close the holes in a stored copy of a history of readings from a table of uploads."""
+    store = Table(spark, args.store)
+    store.append(read_stored(spark, args.history), batch=0)
+    maintenance.backfill(store, read_stored(spark, args.uploads))
+
+
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split raw records into complete readings and a quarantine."""
+    loading.quarantine(read_stored(spark, args.raw), args.accepted, args.quarantine)
+
+
+def store_by_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store flat readings with real timestamps, replacing only their own days."""
+    loading.store_by_day(read_stored(spark, args.readings), args.table)
+
+
+def load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of JSON or CSV read-outs into a typed table."""
+    LOADERS[args.format](spark, args.files, args.readings, args.rejected)
+
+
+def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write flat readings as CSV files."""
+    csv_export.export_csv(read_stored(spark, args.readings), args.output)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of the live tables current."""
+    STREAMS[args.job](_topic(spark, args), args.table, args.checkpoint, every=args.every).awaitTermination()
+
+
+def stream_check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check records as they arrive, into a table of passed and one of failed readings."""
+    records, rules = _topic(spark, args), read_stored(spark, args.rules)
+    running = readings.start_checking(records, rules, args.passed, args.failed, args.checkpoint, every=args.every)
+    running.awaitTermination()
+
+
+def stream_failures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep alerts for the meters whose records often fail their checks."""
+    records, rules = _topic(spark, args), read_stored(spark, args.rules)
+    monitors.start_failure_alerts(records, rules, args.table, args.checkpoint, every=args.every).awaitTermination()
+
+
+def stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill gaps as records arrive."""
+    cleaner = StreamCleaner(spark, args.base)
+    cleaner.start(_topic(spark, args), args.every).awaitTermination()
+    cleaner.finish()
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """print the schema and the first rows of a stored table"""
+    """Print the schema and the first rows of a stored table."""
     _preview(read_stored(spark, args.table))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """run a named query on a folder of the fleet's tables"""
+    """Run a named query on a folder of the fleet's tables."""
     rows = QUERIES[args.name](spark, args.data)
     if args.output:
         rows.write.parquet(args.output)
@@ -83,33 +152,69 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         _preview(rows)
 
 
-def _parser() -> argparse.ArgumentParser:
-    source, rules, trigger = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    origin = source.add_mutually_exclusive_group(required=True)
+def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.brokers:
+        return broker_records(spark, args.brokers, args.topic, **dict(args.kafka_option))
+    return file_records(spark, args.records, args.files_per_batch)
+
+
+def _optional_table(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return read_stored(spark, path) if path else None
+
+
+def _preview(rows: DataFrame) -> None:
+    rows.printSchema()
+    rows.show(truncate=False)
+
+
+def _topic_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    origin = options.add_mutually_exclusive_group(required=True)
     origin.add_argument("--brokers", help="Kafka bootstrap servers")
-    origin.add_argument("--records", help="folder of Parquet files of records, instead of a broker")
-    source.add_argument("--topic", default="meter-values")
-    rules.add_argument("--rules", help="table of range rules; without it the built-in limits apply")
-    trigger.add_argument("--every", help='keep running at this interval, such as "10 seconds"')
+    origin.add_argument("--records", metavar="FOLDER", help="Parquet files of records, instead of a broker")
+    options.add_argument("--topic", default="meter-values")
+    options.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    options.add_argument("--files-per-batch", type=int, help="with --records; by default all new files are one batch")
+    return options
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterline", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(action, folders: str, *shared: argparse.ArgumentParser, **options) -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, parents=shared, **options)
+    def add(action: Callable, folders: str, *shared: argparse.ArgumentParser, **options) -> argparse.ArgumentParser:
+        name, purpose = action.__name__.replace("_", "-"), action.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, parents=shared, **options)
         for folder in folders.split():
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         command.set_defaults(action=action)
         return command
 
-    add(run, "base", source, rules)
-    add(ingest, "raw checkpoint log", source, trigger)
-    add(archive, "archive checkpoint", source, trigger)
+    topic = _topic_options()
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--rules", metavar="FOLDER", help="table of range rules; without it the built-in limits apply")
+    trigger = argparse.ArgumentParser(add_help=False)
+    trigger.add_argument("--every", help='keep running at this interval, such as "10 seconds"')
+
+    add(run, "base", topic, rules)
+    add(ingest, "raw checkpoint log", topic, trigger)
     add(process, "raw flat log")
-    add(process_new, "raw flat")
     add(clean, "flat cleaned").add_argument("--cadence", type=int, default=CADENCE, help="seconds between readings")
     add(check, "readings checked", rules)
+    add(archive, "archive checkpoint", topic, trigger)
     add(compact, "raw")
+    add(process_new, "raw flat")
+    add(refresh, "base history records rules")
+    add(upsert, "store history records")
+    add(backfill, "store history uploads")
+    add(quarantine, "raw accepted quarantine")
+    add(store_by_day, "readings table")
+    add(load_files, "files readings rejected").add_argument("format", choices=LOADERS)
+    add(export_csv, "readings output")
+    add(stream, "table checkpoint", topic, trigger).add_argument("job", choices=STREAMS)
+    add(stream_check, "rules passed failed checkpoint", topic, trigger)
+    add(stream_failures, "rules table checkpoint", topic, trigger)
+    add(stream_clean, "base", topic, trigger)
     add(show, "table")
 
     names = "\n".join(f"  {name:28}{inspect.getdoc(function)}" for name, function in QUERIES.items())

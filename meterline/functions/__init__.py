@@ -1 +1 @@
-"""Column expressions: times, numbers and JSON payloads."""
+"""Column expressions for times, numbers, names and JSON payloads."""

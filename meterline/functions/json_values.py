@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import using
+from meterline.functions.columns import using
 
 TAG = "$"
 DAMAGE_FIELD = "_damage"

@@ -1,24 +1,11 @@
 """Arithmetic on meter values."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """``expression(value)``, with the value computed once however often the expression names it."""
-    return F.transform(F.array(value), expression)[0]
-
-
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+from meterline.functions.columns import as_column, using
 
 
 def is_finite(value: Column | str) -> Column:
@@ -26,20 +13,9 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def is_true(condition: Column) -> Column:
-    """Two-valued form of a condition: unknown counts as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def unsigned_zero(value: Column | str) -> Column:
-    """The value with -0.0 turned into 0.0, so that equal numbers also have equal bytes."""
-    value = column(value)
-    return F.when(value == 0, F.abs(value)).otherwise(value)
-
-
 def whole_quotient(dividend: Column | str, divisor: int) -> Column:
     """Integer division that stays exact beyond the 53 bits of a double."""
-    return F.call_function("div", column(dividend), F.lit(divisor))
+    return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
@@ -49,18 +25,18 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 
 def midpoint(left: Column | str, right: Column | str) -> Column:
     """Mean of two values in double precision; null if either is null."""
-    return (column(left).cast("double") + column(right).cast("double")) / 2
+    return (as_column(left).cast("double") + as_column(right).cast("double")) / 2
 
 
 def interpolate(left: Column | str, right: Column | str, fraction: Column) -> Column:
     """The value that lies ``fraction`` of the way from ``left`` to ``right``."""
-    return column(left) + (column(right) - column(left)) * fraction
+    return as_column(left) + (as_column(right) - as_column(left)) * fraction
 
 
 def array_median(values: Column | str) -> Column:
     """Median of the non-null numbers of a short array; null if there are none."""
 
-    def middle(ordered):
+    def middle(ordered: Column) -> Column:
         size = F.size(ordered)
         return midpoint(F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1)))
 

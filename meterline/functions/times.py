@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import column
+from meterline.functions.columns import as_column
 
 CADENCE = 10
 MINUTE = 60
@@ -21,12 +21,12 @@ EPOCH_FORMAT = "%.7f"
 
 def parse_epoch(text: Column | str) -> Column:
     """Epoch seconds as a double; unreadable text is null whether or not ANSI mode is on."""
-    return column(text).try_cast("double")
+    return as_column(text).try_cast("double")
 
 
 def is_plausible(seconds: Column | str) -> Column:
     """Whether a number can be a time in epoch seconds."""
-    seconds = column(seconds)
+    seconds = as_column(seconds)
     return (seconds >= 0) & (seconds < EPOCH_LIMIT)
 
 
@@ -38,12 +38,12 @@ def plausible_epoch(text: Column | str) -> Column:
 
 def to_micros(seconds: Column | str) -> Column:
     """Whole microseconds of a plausible time; the rest is cut off."""
-    return F.floor(column(seconds) * MICROS)
+    return F.floor(as_column(seconds) * MICROS)
 
 
 def floor_to(seconds: Column | str, width: int) -> Column:
     """Start, in whole epoch seconds, of the interval of ``width`` seconds that holds a time."""
-    return F.floor(column(seconds) / width) * width
+    return F.floor(as_column(seconds) / width) * width
 
 
 def epoch_seconds(timestamp: Column | str) -> Column:
@@ -52,7 +52,7 @@ def epoch_seconds(timestamp: Column | str) -> Column:
 
 
 def utc_date(seconds: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(column(seconds) / DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(as_column(seconds) / DAY).cast("int"))
 
 
 def epoch_text(seconds: Column | str) -> Column:
@@ -60,7 +60,7 @@ def epoch_text(seconds: Column | str) -> Column:
 
     For ordinary times a decimal gives the same digits as the formatter, at less than half the cost.
     """
-    seconds = column(seconds)
+    seconds = as_column(seconds)
     as_decimal = seconds.try_cast("decimal(18, 7)").cast("string")
     return F.when(seconds.between(1, EPOCH_LIMIT), as_decimal).otherwise(F.format_string(EPOCH_FORMAT, seconds))
 

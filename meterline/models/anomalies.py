@@ -1,23 +1,24 @@
 """Unusual quarter hours, found without labels or limits."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import or_zero
 from meterline.functions.times import QUARTER_HOUR, floor_to
 from meterline.models.linear import clipped, product_sums, robust_scale, weighted_sum
-from meterline.operators.folds import before
-from meterline.operators.ordered import Ordering
 from meterline.operators.readings import slot_means
+from meterline.operators.windows import numbered
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 TRAITS = ("level", "spread", "jump", "repeats", "coverage")
 
 # The outer deciles of a normal distribution lie this many standard deviations apart.
 DECILE_RANGE = 2.563
+
+# These keep a trait that hardly varies, or two that vary together, from dominating every score.
 MIN_DEVIATION = 0.05
+SHRINKAGE = 0.1
 
 
 def quarter_hour_traits(readings: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def quarter_hour_traits(readings: DataFrame) -> DataFrame:
     )
     unit = robust_scale(F.col("usual_spread"), F.col("usual_level"))
 
-    def log_ratio(name, floor):
+    def log_ratio(name: str, floor: Column | float) -> Column:
         return F.log((F.col(name) + floor) / (F.col(f"usual_{name}") + floor))
 
     traits = {
@@ -64,29 +65,34 @@ def score_anomalies(readings: DataFrame) -> DataFrame:
     what counts as normal. ``main_trait`` deviates most, ``anomaly_rank`` is 1 for the fleet's most unusual
     quarter hour, and ``series_rank`` is the best such rank within the series.
     """
-    traits = materialize(quarter_hour_traits(readings))
+    traits = _standardised(materialize(quarter_hour_traits(readings)))
+    largest = F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS])
+    scored = traits.select(
+        *SERIES,
+        "quarter_start",
+        "readings",
+        _distance_from_normal(traits).alias("anomaly_score"),
+        largest["name"].alias("main_trait"),
+    ).withColumn("normality", -F.col("anomaly_score"))
+    ranked = numbered(scored, ["normality", *SERIES, "quarter_start"], "anomaly_rank").drop("normality")
+    return ranked.withColumn("series_rank", F.min("anomaly_rank").over(Window.partitionBy(*SERIES)))
+
+
+def _standardised(traits: DataFrame) -> DataFrame:
+    """The traits as deviations from the fleet's medians, in standard deviations estimated from the deciles."""
     deciles = traits.agg(*[F.percentile_approx(name, [0.1, 0.5, 0.9]) for name in TRAITS]).first()
+    scaled = {}
     for name, found in zip(TRAITS, deciles):
         low, centre, high = found or (0, 0, 0)
-        traits = traits.withColumn(name, (F.col(name) - centre) / max((high - low) / DECILE_RANGE, MIN_DEVIATION))
+        scaled[name] = (F.col(name) - centre) / max((high - low) / DECILE_RANGE, MIN_DEVIATION)
+    return traits.withColumns(scaled)
 
+
+def _distance_from_normal(traits: DataFrame) -> Column:
+    """Learn the covariance of standardised traits, and return the Mahalanobis distance as an expression."""
     tamed = traits.select(*[clipped(F.col(name), F.lit(1)).alias(name) for name in TRAITS], F.lit(1.0).alias("one"))
     products = product_sums(tamed, tamed.columns)[0]
-    covariance = products[:-1, :-1] / max(products[-1, -1], 1) + 0.1 * np.eye(len(TRAITS))
+    rows = max(products[-1, -1], 1)
+    covariance = products[:-1, :-1] / rows + SHRINKAGE * np.eye(len(TRAITS))
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    largest = F.greatest(*[F.struct(F.abs(name).alias("size"), F.lit(name).alias("name")) for name in TRAITS])
-    scored = traits.select(
-        *SERIES,
-        "quarter_start",
-        "readings",
-        F.sqrt(sum(F.pow(weighted_sum(TRAITS, axis), 2) for axis in whitening)).alias("anomaly_score"),
-        largest["name"].alias("main_trait"),
-    ).withColumns({"normality": -F.col("anomaly_score"), "one": F.lit(1)})
-
-    return (
-        Ordering.sampled(scored, [], ["normality", *SERIES, "quarter_start"], traits.count())
-        .along(scored, ahead=before(F.sum, "one"))
-        .withColumn("anomaly_rank", or_zero("ahead") + 1)
-        .withColumn("series_rank", F.min("anomaly_rank").over(Window.partitionBy(*SERIES)))
-        .drop("normality", "one", "ahead")
-    )
+    return F.sqrt(sum(F.pow(weighted_sum(TRAITS, axis), 2) for axis in whitening))

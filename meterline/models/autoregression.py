@@ -3,61 +3,31 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.times import CADENCE, DAY
-from meterline.operators.readings import slot_means, with_day
+from meterline.operators.readings import slot_steps
 from meterline.schemas import SERIES
 
 
-def _adjacent_pairs(readings: DataFrame) -> DataFrame:
-    """The values ``x`` and ``y`` of adjacent occupied slots. A day's window also gets the slot just before it."""
-    in_day = Window.partitionBy(*SERIES, "day").orderBy("slot")
-    is_adjacent = F.lag("slot").over(in_day) == F.col("slot") - CADENCE
-    return (
-        with_day(slot_means(readings))
-        .withColumn("day", F.explode(F.sequence("day", F.floor((F.col("slot") + CADENCE) / DAY))))
-        .select(*SERIES, "day", F.when(is_adjacent, F.lag("value").over(in_day)).alias("x"), F.col("value").alias("y"))
-        .where(F.col("x").isNotNull())
-    )
-
-
 def fit_autoregression(readings: DataFrame, min_pairs: int = 30) -> DataFrame:
-    """Per series, the least-squares line of a slot's value on the previous slot's, and its ``rmse``.
+    """Per series, the least-squares line of a slot's value on the adjacent earlier slot's, and its ``rmse``.
 
-    Every day gets its own line first. The series' squared error is then a sum of non-negative parts, those
-    around the daily lines and those between them and the series' line, which stays exact for a perfect fit.
+    Residuals are taken one by one: derived from variances, the error of a near-perfect fit would drown in rounding.
     """
-    day, series = Window.partitionBy(*SERIES, "day"), Window.partitionBy(*SERIES)
-    dx, dy, n = F.col("x") - F.col("day_x"), F.col("y") - F.col("day_y"), F.col("n")
-    day_slope = F.coalesce(F.try_divide(F.sum(dx * dy).over(day), F.sum(dx * dx).over(day)), F.lit(0.0))
-    days = (
-        _adjacent_pairs(readings)
-        .withColumns({"day_x": F.avg("x").over(day), "day_y": F.avg("y").over(day)})
-        .withColumn("day_slope", day_slope)
-        .groupBy(*SERIES, "day", "day_x", "day_y", "day_slope")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(dx * dx).alias("xx"),
-            F.sum(F.pow(dy - F.col("day_slope") * dx, 2)).alias("day_error"),
-            F.min("x").alias("least"),
-            F.max("x").alias("greatest"),
-        )
-    )
-
-    means = {f"mean_{axis}": F.sum(n * F.col(f"day_{axis}")).over(series) / F.sum(n).over(series) for axis in "xy"}
-    off_x, off_y, slope = F.col("day_x") - F.col("mean_x"), F.col("day_y") - F.col("mean_y"), F.col("slope")
-    covariation = F.sum(F.col("xx") * F.col("day_slope") + n * off_x * off_y).over(series)
-    variation = F.sum(F.col("xx") + n * off_x * off_x).over(series)
-    error = F.col("day_error") + F.col("xx") * F.pow(F.col("day_slope") - slope, 2) + n * F.pow(off_y - slope * off_x, 2)
+    earlier, later, series = F.col("value"), F.col("next_value"), Window.partitionBy(*SERIES)
+    line = {
+        "slope": F.regr_slope(later, earlier).over(series),
+        "intercept": F.regr_intercept(later, earlier).over(series),
+    }
+    residual = later - F.col("intercept") - F.col("slope") * earlier
     return (
-        days.withColumns(means)
-        .withColumn("slope", F.try_divide(covariation, variation))
+        slot_steps(readings)
+        .where((F.col("steps") == 1) & later.isNotNull())
+        .withColumns(line)
         .groupBy(*SERIES)
         .agg(
-            F.sum(n).alias("pairs"),
-            F.first(slope).alias("slope"),
-            F.first(F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-            F.sqrt(F.sum(error) / F.sum(n)).alias("rmse"),
-            (F.min("least") < F.max("greatest")).alias("varies"),
+            F.count("*").alias("pairs"),
+            *[F.first(name).alias(name) for name in line],
+            F.sqrt(F.avg(residual * residual)).alias("rmse"),
+            (F.min(earlier) < F.max(earlier)).alias("varies"),
         )
         .where((F.col("pairs") >= min_pairs) & F.col("varies"))
         .drop("varies")

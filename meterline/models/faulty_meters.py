@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import is_finite
-from meterline.functions.times import floor_to
+from meterline.functions.times import DAY, floor_to
 from meterline.models.linear import fold_of, robust_scale, weighted_sum
 from meterline.operators.checks import with_in_range
-from meterline.operators.readings import with_day, with_time
+from meterline.operators.readings import with_time
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 INTERVAL = 300
 FOLDS = 5
@@ -47,8 +47,7 @@ def device_symptoms(readings: DataFrame, rules: DataFrame) -> DataFrame:
         "noise": F.sum(F.try_divide(usual, usual + F.col("level"))) / interval_base,
     }
     return (
-        with_day(intervals)
-        .withColumn("usual_range", F.median("range").over(Window.partitionBy(*SERIES, "day")))
+        intervals.withColumn("usual_range", F.median("range").over(Window.partitionBy(*SERIES, floor_to("slot", DAY))))
         .groupBy(*SERIES)
         .agg(F.sum("readings").alias("series_readings"), *[shares[name].alias(name) for name in SYMPTOMS])
         .groupBy("device_id")
@@ -79,6 +78,7 @@ def classify_faulty_meters(readings: DataFrame, rules: DataFrame, inspections: D
 
 
 def _fitted_score(training: DataFrame) -> Column:
+    """Fit a model, and return its probability of a fault as an expression, so that one pass scores all folds."""
     examples = training.select(array_to_vector(F.array(*SYMPTOMS)).alias("features"), F.col("label").cast("double"))
     model = LogisticRegression(regParam=0.02, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-weighted_sum(SYMPTOMS, model.coefficients.toArray()) - model.intercept))

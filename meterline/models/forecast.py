@@ -4,66 +4,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import array_median
-from meterline.functions.times import floor_to
 from meterline.models.linear import clipped, product_sums, ridge_weights, robust_scale, weighted_sum
-from meterline.operators.ordered import Ordering, exact_medians
-from meterline.operators.readings import usable
+from meterline.operators.medians import interval_medians
+from meterline.operators.readings import slot_window
 from meterline.operators.rows import with_costly_column
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 INTERVAL = 300
 EARLIER_LEVELS = 11
 CLOSING_SECONDS = (60, 150)
 
+_EARLIER = [f"earlier_{distance}" for distance in range(1, EARLIER_LEVELS + 1)]
+_CLOSING = [f"closing_{seconds}" for seconds in CLOSING_SECONDS]
+_FEATURES = [*_EARLIER, *_CLOSING]
+
+
+def forecast_next_interval(readings: DataFrame, test_one_in: int = 5) -> DataFrame:
+    """Train on the earlier intervals and forecast the last fifth, beside the actual and the previous level.
+
+    One linear model serves the fleet. It predicts the change of level from the past hour's levels and from how
+    the last interval closed, all relative to the last level and in units of the series' own recent variation.
+    """
+    intervals = materialize(_intervals(readings))
+    examples = _examples(intervals)
+    is_tested = F.col("next_start") >= F.lit(_first_tested(intervals, test_one_in))
+    weights = ridge_weights(product_sums(examples.where(~is_tested), [*_FEATURES, "change"])[0])
+    return examples.where(is_tested).select(
+        *SERIES,
+        F.col("next_start").alias("interval_start"),
+        F.col("next_level").alias("actual"),
+        F.col("level").alias("previous_level"),
+        (F.col("level") + F.col("scale") * weighted_sum(_FEATURES, weights)).alias("forecast"),
+    )
+
 
 def _intervals(readings: DataFrame) -> DataFrame:
     """Per series and interval: the median ``level``, a ``spread``, and the means of its closing seconds."""
-    values = usable(readings).withColumn("interval_start", floor_to("t", INTERVAL))
     sums = {}
-    for seconds in CLOSING_SECONDS:
+    for name, seconds in zip(_CLOSING, CLOSING_SECONDS):
         is_closing = F.col("t") >= F.col("interval_start") + INTERVAL - seconds
-        sums[f"sum_{seconds}"] = F.when(is_closing, F.col("value").cast("double"))
-        sums[f"count_{seconds}"] = is_closing.cast("int")
-    by_value = Ordering.sampled(values, [*SERIES, "interval_start"], ["value"], readings.count())
-    return exact_medians(values, by_value, sums).select(
+        sums[f"{name}_sum"] = F.when(is_closing, F.col("value").cast("double"))
+        sums[f"{name}_count"] = is_closing.cast("int")
+    return interval_medians(readings, INTERVAL, sums).select(
         *SERIES,
         "interval_start",
         F.col("median").alias("level"),
         ((F.col("max").cast("double") - F.col("min")) / 4).alias("spread"),
-        F.array(*[F.try_divide(f"sum_{seconds}", f"count_{seconds}") for seconds in CLOSING_SECONDS]).alias("closing"),
+        *[F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in _CLOSING],
     )
 
 
-def forecast_next_interval(readings: DataFrame, test_one_in: int = 5) -> DataFrame:
-    """Train on the earlier intervals and forecast the last fifth, beside the actual and the previous level.
-
-    One linear model serves the fleet. It predicts the change of level from the past hour's levels and from how
-    the last interval closed, all relative to the last level and in units of the series' own recent variation.
-    """
-    intervals = materialize(_intervals(readings))
+def _first_tested(intervals: DataFrame, one_in: int) -> int | None:
+    """Start of the first of the latest intervals that make up one in ``one_in``, rounded up."""
     starts = intervals.agg(F.sort_array(F.collect_set("interval_start"), asc=False).alias("latest_first"))
-    tested = F.ceil(F.size("latest_first") / test_one_in).cast("int")
-    first_tested = starts.select(F.get("latest_first", tested - 1)).first()[0]
+    tested = F.ceil(F.size("latest_first") / one_in).cast("int")
+    return starts.select(F.get("latest_first", tested - 1)).first()[0]
 
-    level, scale, upcoming = F.col("level"), F.col("scale"), F.col("later")[0]
-    item = F.struct("interval_start", "level")
-    pairs = Ordering(SERIES, ["interval_start"]).with_neighbours(intervals, item, EARLIER_LEVELS)
-    pairs = pairs.where(upcoming["interval_start"] == F.col("interval_start") + INTERVAL)
-    variation = F.array_append(F.transform("earlier.level", lambda earlier: F.abs(earlier - level)), F.col("spread"))
-    known = [F.col("earlier.level")[index] for index in range(EARLIER_LEVELS)]
-    known += [F.col("closing")[index] for index in range(len(CLOSING_SECONDS))]
-    features = {f"feature_{index}": clipped(value - level, scale) for index, value in enumerate(known)}
-    examples = with_costly_column(pairs, "scale", robust_scale(array_median(variation), level)).withColumns(
-        features | {"change": clipped(upcoming["level"] - level, scale)}
-    )
 
-    is_tested = upcoming["interval_start"] >= F.lit(first_tested)
-    weights = ridge_weights(product_sums(examples.where(~is_tested), [*features, "change"])[0])
-    return examples.where(is_tested).select(
-        *SERIES,
-        upcoming["interval_start"].alias("interval_start"),
-        upcoming["level"].alias("actual"),
-        level.alias("previous_level"),
-        (level + scale * weighted_sum(list(features), weights)).alias("forecast"),
-    )
+def _examples(intervals: DataFrame) -> DataFrame:
+    """Each interval that the next directly follows, with its ``_FEATURES`` and the ``change`` to the next level."""
+    in_series, level, scale = slot_window("interval_start"), F.col("level"), F.col("scale")
+    shifted = {name: F.lag(level, distance).over(in_series) for distance, name in enumerate(_EARLIER, start=1)}
+    shifted |= {"next_start": F.lead("interval_start").over(in_series), "next_level": F.lead(level).over(in_series)}
+    pairs = intervals.withColumns(shifted).where(F.col("next_start") == F.col("interval_start") + INTERVAL)
+
+    variation = array_median(F.array("spread", *[F.abs(F.col(name) - level) for name in _EARLIER]))
+    relative = {name: clipped(F.col(name) - level, scale) for name in _FEATURES}
+    relative["change"] = clipped(F.col("next_level") - level, scale)
+    return with_costly_column(pairs, "scale", robust_scale(variation, level)).withColumns(relative)

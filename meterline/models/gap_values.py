@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import clamp, midpoint, or_zero, whole_quotient
+from meterline.functions.columns import named, or_zero
+from meterline.functions.numbers import clamp, midpoint, whole_quotient
 from meterline.functions.times import CADENCE
 from meterline.models.linear import clipped, fold_of, product_sums, ridge_weights, robust_scale
-from meterline.operators.readings import slot_means, slot_ordering
+from meterline.operators.readings import slot_means, slot_window
 from meterline.operators.rows import repeat
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 REACH = 3
 FOLDS = 5
@@ -21,13 +22,12 @@ _FEATURES = [f"{kind}_{rank}" for rank in range(REACH) for kind in ("plain", "ne
 
 def _neighbourhoods(readings: DataFrame) -> DataFrame:
     """Each occupied slot that has a later one, with the value and the slot of each of ``_NEIGHBOURS``."""
-    slots = slot_ordering(readings).with_neighbours(slot_means(readings), F.struct("slot", "value"), REACH)
-    columns = {}
-    for side in _SIDES:
+    neighbours = {}
+    for side, shift in zip(_SIDES, (F.lag, F.lead)):
         for rank in range(REACH):
-            columns[f"{side}_{rank}"] = F.col(side)[rank]["value"]
-            columns[f"{side}_{rank}_slot"] = F.col(side)[rank]["slot"]
-    return slots.withColumns(columns).where(F.col("later_0").isNotNull()).select(*SERIES, "slot", "value", *columns)
+            neighbours[f"{side}_{rank}"] = shift("value", rank + 1).over(slot_window())
+            neighbours[f"{side}_{rank}_slot"] = shift("slot", rank + 1).over(slot_window())
+    return slot_means(readings).select(*SERIES, "slot", "value", *named(neighbours)).dropna(subset="later_0")
 
 
 def _typical(values: dict[str, Column]) -> Column:

@@ -1,8 +1,8 @@
 """Range limits from each series' own history, by sigma clipping.
 
-What remains of a series is always an interval of its values, so a state of a few numbers describes it. Series
-with few distinct values are gathered into one array each and finish in a single expression. The others stay
-spread over the cluster and take one aggregation per step.
+What remains of a series is always an interval of its values, so a *state* of a few numbers describes it. Equal
+values are counted first. Series with few distinct values are then gathered into one array each and finish in a
+single expression. The others stay spread over the cluster and take two aggregations per step.
 """
 
 import math
@@ -10,81 +10,76 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_finite, using
-from meterline.operators.joins import fits_broadcast, join_on
+from meterline.functions.columns import named, using
+from meterline.functions.numbers import is_finite
+from meterline.operators.joins import fits_broadcast, join_null_safe
 from meterline.schemas import SERIES
 from meterline.session import MIN_PIECE_ROWS, setting
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
+# A value this close beyond the limit stays, so that rounding never removes the values of a constant series.
 TOLERANCE = 1e-9
 
+_STATE_TYPE = (
+    "struct<least: double, greatest: double, kept: bigint, removed: bigint, rounds: int, "
+    "mean: double, deviation: double, is_stable: boolean>"
+)
+
 
 def derive_range_limits(readings: DataFrame, sigmas: float = 3, max_steps: int = 20) -> DataFrame:
     """Per series, remove values beyond ``sigmas`` deviations from the mean until the rest is stable.
 
     ``rounds`` counts the steps that removed something; ``low`` and ``high`` are the limits of what is ``kept``.
     """
-    tally = materialize(
-        readings.where(is_finite("value")).groupBy(*SERIES, F.col("value").cast("double").alias("value")).count()
-    )
+    finite = readings.where(is_finite("value"))
+    tally = materialize(finite.groupBy(*SERIES, F.col("value").cast("double").alias("value")).count())
     most_gathered = setting(readings.sparkSession, MIN_PIECE_ROWS)
     large = materialize(tally.groupBy(*SERIES).count().where(F.col("count") > most_gathered).select(*SERIES))
-    if large.isEmpty():
-        states = _clip_gathered(tally, sigmas, max_steps)
-    else:
-        share = F.broadcast if fits_broadcast(large) else lambda table: table
-        states = _clip_gathered(join_on(tally, share(large), SERIES, "left_anti"), sigmas, max_steps)
-        spread = materialize(join_on(tally, share(large), SERIES, "left_semi"))
-        states = states.unionByName(_clip_spread(spread, large, share, sigmas, max_steps))
-
-    margin = sigmas * F.col("state.deviation")
-    return states.select(
-        *SERIES,
-        "state.rounds",
-        "state.kept",
-        "state.removed",
-        (F.col("state.mean") - margin).alias("low"),
-        (F.col("state.mean") + margin).alias("high"),
-    )
-
-
-def _state(**fields: Column | float) -> Column:
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()]).cast(
-        "struct<least: double, greatest: double, kept: bigint, removed: bigint, rounds: int, "
-        "mean: double, deviation: double, is_stable: boolean>"
-    )
+
+    states = _clip_gathered(join_null_safe(tally, large, SERIES, "left_anti"), sigmas, max_steps)
+    if not large.isEmpty():
+        large_tally = materialize(join_null_safe(tally, large, SERIES, "left_semi"))
+        states = states.unionByName(_clip_spread(large_tally, large, sigmas, max_steps))
+
+    mean, margin = F.col("state.mean"), sigmas * F.col("state.deviation")
+    limits = {"low": mean - margin, "high": mean + margin}
+    return states.select(*SERIES, "state.rounds", "state.kept", "state.removed", *named(limits))
 
 
 def _unclipped() -> Column:
-    return _state(least=-math.inf, greatest=math.inf, kept=None, removed=0, rounds=0, mean=0, deviation=0, is_stable=False)
+    """The state before the first step: all values remain, and nothing has been counted."""
+    return F.struct(*map(F.lit, (-math.inf, math.inf, None, 0, 0, None, None, False))).cast(_STATE_TYPE)
 
 
 def _next_state(state: Column, kept: Column, mean: Column, variance: Column, sigmas: float) -> Column:
     """Record the figures of the values within the state's interval, and narrow the interval by them."""
     lost = F.coalesce(state["kept"] - kept, F.lit(0))
     margin = sigmas * F.sqrt(variance) + TOLERANCE
-    return _state(
-        least=F.greatest(state["least"], mean - margin),
-        greatest=F.least(state["greatest"], mean + margin),
-        kept=kept,
-        removed=state["removed"] + lost,
-        rounds=state["rounds"] + (lost > 0).cast("int"),
-        mean=mean,
-        deviation=F.sqrt(variance),
-        is_stable=state["kept"].eqNullSafe(kept),
-    )
+    fields = {
+        "least": F.greatest(state["least"], mean - margin),
+        "greatest": F.least(state["greatest"], mean + margin),
+        "kept": kept,
+        "removed": state["removed"] + lost,
+        "rounds": state["rounds"] + (lost > 0).cast("int"),
+        "mean": mean,
+        "deviation": F.sqrt(variance),
+        "is_stable": state["kept"].eqNullSafe(kept),
+    }
+    return F.struct(*named(fields)).cast(_STATE_TYPE)
 
 
 def _clip_gathered(tally: DataFrame, sigmas: float, max_steps: int) -> DataFrame:
-    def step(state, _):
-        def total(term):
-            def add(subtotal, entry):
+    """The final ``state`` of series whose tally fits into one array."""
+
+    def step(state: Column, _: Column) -> Column:
+        def total(term) -> Column:
+            def add(subtotal: Column, entry: Column) -> Column:
                 remains = entry["value"].between(state["least"], state["greatest"])
                 return F.when(remains, subtotal + entry["count"] * term(entry["value"])).otherwise(subtotal)
 
             return F.aggregate("entries", F.lit(0.0), add)
 
-        def advance(sums):
+        def advance(sums: Column) -> Column:
             mean = sums["total"] / sums["kept"]
             variance = total(lambda value: (value - mean) * (value - mean)) / sums["kept"]
             return using(variance, lambda known: _next_state(state, sums["kept"], mean, known, sigmas))
@@ -93,21 +88,27 @@ def _clip_gathered(tally: DataFrame, sigmas: float, max_steps: int) -> DataFrame
         return F.when(state["is_stable"], state).otherwise(using(sums, advance))
 
     series = tally.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("entries"))
-    return series.select(*SERIES, F.aggregate(F.sequence(F.lit(0), F.lit(max_steps)), _unclipped(), step).alias("state"))
+    steps = F.sequence(F.lit(0), F.lit(max_steps))
+    return series.select(*SERIES, F.aggregate(steps, _unclipped(), step).alias("state"))
 
 
-def _clip_spread(tally: DataFrame, series: DataFrame, share, sigmas: float, max_steps: int) -> DataFrame:
+def _clip_spread(tally: DataFrame, series: DataFrame, sigmas: float, max_steps: int) -> DataFrame:
+    """The final ``state`` of series of any size. The states are stored after each step, which cuts their lineage."""
     state, value, count = F.col("state"), F.col("value"), F.col("count")
+    are_few = fits_broadcast(series)
+
+    def remaining(figures: DataFrame) -> DataFrame:
+        joined = join_null_safe(tally, F.broadcast(figures) if are_few else figures, SERIES)
+        return joined.where(value.between(state["least"], state["greatest"]))
+
     states = series.withColumn("state", _unclipped())
     for _ in range(max_steps + 1):
         active = states.where(~state["is_stable"])
         if active.isEmpty():
             break
-        remains = value.between(state["least"], state["greatest"])
-        means = join_on(tally, share(active), SERIES).where(remains).groupBy(*SERIES, "state")
-        means = means.agg((F.sum(value * count) / F.sum(count)).alias("mean"))
-        figures = join_on(tally, share(means), SERIES).where(remains).groupBy(*SERIES, "state", "mean")
+        means = remaining(active).groupBy(*SERIES, "state").agg((F.sum(value * count) / F.sum(count)).alias("mean"))
         variance = F.sum(F.pow(value - F.col("mean"), 2) * count) / F.sum(count)
-        advanced = figures.agg(_next_state(state, F.sum(count), F.col("mean"), variance, sigmas).alias("next"))
+        next_state = _next_state(state, F.sum(count), F.col("mean"), variance, sigmas)
+        advanced = remaining(means).groupBy(*SERIES, "state", "mean").agg(next_state.alias("next"))
         states = materialize(states.where(state["is_stable"]).union(advanced.select(*SERIES, "next")))
     return states

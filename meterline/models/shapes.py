@@ -3,13 +3,13 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.times import QUARTER_HOUR
-from meterline.operators.readings import median_levels
+from meterline.operators.medians import median_levels
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 MIN_LEVELS = 4
 CLUSTERS = 8
@@ -38,10 +38,10 @@ def load_profiles(levels: DataFrame) -> DataFrame:
         .where((F.col("levels") >= MIN_LEVELS) & F.col("varies"))
     )
 
-    def zeros_between(earlier_index, later_index):
+    def zeros_between(earlier_index: Column, later_index: Column) -> Column:
         return F.array_repeat(F.lit(0.0), later_index - F.coalesce(earlier_index, F.lit(-1)) - 1)
 
-    def padded(entry, position):
+    def padded(entry: Column, position: Column) -> Column:
         scaled = (entry["level"] - F.col("mean")) / (F.col("deviation") * F.sqrt("levels"))
         return F.array_append(zeros_between(F.get("entries", position - 1)["index"], entry["index"]), scaled)
 
@@ -51,6 +51,7 @@ def load_profiles(levels: DataFrame) -> DataFrame:
 
 
 def quarter_hour_profiles(readings: DataFrame) -> DataFrame:
+    """The ``load_profiles`` of each series' quarter-hour medians."""
     return load_profiles(materialize(median_levels(readings, QUARTER_HOUR)))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterline.models.shapes import quarter_hour_profiles
 from meterline.schemas import SERIES
 from meterline.session import BROADCAST_BYTES, setting, shuffle_partitions
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 # The functions that run in tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

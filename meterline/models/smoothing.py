@@ -12,10 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import clamp, interpolate, or_zero
+from meterline.functions.numbers import clamp, interpolate
 from meterline.functions.times import CADENCE
-from meterline.operators.folds import before
-from meterline.operators.readings import slot_grid, slot_means, slot_ordering
+from meterline.operators.readings import slot_grid, slot_means, slot_window
 from meterline.schemas import SERIES
 
 # The functions that run in tasks travel with them, so executors need no copy of this package.
@@ -71,12 +70,11 @@ def fill_smooth_curve(readings: DataFrame, stiffness: float = 10, block_size: in
             block = block.append_column(name, pa.array(values))
         return block
 
-    slots = slot_means(readings).withColumn("one", F.lit(1))
-    rank = or_zero("rank")
+    rank = F.col("rank")
     first, own, last = (F.floor(F.greatest(rank + shift, F.lit(0)) / block_size) for shift in (-overlap, 0, overlap))
     blocks = (
-        slot_ordering(readings)
-        .along(slots, rank=before(F.sum, "one"))
+        slot_means(readings)
+        .withColumn("rank", F.row_number().over(slot_window()) - 1)
         .withColumn("block", F.explode(F.sequence(first, last)))
         .select(*SERIES, "block", "slot", "value", (F.col("block") == own).alias("is_own"))
     )

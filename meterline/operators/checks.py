@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_true
+from meterline.functions.columns import is_true
 from meterline.functions.times import parse_epoch
 from meterline.operators.joins import fits_broadcast, look_up
 from meterline.operators.records import with_text_times
@@ -65,41 +65,41 @@ def check_by_limits(
     return with_text_times(_with_outcome(typed, range_ok, unknown_fails=False)).select(*CHECKED_FIELDS)
 
 
-def _bands(rules: DataFrame) -> DataFrame:
-    """Merge each series' rules into disjoint bands, whose reaches ``_from`` to ``_to`` cover all numbers once."""
+def merged_bands(rules: DataFrame) -> DataFrame:
+    """Each series' rules as disjoint bands from ``low`` to ``high``. A band with ``low`` above ``high`` is empty."""
     by_low = Window.partitionBy(*SERIES).orderBy("low")
+    earlier = by_low.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = by_low.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     covered = F.col("covered")
     return (
         rules.groupBy(*SERIES, "low")
         .agg(F.max("high").alias("high"))
-        .withColumns(
-            {
-                "covered": F.max("high").over(by_low.rowsBetween(Window.unboundedPreceding, -1)),
-                "top": F.max("high").over(by_low.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
+        .withColumns({"covered": F.max("high").over(earlier), "top": F.max("high").over(everywhere)})
+        # A rule that starts above all that the earlier ones cover opens a band, and so ends the one before.
         .where(covered.isNull() | (F.col("low") > covered))
-        .select(
-            *SERIES,
-            F.col("low").alias("_low"),
-            F.coalesce(F.lead(covered).over(by_low), "top").alias("_high"),
-            F.when(covered.isNotNull(), F.col("low")).alias("_from"),
-            F.lead("low").over(by_low).alias("_to"),
-        )
+        .select(*SERIES, "low", F.coalesce(F.lead(covered).over(by_low), "top").alias("high"))
     )
 
 
 def with_in_range(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``in_range``: whether some rule of the series allows the value; null without a value or a rule.
 
-    Each reading meets at most one merged band, so repeated and overlapping rules never multiply rows.
-    ``readings`` may be a stream.
+    A value is joined only to the last band that starts at or below it, or else to the first, so repeated and
+    overlapping rules never multiply rows. ``readings`` may be a stream.
     """
-    value = F.col("value")
-    within_reach = (F.col("_from").isNull() | (value >= F.col("_from"))) & ~is_true(value >= F.col("_to"))
+    by_low = Window.partitionBy(*SERIES).orderBy("low")
+    bands = merged_bands(rules).select(
+        *SERIES,
+        F.col("low").alias("_low"),
+        F.col("high").alias("_high"),
+        F.lag("low").over(by_low).isNull().alias("_is_first"),
+        F.lead("low").over(by_low).alias("_next_low"),
+    )
+    value, low = F.col("value"), F.col("_low")
+    is_nearest = (F.col("_is_first") | (value >= low)) & ~is_true(value >= F.col("_next_low"))
     is_small = fits_broadcast(rules.select(*SERIES, "low", "high"))
-    joined = look_up(readings, _bands(rules), SERIES, within_reach, broadcast=is_small)
-    in_range = F.when(F.col("_low").isNotNull(), value.between(F.col("_low"), F.col("_high")) & ~F.isnan(value))
+    joined = look_up(readings, bands, SERIES, is_nearest, broadcast=is_small)
+    in_range = F.when(low.isNotNull(), value.between(low, F.col("_high")) & ~F.isnan(value))
     return joined.select(*readings.columns, in_range.alias("in_range"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

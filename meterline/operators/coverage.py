@@ -1,20 +1,18 @@
-"""Who reports and when: completeness, cadence, duplicates and outages."""
+"""Who reports and when: duplicates, completeness, cadence and the roll call of all series."""
 
-import string
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_finite, or_zero
-from meterline.functions.times import CADENCE, HOUR, MINUTE, floor_to
+from meterline.functions.names import tidy_name
+from meterline.functions.numbers import is_finite
+from meterline.functions.times import CADENCE, HOUR, floor_to
 from meterline.operators.cleaning import is_gap
-from meterline.operators.components import connected_components
-from meterline.operators.folds import before, following, previous
-from meterline.operators.ordered import Ordering, exact_medians
+from meterline.operators.folds import following
+from meterline.operators.medians import exact_medians
 from meterline.operators.readings import timed, usable, with_time
-from meterline.operators.rows import repeat_in_place
+from meterline.operators.windows import SplitWindow
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 SLOTS_PER_HOUR = HOUR // CADENCE
 
@@ -23,7 +21,7 @@ SLOTS_PER_MASK = 60
 MASK_SECONDS = SLOTS_PER_MASK * CADENCE
 
 
-def _occupancy(timed_readings: DataFrame) -> DataFrame:
+def slot_masks(timed_readings: DataFrame) -> DataFrame:
     """Per series and ten minutes from ``mask_start``: the ``readings``, and a ``mask`` of the slots they occupy."""
     place = (F.floor(F.col("t") / CADENCE) % SLOTS_PER_MASK).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
@@ -59,9 +57,10 @@ def series_completeness(readings: DataFrame) -> DataFrame:
         F.max(F.when(F.col("mask_start") % HOUR == second, F.col("mask")).otherwise(0))
         for second in reversed(range(0, HOUR, MASK_SECONDS))
     ]
+    # An hour's masks side by side spell its slots in binary digits, and its holes are the runs of zeros.
     holes = F.split(F.concat(*[F.lpad(F.bin(mask), SLOTS_PER_MASK, "0") for mask in masks]), "1+")
     reported = materialize(
-        _occupancy(usable(readings))
+        slot_masks(usable(readings))
         .groupBy(*SERIES, floor_to("mask_start", HOUR).alias("hour_start"))
         .agg(
             F.sum("readings").alias("readings"),
@@ -87,14 +86,13 @@ def series_completeness(readings: DataFrame) -> DataFrame:
 
 def cadence_profile(readings: DataFrame) -> DataFrame:
     """Per series, the steps between its distinct times, and how many gaps are only clock jitter."""
-    times = timed(readings).select(*SERIES, "t")
-    by_time = Ordering.sampled(times, SERIES, ["t"], readings.count())
-    pairs = by_time.along(by_time.counted(times), next=following("t"))
+    by_time = SplitWindow.plan(readings, SERIES, ["t"], timed)
+    pairs = by_time.add(by_time.count_copies(timed(readings).select(*SERIES, "t")), next=following("t"))
     steps = pairs.withColumn("step", F.col("next") - F.col("t")).where(F.col("step") > 0)
     gap = is_gap(F.col("t"), F.col("next"))
     counts = {"gaps": gap.cast("int"), "jitter_gaps": (gap & (F.col("step") < 1.5 * CADENCE)).cast("int")}
     # Steps add up to the series' span, so a dense series has few different ones: merging them needs no cuts.
-    by_step = Ordering(SERIES, ["step"], has_crowds=not by_time.is_even)
+    by_step = SplitWindow(SERIES, ["step"], merges_copies=by_time.is_skewed)
     return exact_medians(steps, by_step, counts).select(
         *SERIES,
         F.col("count").alias("step_count"),
@@ -103,15 +101,11 @@ def cadence_profile(readings: DataFrame) -> DataFrame:
     )
 
 
-def tidy_name(name: str) -> Column:
-    """A name without outer, repeated or no-break spaces, with A to Z in lower case."""
-    plain = F.translate(name, string.ascii_uppercase + "\N{NO-BREAK SPACE}", string.ascii_lowercase + " ")
-    return F.trim(F.regexp_replace(plain, " +", " "))
-
-
 def series_roll_call(readings: DataFrame, rules: DataFrame, silent_after_seconds: int = 600) -> DataFrame:
-    """Every series of either table with a status: active, silent or never_seen if it has a rule, otherwise
-    misspelt if its tidied names are a rule's, or unknown.
+    """Every series of either table, with its ``status``.
+
+    A series with a rule is active, silent or never_seen. One without is misspelt if its tidied names are those
+    of a rule, and otherwise unknown.
     """
     seen = with_time(readings).select(*SERIES, "t", F.lit(False).alias("has_rule"))
     series = materialize(
@@ -134,95 +128,3 @@ def series_roll_call(readings: DataFrame, rules: DataFrame, silent_after_seconds
         .otherwise("active")
     )
     return named.join(known, list(tidied), "left").select(*SERIES, "readings", "last_seen", status.alias("status"))
-
-
-def _fleet_attendance(readings: DataFrame) -> DataFrame:
-    """Per occupied slot: the series ``present`` in it, and how many have their first or last slot there."""
-    in_series = Window.partitionBy(*SERIES).orderBy("mask_start")
-    mask, place = F.col("mask"), F.col("place")
-    masks = _occupancy(timed(readings)).withColumns(
-        {
-            "first_place": F.when(F.lag(mask).over(in_series).isNull(), F.bit_count(mask.bitwiseXOR(mask - 1)) - 1),
-            "last_place": F.when(F.lead(mask).over(in_series).isNull(), F.length(F.bin(mask)) - 1),
-        }
-    )
-    return (
-        repeat_in_place(masks, F.lit(SLOTS_PER_MASK), "place")
-        .where(F.bit_get(mask, place.cast("int")) == 1)
-        .groupBy((F.col("mask_start") + place * CADENCE).alias("slot"))
-        .agg(
-            F.count("*").alias("present"),
-            F.count_if(place == F.col("first_place")).alias("starting"),
-            F.count_if(place == F.col("last_place")).alias("ending"),
-        )
-    )
-
-
-def fleet_outages(readings: DataFrame, one_in: int = 10) -> DataFrame:
-    """Periods in which fewer than one in ``one_in`` of the expected series are present.
-
-    A series is expected from its first slot to its last, so a running sum of starts and ends gives the number
-    without generating any empty slot. Each occupied slot then stands for itself and the empty stretch after it.
-    """
-    attendance = materialize(_fleet_attendance(readings).withColumn("change", F.col("starting") - F.col("ending")))
-    by_slot = Ordering.sampled(attendance, [], ["slot"], attendance.count())
-    slots = by_slot.along(attendance, carried=before(F.sum, "change"), next=following("slot"))
-    expected = or_zero("carried") + F.col("starting")
-    slot_end = F.col("slot") + CADENCE
-
-    def stretch(start, end, expected, present):
-        missing = (expected - present) * F.floor((end - start) / CADENCE)
-        is_down = present * one_in < expected
-        return F.struct(start.alias("slot"), end.alias("end"), is_down.alias("is_down"), missing.alias("missing"))
-
-    occupied = stretch(F.col("slot"), slot_end, expected, F.col("present"))
-    empty = stretch(slot_end, F.col("next"), expected - F.col("ending"), F.lit(0))
-    stretches = slots.select(F.inline(F.array(occupied, empty))).where(F.col("end") > F.col("slot"))
-    stretches = stretches.withColumn("up_end", F.when(~F.col("is_down"), F.col("end")))
-    return (
-        by_slot.along(stretches, up_until=previous("up_end"))
-        .where("is_down")
-        .groupBy("up_until")
-        .agg(
-            F.min("slot").alias("outage_start"),
-            F.max("end").alias("outage_end"),
-            F.sum("missing").alias("missing_readings"),
-        )
-        .drop("up_until")
-    )
-
-
-def device_outages(readings: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
-    """One row per long silence of a device, on all its signals, with the times ``start`` and ``end`` around it.
-
-    No such silence fits within a period of that length, so each period is reduced to its first and last time.
-    """
-    spans = (
-        timed(readings)
-        .where(F.col("device_id").isNotNull())
-        .groupBy("device_id", floor_to("t", longer_than_seconds).alias("slot"))
-        .agg(F.min("t").alias("first"), F.max("t").alias("start"))
-    )
-    pairs = spans.withColumn("end", F.lead("first").over(Window.partitionBy("device_id").orderBy("slot")))
-    return pairs.where(F.col("end") - F.col("start") > longer_than_seconds).select("device_id", "start", "end")
-
-
-def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
-    """Group the devices whose outages start and end in the same minutes, directly or through others.
-
-    Devices that share an outage are each linked to the least of them, which connects them as well as all
-    pairs would.
-    """
-    minutes = {name: F.floor(F.col(name) / MINUTE) for name in ("start", "end")}
-    outages = materialize(device_outages(readings, longer_than_seconds).withColumns(minutes))
-    least = outages.groupBy(*minutes).agg(F.min("device_id").alias("least"))
-    groups = connected_components(outages.join(least, list(minutes)).select("device_id", "least"))
-    devices = (
-        outages.groupBy("device_id")
-        .agg(F.count("*").alias("outages"))
-        .join(groups.toDF("device_id", "root"), "device_id", "left")
-        .withColumn("group_id", F.coalesce("root", "device_id"))
-    )
-    others = groups.groupBy(F.col("root").alias("group_id")).count()
-    size = or_zero("count") + 1
-    return devices.join(others, "group_id", "left").select("device_id", "outages", "group_id", size.alias("group_size"))

@@ -4,15 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import json_values as J
+from meterline.functions.columns import or_zero
 from meterline.functions.numbers import is_finite
 from meterline.functions.times import MINUTE, epoch_seconds, floor_to, is_plausible
 from meterline.operators.checks import with_in_range
 from meterline.operators.folds import before, following
-from meterline.operators.ordered import Ordering
-from meterline.operators.records import NUMBER_FIELDS, parse, parse_distinct, utf8_text
+from meterline.operators.records import NUMBER_FIELDS, parse, utf8_text
 from meterline.operators.rows import with_costly_column
+from meterline.operators.windows import SplitWindow
 from meterline.schemas import RECORD_ID, SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 TOPIC_PARTITION = ("topic", "msg_partition")
 
@@ -29,18 +30,18 @@ def partition_totals(records: DataFrame) -> DataFrame:
         F.count_distinct("msg_offset").alias("distinct_offsets"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
-        F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("payload_bytes"),
+        F.sum(or_zero(F.octet_length("msg_value"))).alias("payload_bytes"),
     )
 
 
 def lost_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing within each partition, and the timestamps on both sides."""
     offsets = records.select(*RECORD_ID, "msg_timestamp")
-    by_offset = Ordering.sampled(offsets, TOPIC_PARTITION, ["msg_offset"], records.count())
+    by_offset = SplitWindow.plan(offsets, TOPIC_PARTITION, ["msg_offset"])
     folds = {"next_offset": following("msg_offset"), "after_timestamp": following("msg_timestamp")}
     last_missing = F.col("next_offset") - 1
     return (
-        by_offset.along(by_offset.counted(offsets), **folds)
+        by_offset.add(by_offset.count_copies(offsets), **folds)
         .where(last_missing > F.col("msg_offset"))
         .select(
             *TOPIC_PARTITION,
@@ -104,12 +105,14 @@ def payload_field_census(records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))
     )
     name, kind = F.col("field_name"), F.col("json_type")
+    is_declared = (name.isin(*NUMBER_FIELDS) & (kind == "number")) | (name.isin(*SERIES) & (kind == "string"))
+    # The fields of a layout stand in reverse, so the first match of a repeated name is its last use.
     last_use = F.array_position("names", F.col("name")).cast("int")
     return (
         layouts.withColumn("name", F.explode(F.array_distinct("names")))
         .groupBy(J.untag(F.col("name")).alias("field_name"), F.element_at("types", last_use).alias("json_type"))
         .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
-        .withColumn("declared", name.isin(*NUMBER_FIELDS) & (kind == "number") | name.isin(*SERIES) & (kind == "string"))
+        .withColumn("declared", is_declared)
     )
 
 
@@ -143,9 +146,9 @@ def out_of_order_arrivals(records: DataFrame) -> DataFrame:
     measured = F.col("t_measurement")
     arrivals = parse(records).where(is_plausible(measured))
     arrivals = materialize(arrivals.select(*RECORD_ID, *SERIES, "msg_timestamp", measured))
-    by_arrival = Ordering.sampled(arrivals, SERIES, ["msg_timestamp", "t_measurement", "msg_offset"], arrivals.count())
+    by_arrival = SplitWindow.plan(arrivals, SERIES, ["msg_timestamp", "t_measurement", "msg_offset"])
     return (
-        by_arrival.along(by_arrival.counted(arrivals), newest_before=before(F.max, "t_measurement"))
+        by_arrival.add(by_arrival.count_copies(arrivals), newest_before=before(F.max, "t_measurement"))
         .where(measured < F.col("newest_before"))
         .select(*RECORD_ID, *SERIES, measured, "newest_before")
         .distinct()

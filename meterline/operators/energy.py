@@ -6,15 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_true, midpoint, or_zero, whole_quotient
+from meterline.functions.columns import or_zero
+from meterline.functions.numbers import midpoint, whole_quotient
 from meterline.functions.times import CADENCE, DAY, MINUTE, QUARTER_HOUR, floor_to
 from meterline.operators.folds import previous
-from meterline.operators.ordered import COPIES, Ordering
-from meterline.operators.readings import slot_steps, usable
+from meterline.operators.joins import join_null_safe
+from meterline.operators.readings import slot_steps, slot_window, usable
 from meterline.operators.rows import repeat_in_place
+from meterline.operators.windows import COPIES, SplitWindow
 from meterline.schemas import EXPORT_SIGNAL, IMPORT_SIGNAL, SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
+# Sums this close count as equal, so that the order of additions does not decide which peak is the earliest.
 PEAK_TOLERANCE = 1e-6
 
 
@@ -55,29 +58,6 @@ def _filled_slots(readings: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _in_overlapping_days(rows: DataFrame, time: str, look_ahead: int) -> DataFrame:
-    """Add ``day``, and repeat the first ``look_ahead`` seconds of each day for the one before, as not ``is_own``."""
-    own_day = F.floor(F.col(time) / DAY)
-    days = F.sequence(F.floor((F.col(time) - look_ahead) / DAY), own_day)
-    return rows.withColumn("day", F.explode(days)).withColumn("is_own", F.col("day") == own_day)
-
-
-def _earliest_peaks(stretches: DataFrame) -> DataFrame:
-    """Per series, the first stretch whose ``energy`` is within the tolerance of the greatest, ``best``.
-
-    Only a stretch that beats all earlier ones of its day and comes near that day's best can win, so a handful
-    per day reach the window over the series.
-    """
-    near_best, record = F.col("best") - PEAK_TOLERANCE, F.col("record")
-    for scope in ([*SERIES, "day"], SERIES):
-        ordered = Window.partitionBy(*scope).orderBy("slot")
-        ends = {"best": Window.unboundedFollowing, "record": -1}
-        frames = {name: ordered.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
-        stretches = stretches.withColumns({name: F.max("energy").over(frame) for name, frame in frames.items()})
-        stretches = stretches.where((F.col("energy") >= near_best) & ~is_true(record >= F.col("energy")))
-    return stretches.where(~is_true(record >= near_best))
-
-
 def peak_demand(readings: DataFrame, minutes: int = 15) -> DataFrame:
     """Each series' heaviest stretch of ``minutes``, wherever it starts; of equal ones, the earliest.
 
@@ -85,32 +65,55 @@ def peak_demand(readings: DataFrame, minutes: int = 15) -> DataFrame:
     one-minute sums rather than as a difference of running totals, which one huge value would blur for good.
     """
     per_minute = MINUTE // CADENCE
-    length = minutes * per_minute
-    in_day = Window.partitionBy(*SERIES, "day").orderBy("slot")
-    terms = {"energy": F.col("value"), "measured_slots": F.col("measured").cast("long")}
-
-    def over_stretch(name):
-        return reduce(operator.add, [F.lead(name, k * per_minute).over(in_day) for k in range(minutes)])
-
-    stretches = (
-        _in_overlapping_days(_filled_slots(readings, length), "slot", minutes * MINUTE)
-        .withColumns({name: F.sum(term).over(in_day.rowsBetween(0, per_minute - 1)) for name, term in terms.items()})
-        .withColumns({name: over_stretch(name) for name in terms} | {"end": F.lead("slot", length - 1).over(in_day)})
-        .where(F.col("is_own") & F.col("end").isNotNull())
-    )
-    return _earliest_peaks(stretches).select(
-        *SERIES, F.col("slot").alias("peak_start"), F.col("best").alias("peak_energy"), "measured_slots"
+    length, in_series = minutes * per_minute, slot_window()
+    per_slot = {
+        "minute_energy": F.sum("value").over(in_series.rowsBetween(0, per_minute - 1)),
+        "measured_so_far": F.count_if("measured").over(in_series.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    energy = reduce(operator.add, [F.lead("minute_energy", k * per_minute).over(in_series) for k in range(minutes)])
+    measured_earlier = F.col("measured_so_far") - F.col("measured").cast("long")
+    measured = F.lead("measured_so_far", length - 1).over(in_series) - measured_earlier
+    return (
+        _filled_slots(readings, length)
+        .withColumns(per_slot)
+        .select(*SERIES, "slot", energy.alias("energy"), measured.alias("measured_slots"))
+        .where(F.col("measured_slots").isNotNull())
+        .withColumn("peak_energy", F.max("energy").over(Window.partitionBy(*SERIES)))
+        .where(F.col("energy") >= F.col("peak_energy") - PEAK_TOLERANCE)
+        .groupBy(*SERIES)
+        .agg(
+            F.min("slot").alias("peak_start"),
+            F.max("peak_energy").alias("peak_energy"),
+            F.min_by("measured_slots", "slot").alias("measured_slots"),
+        )
     )
 
 
-def net_export_asof(readings: DataFrame, max_age_seconds: float = 30) -> DataFrame:
-    """Each import reading with its meter's latest export reading, if that is recent enough.
+def coincident_peaks(readings: DataFrame) -> DataFrame:
+    """Each series' ``energy`` and ``share`` in the quarter hour in which its signal peaked, fleet-wide, on a day.
 
-    This as-of join forms no pairs: both signals are put in one order, exports first and by value within an
-    instant, and each import takes the export before it.
+    Grid costs are allocated by this share rather than by a meter's own peak. Of equal peaks the earliest counts.
     """
+    energy = F.col("total_energy").alias("energy")
+    quarters = materialize(quarter_hour_energy(readings).select(*SERIES, "quarter_start", energy))
+    day = Window.partitionBy("signal_name", floor_to("quarter_start", DAY))
+    is_near_peak = F.col("fleet_energy") >= F.max("fleet_energy").over(day) - PEAK_TOLERANCE
+    peaks = (
+        quarters.groupBy("signal_name", "quarter_start")
+        .agg(F.sum("energy").alias("fleet_energy"))
+        .withColumn("peak_start", F.when(is_near_peak, F.col("quarter_start")))
+        .withColumn("peak_start", F.min("peak_start").over(day))
+        .where(F.col("quarter_start") == F.col("peak_start"))
+    )
+    return join_null_safe(quarters, materialize(peaks), ["signal_name", "quarter_start"]).select(
+        *SERIES, "peak_start", "energy", "fleet_energy", F.try_divide("energy", "fleet_energy").alias("share")
+    )
+
+
+def _flows(readings: DataFrame) -> DataFrame:
+    """Imports and exports side by side: an import keeps its time text, an export has ``export_t`` and its value."""
     is_import = F.col("signal_name") == IMPORT_SIGNAL
-    points = (
+    return (
         usable(readings)
         .where(F.col("device_id").isNotNull() & F.col("signal_name").isin(IMPORT_SIGNAL, EXPORT_SIGNAL))
         .select(
@@ -122,10 +125,17 @@ def net_export_asof(readings: DataFrame, max_age_seconds: float = 30) -> DataFra
             *[F.when(~is_import, F.col(name)).alias(f"export_{name}") for name in ("t", "value")],
         )
     )
-    ordering = Ordering.sampled(points, ["device_id"], ["t", "is_import", "value"], readings.count())
-    paired = ordering.along(
-        ordering.counted(points), partner_t=previous("export_t"), partner_value=previous("export_value")
-    )
+
+
+def net_export_asof(readings: DataFrame, max_age_seconds: float = 30) -> DataFrame:
+    """Each import reading with its meter's latest export reading, if that is recent enough.
+
+    This as-of join forms no pairs: both signals are put in one order, exports first and by value within an
+    instant, and each import takes the export before it.
+    """
+    window = SplitWindow.plan(readings, ["device_id"], ["t", "is_import", "value"], _flows)
+    flows = window.count_copies(_flows(readings))
+    paired = window.add(flows, partner_t=previous("export_t"), partner_value=previous("export_value"))
     age = F.col("t") - F.col("partner_t")
     export_value = F.when(age <= max_age_seconds, F.col("partner_value"))
     imports = paired.where("is_import").select(
@@ -137,17 +147,17 @@ def net_export_asof(readings: DataFrame, max_age_seconds: float = 30) -> DataFra
         (export_value.cast("double") - F.col("value").cast("double")).alias("net_export"),
         COPIES,
     )
-    return ordering.expanded(imports)
+    return window.restore_copies(imports)
 
 
 def fleet_load_curve(readings: DataFrame, hold_minutes: int = 5) -> DataFrame:
     """The sum of all series' levels per signal and minute; a silent series keeps its level for a while."""
-    minutes = usable(readings).groupBy(*SERIES, floor_to("t", MINUTE).alias("reported"))
-    next_report = F.lead("reported").over(Window.partitionBy(*SERIES, "day").orderBy("reported"))
+    minutes_to_next = whole_quotient(F.lead("reported").over(slot_window("reported")) - F.col("reported"), MINUTE)
     levels = (
-        _in_overlapping_days(minutes.agg(F.avg("value").alias("level")), "reported", hold_minutes * MINUTE)
-        .withColumn("lasts", F.least(whole_quotient(next_report - F.col("reported"), MINUTE), F.lit(hold_minutes + 1)))
-        .where("is_own")
+        usable(readings)
+        .groupBy(*SERIES, floor_to("t", MINUTE).alias("reported"))
+        .agg(F.avg("value").alias("level"))
+        .withColumn("lasts", F.least(minutes_to_next, F.lit(hold_minutes + 1)))
     )
     curve = materialize(
         repeat_in_place(levels, "lasts", "age")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import is_finite
@@ -12,7 +12,7 @@ from meterline.operators.delivery import delay_ms
 from meterline.operators.readings import timed
 from meterline.operators.records import parse_distinct
 from meterline.schemas import RECORD_ID, SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
 SUMMARY_SECONDS = 300
 
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 5_000
 HLL_PRECISION = 14
 
 
-def _quantiles(grouped, value: str, quantiles: dict[str, float], *others) -> DataFrame:
+def _quantiles(grouped: GroupedData, value: str, quantiles: dict[str, float], *others: Column) -> DataFrame:
     """Aggregate all quantiles from one sketch per group, and give each its own column."""
     sketch = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY).alias("_quantiles")
     named = {name: F.col("_quantiles")[index] for index, name in enumerate(quantiles)}
@@ -39,10 +39,11 @@ def value_quantiles(readings: DataFrame) -> DataFrame:
 def delay_quantiles(records: DataFrame) -> DataFrame:
     """Quantiles of the delay from measurement to arrival, per five minutes and, with a null start, overall."""
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    window_start = floor_to(epoch_seconds("msg_timestamp"), SUMMARY_SECONDS)
     windows = (
         parse_distinct(records, "t_measurement")
         .where(is_plausible("t_measurement"))
-        .select(floor_to(epoch_seconds("msg_timestamp"), SUMMARY_SECONDS).alias("window_start"), delay_ms().alias("delay"))
+        .select(window_start.alias("window_start"), delay_ms().alias("delay"))
         .rollup("window_start")
     )
     figures = _quantiles(windows, "delay", quantiles, F.count("*").alias("records"), F.max("delay").alias("max_ms"))

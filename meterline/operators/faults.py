@@ -1,18 +1,22 @@
 """Faults in the values of a series: stuck meters, spikes, violations of limits, shifts and drift."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import array_median, is_finite, is_true, or_zero
+from meterline.functions.columns import is_true, named, or_zero
+from meterline.functions.numbers import array_median, is_finite
 from meterline.operators.checks import with_in_range
 from meterline.operators.folds import after, before, following, overall, strictly_before
-from meterline.operators.ordered import COPIES, Ordering
-from meterline.operators.readings import slot_means, slot_ordering, usable
+from meterline.operators.readings import slot_means, slot_window, usable
 from meterline.operators.records import parse_distinct
 from meterline.operators.rows import with_costly_column
+from meterline.operators.windows import COPIES, SplitWindow
 from meterline.schemas import SERIES
-from meterline.sources.folders import materialize
+from meterline.sources.scratch import materialize
 
+# Gains this close, relative to the greatest, count as equal.
 GAIN_TOLERANCE = 1e-9
 
 
@@ -22,16 +26,15 @@ def stuck_value_runs(readings: DataFrame, min_readings: int = 10, min_seconds: i
     Runs are first found within the pieces of a series. Only those that are long enough or touch an end of their
     piece go on to be joined across the cuts.
     """
-    points = usable(readings).select(*SERIES, "t", "value")
-    ordering = Ordering.sampled(points, SERIES, ["t", "value"], readings.count())
-    in_piece = Window.partitionBy(*ordering.piece_keys).orderBy(*ordering.order)
+    window = SplitWindow.plan(readings, SERIES, ["t", "value"], usable)
+    points, in_piece = window.count_copies(usable(readings).select(*SERIES, "t", "value")), window.within_piece
     changes = ~F.col("value").eqNullSafe(F.lag("value").over(in_piece))
     is_long = (F.col("readings") >= min_readings) & (F.col("run_end") - F.col("run_start") >= min_seconds)
     parts = (
-        ordering.in_pieces(ordering.counted(points))
+        window.with_piece(points)
         .withColumns({"changes": changes, "is_last": F.lead("t").over(in_piece).isNull()})
         .withColumn("part", F.count_if("changes").over(in_piece))
-        .groupBy(*ordering.piece_keys, "part", "value")
+        .groupBy(*window.piece_keys, "part", "value")
         .agg(
             F.min("t").alias("run_start"),
             F.max("t").alias("run_end"),
@@ -58,13 +61,13 @@ def stuck_value_runs(readings: DataFrame, min_readings: int = 10, min_seconds: i
 
 def spike_readings(readings: DataFrame, reach: int = 5, threshold: float = 6, min_spread: float = 1) -> DataFrame:
     """Points that lie far from the median of their neighbourhood, in units of its median absolute deviation."""
-    points = usable(readings).select(*SERIES, "t", "value")
-    ordering = Ordering.sampled(points, SERIES, ["t", "value"], readings.count())
+    window = SplitWindow.plan(readings, SERIES, ["t", "value"], usable)
+    points = window.group_by_position(usable(readings).select(*SERIES, "t", "value")).count()
+    around = window.with_neighbours(points, "value", reach)
     value, median = F.col("value").cast("double"), F.col("local_median")
-    around = ordering.with_neighbours(ordering.grouped(points).count(), value, reach)
 
     # The median can only be far away if half of the neighbourhood is, which spares most points the sorting.
-    others = [F.col(side)[index] for side in ("earlier", "later") for index in range(reach)]
+    others = [F.col("neighbours")[index] for index in range(2 * reach)]
     size = 1 + sum(other.isNotNull().cast("int") for other in others)
     far_above, far_below = (
         sum(is_true(sign * (other - value) > threshold * min_spread).cast("int") for other in others)
@@ -72,7 +75,7 @@ def spike_readings(readings: DataFrame, reach: int = 5, threshold: float = 6, mi
     )
     suspects = around.where(2 * F.greatest(far_above, far_below) >= size)
 
-    values = F.concat(F.array(value), "earlier", "later")
+    values = F.concat(F.array("value"), "neighbours")
     spread = array_median(F.transform(values, lambda other: F.abs(other - median)))
     suspects = with_costly_column(suspects, "local_median", array_median(values))
     return (
@@ -82,61 +85,69 @@ def spike_readings(readings: DataFrame, reach: int = 5, threshold: float = 6, mi
     )
 
 
-def rolling_baseline(readings: DataFrame, seconds: int = 300) -> DataFrame:
-    """Each reading with the count, mean and extremes of its series from ``seconds`` ago until just before it.
+def _in_two_periods(readings: DataFrame, seconds: int) -> DataFrame:
+    """Each reading twice: with its value as ``own`` in its period, and as ``prior`` in the period after it.
 
-    A sliding frame would take quadratic time in a dense series. Instead time is cut into periods as long as the
-    history, and each reading is also a guest in the next period. A history is then the period's *own* readings at
-    an earlier phase and its *guests* at the same or a later one, so two running aggregates give it.
+    ``tick`` orders the rows of a period by their phase, the time since the start of the period they were
+    measured in. Ticks are as fine as a bigint allows, and a prior value comes just after the own ones of its phase.
     """
-    is_guest, period = F.col("is_guest"), F.floor(F.col("t") / seconds)
-    # Whole ticks, as fine as a bigint allows; a guest comes just after the readings of its phase.
+    is_prior, period = F.col("is_prior"), F.floor(F.col("t") / seconds)
     phase = F.floor((F.col("t") - period * seconds) * 2 ** (62 - seconds.bit_length()))
-    visits = usable(readings).select(*SERIES, "t", "t_measurement", "value", F.explode(F.lit([0, 1])).alias("is_guest"))
-    visits = visits.select(
+    twice = usable(readings).withColumn("is_prior", F.explode(F.lit([0, 1])))
+    return twice.select(
         *SERIES,
-        (period + is_guest).alias("period"),
-        (2 * phase + is_guest).alias("tick"),
-        F.when(is_guest == 0, F.col("t_measurement")).alias("t_measurement"),
-        F.when(is_guest == 0, F.col("value")).alias("own"),
-        F.when(is_guest == 1, F.col("value")).alias("guest"),
+        (period + is_prior).alias("period"),
+        (2 * phase + is_prior).alias("tick"),
+        F.when(is_prior == 0, F.col("t_measurement")).alias("t_measurement"),
+        F.when(is_prior == 0, F.col("value")).alias("own"),
+        F.when(is_prior == 1, F.col("value")).alias("prior"),
     )
-    ordering = Ordering.sampled(visits, [*SERIES, "period"], ["tick"], 2 * readings.count())
+
+
+def rolling_baseline(readings: DataFrame, seconds: int = 300) -> DataFrame:
+    """Each reading with the count, mean and extremes of its series from ``seconds`` ago until just before it.
+
+    A sliding frame would take quadratic time in a dense series. Instead time is cut into periods as long as the
+    history. A history is then the readings of the own period at an earlier phase, plus those of the prior period
+    at the same or a later one, so two running aggregates give it.
+    """
+    in_two_periods = partial(_in_two_periods, seconds=seconds)
+    window = SplitWindow.plan(readings, [*SERIES, "period"], ["tick"], in_two_periods)
 
     terms, folds = {}, {}
-    for role, side in (("own", strictly_before), ("guest", after)):
+    for role, side in (("own", strictly_before), ("prior", after)):
         terms[f"{role}_rows"] = F.when(F.col(role).isNotNull(), F.col(COPIES))
         terms[f"{role}_amount"] = F.col(role).cast("double") * F.col(COPIES)
         folds[f"{role}_count"] = side(F.sum, f"{role}_rows")
         folds[f"{role}_sum"] = side(F.sum, f"{role}_amount")
         folds[f"{role}_min"] = side(F.min, role)
         folds[f"{role}_max"] = side(F.max, role)
-    count = or_zero("own_count") + or_zero("guest_count")
-    least, greatest = F.least("own_min", "guest_min"), F.greatest("own_max", "guest_max")
+    count = or_zero("own_count") + or_zero("prior_count")
+    least, greatest = F.least("own_min", "prior_min"), F.greatest("own_max", "prior_max")
     histories = (
-        ordering.along(ordering.counted(visits).withColumns(terms), **folds)
+        window.add(window.count_copies(in_two_periods(readings)).withColumns(terms), **folds)
         .where(F.col("own").isNotNull())
         .select(
             *SERIES,
             "t_measurement",
             F.col("own").alias("value"),
             count.alias("history_count"),
-            F.try_divide(or_zero("own_sum") + or_zero("guest_sum"), count).alias("history_mean"),
+            F.try_divide(or_zero("own_sum") + or_zero("prior_sum"), count).alias("history_mean"),
             least.alias("history_min"),
             greatest.alias("history_max"),
             (~F.col("own").between(least, greatest)).alias("outside_history"),
             COPIES,
         )
     )
-    return ordering.expanded(histories)
+    return window.restore_copies(histories)
 
 
 def range_violation_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Runs of consecutive times at which a series breaks its rules. A run is known by the time that ends it."""
-    by_time = Ordering.sampled(usable(readings), SERIES, ["t"], readings.count())
+    by_time = SplitWindow.plan(readings, SERIES, ["t"], usable)
     judged = with_in_range(usable(readings), rules).where(F.col("in_range").isNotNull())
     points = judged.select(*SERIES, "t", F.when(~F.col("in_range"), F.col("value")).alias("bad_value"))
-    instants = by_time.grouped(points).agg(
+    instants = by_time.group_by_position(points).agg(
         F.count("bad_value").alias("bad"), F.min("bad_value").alias("least"), F.max("bad_value").alias("greatest")
     )
     instants = instants.withColumn("good_time", F.when(F.col("bad") == 0, F.col("t")))
@@ -148,35 +159,33 @@ def range_violation_episodes(readings: DataFrame, rules: DataFrame) -> DataFrame
         "max_value": F.max("greatest"),
     }
     return (
-        by_time.along(instants, recovered_at=following("good_time"))
+        by_time.add(instants, recovered_at=following("good_time"))
         .where(F.col("bad") > 0)
         .groupBy(*SERIES, "recovered_at")
-        .agg(*[figure.alias(name) for name, figure in extent.items()])
+        .agg(*named(extent))
         .select(*SERIES, *extent, "recovered_at")
     )
 
 
 def level_shifts(readings: DataFrame, min_slots: int = 30) -> DataFrame:
     """Per series, the split into two levels that explains most of the variance of its slots."""
-    by_slot = slot_ordering(readings)
-    # The later sum is taken on its own: as a difference from the total, one huge early value would blur it.
-    slots = by_slot.along(
-        slot_means(readings).withColumn("one", F.lit(1)),
-        sum_later=after(F.sum, "value"),
-        sum_before=before(F.sum, "value"),
-        slots_before=before(F.sum, "one"),
-        slots=overall(F.sum, "one"),
+    earlier = slot_window().rowsBetween(Window.unboundedPreceding, -1)
+    # The later mean is taken on its own: as a difference from the total, one huge early value would blur it.
+    from_here = Window.partitionBy(*SERIES).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, 0)
+    splits = slot_means(readings).withColumns(
+        {
+            "slots_before": F.count("*").over(earlier),
+            "mean_before": F.avg("value").over(earlier),
+            "slots_after": F.count("*").over(from_here),
+            "mean_after": F.avg("value").over(from_here),
+        }
     )
-    left, right = F.col("slots_before"), F.col("slots") - F.col("slots_before")
+    left, right = F.col("slots_before"), F.col("slots_after")
     step, best = F.col("mean_after") - F.col("mean_before"), F.col("best")
-    splits = (
-        slots.where((left >= min_slots) & (right >= min_slots))
-        .withColumn("mean_before", F.col("sum_before") / left)
-        .withColumn("mean_after", (or_zero("sum_later") + F.col("value")) / right)
-        .withColumn("gain", left * right / F.col("slots") * step * step)
-    )
     return (
-        by_slot.along(splits, best=overall(F.max, "gain"))
+        splits.where((left >= min_slots) & (right >= min_slots))
+        .withColumn("gain", left * right / (left + right) * step * step)
+        .withColumn("best", F.max("gain").over(Window.partitionBy(*SERIES)))
         .where(F.col("gain") >= best - GAIN_TOLERANCE * (1 + best))
         .groupBy(*SERIES)
         .agg(
@@ -199,21 +208,16 @@ def value_drift(readings: DataFrame, records: DataFrame, min_values: int = 30) -
     )
     folds = {f"{side}_below": before(F.sum, side) for side in sides}
     folds |= {f"{side}_total": overall(F.sum, side) for side in sides}
-
-    def share(side):
-        return F.try_divide(or_zero(f"{side}_below") + F.col(side), f"{side}_total")
-
-    def mean(side):
-        return F.try_divide(F.sum(F.col("value").cast("double") * F.col(side)), F.sum(side))
-
+    shares = {side: F.try_divide(or_zero(f"{side}_below") + F.col(side), f"{side}_total") for side in sides}
+    means = {side: F.try_divide(F.sum(F.col("value").cast("double") * F.col(side)), F.sum(side)) for side in sides}
     return (
-        Ordering.sampled(tally, SERIES, ["value"], tally.count())
-        .along(tally, **folds)
+        SplitWindow.plan(tally, SERIES, ["value"])
+        .add(tally, **folds)
         .groupBy(*SERIES)
         .agg(
             *[F.sum(side).alias(f"{side}_count") for side in sides],
-            *[mean(side).alias(f"{side}_mean") for side in sides],
-            F.max(F.abs(share("stored") - share("fresh"))).alias("ks_distance"),
+            *[means[side].alias(f"{side}_mean") for side in sides],
+            F.max(F.abs(shares["stored"] - shares["fresh"])).alias("ks_distance"),
         )
         .where(F.least("stored_count", "fresh_count") >= min_values)
     )

@@ -8,9 +8,9 @@ from meterline.functions.times import CADENCE, MICROS, to_micros
 from meterline.operators.checks import with_in_range
 from meterline.operators.folds import following, previous
 from meterline.operators.joins import fits_broadcast, look_up
-from meterline.operators.ordered import Ordering
-from meterline.operators.readings import slot_grid, slot_means, slot_ordering, slot_steps, usable
+from meterline.operators.readings import slot_grid, slot_means, slot_steps, slot_window, usable
 from meterline.operators.rows import repeat
+from meterline.operators.windows import SplitWindow
 from meterline.schemas import SERIES
 
 DEFAULT_STRATEGY = "midpoint"
@@ -26,16 +26,19 @@ def _estimates(left: Column, right: Column, fraction: Column) -> dict[str, Colum
     return {"midpoint": midpoint(left, right), "linear": interpolate(left, right, fraction), "previous": left}
 
 
+def _in_micros(readings: DataFrame) -> DataFrame:
+    return usable(readings).select(*SERIES, to_micros("t").alias("t_micros"), "value")
+
+
 def fill_linear(readings: DataFrame) -> DataFrame:
     """One row per measured instant, and rows on a straight line every ten seconds after it.
 
     Filling stops half a cadence before the next measurement, so clock jitter never doubles a reading.
     """
     cadence = CADENCE * MICROS
-    points = usable(readings).select(*SERIES, to_micros("t").alias("t_micros"), "value")
-    by_time = Ordering.sampled(points, SERIES, ["t_micros"], readings.count())
-    instants = by_time.grouped(points).agg(F.avg("value").alias("value"))
-    pairs = by_time.along(instants, end=following("t_micros"), end_value=following("value"))
+    by_time = SplitWindow.plan(readings, SERIES, ["t_micros"], _in_micros)
+    instants = by_time.group_by_position(_in_micros(readings)).agg(F.avg("value").alias("value"))
+    pairs = by_time.add(instants, end=following("t_micros"), end_value=following("value"))
     distance = F.col("end") - F.col("t_micros")
     missing = F.greatest(whole_quotient(distance - cadence // 2, cadence), F.lit(0))
     offset = F.col("step") * cadence
@@ -60,10 +63,15 @@ def resample_to_grid(readings: DataFrame, max_age_seconds: int = 300) -> DataFra
     )
 
 
+def named_strategy() -> Column:
+    """The ``fill_strategy`` of a rule without outer spaces and in lower case, or null if it is not a known one."""
+    name = F.lower(F.trim("fill_strategy"))
+    return F.when(name.isin(*STRATEGY_PRECEDENCE), name)
+
+
 def fill_by_strategy(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every slot of each series' span, with empty ones filled by the strategy that its rules name."""
-    named = rules.select(*SERIES, F.lower(F.trim("fill_strategy")).alias("strategy"))
-    named = named.where(F.col("strategy").isin(*STRATEGY_PRECEDENCE))
+    named = rules.select(*SERIES, named_strategy().alias("strategy")).dropna()
     precedence = F.array_position(F.lit(list(STRATEGY_PRECEDENCE)), F.col("strategy"))
     chosen = named.groupBy(*SERIES).agg(F.min_by("strategy", precedence).alias("strategy"))
     grid = look_up(slot_grid(slot_steps(readings).drop("readings")), chosen, SERIES, broadcast=fits_broadcast(named))
@@ -79,12 +87,14 @@ def fill_by_strategy(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 def compare_strategies(readings: DataFrame) -> DataFrame:
     """Per series, each strategy's mean absolute error when an occupied slot is estimated from its neighbours."""
-    slots = slot_ordering(readings).along(
-        slot_means(readings),
-        left_slot=previous("slot"),
-        left=previous("value"),
-        right_slot=following("slot"),
-        right=following("value"),
+    in_series = slot_window()
+    slots = slot_means(readings).withColumns(
+        {
+            "left_slot": F.lag("slot").over(in_series),
+            "left": F.lag("value").over(in_series),
+            "right_slot": F.lead("slot").over(in_series),
+            "right": F.lead("value").over(in_series),
+        }
     )
     trials = slots.dropna(subset=["left", "right"])
     fraction = (F.col("slot") - F.col("left_slot")) / (F.col("right_slot") - F.col("left_slot"))
@@ -103,13 +113,13 @@ def repair_out_of_range(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
     Good readings are averaged per instant; only the instants with a bad reading are joined back.
     """
-    by_time = Ordering.sampled(usable(readings), SERIES, ["t"], readings.count())
+    by_time = SplitWindow.plan(readings, SERIES, ["t"], usable)
     is_good = F.col("in_range")
     judged = with_in_range(usable(readings), rules).where(is_good.isNotNull())
-    instants = by_time.grouped(judged.select(*SERIES, "t", "value", is_good)).agg(
+    instants = by_time.group_by_position(judged.select(*SERIES, "t", "value", is_good)).agg(
         F.avg(F.when(is_good, F.col("value"))).alias("good"), F.bool_and(is_good).alias("all_good")
     )
-    around = by_time.along(instants, good_before=previous("good"), good_after=following("good"))
+    around = by_time.add(instants, good_before=previous("good"), good_after=following("good"))
     repairs = judged.where(~is_good).join(around.where(~F.col("all_good")), [*SERIES, "t"])
     return repairs.select(
         *SERIES,

@@ -1,10 +1,10 @@
-"""What a row can learn from the other rows of its ordered group, in a form that survives cutting the group.
+"""The window functions that ``SplitWindow.add`` can compute across the cuts of a group.
 
-``Ordering.along`` computes these. Each skips nulls and is null if no row has anything to give.
+Each skips nulls, and is null if none of the rows that it looks at has a value.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,22 +51,24 @@ def before(aggregate: Aggregate, source: str) -> Fold:
 
 
 def strictly_before(aggregate: Aggregate, source: str) -> Fold:
-    """The same without the rows that tie with this one, for an order by one integer column."""
+    """``before`` without the rows that tie with this one, for an order by one integer column."""
     return _running(aggregate, source, F.asc, lambda window: window.rangeBetween(_START, -1))
 
 
 def after(aggregate: Aggregate, source: str) -> Fold:
-    """The same over the later rows. It runs in reverse, as a frame that is open at its end takes quadratic time."""
+    """The aggregate over the later rows. It runs in reverse, as a frame with an open end takes quadratic time."""
     return _running(aggregate, source, F.desc, lambda window: window.rowsBetween(_START, -1))
 
 
 def overall(aggregate: Aggregate, source: str) -> Fold:
-    """The same over all rows of the group."""
-    return _running(aggregate, source, F.asc, lambda window: window.rowsBetween(_START, _END))
+    """The aggregate over all rows of the group."""
+    fold = _running(aggregate, source, F.asc, lambda window: window.rowsBetween(_START, _END))
+    # The figure over all pieces already includes the row's own.
+    return replace(fold, combine=lambda local, carried: F.coalesce(carried, local))
 
 
 def _nearest(source: str, shift: str, pick: Callable[[Column, Column], Column]) -> Fold:
-    def over(name, keys, order):
+    def over(name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
         return F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(Window.partitionBy(*keys).orderBy(*order))
 
     return Fold(source, over, lambda value, position: pick(value, F.when(value.isNotNull(), position)), F.coalesce)
@@ -75,7 +77,7 @@ def _nearest(source: str, shift: str, pick: Callable[[Column, Column], Column])
 def _running(
     aggregate: Aggregate, source: str, direction: Callable[[str], Column], frame: Callable[[WindowSpec], WindowSpec]
 ) -> Fold:
-    def over(name, keys, order):
+    def over(name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
         return aggregate(F.col(name)).over(frame(Window.partitionBy(*keys).orderBy(*map(direction, order))))
 
     return Fold(source, over, lambda value, position: aggregate(value), _COMBINERS[aggregate])

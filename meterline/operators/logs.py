@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_true
+from meterline.functions.columns import is_true
 from meterline.functions.times import MICROS
 from meterline.operators.folds import following
-from meterline.operators.ordered import Ordering
+from meterline.operators.windows import SplitWindow
 from meterline.sources.run_log import BATCH_STARTED, READ_FAILED, WRITE_FAILED, WRITE_SUCCEEDED
 
 _KINDS = {BATCH_STARTED: "INFO", WRITE_SUCCEEDED: "INFO", READ_FAILED: "ERROR", WRITE_FAILED: "ERROR"}
@@ -22,6 +22,7 @@ def entries_by_kind(log: DataFrame) -> DataFrame:
         .groupBy("message_start", "log_level")
         .agg(F.min("log_timestamp").alias("first"), F.count("*").alias("entries"))
     )
+    # At most one row per kind is left for this window.
     order = F.rank().over(Window.orderBy("first"))
     return kinds.select("message_start", "log_level", order.alias("log_order"), "entries")
 
@@ -68,8 +69,8 @@ def failure_spells(log: DataFrame) -> DataFrame:
         )
     )
     return (
-        Ordering.sampled(outcomes, [], ["log_timestamp"], log.count())
-        .along(instants, recovered_at=following("succeeded_at"))
+        SplitWindow.plan(outcomes, [], ["log_timestamp"])
+        .add(instants, recovered_at=following("succeeded_at"))
         .where(F.col("failures") > 0)
         .groupBy("recovered_at")
         .agg(F.min("log_timestamp").alias("first_failure"), *[F.sum(name).alias(name) for name in counted])

@@ -1,28 +1,21 @@
 """The common starting points of all analyses: timed readings, usable readings and 10-second slots.
 
 A *series* is an exact (device_id, signal_name) pair, nulls included. A *slot* is the multiple of ten seconds
-at or before a reading's time. Averaging into slots happens before the shuffle, so however dense a series is,
-a day of it becomes at most 8,640 rows.
+at or before a reading's time.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterline.functions.numbers import is_finite, whole_quotient
-from meterline.functions.times import CADENCE, DAY, floor_to, is_plausible, parse_epoch
-from meterline.operators.folds import following
-from meterline.operators.ordered import Ordering, exact_medians
+from meterline.functions.times import CADENCE, floor_to, is_plausible, parse_epoch, plausible_epoch
 from meterline.operators.rows import repeat, with_costly_column
 from meterline.schemas import SERIES
-from meterline.session import MAX_PIECE_ROWS, setting
 
 
 def with_time(readings: DataFrame) -> DataFrame:
     """Add ``t``, the time of measurement in epoch seconds, or null if there is no plausible one."""
-    parsed = with_costly_column(readings, "t", parse_epoch("t_measurement"))
-    return parsed.withColumn("t", F.when(is_plausible("t"), F.col("t")))
+    return readings.withColumn("t", plausible_epoch("t_measurement"))
 
 
 def timed(readings: DataFrame) -> DataFrame:
@@ -35,20 +28,13 @@ def usable(readings: DataFrame) -> DataFrame:
     return timed(readings.where(is_finite("value")))
 
 
-def with_day(rows: DataFrame, seconds: str = "slot") -> DataFrame:
-    """Add ``day``, the number of the UTC day that holds a time."""
-    return rows.withColumn("day", F.floor(F.col(seconds) / DAY))
-
-
-def slot_ordering(readings: DataFrame, keys: Sequence[str] = SERIES, slot: str = "slot") -> Ordering:
-    """The ordering for readings that have been aggregated to slots, or to any coarser grid.
+def slot_window(slot: str = "slot") -> WindowSpec:
+    """A series in order of time, for rows that have been aggregated to slots or to a coarser grid.
 
-    A dense series is then no longer than any other. Only one whose history fills several pieces, which takes
-    years, is cut; the sample is rounded so that it proposes no other cuts.
+    Aggregation starts before the shuffle and leaves at most 8,640 rows per day of a series, however dense it
+    is, so this window has no skew. Single readings need a ``SplitWindow`` instead.
     """
-    piece_rows = setting(readings.sparkSession, MAX_PIECE_ROWS)
-    stretches = timed(readings).withColumn(slot, floor_to("t", piece_rows * CADENCE))
-    return Ordering.sampled(stretches, keys, [slot], readings.count(), piece_rows)
+    return Window.partitionBy(*SERIES).orderBy(slot)
 
 
 def slot_means(readings: DataFrame) -> DataFrame:
@@ -62,18 +48,15 @@ def slot_steps(readings: DataFrame) -> DataFrame:
 
     A series' last slot has one step and no next value.
     """
-    folds = {"next_slot": following("slot"), "next_value": following("value")}
-    steps = F.coalesce(whole_quotient(F.col("next_slot") - F.col("slot"), CADENCE), F.lit(1))
-    return slot_ordering(readings).along(slot_means(readings), **folds).withColumn("steps", steps).drop("next_slot")
+    distance = F.lead("slot").over(slot_window()) - F.col("slot")
+    return slot_means(readings).withColumns(
+        {
+            "next_value": F.lead("value").over(slot_window()),
+            "steps": F.coalesce(whole_quotient(distance, CADENCE), F.lit(1)),
+        }
+    )
 
 
 def slot_grid(slots: DataFrame) -> DataFrame:
     """Repeat each occupied slot for every ``step`` of its ``steps``: 0 is the slot itself, the rest its hole."""
     return repeat(slots, "steps", "step").withColumn("slot", F.col("slot") + F.col("step") * CADENCE)
-
-
-def median_levels(readings: DataFrame, width: int) -> DataFrame:
-    """One row per series and interval of ``width`` seconds: ``interval_start`` and the median as ``level``."""
-    values = usable(readings).withColumn("interval_start", floor_to("t", width))
-    by_value = Ordering.sampled(values, [*SERIES, "interval_start"], ["value"], readings.count())
-    return exact_medians(values, by_value).select(*SERIES, "interval_start", F.col("median").alias("level"))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions import json_values as J
-from meterline.functions.numbers import is_finite, is_true, using
+from meterline.functions.columns import is_true, or_zero, using
+from meterline.functions.numbers import is_finite
 from meterline.functions.times import epoch_text, is_plausible
 from meterline.schemas import PAYLOAD_TYPES, READING_FIELDS, RECORD_ID, SERIES, TIME_FIELDS
 
@@ -34,28 +35,35 @@ def parse(records: DataFrame, *, quoted_numbers: bool = False) -> DataFrame:
     a cut-off text or an earlier use of a repeated name, so those few payloads get a second, exact reading.
     """
     text = utf8_text("msg_value")
+    exact = _parse_exactly(text, quoted_numbers)
 
-    def as_parsed(typed):
-        return F.struct(*[typed[name].alias(name) for name in READING_FIELDS], F.lit(False).alias("recovered"))
+    def unless_damaged(typed: Column) -> Column:
+        fields = _payload({name: typed[name] for name in READING_FIELDS}, recovered=F.lit(False))
+        return F.when(typed[J.DAMAGE_FIELD].isNull(), fields).otherwise(exact)
 
-    def read_again(tagged):
-        fields, quoted = {name: J.as_text(tagged[J.TAG + name]) for name in SERIES}, []
-        for name in NUMBER_FIELDS:
-            value, kind = tagged[J.TAG + name], PAYLOAD_TYPES[name]
-            quoted.append(J.as_quoted_decimal(value, kind) if quoted_numbers else F.lit(None))
-            fields[name] = F.coalesce(J.as_number(value, kind), J.as_quoted_non_finite(value, kind), quoted[-1])
-        recovered = F.coalesce(*quoted).isNotNull()
-        return F.struct(*[fields[name].alias(name) for name in READING_FIELDS], recovered.alias("recovered"))
-
-    exact = using(J.parse_tagged(text, J.tagged_schema(READING_FIELDS)), read_again)
-    payload = using(
-        F.from_json(text, _PAYLOAD_SCHEMA, J.STRICT_JSON),
-        lambda typed: F.when(typed[J.DAMAGE_FIELD].isNull(), as_parsed(typed)).otherwise(exact),
-    )
+    payload = using(F.from_json(text, _PAYLOAD_SCHEMA, J.STRICT_JSON), unless_damaged)
     parsed = records.select("*", F.inline(F.array(payload)))
     return parsed if quoted_numbers else parsed.drop("recovered")
 
 
+def _parse_exactly(text: Column, quoted_numbers: bool) -> Column:
+    """Read every field with its JSON type, so that one of the wrong type does not affect the others."""
+
+    def convert(tagged: Column) -> Column:
+        fields, quoted = {name: J.as_text(tagged[J.TAG + name]) for name in SERIES}, {}
+        for name in NUMBER_FIELDS:
+            value, kind = tagged[J.TAG + name], PAYLOAD_TYPES[name]
+            quoted[name] = J.as_quoted_decimal(value, kind) if quoted_numbers else F.lit(None)
+            fields[name] = F.coalesce(J.as_number(value, kind), J.as_quoted_non_finite(value, kind), quoted[name])
+        return _payload(fields, recovered=F.coalesce(*quoted.values()).isNotNull())
+
+    return using(J.parse_tagged(text, J.tagged_schema(READING_FIELDS)), convert)
+
+
+def _payload(fields: dict[str, Column], recovered: Column) -> Column:
+    return F.struct(*[fields[name].alias(name) for name in READING_FIELDS], recovered.alias("recovered"))
+
+
 def parse_distinct(records: DataFrame, *fields: str) -> DataFrame:
     """One row per record, however often it was delivered: its id, ``msg_timestamp`` and payload fields.
 
@@ -85,7 +93,7 @@ def triage(records: DataFrame) -> DataFrame:
     Only records with a reason keep their ``payload``.
     """
     reason = (
-        F.when(F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0, "empty")
+        F.when(or_zero(F.octet_length("msg_value")) == 0, "empty")
         .when(F.coalesce(*SERIES).isNull() & F.coalesce(*NUMBER_FIELDS).isNull(), "unreadable")
         .when(F.col("device_id").isNull() | F.col("signal_name").isNull(), "no_series")
         .when(~is_true(is_plausible("t_measurement") & is_plausible("t_report")), "bad_time")

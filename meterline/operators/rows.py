@@ -1,14 +1,14 @@
-"""Row generators shared by the other operators."""
+"""Repeating rows, and controlling where and how often they are computed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import column
+from meterline.functions.columns import as_column
 from meterline.session import MIN_PIECE_ROWS, setting, shuffle_partitions
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a parse that should run once per row.
+    """``withColumn`` for an expression, such as a parse, that should run once per row.
 
     Spark copies a projected expression into every filter that uses it, but not the output of a generator.
     """
@@ -17,7 +17,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def repeat_in_place(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in ``index``. For positive counts with a known bound."""
-    return rows.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), column(count) - 1)))
+    return rows.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), as_column(count) - 1)))
 
 
 def repeat(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
@@ -30,7 +30,7 @@ def repeat(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
     size = setting(spark, MIN_PIECE_ROWS)
     first, total = F.col("_first"), F.col("_count")
     chunks = (
-        rows.withColumn("_count", column(count).cast("long"))
+        rows.withColumn("_count", as_column(count).cast("long"))
         .where(total > 0)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), total - 1, F.lit(size))))
     )

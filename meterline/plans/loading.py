@@ -8,8 +8,8 @@ from meterline.operators.readings import with_time
 from meterline.operators.records import triage
 from meterline.plans.reconcile import require_same_records
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.folders import cached, materialize
-from meterline.sources.uploads import parse_csv_files, parse_json_files, read_files
+from meterline.sources.scratch import cached, materialize
+from meterline.sources.uploads import empty_files, parse_csv_files, parse_json_files, read_files
 
 TYPED_READINGS = (
     "measured_day date, measured_at timestamp, reported_at timestamp, "
@@ -52,17 +52,17 @@ def quarantine(records: DataFrame, accepted_dir: str, quarantine_dir: str) -> No
 
 def load_json_folder(spark: SparkSession, folder: str, readings_dir: str, rejected_dir: str) -> None:
     """Store the readings of a folder's JSON files, and a list of the files that are not complete."""
-    rows = parse_json_files(read_files(spark, folder, "json"))
-    _store_apart(rows, {readings_dir: ["element_no", *READING_FIELDS], rejected_dir: ["file_name"]})
+    with cached(parse_json_files(read_files(spark, folder, "json"))) as rows:
+        readings = rows.where(~F.col("rejected")).select("file_id", "element_no", *READING_FIELDS)
+        rejected = rows.where("rejected").select("file_id", "file_name").union(empty_files(spark, folder, "json"))
+        readings.write.parquet(readings_dir, mode="overwrite")
+        rejected.hint("rebalance").write.parquet(rejected_dir, mode="overwrite")
 
 
 def load_csv_folder(spark: SparkSession, folder: str, readings_dir: str, rejected_dir: str) -> None:
     """Store the readings of a folder's CSV files, and the lines that do not have five cells."""
-    rows = parse_csv_files(read_files(spark, folder, "csv"))
-    _store_apart(rows, {readings_dir: READING_FIELDS, rejected_dir: ["file_name", "line_no", "line"]})
-
-
-def _store_apart(rows: DataFrame, columns_by_folder: dict) -> None:
-    with cached(rows):
-        for rejected, (folder, columns) in zip((False, True), columns_by_folder.items(), strict=True):
-            rows.where(F.col("rejected") == rejected).select("file_id", *columns).write.parquet(folder, mode="overwrite")
+    with cached(parse_csv_files(read_files(spark, folder, "csv"))) as rows:
+        readings = rows.where(~F.col("rejected")).select("file_id", *READING_FIELDS)
+        rejected = rows.where("rejected").select("file_id", "file_name", "line_no", "line")
+        readings.write.parquet(readings_dir, mode="overwrite")
+        rejected.hint("rebalance").write.parquet(rejected_dir, mode="overwrite")

@@ -3,83 +3,88 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.numbers import is_true
-from meterline.functions.times import CADENCE, HOUR, epoch_seconds, epoch_text, floor_to, parse_epoch
-from meterline.operators.joins import join_on
-from meterline.operators.readings import usable, with_day
+from meterline.functions.times import HOUR, epoch_seconds, epoch_text, floor_to, parse_epoch
+from meterline.operators.readings import usable
 from meterline.operators.records import flatten, parse
+from meterline.operators.upkeep import in_named_slots
 from meterline.plans.reconcile import copies_in, require_same_records
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.folders import cached
+from meterline.sources.merging import (
+    HOUR_START,
+    accumulate,
+    append_new_records,
+    by_hour,
+    hourly_table,
+    hours_of,
+    with_hour,
+)
+from meterline.sources.scratch import materialize
 from meterline.sources.table import Table
 from meterline.sources.topic import BROKER_COLUMNS
 from meterline.sources.uploads import uploaded_readings
 
+ARRIVAL_HOUR = "arrival_hour"
 READING_KEY = (*SERIES, "t_measurement")
 
 
 def compact_raw_table(spark: SparkSession, raw_dir: str) -> None:
     """Replace the raw table's batch files by a few per ``arrival_hour``, with each record once.
 
-    ``copies`` keeps the number of deliveries. The new files are checked against the old before they take over.
-    Run it between two runs of the ingest.
+    ``copies`` keeps the number of deliveries. Hours that are already compact and have no new records stay as
+    they are, and the new files are checked against the old before they take over. Run it between two runs of
+    the ingest.
     """
-    raw = Table(spark, raw_dir, partition_by=["arrival_hour"])
-    rows = raw.read()
-    compacted = (
-        rows.groupBy(*BROKER_COLUMNS.values())
-        .agg(F.sum(copies_in(rows)).alias("copies"))
-        .select(*BROKER_COLUMNS.values(), floor_to(epoch_seconds("msg_timestamp"), HOUR).alias("arrival_hour"), "copies")
+    raw = Table(spark, raw_dir, partition_by=ARRIVAL_HOUR)
+    arrival_hour = floor_to(epoch_seconds("msg_timestamp"), HOUR)
+    # The ingest stores its batches without a partition.
+    partitions = {None} | hours_of(raw.read(partitions={None}).withColumn(ARRIVAL_HOUR, arrival_hour), ARRIVAL_HOUR)
+    rows = raw.read(partitions=partitions).withColumn(ARRIVAL_HOUR, arrival_hour)
+    compacted = rows.groupBy(*BROKER_COLUMNS.values(), ARRIVAL_HOUR).agg(F.sum(copies_in(rows)).alias("copies"))
+    raw.replace(
+        by_hour(compacted, ARRIVAL_HOUR).sortWithinPartitions(ARRIVAL_HOUR, *RECORD_ID),
+        partitions=partitions,
+        verify=lambda stored: require_same_records(rows, stored),
     )
-    # Rebalancing gathers a quiet hour in one file and splits a busy one into files of the advised size.
-    raw.replace(compacted.hint("rebalance", "arrival_hour"), verify=lambda stored: require_same_records(rows, stored))
-
-
-def not_yet_in(table: Table, records: DataFrame) -> DataFrame:
-    """The records whose id a table lacks. Stored files outside their range of offsets are skipped."""
-    if not table.exists():
-        return records
-    lowest, highest = records.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-    known = table.read().where(F.col("msg_offset").between(F.lit(lowest), F.lit(highest)))
-    return records.join(known.select(*RECORD_ID), list(RECORD_ID), "left_anti")
 
 
 def process_new_records(spark: SparkSession, raw_dir: str, flat_dir: str) -> None:
     """Parse the raw batches stored since the last run, and add the records that the flat table lacks.
 
-    The flat table's batch number is that of the last raw batch in it, so rows and progress commit together.
+    The flat table's batch number is that of the last raw batch in it, so rows and progress commit together. It
+    is stored by hour of arrival, which a copy shares with its original.
     """
-    raw, flat = Table(spark, raw_dir), Table(spark, flat_dir)
+    raw, flat = Table(spark, raw_dir), hourly_table(spark, flat_dir)
     newest, done = raw.last_batch, flat.last_batch
     if newest > done:
-        flat.append(not_yet_in(flat, flatten(raw.read(after_batch=done), *RECORD_ID).distinct()), newest)
+        load = with_hour(raw.read(after_batch=done), epoch_seconds("msg_timestamp"))
+        append_new_records(flat, flatten(load, *RECORD_ID, HOUR_START), newest)
 
 
 class ReadingStore:
-    """One value per series and time, which later records correct. ``old_value`` is the value it began with."""
+    """One value per series and time, which later records correct. ``old_value`` is the value it began with.
+
+    Each row remembers the record that set it, so records can be applied in any order and more than once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition_by=["day"])
+        self._table = hourly_table(spark, path)
 
     def load(self, readings: DataFrame) -> None:
         """Begin with flat readings, taking the greatest value of a repeated time. Does nothing a second time."""
-        start = usable(readings).groupBy(*SERIES, F.col("t").alias("t_measurement")).agg(F.max("value").alias("value"))
-        no_record = {"msg_timestamp": F.lit(None).cast("timestamp"), "msg_offset": F.lit(None).cast("long")}
-        self._store(start.withColumns({"old_value": F.col("value"), **no_record}), batch=0)
+        start = (
+            with_hour(usable(readings), "t")
+            .groupBy(*SERIES, F.col("t").alias("t_measurement"), HOUR_START)
+            .agg(F.max("value").alias("value"), F.max("value").alias("old_value"))
+            .withColumns({"msg_timestamp": F.lit(None).cast("timestamp"), "msg_offset": F.lit(None).cast("long")})
+        )
+        self._table.append(by_hour(start), batch=0)
 
     def merge(self, records: DataFrame) -> None:
-        """Apply records in any order: one wins by its timestamp, then its offset, then its value.
-
-        Only the days that the records touch are read, and only the rows that change are written.
-        """
-        version = F.struct("msg_timestamp", "msg_offset", "value")
-        offers = usable(parse(records)).groupBy(*READING_KEY).agg(F.max(version).alias("offer"))
-        with cached(with_day(offers, "t_measurement")) as offers:
-            days = offers.agg(F.collect_set("day")).first()[0]
-            stored = self._table.read().where(F.col("day").isin(days))
-            compared = join_on(offers, stored.select(*READING_KEY, "old_value", version.alias("held")), READING_KEY, "left")
-            winners = compared.where(~is_true(F.col("offer") <= F.col("held")))
-            self._store(winners.select(*READING_KEY, "old_value", "offer.*"))
+        """Update and insert from records: one wins by its timestamp, then its offset, then its value."""
+        offers = with_hour(usable(parse(records)), "t").select(
+            *READING_KEY, HOUR_START, "value", "msg_timestamp", "msg_offset"
+        )
+        accumulate(self._table, offers.withColumn("old_value", F.lit(None).cast("float")), _latest_per_reading)
 
     def read(self) -> DataFrame:
         """Every reading with its ``outcome``: inserted, updated or unchanged."""
@@ -87,8 +92,12 @@ class ReadingStore:
         outcome = F.when(old.isNull(), "inserted").when(old != F.col("value"), "updated").otherwise("unchanged")
         return self._table.read().select(*READING_KEY, "value", "old_value", outcome.alias("outcome"))
 
-    def _store(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._table.upsert(with_day(rows, "t_measurement"), READING_KEY, batch)
+
+def _latest_per_reading(rows: DataFrame) -> DataFrame:
+    # A starting row has no timestamp, and null loses to every record's.
+    latest = F.max(F.struct("msg_timestamp", "msg_offset", "value"))
+    winners = rows.groupBy(*READING_KEY, HOUR_START).agg(latest.alias("latest"), F.max("old_value").alias("old_value"))
+    return winners.select(*READING_KEY, HOUR_START, "old_value", "latest.*")
 
 
 def backfill(store: Table, uploads: DataFrame) -> None:
@@ -96,18 +105,17 @@ def backfill(store: Table, uploads: DataFrame) -> None:
 
     The latest upload wins. Added rows name their source in ``file_id``, which is null in all others.
     """
-
-    def by_slot(readings):
-        return usable(readings.dropna(subset=SERIES)).withColumn("slot", floor_to("t", CADENCE))
-
+    slot = [*SERIES, "slot"]
     preference = F.struct("received_at", "file_id", -F.col("t"), -F.col("value"), "t_report")
-    offers = (
-        by_slot(uploaded_readings(uploads))
-        .groupBy(*SERIES, "slot")
+    offers = materialize(
+        in_named_slots(uploaded_readings(uploads))
+        .groupBy(*slot)
         .agg(F.max_by(F.struct("t", "t_report", "value", "file_id"), preference).alias("chosen"))
     )
-    occupied = by_slot(store.read()).select(*SERIES, "slot").distinct()
-    added = offers.join(occupied, [*SERIES, "slot"], "left_anti").select(*SERIES, "chosen.*")
+    # While uploads are few, Spark moves this filter ahead of the aggregation and the store is not shuffled.
+    occupied = in_named_slots(store.read()).select(*slot).distinct().join(offers.select(*slot), slot, "left_semi")
+    added = offers.join(occupied, slot, "left_anti").select(*SERIES, "chosen.*")
+
     # Seven decimals could move a finer time into the next slot, so such a time keeps all its digits.
     time, text = F.col("t"), epoch_text("t")
     times = {
@@ -119,5 +127,5 @@ def backfill(store: Table, uploads: DataFrame) -> None:
 
 def backfilled_readings(store: Table) -> DataFrame:
     """The readings that ``backfill`` has added to a store, with their slots."""
-    added = usable(store.read().where(F.col("file_id").isNotNull()))
-    return added.select(*SERIES, floor_to("t", CADENCE).alias("slot"), F.col("t").alias("t_measurement"), "value", "file_id")
+    added = in_named_slots(store.read().where(F.col("file_id").isNotNull()))
+    return added.select(*SERIES, "slot", F.col("t").alias("t_measurement"), "value", "file_id")

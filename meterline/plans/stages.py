@@ -1,6 +1,6 @@
 """The four stages, from the topic through raw, flat and cleaned tables to checked readings."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from meterline.operators.checks import CHECKED_FIELDS, check_by_limits, check_by
 from meterline.operators.cleaning import clean
 from meterline.operators.records import flatten
 from meterline.sources.run_log import READ_FAILED, WRITE_FAILED, WRITE_SUCCEEDED, RunLog
+from meterline.sources.splits import spread
 from meterline.sources.table import read_stored
 from meterline.sources.topic import BROKER_COLUMNS
 from meterline.streaming.ingest import start_ingest
@@ -27,7 +28,7 @@ class Datastore:
 
     @classmethod
     def under(cls, base_dir: str) -> "Datastore":
-        return cls(**{name: f"{base_dir}/{name}" for name in cls.__dataclass_fields__})
+        return cls(*[f"{base_dir}/{folder.name}" for folder in fields(cls)])
 
 
 def run_processing(spark: SparkSession, raw_dir: str, flat_dir: str, log_dir: str) -> None:
@@ -38,7 +39,7 @@ def run_processing(spark: SparkSession, raw_dir: str, flat_dir: str, log_dir: st
     """
     log = RunLog(spark, log_dir)
     with log.failures_as(READ_FAILED):
-        flat = flatten(read_stored(spark, raw_dir).withColumnsRenamed(BROKER_COLUMNS))
+        flat = flatten(spread(read_stored(spark, raw_dir)).withColumnsRenamed(BROKER_COLUMNS))
     with log.failures_as(WRITE_FAILED):
         flat.write.parquet(flat_dir, mode="overwrite")
     log.append("INFO", WRITE_SUCCEEDED)
@@ -51,7 +52,7 @@ def run_cleaning(spark: SparkSession, flat_dir: str, cleaned_dir: str, cadence:
 
 def run_checking(spark: SparkSession, readings_dir: str, checked_dir: str, rules: DataFrame | None = None) -> None:
     """Stage 4: overwrite the checked table, judging ranges by ``rules`` or else by the built-in limits."""
-    readings = read_stored(spark, readings_dir)
+    readings = spread(read_stored(spark, readings_dir))
     checked = check_by_limits(readings) if rules is None else check_by_rules(readings, rules).select(*CHECKED_FIELDS)
     checked.write.parquet(checked_dir, mode="overwrite")
 

@@ -5,13 +5,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.queries import coverage, delivery, energy, estimates, faults, filling, models, stages, storage, streams
+from meterline.queries import (
+    coverage,
+    delivery,
+    energy,
+    estimates,
+    faults,
+    filling,
+    models,
+    stages,
+    storage,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (stages, storage, filling, energy, coverage, faults, delivery, streams, estimates, models)
+    for module in (stages, storage, upkeep, filling, energy, coverage, faults, delivery, streams, estimates, models)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import coverage
+from meterline.operators import coverage, outages
 from meterline.queries import shared_sql as sql
 from meterline.sources import dataset
 
@@ -65,7 +65,7 @@ def series_roll_call(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.series_roll_call(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
-SERIES_ROLL_CALL_SQL = """
+SERIES_ROLL_CALL_SQL = f"""
 WITH mentions AS (
     SELECT device_id, signal_name, TRY_CAST(t_measurement AS DOUBLE) AS t, false AS is_rule FROM meter_readings
     UNION ALL SELECT device_id, signal_name, NULL, true FROM range_rules
@@ -73,9 +73,7 @@ WITH mentions AS (
 series AS (
     SELECT device_id, signal_name, count(*) FILTER (NOT is_rule) AS readings,
            max(t) FILTER (t >= 0 AND t < 1e10) AS last_seen, bool_or(is_rule) AS has_rule,
-           [trim(regexp_replace(
-                translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' || chr(160), 'abcdefghijklmnopqrstuvwxyz '), ' +', ' ', 'g'
-            ), ' ') FOR name IN [device_id, signal_name]] AS tidied
+           {sql.TIDIED_NAMES} AS tidied
     FROM mentions GROUP BY device_id, signal_name
 )
 SELECT device_id, signal_name, readings, last_seen,
@@ -89,13 +87,15 @@ FROM series
 
 def fleet_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which nearly the whole fleet is missing."""
-    return coverage.fleet_outages(dataset.readings(spark, data_dir))
+    return outages.fleet_outages(dataset.readings(spark, data_dir))
 
 
 FLEET_OUTAGES_SQL = f"""
 WITH {sql.TIMED},
 present AS (SELECT DISTINCT device_id, signal_name, 10 * floor(t / 10)::BIGINT AS slot FROM timed),
-expected AS (SELECT unnest(generate_series(min(slot), max(slot), 10)) AS slot FROM present GROUP BY device_id, signal_name),
+expected AS (
+    SELECT unnest(generate_series(min(slot), max(slot), 10)) AS slot FROM present GROUP BY device_id, signal_name
+),
 down AS (
     SELECT slot, sum(e) - sum(p) AS missing
     FROM (SELECT slot, 1 AS e, 0 AS p FROM expected UNION ALL SELECT slot, 0, 1 FROM present)
@@ -108,7 +108,7 @@ FROM (SELECT *, slot - 10 * row_number() OVER (ORDER BY slot) AS run FROM down)
 
 def outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of meters that fall silent and come back together."""
-    return coverage.outage_groups(dataset.readings(spark, data_dir))
+    return outages.outage_groups(dataset.readings(spark, data_dir))
 
 
 OUTAGE_GROUPS_SQL = f"""

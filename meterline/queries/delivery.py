@@ -44,7 +44,7 @@ FROM meter_records WINDOW w AS (PARTITION BY topic, msg_partition ORDER BY msg_o
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that really arrive."""
-    return delivery.payload_field_census(dataset.records(spark, data_dir))
+    return delivery.payload_field_census(dataset.records_to_parse(spark, data_dir))
 
 
 PAYLOAD_FIELD_CENSUS_SQL = f"""
@@ -64,7 +64,7 @@ FROM typed GROUP BY field_name, json_type
 
 def clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's clock offset and drift."""
-    return delivery.clock_drift(dataset.records(spark, data_dir))
+    return delivery.clock_drift(dataset.records_to_parse(spark, data_dir))
 
 
 CLOCK_DRIFT_SQL = f"""
@@ -81,7 +81,7 @@ FROM minutes GROUP BY device_id HAVING minute_count >= 5
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that arrived after a newer reading of their series."""
-    return delivery.out_of_order_arrivals(dataset.records(spark, data_dir))
+    return delivery.out_of_order_arrivals(dataset.records_to_parse(spark, data_dir))
 
 
 OUT_OF_ORDER_ARRIVALS_SQL = f"""

@@ -40,6 +40,26 @@ FROM (FROM stretches QUALIFY energy >= max(energy) OVER (PARTITION BY device_id,
 """
 
 
+def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' share in the fleet's heaviest quarter hour of every day."""
+    return energy.coincident_peaks(dataset.readings(spark, data_dir))
+
+
+COINCIDENT_PEAKS_SQL = f"""
+WITH quarters AS (
+    SELECT *, sum(total_energy) OVER (PARTITION BY signal_name, quarter_start) AS fleet_energy
+    FROM ({QUARTER_HOUR_ENERGY_SQL})
+),
+near_peak AS (
+    FROM quarters
+    QUALIFY fleet_energy >= max(fleet_energy) OVER (PARTITION BY signal_name, quarter_start // 86400) - 1e-6
+)
+SELECT device_id, signal_name, quarter_start AS peak_start, total_energy AS energy, fleet_energy,
+       total_energy / nullif(fleet_energy, 0) AS share
+FROM near_peak QUALIFY quarter_start = min(quarter_start) OVER (PARTITION BY signal_name, quarter_start // 86400)
+"""
+
+
 def net_export_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each import reading with the meter's latest export reading and their difference."""
     return energy.net_export_asof(dataset.readings(spark, data_dir))
@@ -62,7 +82,9 @@ def fleet_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLEET_LOAD_CURVE_SQL = f"""
 WITH {sql.TIMED},
-levels AS (SELECT device_id, signal_name, 60 * floor(t / 60)::BIGINT AS m, avg(value) AS level FROM usable GROUP BY ALL),
+levels AS (
+    SELECT device_id, signal_name, 60 * floor(t / 60)::BIGINT AS m, avg(value) AS level FROM usable GROUP BY ALL
+),
 held AS (
     SELECT *, unnest(range(m, least(next_m, m + 360), 60)) AS minute_start
     FROM (SELECT *, lead(m) OVER (PARTITION BY device_id, signal_name ORDER BY m) AS next_m FROM levels)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.operators import estimates
 from meterline.plans.summaries import read_active_devices, store_device_summaries
 from meterline.sources import dataset
-from meterline.sources.folders import scratch_folder
+from meterline.sources.scratch import scratch_folder
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the delay from measurement to arrival."""
-    return estimates.delay_quantiles(dataset.records(spark, data_dir))
+    return estimates.delay_quantiles(dataset.records_to_parse(spark, data_dir))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,4 @@ FROM meter_readings WHERE device_id IS NOT NULL GROUP BY device_id QUALIFY 100 *
 
 def sample_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 100 records for each outcome of the checks."""
-    return estimates.audit_sample(dataset.records(spark, data_dir), dataset.rules(spark, data_dir))
+    return estimates.audit_sample(dataset.records_to_parse(spark, data_dir), dataset.rules(spark, data_dir))

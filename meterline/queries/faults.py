@@ -105,7 +105,7 @@ QUALIFY row_number() OVER (PARTITION BY device_id, signal_name ORDER BY shift_sl
 
 def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each series' fresh values have moved from its stored ones."""
-    return faults.value_drift(dataset.readings(spark, data_dir), dataset.records(spark, data_dir))
+    return faults.value_drift(dataset.readings(spark, data_dir), dataset.records_to_parse(spark, data_dir))
 
 
 VALUE_DRIFT_SQL = f"""

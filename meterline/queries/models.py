@@ -9,7 +9,7 @@ from meterline.models import (
     forecast,
     gap_values,
     limits,
-    outages,
+    reconstruction,
     shapes,
     similarity,
     smoothing,
@@ -88,7 +88,7 @@ def learn_gap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_outages_from_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long outages, reconstructed from the load patterns of the meters that kept reporting."""
-    return outages.fill_outages_from_fleet(dataset.readings(spark, data_dir))
+    return reconstruction.fill_outages_from_fleet(dataset.readings(spark, data_dir))
 
 
 def classify_faulty_meters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,14 @@ usable AS (SELECT * FROM timed WHERE isfinite(value))"""
 
 TIMED = timed()
 
+# ``slots``: the mean value per series and occupied slot.
 SLOTS = f"""{TIMED},
 slots AS (
     SELECT device_id, signal_name, 10 * floor(t / 10)::BIGINT AS slot, avg(value) AS value, count(*) AS readings
     FROM usable GROUP BY ALL
 )"""
 
+# ``spans``: each occupied slot with the distance to the next; ``grid``: every slot, holes filled by midpoints.
 GRID = f"""{SLOTS},
 spans AS (
     SELECT *, lead(slot) OVER w - slot AS span, lead(value) OVER w AS next_value
@@ -31,6 +33,7 @@ grid AS (
 DECIMAL_TEXT = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 JSON_NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE')"
 
+# ``fields``: the last use of each top-level name in every distinct record that is a JSON object.
 PAYLOAD_FIELDS = f"""
 records AS (SELECT *, count(*) AS copies FROM meter_records GROUP BY ALL),
 payloads AS (
@@ -119,6 +122,7 @@ TEST_OUTPUT = """CASE WHEN present_ok AND range_ok AND order_ok THEN 'All checks
 RULES_OF_ROW = "SELECT 1 FROM range_rules k WHERE k.device_id = r.device_id AND k.signal_name = r.signal_name"
 FITS_A_RULE = f"EXISTS ({RULES_OF_ROW} AND r.value::DOUBLE BETWEEN k.low AND k.high AND NOT isnan(r.value))"
 
+# ``judged``: the usable readings of series with a rule, and whether each is ``good``.
 JUDGED = f"{TIMED}, judged AS (SELECT *, {FITS_A_RULE} AS good FROM usable r WHERE EXISTS ({RULES_OF_ROW}))"
 
 
@@ -135,3 +139,52 @@ checked AS (
         FROM {source} r
     )
 )"""
+
+
+TIDIED_NAMES = """[
+    trim(regexp_replace(
+        translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' || chr(160), 'abcdefghijklmnopqrstuvwxyz '), ' +', ' ', 'g'
+    ), ' ') FOR name IN [device_id, signal_name]
+]"""
+
+_CSV_CELL = '("(?:[^"]|"")*"|[^",][^,]*|)'
+
+# ``json_readings``, ``csv_readings`` and both as ``uploaded``: the readable rows of the uploaded files.
+UPLOADED = f"""
+elements AS (
+    SELECT file_id, received_at, unnest(items) AS item, generate_subscripts(items, 1)::INT AS element_no
+    FROM (SELECT *, json_extract(CASE WHEN json_valid(file_text) THEN file_text END, '$[*]') AS items
+          FROM reading_files WHERE file_format = 'json')
+    WHERE list_bool_and([coalesce(json_type(element) = 'OBJECT', false) FOR element IN items])
+),
+members AS (
+    SELECT file_id, element_no, e.key, e.value ->> '$' AS content,
+           CASE WHEN e.type IN {JSON_NUMBER_TYPES} OR regexp_full_match(content, {DECIMAL_TEXT})
+                THEN content END AS number
+    FROM elements, json_each(item) AS e
+    QUALIFY row_number() OVER (PARTITION BY file_id, element_no, e.key ORDER BY e.id DESC) = 1
+),
+json_readings AS (
+    SELECT file_id, received_at, element_no,
+           max(number) FILTER (key = 't_measurement')::DOUBLE AS t_measurement,
+           max(number) FILTER (key = 't_report')::DOUBLE AS t_report,
+           max(content) FILTER (key = 'device_id') AS device_id,
+           max(content) FILTER (key = 'signal_name') AS signal_name,
+           max(number) FILTER (key = 'value')::FLOAT AS value
+    FROM elements LEFT JOIN members USING (file_id, element_no) GROUP BY ALL
+),
+lines AS (
+    SELECT file_id, received_at, parts[1] AS header, unnest(parts) AS line
+    FROM (SELECT *, regexp_split_to_array(file_text, '\\r?\\n') AS parts FROM reading_files WHERE file_format = 'csv')
+),
+csv_readings AS (
+    SELECT file_id, received_at, TRY_CAST(cells[1] AS DOUBLE) AS t_measurement,
+           TRY_CAST(cells[2] AS DOUBLE) AS t_report, cells[3] AS device_id, cells[4] AS signal_name,
+           TRY_CAST(cells[5] AS FLOAT) AS value
+    FROM (
+        SELECT *, [nullif(if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell), '')
+                   FOR cell IN regexp_extract_all(line || ',', '{_CSV_CELL},', 1)] AS cells
+        FROM lines WHERE line <> header AND regexp_full_match(line || ',', '({_CSV_CELL},){{5}}')
+    )
+),
+uploaded AS (SELECT * EXCLUDE (element_no) FROM json_readings UNION ALL SELECT * FROM csv_readings)"""

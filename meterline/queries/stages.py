@@ -6,7 +6,7 @@ from meterline.operators import checks, cleaning, records
 from meterline.plans.stages import Datastore, run_all_stages, run_checking, run_cleaning, run_processing
 from meterline.queries import shared_sql as sql
 from meterline.sources import dataset
-from meterline.sources.folders import scratch_folder
+from meterline.sources.scratch import scratch_folder
 from meterline.sources.table import read_stored
 from meterline.streaming.ingest import start_archive, start_ingest
 
@@ -97,7 +97,7 @@ WITH {sql.PARSED}, flat AS (SELECT {sql.FLAT_COLUMNS} FROM delivered), {sql.clea
 
 def parse_quoted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's fields with quoted numbers accepted, marked where strict parsing loses one."""
-    return records.parse_leniently(dataset.records(spark, data_dir))
+    return records.parse_leniently(dataset.records_to_parse(spark, data_dir))
 
 
 PARSE_QUOTED_NUMBERS_SQL = f"""

@@ -6,7 +6,7 @@ from meterline.plans import loading, maintenance
 from meterline.queries import shared_sql as sql
 from meterline.sources import dataset, uploads
 from meterline.sources.csv_export import export_csv, read_export
-from meterline.sources.folders import scratch_folder
+from meterline.sources.scratch import scratch_folder
 from meterline.sources.table import Table
 
 
@@ -32,7 +32,7 @@ FROM (
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are no complete readings, with their payload and the reason."""
     folder = scratch_folder(spark)
-    loading.quarantine(dataset.records(spark, data_dir), folder / "accepted", folder / "quarantine")
+    loading.quarantine(dataset.records_to_parse(spark, data_dir), folder / "accepted", folder / "quarantine")
     return spark.read.parquet(folder / "quarantine")
 
 
@@ -65,7 +65,7 @@ def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings, one per series and time, after the topic's new and corrected ones are merged in."""
     store = maintenance.ReadingStore(spark, scratch_folder(spark) / "store")
     store.load(dataset.readings(spark, data_dir))
-    store.merge(dataset.records(spark, data_dir))
+    store.merge(dataset.records_to_parse(spark, data_dir))
     return store.read()
 
 
@@ -94,48 +94,7 @@ def parse_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.uploaded_readings(dataset.uploads(spark, data_dir))
 
 
-_CSV_CELL = '("(?:[^"]|"")*"|[^",][^,]*|)'
-
-UPLOADED = f"""
-elements AS (
-    SELECT file_id, received_at, unnest(items) AS item, generate_subscripts(items, 1)::INT AS element_no
-    FROM (SELECT *, json_extract(CASE WHEN json_valid(file_text) THEN file_text END, '$[*]') AS items
-          FROM reading_files WHERE file_format = 'json')
-    WHERE list_bool_and([coalesce(json_type(element) = 'OBJECT', false) FOR element IN items])
-),
-members AS (
-    SELECT file_id, element_no, e.key, e.value ->> '$' AS content,
-           CASE WHEN e.type IN {sql.JSON_NUMBER_TYPES} OR regexp_full_match(content, {sql.DECIMAL_TEXT})
-                THEN content END AS number
-    FROM elements, json_each(item) AS e
-    QUALIFY row_number() OVER (PARTITION BY file_id, element_no, e.key ORDER BY e.id DESC) = 1
-),
-json_readings AS (
-    SELECT file_id, received_at, element_no,
-           max(number) FILTER (key = 't_measurement')::DOUBLE AS t_measurement,
-           max(number) FILTER (key = 't_report')::DOUBLE AS t_report,
-           max(content) FILTER (key = 'device_id') AS device_id,
-           max(content) FILTER (key = 'signal_name') AS signal_name,
-           max(number) FILTER (key = 'value')::FLOAT AS value
-    FROM elements LEFT JOIN members USING (file_id, element_no) GROUP BY ALL
-),
-lines AS (
-    SELECT file_id, received_at, parts[1] AS header, unnest(parts) AS line
-    FROM (SELECT *, regexp_split_to_array(file_text, '\\r?\\n') AS parts FROM reading_files WHERE file_format = 'csv')
-),
-csv_readings AS (
-    SELECT file_id, received_at, TRY_CAST(cells[1] AS DOUBLE) AS t_measurement,
-           TRY_CAST(cells[2] AS DOUBLE) AS t_report, cells[3] AS device_id, cells[4] AS signal_name,
-           TRY_CAST(cells[5] AS FLOAT) AS value
-    FROM (
-        SELECT *, [nullif(if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell), '')
-                   FOR cell IN regexp_extract_all(line || ',', '{_CSV_CELL},', 1)] AS cells
-        FROM lines WHERE line <> header AND regexp_full_match(line || ',', '({_CSV_CELL},){{5}}')
-    )
-),
-uploaded AS (SELECT * EXCLUDE (element_no) FROM json_readings UNION ALL SELECT * FROM csv_readings)"""
-
-PARSE_UPLOADED_FILES_SQL = f"WITH {UPLOADED} SELECT * FROM uploaded"
+PARSE_UPLOADED_FILES_SQL = f"WITH {sql.UPLOADED} SELECT * FROM uploaded"
 
 
 def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +108,7 @@ def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 BACKFILL_FROM_FILES_SQL = f"""
 WITH stored AS (WITH {sql.SLOTS} FROM slots),
 offered AS (
-    WITH {UPLOADED}, {sql.timed("uploaded")}
+    WITH {sql.UPLOADED}, {sql.timed("uploaded")}
     SELECT *, 10 * floor(t / 10)::BIGINT AS slot FROM usable WHERE device_id IS NOT NULL AND signal_name IS NOT NULL
 )
 SELECT device_id, signal_name, slot, t_measurement, value, file_id

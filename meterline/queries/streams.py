@@ -7,24 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.queries import shared_sql as sql
 from meterline.sources import dataset
-from meterline.sources.folders import scratch_folder
+from meterline.sources.merging import HOUR_START
+from meterline.sources.scratch import scratch_folder
 from meterline.sources.table import read_stored
 from meterline.streaming import monitors, readings
 from meterline.streaming.cleaning import StreamCleaner
 
 
-def _drained(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *inputs: DataFrame) -> DataFrame:
-    folder = scratch_folder(spark)
-    start(dataset.record_stream(spark, data_dir), *inputs, folder / "table", folder / "checkpoint").awaitTermination()
-    return read_stored(spark, folder / "table")
+def _drained(start: Callable[..., StreamingQuery], records: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Run a streaming job to the end of its input, and return its table without the partition column."""
+    folder = scratch_folder(records.sparkSession)
+    start(records, *inputs, folder / "table", folder / "checkpoint").awaitTermination()
+    return read_stored(records.sparkSession, folder / "table").drop(HOUR_START)
 
 
 def stream_check_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of passed and of failed rows together."""
     folder = scratch_folder(spark)
-    records, rules = dataset.record_stream(spark, data_dir), dataset.rules(spark, data_dir)
-    readings.start_checking(records, rules, folder / "passed", folder / "failed", folder / "checkpoint").awaitTermination()
-    return read_stored(spark, folder / "passed").unionByName(read_stored(spark, folder / "failed"))
+    passed_dir, failed_dir = folder / "passed", folder / "failed"
+    records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
+    readings.start_checking(records, rules, passed_dir, failed_dir, folder / "checkpoint").awaitTermination()
+    return read_stored(spark, passed_dir).unionByName(read_stored(spark, failed_dir))
 
 
 STREAM_CHECK_READINGS_SQL = f"""
@@ -37,7 +40,7 @@ FROM checked
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once."""
-    return _drained(spark, data_dir, readings.start_distinct_readings)
+    return _drained(readings.start_distinct_readings, dataset.stream_to_parse(spark, data_dir))
 
 
 STREAM_DISTINCT_READINGS_SQL = f"""
@@ -63,7 +66,7 @@ SELECT * FROM cleaned
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of every series."""
-    return _drained(spark, data_dir, readings.start_latest_reading)
+    return _drained(readings.start_latest_reading, dataset.stream_to_parse(spark, data_dir))
 
 
 STREAM_LATEST_READING_SQL = f"""
@@ -76,7 +79,7 @@ QUALIFY row_number() OVER (
 
 def stream_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures per series and minute, and the number of readings that came too late for them."""
-    return _drained(spark, data_dir, readings.start_minute_totals)
+    return _drained(readings.start_minute_totals, dataset.stream_to_parse(spark, data_dir))
 
 
 STREAM_MINUTE_TOTALS_SQL = f"""
@@ -91,7 +94,8 @@ GROUP BY ALL
 
 def stream_net_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, export and net export per meter and slot."""
-    return _drained(spark, data_dir, readings.start_net_export)
+    slots = _drained(readings.start_net_export, dataset.stream_to_parse(spark, data_dir))
+    return slots.select("device_id", "slot", "import_value", "export_value", "net_export")
 
 
 STREAM_NET_EXPORT_SQL = f"""
@@ -104,7 +108,8 @@ FROM usable WHERE device_id IS NOT NULL AND signal_name IN ('energy import', 'en
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding five minutes in which a fifth or more of a meter's records failed."""
-    return _drained(spark, data_dir, monitors.start_failure_alerts, dataset.rules(spark, data_dir))
+    records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
+    return _drained(monitors.start_failure_alerts, records, rules)
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -117,7 +122,7 @@ WHERE device_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 10 AND 5 * failures
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and closed alerts for meters that were silent for over two minutes."""
-    return _drained(spark, data_dir, monitors.start_silence_alerts)
+    return _drained(monitors.start_silence_alerts, dataset.stream_to_parse(spark, data_dir))
 
 
 STREAM_SILENCE_ALERTS_SQL = f"""
@@ -132,7 +137,7 @@ QUALIFY device_id IS NOT NULL
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each meter measured without a break."""
-    return _drained(spark, data_dir, monitors.start_online_sessions)
+    return _drained(monitors.start_online_sessions, dataset.stream_to_parse(spark, data_dir))
 
 
 STREAM_ONLINE_SESSIONS_SQL = f"""
@@ -142,3 +147,15 @@ SELECT device_id, min(t) AS session_start, max(t) AS session_end, count(*) AS re
 FROM (SELECT *, count(*) FILTER (step >= 60) OVER (PARTITION BY device_id ORDER BY t) AS breaks FROM steps)
 WHERE device_id IS NOT NULL GROUP BY device_id, breaks
 """
+
+
+def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and bytes delivered per topic partition and minute."""
+    return _drained(monitors.start_topic_throughput, dataset.record_stream(spark, data_dir))
+
+
+STREAM_TOPIC_THROUGHPUT_SQL = """
+SELECT topic, msg_partition, 60 * floor(epoch(msg_timestamp) / 60)::BIGINT AS minute_start, count(*) AS delivered,
+       coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS payload_bytes
+FROM meter_records GROUP BY ALL
+"""

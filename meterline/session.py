@@ -1,10 +1,8 @@
 """The Spark session for command-line runs, and the session settings that the library reads."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
+# The bounds for the number of rows of one series that a task takes on, and the largest lookup to broadcast.
 MIN_PIECE_ROWS = "spark.meterline.minPieceRows"
 MAX_PIECE_ROWS = "spark.meterline.maxPieceRows"
 BROADCAST_BYTES = "spark.meterline.broadcastBytes"
@@ -16,6 +14,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Incremental jobs run the same few dozen plans for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building it.
@@ -35,19 +36,3 @@ def setting(spark: SparkSession, key: str) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

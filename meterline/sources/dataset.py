@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schemas
+from meterline.sources.splits import spread
 from meterline.sources.topic import file_records
 
 TABLES = {
@@ -35,6 +36,11 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "meter_records")
 
 
+def records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``records``, spread over the cores for a job that parses every payload."""
+    return spread(records(spark, data_dir))
+
+
 def rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range limits and fill strategies per series."""
     return _read(spark, data_dir, "range_rules")
@@ -42,7 +48,7 @@ def rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded read-outs of meters, one file per row."""
-    return _read(spark, data_dir, "reading_files")
+    return spread(_read(spark, data_dir, "reading_files"))
 
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +65,8 @@ def record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the meter topic as a stream."""
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     return file_records(spark, re.sub(r"[^/]+$", r"{\g<0>}", table_path(data_dir, "meter_records")))
+
+
+def stream_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``record_stream``, spread over the cores for a job that parses every payload."""
+    return spread(record_stream(spark, data_dir), scan=records(spark, data_dir))

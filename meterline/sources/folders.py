@@ -1,17 +1,15 @@
-"""Folders on whatever file system Spark is configured for, and scratch space in the shared one."""
+"""Folders on whatever file system Spark is configured for."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
-    """The few file operations that Spark's readers and writers do not offer, within one folder."""
+    """The few file operations that Spark's readers and writers do not offer, within one folder.
+
+    ``folder / name`` is the full path of an entry.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -25,10 +23,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        matches = self._files.globStatus(self._hadoop_path(self / pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def names(self, pattern: str) -> list[str]:
+        """The last components of the paths that match a glob pattern, in ascending order."""
+        matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
+        return sorted(match.getPath().getName() for match in matches)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
@@ -48,52 +46,21 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
-    def make_unique(self, prefix: str, *, until_exit: bool = False) -> str:
-        """Make a subfolder with a name of its own, optionally one that goes when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._hadoop_path(self / name))
-        self._made.add(name)
-        if until_exit:
-            self._files.deleteOnExit(self._hadoop_path(self / name))
-        return name
+    def make(self, name: str) -> str:
+        """Make a subfolder unless it exists, and return its path."""
+        if not self.has(name):
+            self._files.mkdirs(self._hadoop_path(self / name))
+            self._made.add(name)
+        return self / name
+
+    def make_temporary(self, prefix: str) -> str:
+        """Make a subfolder with a new name that goes when the application ends, and return its path."""
+        path = self.make(f"{prefix}-{uuid.uuid4().hex}")
+        self._files.deleteOnExit(self._hadoop_path(path))
+        return path
 
     def discard_if_own(self, name: str) -> None:
-        """Remove a subfolder if this very object made it with ``make_unique``; leave any other alone."""
+        """Remove a subfolder if this very object made it; leave any other alone."""
         if name in self._made:
             self._made.remove(name)
             self._files.delete(self._hadoop_path(self / name), True)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master != "local" and not context.master.startswith("local["):
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder below ``spark.checkpoint.dir`` that lasts as long as the application."""
-    shared = Folder(spark, _shared_folder(spark))
-    return Folder(spark, shared / shared.make_unique("meterline", until_exit=True))
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared scratch space. This cuts their lineage and survives lost executors."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark) / "rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a ``with`` block runs several actions on them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -1,0 +1,76 @@
+"""Folding new rows into a ``Table``.
+
+Tables that keep changing are partitioned by hour, and everything here reads and rewrites only the hours that
+the new rows fall into. The cost of a load therefore does not grow with the history behind it, and a row may
+still arrive any time late. All rows with the same key must share an hour.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from meterline.functions.times import HOUR, floor_to
+from meterline.operators.joins import join_null_safe
+from meterline.schemas import RECORD_ID
+from meterline.sources.scratch import cached
+from meterline.sources.table import Table
+
+HOUR_START = "hour_start"
+
+
+def hourly_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, partition_by=HOUR_START)
+
+
+def with_hour(rows: DataFrame, seconds: Column | str) -> DataFrame:
+    """Add the partition column of an ``hourly_table``, from a time in epoch seconds that is never null."""
+    return rows.withColumn(HOUR_START, floor_to(seconds, HOUR))
+
+
+def hours_of(rows: DataFrame, hour: str = HOUR_START) -> set[int]:
+    """The hours that rows fall into. The calendar bounds their number, not the number of rows."""
+    return {row[hour] for row in rows.select(hour).distinct().collect()}
+
+
+def by_hour(rows: DataFrame, hour: str = HOUR_START) -> DataFrame:
+    """Arrange shuffled rows for writing: one file for a quiet hour, and files of the advised size for a busy one."""
+    return rows.hint("rebalance", hour)
+
+
+def append_new_records(table: Table, records: DataFrame, batch: int | None = None) -> None:
+    """Append one copy of each record whose id the table lacks."""
+    with cached(records.distinct()) as new:
+        if table.exists():
+            new = new.join(table.read(partitions=hours_of(new)).select(*RECORD_ID), list(RECORD_ID), "left_anti")
+        table.append(by_hour(new), batch)
+
+
+def accumulate(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
+) -> None:
+    """Aggregate rows into a table. A numbered batch that is already stored is left alone.
+
+    ``combine`` groups by the table's keys and hour, and must accept its own result as input, as sums do.
+    """
+    if not table.exists():
+        table.append(by_hour(combine(rows)), batch)
+    elif batch is None or batch > table.last_batch:
+        with cached(combine(rows)) as changes:
+            hours = hours_of(changes)
+            table.replace(by_hour(combine(table.read(partitions=hours).unionByName(changes))), batch, partitions=hours)
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], batch: int, removed: DataFrame | None = None) -> None:
+    """Store rows in place of all those with the same keys, and drop those with the keys of a ``removed`` row.
+
+    A table without partitions is rewritten whole, which suits one whose size does not grow with time.
+    """
+    hour = [HOUR_START] if table.partition_by else []
+    if not table.exists():
+        table.append(by_hour(rows) if hour else rows, batch)
+        return
+    changes = rows if removed is None else rows.unionByName(removed)
+    with cached(rows), cached(changes.select(*keys, *hour).distinct()) as outdated:
+        hours = hours_of(outdated) if hour else None
+        others = join_null_safe(table.read(partitions=hours), outdated.select(*keys), keys, "left_anti")
+        table.replace(others.unionByName(rows), batch, partitions=hours)

@@ -4,11 +4,12 @@ The parsers take rows with a whole file in ``file_text``, from a folder or from
 all other columns. Read-outs are small and many, so the work spreads by file.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import json_values as J
-from meterline.functions.numbers import is_true
+from meterline.functions.columns import is_true
 from meterline.operators.rows import with_costly_column
 from meterline.schemas import PAYLOAD_TYPES, READING_FIELDS
 
@@ -17,17 +18,21 @@ _CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_m
 
 
 def read_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """One row per file ``<file_id>.<file_format>`` in a folder: ``file_id``, ``file_name`` and ``file_text``."""
+    """One row per file ``<file_id>.<file_format>`` that has content: ``file_id``, ``file_name`` and ``file_text``."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{file_format}")
-    texts = files.select("_metadata.file_name", F.col("value").alias("file_text"))
-    # A scan skips files of no bytes; only the listing that Spark has made for it knows them.
-    names = [(path.rsplit("/", 1)[-1],) for path in files.inputFiles()]
-    listing = spark.createDataFrame(names, "file_name string")
-    return listing.join(texts, "file_name", "left").select(
-        F.substring_index("file_name", ".", 1).try_cast("bigint").alias("file_id"),
-        "file_name",
-        F.coalesce("file_text", F.lit("")).alias("file_text"),
-    )
+    return _with_file_id(files.select("_metadata.file_name", F.col("value").alias("file_text")))
+
+
+def empty_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    """``file_id`` and ``file_name`` of the files of no bytes, which Spark lists but leaves out of every scan."""
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*.{file_format}")
+    paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    listed = paths.select(F.substring_index("path", "/", -1).alias("file_name"))
+    return _with_file_id(listed.join(files.select("_metadata.file_name"), "file_name", "left_anti"))
+
+
+def _with_file_id(files: DataFrame) -> DataFrame:
+    return files.select(F.substring_index("file_name", ".", 1).try_cast("bigint").alias("file_id"), "*")
 
 
 def parse_json_files(files: DataFrame) -> DataFrame:
@@ -45,10 +50,10 @@ def parse_json_files(files: DataFrame) -> DataFrame:
         tagged = F.col("_element")[J.TAG + name]
         number = F.coalesce(J.as_number(tagged, kind), J.as_quoted_decimal(tagged, kind))
         fields.append((J.as_text(tagged) if kind == "string" else number).alias(name))
-    kept = files.drop("file_text").columns
+    kept, accepted = files.drop("file_text").columns, F.when(~F.col("rejected"), elements)
     return (
         with_costly_column(parsed, "rejected", ~is_true(is_complete))
-        .select(*kept, "rejected", F.posexplode_outer(F.when(~F.col("rejected"), elements)).alias("_index", "_element"))
+        .select(*kept, "rejected", F.posexplode_outer(accepted).alias("_index", "_element"))
         .where(F.col("rejected") | F.col("_index").isNotNull())
         .select(*kept, (F.col("_index") + 1).alias("element_no"), *fields, "rejected")
     )

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.numbers import is_finite, is_true
+from meterline.functions.columns import is_true
+from meterline.functions.numbers import is_finite
 from meterline.functions.times import epoch_seconds, is_plausible, parse_epoch, to_micros
 from meterline.operators.cleaning import estimated_rows
 from meterline.operators.records import parse, with_text_times
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.folders import cached
+from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 from meterline.streaming.runner import start_batches
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.operators.records import decode
 from meterline.sources.run_log import BATCH_STARTED, RunLog
 from meterline.sources.table import Table
-from meterline.streaming.runner import start_batches, start_file_sink
+from meterline.streaming.runner import BatchWriter, start_batches, start_file_sink
 
 
 def start_ingest(
@@ -24,13 +24,19 @@ def start_ingest(
     at most the open batch and stores it once.
     """
     spark = records.sparkSession
-    raw, log = Table(spark, raw_dir), RunLog(spark, log_dir)
+    raw = Table(spark, raw_dir)
+    store = raw_writer(raw, RunLog(spark, log_dir))
+    return start_batches(decode(records) if as_text else records, store, raw, checkpoint_dir, every)
+
+
+def raw_writer(raw: Table, log: RunLog) -> BatchWriter:
+    """What the ingest does with each batch."""
 
     def store(rows: DataFrame, batch: int) -> None:
         log.append("INFO", f"{BATCH_STARTED} {batch}")
         raw.append(rows, batch)
 
-    return start_batches(decode(records) if as_text else records, store, raw, checkpoint_dir, every)
+    return store
 
 
 def start_archive(

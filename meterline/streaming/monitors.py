@@ -1,19 +1,41 @@
-"""The state of each meter as its records arrive: failing, silent or online."""
-
-from collections.abc import Sequence
+"""Watching the topic and each meter as records arrive: throughput, failures, silences and online sessions."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.numbers import is_true
-from meterline.functions.times import MICROS, epoch_seconds, floor_to
+from meterline.functions.columns import is_true, or_zero
+from meterline.functions.times import EPOCH_LIMIT, HOUR, MICROS, epoch_seconds, floor_to
 from meterline.operators.checks import check_by_rules
-from meterline.operators.readings import timed, with_day
+from meterline.operators.delivery import TOPIC_PARTITION
+from meterline.operators.readings import timed
 from meterline.operators.records import parse
-from meterline.sources.folders import cached
-from meterline.sources.table import REMOVED, Table
-from meterline.streaming.runner import first_deliveries, start_batches, start_upserts
+from meterline.schemas import READING_FIELDS, RECORD_ID
+from meterline.sources.merging import HOUR_START, accumulate, hourly_table, upsert, with_hour
+from meterline.sources.scratch import cached
+from meterline.sources.table import Table
+from meterline.streaming.runner import start_batches, start_first_deliveries
+
+
+def start_topic_throughput(
+    records: DataFrame, table_dir: str, checkpoint_dir: str, *, horizon: str = "1 day", every: str | None = None
+) -> StreamingQuery:
+    """Keep the rows and bytes delivered per topic partition and minute, which show uneven or stalled partitions.
+
+    No payload is parsed. A watermark bounds the state: a minute is final once the stream is ``horizon`` past it.
+    """
+    table, keys = hourly_table(records.sparkSession, table_dir), [*TOPIC_PARTITION, "minute_start"]
+    minutes = (
+        records.withWatermark("msg_timestamp", horizon)
+        .groupBy(*TOPIC_PARTITION, F.window("msg_timestamp", "1 minute"))
+        .agg(F.count("*").alias("delivered"), F.sum(or_zero(F.octet_length("msg_value"))).alias("payload_bytes"))
+        .select(*TOPIC_PARTITION, F.unix_seconds("window.start").alias("minute_start"), "delivered", "payload_bytes")
+    )
+
+    def store(rows: DataFrame, batch: int) -> None:
+        upsert(table, with_hour(rows, "minute_start"), keys, batch)
+
+    return start_batches(minutes, store, table, checkpoint_dir, every)
 
 
 def start_failure_alerts(
@@ -24,24 +46,36 @@ def start_failure_alerts(
     *,
     min_records: int = 10,
     one_in: int = 5,
-    horizon: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep an alert for each meter and sliding five minutes in which at least one in ``one_in`` records fail.
 
     An alert is stored as soon as it holds, and withdrawn if later records of its window dilute the failures.
+    The counts of all windows are kept beside the checkpoint.
     """
-    checked = check_by_rules(first_deliveries(records, horizon).dropna(subset="device_id"), rules)
-    weighted_failures = F.col("failures") * one_in
-    windows = (
-        checked.groupBy("device_id", F.window("msg_timestamp", "5 minutes", "1 minute"))
-        .agg(F.count("*").alias("records"), F.count_if(~F.col("all_tests_passed")).alias("failures"))
-        # Both counts only grow, so a window below these bounds has never been an alert.
-        .where((F.col("records") >= min_records) & (weighted_failures >= min_records))
-        .select("device_id", F.unix_seconds("window.start").alias("window_start"), "records", "failures")
-        .withColumn(REMOVED, weighted_failures < F.col("records"))
-    )
-    return start_upserts(windows, ["device_id", "window_start"], table_dir, checkpoint_dir, every)
+    spark = records.sparkSession
+    counts, alerts = hourly_table(spark, f"{checkpoint_dir}/window_counts"), hourly_table(spark, table_dir)
+    is_alert = (F.col("records") >= min_records) & (F.col("failures") * one_in >= F.col("records"))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        in_windows = rows.withColumn("window", F.window("msg_timestamp", "5 minutes", "1 minute")).select(
+            "device_id",
+            F.unix_seconds("window.start").alias("window_start"),
+            F.lit(1).alias("records"),
+            (~F.col("all_tests_passed")).cast("int").alias("failures"),
+        )
+        accumulate(counts, with_hour(in_windows, "window_start"), _add_window_counts, batch)
+        hours = counts.partitions(after_batch=batch - 1)
+        alerts.replace(counts.read(partitions=hours).where(is_alert), batch, partitions=hours)
+
+    parsed = parse(records).select(*RECORD_ID, "msg_timestamp", *READING_FIELDS).dropna(subset="device_id")
+    checked = check_by_rules(parsed, rules).select(*RECORD_ID, "msg_timestamp", "device_id", "all_tests_passed")
+    return start_first_deliveries(checked, store, alerts, checkpoint_dir, every)
+
+
+def _add_window_counts(counts: DataFrame) -> DataFrame:
+    windows = counts.groupBy("device_id", "window_start", HOUR_START)
+    return windows.agg(F.sum("records").alias("records"), F.sum("failures").alias("failures"))
 
 
 def start_silence_alerts(
@@ -54,78 +88,82 @@ def start_silence_alerts(
     first and last record per period as long as the limit, since no silence fits within one.
     """
     spark = records.sparkSession
-    alerts, last_heard = Table(spark, table_dir), Table(spark, f"{checkpoint_dir}/last_heard")
-    limit = limit_seconds * MICROS
-
-    def clock_of(rows: DataFrame, name: str) -> int | None:
-        return rows.agg(F.unix_micros(F.max(name))).first()[0]
+    alerts, last_heard = hourly_table(spark, table_dir), Table(spark, f"{checkpoint_dir}/last_heard")
 
     def store(heard: DataFrame, batch: int) -> None:
         earlier_clock = None
         if last_heard.exists():
-            earlier_clock = clock_of(last_heard.read(), "msg_timestamp")
+            earlier_clock = _latest_micros(last_heard.read(), "msg_timestamp")
             heard = heard.unionByName(last_heard.read())
-        periods = heard.groupBy("device_id", floor_to(epoch_seconds("msg_timestamp"), limit_seconds).alias("slot")).agg(
-            F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("silent_since")
-        )
-        with cached(periods):
-            heard_again = F.lead("first").over(Window.partitionBy("device_id").orderBy("slot"))
-            pauses = periods.dropna(subset="device_id").withColumn("heard_again", heard_again)
-            deadline = F.unix_micros("silent_since") + limit
-            pause_end = F.coalesce(F.unix_micros("heard_again"), F.lit(clock_of(periods, "silent_since")))
-            is_unchanged = F.col("heard_again").isNull() & is_true(F.lit(earlier_clock) > deadline)
-            changes = pauses.where((pause_end > deadline) & ~is_unchanged)
-            alerts.upsert(changes.select("device_id", "silent_since", "heard_again"), ["device_id", "silent_since"], batch)
+        periods = heard.groupBy("device_id", floor_to(epoch_seconds("msg_timestamp"), limit_seconds).alias("period"))
+        with cached(periods.agg(F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))) as spans:
+            changes = _changed_silences(spans, limit_seconds, earlier_clock, _latest_micros(spans, "last"))
+            upsert(alerts, with_hour(changes, epoch_seconds("silent_since")), ["device_id", "silent_since"], batch)
             # Records without a device stay in the state as one row, because they move the clock too.
-            last_heard.replace(periods.groupBy("device_id").agg(F.max("silent_since").alias("msg_timestamp")), batch)
+            last_heard.replace(spans.groupBy("device_id").agg(F.max("last").alias("msg_timestamp")), batch)
 
     return start_batches(parse(records).select("device_id", "msg_timestamp"), store, last_heard, checkpoint_dir, every)
 
 
+def _latest_micros(rows: DataFrame, timestamp: str) -> int | None:
+    return rows.agg(F.unix_micros(F.max(timestamp))).first()[0]
+
+
+def _changed_silences(spans: DataFrame, limit_seconds: int, earlier_clock: int | None, clock: int | None) -> DataFrame:
+    """The alerts that have opened or closed while the clock moved on; both clocks are in microseconds."""
+    heard_again = F.lead("first").over(Window.partitionBy("device_id").orderBy("period"))
+    deadline = F.unix_micros("silent_since") + limit_seconds * MICROS
+    is_overdue = F.coalesce(F.unix_micros("heard_again"), F.lit(clock)) > deadline
+    stays_open = F.col("heard_again").isNull() & is_true(F.lit(earlier_clock) > deadline)
+    return (
+        spans.dropna(subset="device_id")
+        .select("device_id", F.col("last").alias("silent_since"), heard_again.alias("heard_again"))
+        .where(is_overdue & ~stays_open)
+    )
+
+
 def start_online_sessions(
-    records: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    *,
-    break_seconds: int = 60,
-    horizon: str | None = None,
-    every: str | None = None,
+    records: DataFrame, table_dir: str, checkpoint_dir: str, *, break_seconds: int = 60, every: str | None = None
 ) -> StreamingQuery:
     """Keep the periods in which each meter measured without a break, by measurement time.
 
     Spark's session windows either drop late records or rewrite all sessions in every batch. Here a batch is
     condensed to spans, merged with the stored sessions that it can reach, and only those are replaced.
+    Sessions are stored by the hour in which they end.
     """
-    sessions = Table(records.sparkSession, table_dir)
+    sessions = hourly_table(records.sparkSession, table_dir)
 
     def store(rows: DataFrame, batch: int) -> None:
-        spans = rows.groupBy("device_id", floor_to("t", break_seconds).alias("slot")).agg(
+        # No break fits within a period of its own length, so each period is one span.
+        periods = rows.groupBy("device_id", floor_to("t", break_seconds)).agg(
             F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count("*").alias("records")
         )
-        with cached(_merge_spans(with_day(spans), ["device_id", "day"], break_seconds).drop("day")) as new:
-            reached = _within_reach(sessions.read(), new, break_seconds) if sessions.exists() else new.limit(0)
-            merged = _merge_spans(new.unionByName(reached), ["device_id"], break_seconds)
-            changes = merged.unionByName(reached.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
-            sessions.upsert(changes, ["device_id", "session_start"], batch)
+        with cached(_merge_spans(periods, break_seconds)) as new:
+            reached = _within_reach(sessions, new, break_seconds) if sessions.exists() else new.limit(0)
+            merged = _merge_spans(new.unionByName(reached), break_seconds)
+            upsert(sessions, merged, ["device_id", "session_start"], batch, removed=reached)
 
-    measured = timed(first_deliveries(records, horizon)).dropna(subset="device_id").select("device_id", "t")
-    return start_batches(measured, store, sessions, checkpoint_dir, every)
+    measured = timed(parse(records)).dropna(subset="device_id").select(*RECORD_ID, "msg_timestamp", "device_id", "t")
+    return start_first_deliveries(measured, store, sessions, checkpoint_dir, every)
 
 
-def _within_reach(stored: DataFrame, new: DataFrame, break_seconds: int) -> DataFrame:
+def _within_reach(sessions: Table, new: DataFrame, break_seconds: int) -> DataFrame:
+    """The stored sessions that come within a break of the time that a meter's new spans cover."""
+    earliest = new.agg(F.min("session_start")).first()[0]
+    hours = [] if earliest is None else range(int(earliest) - break_seconds - HOUR, int(EPOCH_LIMIT))
     reach = new.groupBy("device_id").agg(F.min("session_start").alias("from"), F.max("session_end").alias("to"))
-    is_near = (F.col("from") - F.col("session_end") < break_seconds) & (F.col("session_start") - F.col("to") < break_seconds)
-    return stored.join(reach, "device_id").where(is_near).select(*stored.columns)
+    distance = F.greatest(F.col("from") - F.col("session_end"), F.col("session_start") - F.col("to"))
+    return sessions.read(partitions=hours).join(reach, "device_id").where(distance < break_seconds).select(new.columns)
 
 
-def _merge_spans(spans: DataFrame, keys: Sequence[str], break_seconds: int) -> DataFrame:
-    """Join the spans of each group that overlap or lie less than a break apart."""
-    by_start = Window.partitionBy(*keys).orderBy("session_start")
+def _merge_spans(spans: DataFrame, break_seconds: int) -> DataFrame:
+    """Join the spans of each meter that overlap or lie less than a break apart."""
+    by_start, start = Window.partitionBy("device_id").orderBy("session_start"), F.col("session_start")
     covered = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.col("session_start")
-    return (
+    merged = (
         spans.withColumn("opens", F.when(~is_true(start - covered < break_seconds), start))
         .withColumn("opened", F.max("opens").over(by_start))
-        .groupBy(*keys, F.col("opened").alias("session_start"))
+        .groupBy("device_id", F.col("opened").alias("session_start"))
         .agg(F.max("session_end").alias("session_end"), F.sum("records").alias("records"))
     )
+    return with_hour(merged, "session_end")

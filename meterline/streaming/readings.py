@@ -1,18 +1,25 @@
-"""Readings as they arrive: checked, freed of copies and summed up. Results do not depend on the batches."""
+"""Readings as they arrive: checked, freed of copies and summed up.
+
+No result depends on how the stream is cut into batches or on their order, and no reading is dropped for being late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.numbers import unsigned_zero
+from meterline.functions.columns import named
 from meterline.functions.times import CADENCE, MINUTE, epoch_seconds, floor_to
 from meterline.operators.checks import CHECKED_FIELDS, check_by_rules
+from meterline.operators.joins import join_null_safe
 from meterline.operators.readings import usable
 from meterline.operators.records import parse
 from meterline.schemas import EXPORT_SIGNAL, IMPORT_SIGNAL, READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.folders import cached
+from meterline.sources.merging import HOUR_START, accumulate, by_hour, hourly_table, hours_of, upsert, with_hour
+from meterline.sources.scratch import cached
 from meterline.sources.table import Table
-from meterline.streaming.runner import first_deliveries, start_batches, start_file_sink, start_upserts
+from meterline.streaming.runner import start_batches, start_first_deliveries
+
+_SIGNALS = {"import": IMPORT_SIGNAL, "export": EXPORT_SIGNAL}
 
 
 def start_checking(
@@ -40,71 +47,105 @@ def start_checking(
 def start_distinct_readings(
     records: DataFrame, table_dir: str, checkpoint_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append each reading when it is first seen, under whatever offset and however late its copies come."""
-    readings = usable(parse(records)).select(
-        *SERIES, unsigned_zero("t").alias("t_measurement"), unsigned_zero("value").alias("value")
-    )
-    return start_file_sink(readings.dropDuplicates(), table_dir, checkpoint_dir, every)
+    """Append each reading when it is first seen, under whatever offset and however late its copies come.
+
+    The table is its own memory: a batch is compared with the stored readings of the same hours.
+    """
+    table = hourly_table(records.sparkSession, table_dir)
+    readings = usable(parse(records)).select(*SERIES, "t_measurement", "value")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        with cached(rows.distinct()) as new:
+            if table.exists():
+                new = join_null_safe(new, table.read(partitions=hours_of(new)), new.columns, "left_anti")
+            table.append(by_hour(new), batch)
+
+    return start_batches(with_hour(readings, "t_measurement"), store, table, checkpoint_dir, every)
 
 
 def start_latest_reading(
     records: DataFrame, table_dir: str, checkpoint_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each series' newest reading; a later record for the same time corrects it. State: a row per series."""
-    newest = F.max(F.struct("t_measurement", "msg_timestamp", "msg_offset", "value"))
+    """Keep each series' newest reading; a later record for the same time corrects it.
+
+    This is a streaming aggregation, whose state is one row per series.
+    """
+    table = Table(records.sparkSession, table_dir)
     latest = (
         usable(parse(records))
         .groupBy(*SERIES)
-        .agg(newest.alias("newest"))
+        .agg(F.max(F.struct("t_measurement", "msg_timestamp", "msg_offset", "value")).alias("newest"))
         .select(*SERIES, "newest.t_measurement", "newest.value", "newest.msg_timestamp")
     )
-    return start_upserts(latest, SERIES, table_dir, checkpoint_dir, every)
+    return start_batches(latest, lambda rows, batch: upsert(table, rows, SERIES, batch), table, checkpoint_dir, every)
 
 
 def start_minute_totals(
-    records: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    *,
-    grace_seconds: int = 300,
-    horizon: str | None = None,
-    every: str | None = None,
+    records: DataFrame, table_dir: str, checkpoint_dir: str, *, grace_seconds: int = 300, every: str | None = None
 ) -> StreamingQuery:
     """Keep figures per series and minute of measurement.
 
     A reading that reaches the broker more than ``grace_seconds`` after its minute has ended is only counted.
     """
-    is_late = epoch_seconds("msg_timestamp") > F.col("minute_start") + MINUTE + grace_seconds
-    in_time = F.when(~is_late, F.col("value"))
-    totals = (
-        usable(first_deliveries(records, horizon))
-        .withColumn("minute_start", floor_to("t", MINUTE))
-        .groupBy(*SERIES, "minute_start")
-        .agg(
-            F.count(in_time).alias("readings"),
-            F.count_if(is_late).alias("late_readings"),
-            F.sum(in_time).alias("value_sum"),
-            F.min(in_time).alias("value_min"),
-            F.max(in_time).alias("value_max"),
-        )
+    table = hourly_table(records.sparkSession, table_dir)
+    minute_start = floor_to("t", MINUTE)
+    is_late = epoch_seconds("msg_timestamp") > minute_start + MINUTE + grace_seconds
+    timely_value = F.when(~is_late, F.col("value"))
+    totals_of_one = {
+        "minute_start": minute_start,
+        "readings": (~is_late).cast("long"),
+        "late_readings": is_late.cast("long"),
+        "value_sum": timely_value.cast("double"),
+        "value_min": timely_value,
+        "value_max": timely_value,
+    }
+
+    def store(rows: DataFrame, batch: int) -> None:
+        totals = with_hour(rows, "t").select(*SERIES, HOUR_START, *named(totals_of_one))
+        accumulate(table, totals, _add_minute_totals, batch)
+
+    return start_first_deliveries(_usable_records(records), store, table, checkpoint_dir, every)
+
+
+def _add_minute_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*SERIES, "minute_start", HOUR_START).agg(
+        *[F.sum(name).alias(name) for name in ("readings", "late_readings", "value_sum")],
+        F.min("value_min").alias("value_min"),
+        F.max("value_max").alias("value_max"),
     )
-    return start_upserts(totals, [*SERIES, "minute_start"], table_dir, checkpoint_dir, every)
 
 
 def start_net_export(
-    records: DataFrame, table_dir: str, checkpoint_dir: str, *, horizon: str | None = None, every: str | None = None
+    records: DataFrame, table_dir: str, checkpoint_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep import, export and their difference per meter and slot.
+    """Keep ``import_value``, ``export_value`` and their difference ``net_export`` per meter and slot.
 
-    One aggregation pairs the two signals, so a one-sided slot shows at once and no readings are buffered.
+    One aggregation pairs the two signals, so a one-sided slot shows at once and no readings are buffered. The
+    table also holds each signal's sum and count, which later readings are added to.
     """
-    signals = {"import_value": IMPORT_SIGNAL, "export_value": EXPORT_SIGNAL}
-    signal = F.col("signal_name")
-    slots = (
-        usable(first_deliveries(records, horizon))
-        .where(F.col("device_id").isNotNull() & signal.isin(*signals.values()))
-        .groupBy("device_id", floor_to("t", CADENCE).alias("slot"))
-        .agg(*[F.avg(F.when(signal == wanted, F.col("value"))).alias(name) for name, wanted in signals.items()])
+    table = hourly_table(records.sparkSession, table_dir)
+    sums_of_one = {"slot": floor_to("t", CADENCE)}
+    for side, signal in _SIGNALS.items():
+        is_side = F.col("signal_name") == signal
+        sums_of_one[f"{side}_sum"] = F.when(is_side, F.col("value").cast("double"))
+        sums_of_one[f"{side}_count"] = is_side.cast("long")
+
+    def store(rows: DataFrame, batch: int) -> None:
+        accumulate(table, with_hour(rows, "t").select("device_id", HOUR_START, *named(sums_of_one)), _add_flows, batch)
+
+    is_flow = F.col("device_id").isNotNull() & F.col("signal_name").isin(*_SIGNALS.values())
+    return start_first_deliveries(_usable_records(records).where(is_flow), store, table, checkpoint_dir, every)
+
+
+def _add_flows(sums: DataFrame) -> DataFrame:
+    names = [f"{side}_{figure}" for side in _SIGNALS for figure in ("sum", "count")]
+    return (
+        sums.groupBy("device_id", "slot", HOUR_START)
+        .agg(*[F.sum(name).alias(name) for name in names])
+        .withColumns({f"{side}_value": F.try_divide(f"{side}_sum", f"{side}_count") for side in _SIGNALS})
         .withColumn("net_export", F.col("export_value") - F.col("import_value"))
     )
-    return start_upserts(slots, ["device_id", "slot"], table_dir, checkpoint_dir, every)
+
+
+def _usable_records(records: DataFrame) -> DataFrame:
+    return usable(parse(records)).select(*RECORD_ID, "msg_timestamp", *SERIES, "t", "value")

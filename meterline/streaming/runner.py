@@ -1,32 +1,23 @@
-"""Starting streams. Every job takes ``every``: None drains what is available and stops, and an interval such
-as ``"10 seconds"`` keeps it running.
+"""Starting streams so that a restart neither loses nor doubles results.
+
+Every streaming job takes ``every``: None drains what is available and stops, and an interval such as
+``"10 seconds"`` keeps the job running.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.operators.records import parse
-from meterline.schemas import READING_FIELDS, RECORD_ID
-from meterline.session import overridden
+from meterline.functions.times import epoch_seconds
+from meterline.schemas import RECORD_ID
 from meterline.sources.folders import Folder
+from meterline.sources.merging import HOUR_START, by_hour, hourly_table, hours_of, with_hour
+from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 
-# Unless the session says otherwise, state lives off the heap and is checkpointed as a log of changes.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    with overridden(spark, unset):
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
+# Takes the rows and the number of a batch.
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def start_file_sink(stream: DataFrame, folder: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
@@ -34,27 +25,22 @@ def start_file_sink(stream: DataFrame, folder: str, checkpoint_dir: str, every:
     spark = stream.sparkSession
     if Table(spark, folder).exists() or Folder(spark, folder).has("_SUCCESS"):
         raise ValueError(f"{folder} holds a table of another kind, whose rows would be hidden")
-    if Folder(spark, folder).last_match("_spark_metadata/[0-9]*"):
+    if Folder(spark, folder).names("_spark_metadata/[0-9]*"):
         _require_progress(spark, checkpoint_dir, folder)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", folder)
-    return _start(spark, writer, checkpoint_dir, every)
+    return _start(writer, checkpoint_dir, every)
 
 
 def start_batches(
-    stream: DataFrame,
-    store: Callable[[DataFrame, int], None],
-    last_written: Table,
-    checkpoint_dir: str,
-    every: str | None = None,
+    stream: DataFrame, store: BatchWriter, last_written: Table, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``store(rows, batch)`` with the new or changed rows of each batch.
+    """Call ``store`` with the new or changed rows of each batch.
 
     ``last_written`` is the table that ``store`` commits last. If a restart repeats a batch that this table
     already has, the batch is only run through, to rebuild the stream's state.
     """
-    spark = stream.sparkSession
     if last_written.exists():
-        _require_progress(spark, checkpoint_dir, last_written.path)
+        _require_progress(stream.sparkSession, checkpoint_dir, last_written.path)
 
     def store_once(rows: DataFrame, batch: int) -> None:
         if batch > last_written.last_batch:
@@ -62,29 +48,42 @@ def start_batches(
         else:
             rows.write.format("noop").mode("append").save()
 
-    return _start(spark, stream.writeStream.outputMode("update").foreachBatch(store_once), checkpoint_dir, every)
+    return _start(stream.writeStream.outputMode("update").foreachBatch(store_once), checkpoint_dir, every)
 
 
-def start_upserts(
-    stream: DataFrame, keys: Sequence[str], table_dir: str, checkpoint_dir: str, every: str | None = None
+def start_first_deliveries(
+    records: DataFrame, store: BatchWriter, last_written: Table, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a ``Table`` current with the rows of a streaming aggregation."""
-    table = Table(stream.sparkSession, table_dir)
-    return start_batches(stream, lambda rows, batch: table.upsert(rows, keys, batch), table, checkpoint_dir, every)
+    """``start_batches``, with each record passed on once however often and however late it is delivered.
 
+    ``dropDuplicates`` would either hold every id in the executors' state for good or lose late records to a
+    watermark. Here the ids are a table beside the checkpoint. A copy has its original's ``msg_timestamp``, so a
+    batch is only compared with the ids of its own hours.
+    """
+    spark = records.sparkSession
+    if last_written.exists():
+        _require_progress(spark, checkpoint_dir, last_written.path)
+    seen = hourly_table(spark, f"{checkpoint_dir}/seen_records")
+    id_columns = [*RECORD_ID, HOUR_START]
 
-def _require_progress(spark: SparkSession, checkpoint_dir: str, output_dir: str) -> None:
-    # A new checkpoint numbers batches from 0 again, and they would all be skipped as already stored.
-    if not Folder(spark, checkpoint_dir).last_match("offsets/[0-9]*"):
-        raise ValueError(f"{output_dir} was written with another checkpoint than {checkpoint_dir}")
+    def store_new(rows: DataFrame, batch: int) -> None:
+        with cached(rows.distinct()) as arrived:
+            hours = hours_of(arrived)
+            known = seen.read(partitions=hours) if seen.exists() else arrived.select(id_columns).limit(0)
+            new = arrived.join(known, id_columns, "left_anti")
+            if batch > last_written.last_batch:
+                store(new.drop(HOUR_START), batch)
+            seen.replace(by_hour(known.unionByName(new.select(id_columns))), batch, partitions=hours)
 
+    return start_batches(with_hour(records, epoch_seconds("msg_timestamp")), store_new, seen, checkpoint_dir, every)
 
-def first_deliveries(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Parse a stream and pass each record on once.
 
-    By default every record id is remembered, so records may come in any order. Where they come nearly in order
-    of ``msg_timestamp``, a ``horizon`` such as ``"1 day"`` bounds the state, and older records are ignored.
-    """
-    identity = [*RECORD_ID, "msg_timestamp"]
-    parsed = parse(records).select(*identity, *READING_FIELDS)
-    return (parsed.withWatermark("msg_timestamp", horizon) if horizon else parsed).dropDuplicates(identity)
+def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
+
+
+def _require_progress(spark: SparkSession, checkpoint_dir: str, output_dir: str) -> None:
+    # A new checkpoint numbers batches from 0 again, and they would all be skipped as already stored.
+    if not Folder(spark, checkpoint_dir).names("offsets/[0-9]*"):
+        raise ValueError(f"{output_dir} was written with another checkpoint than {checkpoint_dir}")
