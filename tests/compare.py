@@ -22,6 +22,10 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in run_sql(statement, data_dir).columns]))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, and by doubles only as far as floats tell them apart."""
     inexact = [field.name for field in table.schema if pa.types.is_float64(field.type)]

@@ -5,26 +5,14 @@ import math
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from meterline.schemas import EXPORT_SIGNAL, IMPORT_SIGNAL, READING_FIELDS
 from meterline.sources.dataset import TABLES, table_path
+from tests.builders import MIDNIGHT, to_arrow
 
-MIDNIGHT = 1_742_342_400
 HEADER = ",".join(READING_FIELDS)
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "float": pa.float32(),
-    "double": pa.float64(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
-
 _SERIES = [
     *[(f"device{number}", signal) for number in (1, 2, 3) for signal in (IMPORT_SIGNAL, EXPORT_SIGNAL)],
     (None, IMPORT_SIGNAL),
@@ -63,11 +51,6 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def to_arrow(rows: list[tuple], columns: str) -> pa.Table:
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(","))])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-
-
 def build(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     stored = _measurements(chance, MIDNIGHT - 2_400, 4_000)
@@ -172,8 +155,9 @@ def _rules() -> list[tuple]:
 
 def _uploads(chance: random.Random, measurements: list[tuple]) -> list[tuple]:
     plain = [row for row in measurements if "\n" not in (row[2] or "") and math.isfinite(row[3] or 0)]
-    files = [("json", text) for text in ("", "[]", "{}", '{"value": 1}', "[1]", "[{}, null]", '[{}, {"value": "1e1"}]')]
-    files += [("csv", ""), ("csv", HEADER), ("csv", '\n,,,,\n1,2,"a ""b"",c", d ,x\n1,2\n1,2,3,4,5,6'), ("JSON", "[{}]")]
+    odd_json = ["", "[]", "{}", '{"value": 1}', "[1]", "[{}, null]", '[{}, {"value": "1e1"}]']
+    odd_csv = ["", HEADER, '\n,,,,\n1,2,"a ""b"",c", d ,x\n1,2\n1,2,3,4,5,6']
+    files = [*[("json", text) for text in odd_json], *[("csv", text) for text in odd_csv], ("JSON", "[{}]")]
     for _ in range(12):
         rows = [(t, t - 10, *rest) for t, *rest in chance.sample(plain, 40)]
         objects = [dict(zip(READING_FIELDS, (chance.choice([t, str(t), "n/a"]), *rest))) for t, *rest in rows]
