@@ -67,6 +67,11 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_raw_table(spark, args.raw)
 
 
+def merge_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that a stream or an incremental job has appended to its table."""
+    maintenance.merge_small_files(spark, args.table)
+
+
 def process_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add only the new raw records to a flat table."""
     maintenance.process_new_records(spark, args.raw, args.flat)
@@ -203,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     add(check, "readings checked", rules)
     add(archive, "archive checkpoint", topic, trigger)
     add(compact, "raw")
+    add(merge_files, "table")
     add(process_new, "raw flat")
     add(refresh, "base history records rules")
     add(upsert, "store history records")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,41 +35,15 @@ def similar_series(readings: DataFrame, count: int = 5, slack: float = 0.015) ->
 
 def nearest_profiles(profiles: DataFrame, count: int, slack: float, block_size: int = 1024) -> DataFrame:
     """``similar_series`` for stored profiles of length 1; similarity is their dot product."""
-    spark = profiles.sparkSession
     profiles = profiles.select(*SERIES, F.xxhash64("signal_name").alias("signal_key"), "profile")
-    pivots = spark.sparkContext.broadcast(_choose_pivots(profiles, block_size))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (key, _), rows in batch.groupby(["signal_key", np.arange(len(batch)) // block_size]):
-                own = pivots.value.get(key)
-                yield rows.assign(cell=0 if own is None else (np.stack(rows["profile"]) @ own.T).argmax(axis=1))
-
-    def search_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _each_row(batches):
-            matches = _best_matches(block.signal_name, block.ids, block.profiles, block.ids, block.profiles, count)
-            to_beat = np.array([min(found) + slack if len(found) == count else -2 for found in matches["similarity"]])
-            bounds = _similarity_bounds(np.stack(block.profiles), pivots.value.get(block.signal_key), block.cell)
-            worth_a_visit = bounds > to_beat[:, None]
-            worth_a_visit[:, block.cell] &= block.blocks > 1
-            visits = [np.flatnonzero(cells).tolist() for cells in worth_a_visit]
-            yield matches.assign(signal_key=block.signal_key, profile=list(block.profiles), visits=visits)
-
-    def search_away(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pair in _each_row(batches):
-            yield _best_matches(pair.signal_name, pair.guest_ids, pair.guest_profiles, pair.ids, pair.profiles, count)
-
-    placed = profiles.mapInPandas(place, profiles.withColumn("cell", F.lit(0)).schema)
-    blocks = materialize(_pack(materialize(placed), block_size))
-    home_schema = f"{_MATCHES}, signal_key bigint, profile array<double>, visits array<int>"
-    home = materialize(blocks.repartition(shuffle_partitions(spark)).mapInPandas(search_home, home_schema))
-    guests = _pack(home.withColumn("cell", F.explode("visits")), block_size)
-    guests = guests.select(*_CELL, F.col("ids").alias("guest_ids"), F.col("profiles").alias("guest_profiles"))
-    away = blocks.join(guests, list(_CELL)).repartition(shuffle_partitions(spark)).mapInPandas(search_away, _MATCHES)
+    pivots = profiles.sparkSession.sparkContext.broadcast(_choose_pivots(profiles, block_size))
+    blocks = materialize(_pack(materialize(_with_cell(profiles, pivots, block_size)), block_size))
+    at_home = materialize(_search_own_block(blocks, pivots, count, slack))
+    elsewhere = _search_visited_cells(blocks, _pack(at_home.withColumn("cell", F.explode("visits")), block_size), count)
 
     best_first = Window.partitionBy(*SERIES).orderBy(F.desc("similarity"), "similar_device_id")
     return (
-        away.unionByName(home.select(*away.columns))
+        elsewhere.unionByName(at_home.select(*elsewhere.columns))
         .select(*SERIES, F.inline(F.arrays_zip("similar_device_id", "similarity")))
         .groupBy(*SERIES, "similar_device_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -87,6 +61,19 @@ def _choose_pivots(profiles: DataFrame, block_size: int) -> dict[int, np.ndarray
     return {key: np.unique(chosen, axis=0) for key, chosen in by_signal.collect()}
 
 
+def _with_cell(profiles: DataFrame, pivots: Broadcast, block_size: int) -> DataFrame:
+    """Add ``cell``, the number of each profile's most similar pivot; a signal without pivots is a single cell."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (key, _), rows in batch.groupby(["signal_key", np.arange(len(batch)) // block_size]):
+                own = pivots.value.get(key)
+                yield rows.assign(cell=0 if own is None else (np.stack(rows["profile"]) @ own.T).argmax(axis=1))
+
+    in_one_cell = profiles.withColumn("cell", F.lit(0))
+    return profiles.mapInPandas(place, in_one_cell.schema) if pivots.value else in_one_cell
+
+
 def _pack(profiles: DataFrame, block_size: int) -> DataFrame:
     """Gather the profiles of each cell into as many ``blocks`` as keep each at about ``block_size`` or less."""
     sizes = profiles.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
@@ -98,6 +85,35 @@ def _pack(profiles: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _search_own_block(blocks: DataFrame, pivots: Broadcast, count: int, slack: float) -> DataFrame:
+    """Each series' best matches in its own block, and as ``visits`` the cells that could hold clearly better ones."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in _each_row(batches):
+            matches = _best_matches(block.signal_name, block.ids, block.profiles, block.ids, block.profiles, count)
+            to_beat = np.array([min(found) + slack if len(found) == count else -np.inf for found in matches.similarity])
+            bounds = _similarity_bounds(np.stack(block.profiles), pivots.value.get(block.signal_key), block.cell)
+            worth_a_visit = bounds > to_beat[:, None]
+            worth_a_visit[:, block.cell] &= block.blocks > 1
+            visits = [np.flatnonzero(cells).tolist() for cells in worth_a_visit]
+            yield matches.assign(signal_key=block.signal_key, profile=list(block.profiles), visits=visits)
+
+    schema = f"{_MATCHES}, signal_key bigint, profile array<double>, visits array<int>"
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession)).mapInPandas(search, schema)
+
+
+def _search_visited_cells(blocks: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
+    """The best matches of each block of visitors in every block of the cell that it visits."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pair in _each_row(batches):
+            yield _best_matches(pair.signal_name, pair.seeker_ids, pair.seekers, pair.ids, pair.profiles, count)
+
+    seekers = visitors.select(*_CELL, F.col("ids").alias("seeker_ids"), F.col("profiles").alias("seekers"))
+    pairs = blocks.join(seekers, list(_CELL))
+    return pairs.repartition(shuffle_partitions(blocks.sparkSession)).mapInPandas(search, _MATCHES)
+
+
 def _each_row(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     for batch in batches:
         yield from batch.itertuples()

@@ -9,7 +9,7 @@ from meterline.functions.numbers import is_finite
 from meterline.functions.times import MINUTE, epoch_seconds, floor_to, is_plausible
 from meterline.operators.checks import with_in_range
 from meterline.operators.folds import before, following
-from meterline.operators.records import NUMBER_FIELDS, parse, utf8_text
+from meterline.operators.records import NUMBER_FIELDS, parse
 from meterline.operators.rows import with_costly_column
 from meterline.operators.windows import SplitWindow
 from meterline.schemas import RECORD_ID, SERIES
@@ -92,8 +92,9 @@ def payload_field_census(records: DataFrame) -> DataFrame:
 
     Each payload is reduced to its layout before the shuffle, and each distinct layout is exploded once.
     """
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     layouts = (
-        with_costly_column(records, "fields", J.parse_tagged(utf8_text("msg_value"), "map<string, string>"))
+        with_costly_column(records, "fields", J.parse_tagged(text, "map<string, string>"))
         .select(
             *RECORD_ID,
             "msg_timestamp",

@@ -39,14 +39,29 @@ def compact_raw_table(spark: SparkSession, raw_dir: str) -> None:
     # The ingest stores its batches without a partition.
     partitions = {None} | hours_of(raw.read(partitions={None}).withColumn(ARRIVAL_HOUR, arrival_hour), ARRIVAL_HOUR)
     rows = raw.read(partitions=partitions).withColumn(ARRIVAL_HOUR, arrival_hour)
-    compacted = rows.groupBy(*BROKER_COLUMNS.values(), ARRIVAL_HOUR).agg(F.sum(copies_in(rows)).alias("copies"))
-    raw.replace(
-        by_hour(compacted, ARRIVAL_HOUR).sortWithinPartitions(ARRIVAL_HOUR, *RECORD_ID),
-        partitions=partitions,
-        verify=lambda stored: require_same_records(rows, stored),
+    raw.replace(_compacted(rows), partitions=partitions, verify=lambda stored: require_same_records(rows, stored))
+
+
+def _compacted(rows: DataFrame) -> DataFrame:
+    """Each record once, arranged as one file for a quiet hour and as files of the advised size for a busy one."""
+    return (
+        rows.groupBy(*BROKER_COLUMNS.values(), ARRIVAL_HOUR)
+        .agg(F.sum(copies_in(rows)).alias("copies"))
+        .hint("rebalance", ARRIVAL_HOUR)
+        .sortWithinPartitions(ARRIVAL_HOUR, *RECORD_ID)
     )
 
 
+def merge_small_files(spark: SparkSession, table_dir: str) -> None:
+    """Rewrite into few files the hours of an hourly table that several batches have appended to.
+
+    The rows stay as they are. Run it between two runs of the table's own job.
+    """
+    table = hourly_table(spark, table_dir)
+    if hours := table.fragmented_partitions():
+        table.replace(by_hour(table.read(partitions=hours)), partitions=hours)
+
+
 def process_new_records(spark: SparkSession, raw_dir: str, flat_dir: str) -> None:
     """Parse the raw batches stored since the last run, and add the records that the flat table lacks.
 

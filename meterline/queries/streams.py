@@ -27,7 +27,7 @@ def stream_check_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     passed_dir, failed_dir = folder / "passed", folder / "failed"
     records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
     readings.start_checking(records, rules, passed_dir, failed_dir, folder / "checkpoint").awaitTermination()
-    return read_stored(spark, passed_dir).unionByName(read_stored(spark, failed_dir))
+    return read_stored(spark, passed_dir).unionByName(read_stored(spark, failed_dir)).drop(HOUR_START)
 
 
 STREAM_CHECK_READINGS_SQL = f"""
@@ -51,7 +51,7 @@ WITH {sql.PARSED_AND_TIMED} SELECT DISTINCT device_id, signal_name, t_measuremen
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that came in time, with their gaps filled."""
     cleaner = StreamCleaner(spark, scratch_folder(spark).path)
-    cleaner.start(dataset.record_stream(spark, data_dir)).awaitTermination()
+    cleaner.start(dataset.stream_to_parse(spark, data_dir)).awaitTermination()
     cleaner.finish()
     return cleaner.read()
 

@@ -8,6 +8,7 @@ still arrive any time late. All rows with the same key must share an hour.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterline.functions.times import HOUR, floor_to
 from meterline.operators.joins import join_null_safe
@@ -16,6 +17,7 @@ from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 
 HOUR_START = "hour_start"
+WRITERS_PER_HOUR = 8
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
@@ -32,9 +34,13 @@ def hours_of(rows: DataFrame, hour: str = HOUR_START) -> set[int]:
     return {row[hour] for row in rows.select(hour).distinct().collect()}
 
 
-def by_hour(rows: DataFrame, hour: str = HOUR_START) -> DataFrame:
-    """Arrange shuffled rows for writing: one file for a quiet hour, and files of the advised size for a busy one."""
-    return rows.hint("rebalance", hour)
+def by_hour(rows: DataFrame) -> DataFrame:
+    """Arrange shuffled rows for writing, which would otherwise give a file for every task and hour.
+
+    An hour goes to a few tasks. Adaptive execution merges those that are small and splits those that are large.
+    """
+    writer = F.pmod(F.hash(*rows.columns), F.lit(WRITERS_PER_HOUR))
+    return rows.withColumn("_writer", writer).hint("rebalance", HOUR_START, "_writer").drop("_writer")
 
 
 def append_new_records(table: Table, records: DataFrame, batch: int | None = None) -> None:

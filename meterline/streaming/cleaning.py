@@ -20,6 +20,7 @@ from meterline.functions.times import epoch_seconds, is_plausible, parse_epoch,
 from meterline.operators.cleaning import estimated_rows
 from meterline.operators.records import parse, with_text_times
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
+from meterline.sources.merging import HOUR_START, by_hour, hourly_table, with_hour
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 from meterline.streaming.runner import start_batches
@@ -29,14 +30,15 @@ class StreamCleaner:
     """Keeps the tables ``cleaned``, ``tail`` and ``set_aside``, its state and its checkpoint in one folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str, lateness_seconds: int = 300):
-        self.cleaned = Table(spark, f"{base_dir}/cleaned")
+        self.cleaned = hourly_table(spark, f"{base_dir}/cleaned")
         self.tail = Table(spark, f"{base_dir}/tail")
-        self.set_aside = Table(spark, f"{base_dir}/set_aside")
+        self.set_aside = hourly_table(spark, f"{base_dir}/set_aside")
         self._state = Table(spark, f"{base_dir}/state")
         self._checkpoint_dir = f"{base_dir}/checkpoint"
         self._lateness = lateness_seconds
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start cleaning a stream of records, or resume from the checkpoint."""
         parsed = parse(records).select(*RECORD_ID, "msg_timestamp", *READING_FIELDS)
         return start_batches(parsed, self._store, self._state, self._checkpoint_dir, every)
 
@@ -48,28 +50,33 @@ class StreamCleaner:
 
     def read(self) -> DataFrame:
         """The cleaned rows, with the tail unless the stream has moved on since it was stored."""
-        rows = self.cleaned.read()
+        rows = self.cleaned.read().drop(HOUR_START)
         return rows.unionByName(self.tail.read()) if self.tail.last_batch == self.cleaned.last_batch else rows
 
     def _store(self, parsed: DataFrame, batch: int) -> None:
-        held = self._state.read() if self._state.exists() else None
-        earlier_clock = None if held is None else _clock(held)
-        arrived = with_text_times(parsed.distinct().withColumn("reason", self._reason(earlier_clock)))
-        held = arrived.limit(0) if held is None else held
-        arrived = arrived.join(held.select(*RECORD_ID), list(RECORD_ID), "left_anti")
-        known = arrived.withColumn("is_new", F.lit(True)).unionByName(held.withColumn("is_new", F.lit(False)))
-
-        with cached(known):
+        with cached(self._with_state(parsed)) as known:
             clock = _clock(known)
             is_accepted, is_settled = F.col("reason").isNull(), self._is_settled(clock)
-            settled = known.where(is_accepted & is_settled).drop("is_new")
-            measured = known.where(is_accepted & F.col("is_new")).select(*READING_FIELDS)
-            self.set_aside.append(known.where(~is_accepted & F.col("is_new")).drop("is_new"), batch)
-            self.cleaned.append(_gap_rows(settled).unionByName(measured), batch)
+            new, known = known.where("is_new").drop("is_new"), known.drop("is_new")
+            settled = known.where(is_accepted & is_settled)
+
+            refused = with_hour(new.where(~is_accepted), epoch_seconds("msg_timestamp"))
+            self.set_aside.append(by_hour(refused), batch)
+            final = new.where(is_accepted).select(*READING_FIELDS).unionByName(_gap_rows(settled))
+            self.cleaned.append(by_hour(with_hour(final, parse_epoch("t_measurement"))), batch)
 
             # A copy has its original's timestamp, so only records at the clock can still be delivered again.
             is_open = (is_accepted & ~is_settled) | (epoch_seconds("msg_timestamp") == F.lit(clock))
-            self._state.replace(known.where(is_open).drop("is_new").unionByName(_last_per_series(settled)), batch)
+            self._state.replace(known.where(is_open).unionByName(_last_per_series(settled)), batch)
+
+    def _with_state(self, parsed: DataFrame) -> DataFrame:
+        """The rows of the state, and marked ``is_new`` the batch's other records, each with its ``reason``."""
+        held = self._state.read() if self._state.exists() else None
+        reason = self._reason(earlier_clock=None if held is None else _clock(held))
+        arrived = with_text_times(parsed.distinct().withColumns({"reason": reason, "is_new": F.lit(True)}))
+        if held is None:
+            return arrived
+        return arrived.join(held, list(RECORD_ID), "left_anti").unionByName(held.withColumn("is_new", F.lit(False)))
 
     def _reason(self, earlier_clock: float | None) -> Column:
         """Why a record is set aside; ``out_of_order`` arises only if the batches break their order."""

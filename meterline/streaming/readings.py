@@ -31,17 +31,18 @@ def start_checking(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Check every delivered row against the rules and append it to one of two tables."""
+    """Check every delivered row against the rules and append it, by hour of arrival, to one of two tables."""
     spark = records.sparkSession
-    passed, failed = Table(spark, passed_dir), Table(spark, failed_dir)
-    checked = check_by_rules(parse(records).select(*RECORD_ID, *READING_FIELDS), rules)
+    passed, failed = hourly_table(spark, passed_dir), hourly_table(spark, failed_dir)
+    parsed = with_hour(parse(records), epoch_seconds("msg_timestamp")).select(*RECORD_ID, *READING_FIELDS, HOUR_START)
+    checked = check_by_rules(parsed, rules).select(*RECORD_ID, *CHECKED_FIELDS, HOUR_START)
 
     def store(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             passed.append(rows.where("all_tests_passed"), batch)
             failed.append(rows.where(~F.col("all_tests_passed")), batch)
 
-    return start_batches(checked.select(*RECORD_ID, *CHECKED_FIELDS), store, failed, checkpoint_dir, every)
+    return start_batches(checked, store, failed, checkpoint_dir, every)
 
 
 def start_distinct_readings(

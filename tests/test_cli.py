@@ -33,6 +33,7 @@ def test_the_stages_one_by_one_equal_the_whole_run(spark, run, out):
     run("ingest --records @/topic --raw @/raw --checkpoint @/checkpoint --log @/log")
     run("compact --raw @/raw")
     run("process-new --raw @/raw --flat @/flat")
+    run("merge-files --table @/flat")
     run("clean --flat @/flat --cleaned @/cleaned")
     run("check --readings @/cleaned --checked @/checked --rules @/rules")
     run("run --records @/topic --base @/whole --rules @/rules")

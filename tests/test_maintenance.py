@@ -11,6 +11,7 @@ from meterline.plans.reconcile import ReconciliationError
 from meterline.plans.refresh import CheckedStore
 from meterline.queries.storage import UPSERT_READINGS_SQL
 from meterline.sources import dataset
+from meterline.sources.merging import hourly_table
 from meterline.sources.table import Table
 from tests.builders import cut, frame, payload, reading, record
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -46,12 +47,21 @@ def test_compaction_counts_copies_across_runs_and_leaves_compact_hours_alone(spa
 
 def test_a_compaction_that_loses_a_record_does_not_take_over(spark, raw, monkeypatch):
     raw.append(_records(spark, record(0, "a"), record(1, "b")))
-    monkeypatch.setattr(maintenance, "by_hour", lambda rows, _: rows.where("msg_offset = 0"))
+    monkeypatch.setattr(maintenance, "_compacted", lambda rows: rows.where("msg_offset = 0"))
     with pytest.raises(ReconciliationError):
         maintenance.compact_raw_table(spark, raw.path)
     assert raw.read().count() == 2
 
 
+def test_merging_small_files_keeps_every_row_and_the_tables_progress(spark, out):
+    table = hourly_table(spark, out / "table")
+    for hour in (0, 3600, 3600, 3600):
+        table.append(frame(spark, [("copy", hour)], "name string, hour_start bigint"))
+    maintenance.merge_small_files(spark, table.path)
+    assert rows_of(table.read(), "hour_start") == [(0,), (3600,), (3600,), (3600,)]
+    assert (len(table.read().inputFiles()), table.last_batch) == (2, 3)
+
+
 def test_incremental_processing_equals_a_full_run(spark, raw, out, loads, odd_dir, despite_crashes):
     flat = Table(spark, out / "flat")
     for batch, load in enumerate(loads(3)):

@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from meterline import schemas
 from meterline.functions.times import epoch_text, plausible_epoch, to_micros
 from meterline.operators import records
+from meterline.operators.delivery import payload_field_census
 from tests.builders import frame, payload, record
 from tests.compare import rows_of
 
@@ -82,6 +83,12 @@ def test_triage_names_the_first_reason_that_applies(spark):
     assert _in_input_order(judged, "reason", "payload") == [(reason, reason and content) for content, reason in cases]
 
 
+def test_the_census_counts_only_valid_objects_and_the_last_use_of_a_name(spark):
+    payloads = ['{"value": "1", "value": NaN, "x": {"value": true}}', b'{"value": "\xff"}', '{"value": [] ', "[{}]"]
+    census = payload_field_census(_records(spark, payloads))
+    assert rows_of(census, "field_name", "json_type", "records") == [("value", "number", 1), ("x", "object", 1)]
+
+
 def test_times_are_written_with_seven_decimals_of_their_shortest_digits(spark):
     chance = random.Random(0)
     times = [chance.uniform(0, 10**power) for power in (0, 2, 9, 10, 13) for _ in range(200)] + [0.0, 5.0, -2.5]
