@@ -44,7 +44,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage 2: parse all raw records into the flat table."""
-    stages.run_processing(spark, args.raw, args.flat, args.log)
+    stages.run_processing(spark, args.raw, args.flat, args.log, quoted_numbers=args.quoted_numbers)
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(run, "base", topic, rules)
     add(ingest, "raw checkpoint log", topic, trigger)
-    add(process, "raw flat log")
+    add(process, "raw flat log").add_argument("--quoted-numbers", action="store_true", help='read "1.5" as a number')
     add(clean, "flat cleaned").add_argument("--cadence", type=int, default=CADENCE, help="seconds between readings")
     add(check, "readings checked", rules)
     add(archive, "archive checkpoint", topic, trigger)

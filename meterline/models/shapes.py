@@ -72,6 +72,7 @@ def cluster_load_shapes(readings: DataFrame, clusters: int = CLUSTERS) -> DataFr
     members = assign_clusters(quarter_hour_profiles(readings), clusters)
     centres = members.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
+    # There is one centre per cluster, however large the fleet is.
     return members.join(F.broadcast(centres), "cluster_id").select(
         *SERIES,
         F.col("levels").alias("quarters"),

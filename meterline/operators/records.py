@@ -82,9 +82,9 @@ def with_text_times(readings: DataFrame) -> DataFrame:
     return readings.withColumns({name: epoch_text(name) for name in TIME_FIELDS})
 
 
-def flatten(records: DataFrame, *kept: str) -> DataFrame:
+def flatten(records: DataFrame, *kept: str, quoted_numbers: bool = False) -> DataFrame:
     """One flat reading per input row, in the form in which it is stored, after the ``kept`` columns."""
-    return with_text_times(parse(records)).select(*kept, *READING_FIELDS)
+    return with_text_times(parse(records, quoted_numbers=quoted_numbers)).select(*kept, *READING_FIELDS)
 
 
 def triage(records: DataFrame) -> DataFrame:

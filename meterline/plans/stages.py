@@ -31,15 +31,18 @@ class Datastore:
         return cls(*[f"{base_dir}/{folder.name}" for folder in fields(cls)])
 
 
-def run_processing(spark: SparkSession, raw_dir: str, flat_dir: str, log_dir: str) -> None:
+def run_processing(
+    spark: SparkSession, raw_dir: str, flat_dir: str, log_dir: str, *, quoted_numbers: bool = False
+) -> None:
     """Stage 2: overwrite the flat table with the parsed payloads of all raw records.
 
     The raw table may hold bytes or text, under the stored column names or the broker's. The outcome goes to
-    the run log, and a failure is raised after that.
+    the run log, and a failure is raised after that. Numbers in quotes are missing unless ``quoted_numbers`` is set.
     """
     log = RunLog(spark, log_dir)
     with log.failures_as(READ_FAILED):
-        flat = flatten(spread(read_stored(spark, raw_dir)).withColumnsRenamed(BROKER_COLUMNS))
+        raw = spread(read_stored(spark, raw_dir)).withColumnsRenamed(BROKER_COLUMNS)
+        flat = flatten(raw, quoted_numbers=quoted_numbers)
     with log.failures_as(WRITE_FAILED):
         flat.write.parquet(flat_dir, mode="overwrite")
     log.append("INFO", WRITE_SUCCEEDED)

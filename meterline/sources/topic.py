@@ -15,10 +15,12 @@ BROKER_COLUMNS = {
     "timestampType": "msg_timestamp_type",
 }
 
-# Begin with the oldest record, go on when offsets have expired, and share a busy partition among tasks.
+# Begin with the oldest record and go on when offsets have expired. A backlog is stored in several batches, so
+# that a failure does not undo all of it, and a busy partition is shared among tasks.
 BROKER_DEFAULTS = {
     "startingOffsets": "earliest",
     "failOnDataLoss": "false",
+    "maxOffsetsPerTrigger": "5000000000",
     "maxRecordsPerPartition": "1000000",
 }
 

@@ -11,10 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schemas
+from meterline.session import BROADCAST_BYTES, MAX_PIECE_ROWS, MIN_PIECE_ROWS
 from meterline.sources.topic import file_records
 
 MIDNIGHT = 1_742_342_400
 
+# Settings that make small tables take the paths of large ones: many cuts per series, and no lookup is broadcast.
+AS_IF_LARGE = {MIN_PIECE_ROWS: 7, MAX_PIECE_ROWS: 7, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),

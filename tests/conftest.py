@@ -4,10 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from meterline.session import BROADCAST_BYTES, MAX_PIECE_ROWS, MIN_PIECE_ROWS
 from meterline.sources.folders import Folder
 from tests import odd_fleet
-from tests.builders import Topic
+from tests.builders import AS_IF_LARGE, Topic
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -59,8 +58,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: many cuts per series, and no lookup is broadcast."""
-    configure({MIN_PIECE_ROWS: 7, MAX_PIECE_ROWS: 7, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["as_small", "as_large"])

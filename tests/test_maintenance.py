@@ -1,5 +1,7 @@
 """The incremental jobs equal a full run, whatever the loads and wherever they stop."""
 
+import random
+
 import pytest
 
 from meterline import schemas
@@ -106,6 +108,21 @@ def test_refreshed_tables_equal_a_full_run(spark, out, loads, odd_dir, despite_c
     assert_same_rows(store.checked(), check_by_rules(cleaned, rules).select(*CHECKED_FIELDS))
 
 
+def test_refreshing_sparse_series_with_many_nulls_equals_a_full_run(spark, out):
+    chance = random.Random(0)
+
+    def points(count):
+        return [(chance.randrange(-600, 6_000), chance.choice([None, 1, 8]), str(n % 400)) for n in range(count)]
+
+    history = frame(spark, [reading(*point) for point in points(3_200)])
+    records = [record(offset, payload(*point)) for offset, point in enumerate(points(800))]
+    store = CheckedStore(spark, out.path, frame(spark, [], schemas.RANGE_RULES))
+    store.load_history(history)
+    for load in (records[:400], records[400:], records[:400]):
+        store.apply(_records(spark, *load))
+    assert_same_rows(store.cleaned(), clean(history.unionByName(flatten(_records(spark, *records)))))
+
+
 def test_a_late_reading_redoes_its_neighbours_but_not_the_distant_past(spark, out):
     points = [(0, 1), (10, 1), (3_600, 1), (7_200, 2), (7_900, None), (9_000, None), (10_000, 4), (10_900, 6)]
     history = [reading(t, value) for t, value in points]

@@ -1,27 +1,53 @@
 """Every query that has a SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from meterline.queries.catalog import QUERIES, sql_of
+from tests.builders import AS_IF_LARGE
 from tests.compare import assert_same_rows, run_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
+def _run_selected(request, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use a fixture, several at once, as tiny jobs leave cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_the_fleet(request, spark, small_dir):
+    return _run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return _run_selected(request, session, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return _run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_the_fleet(spark, small_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(query(spark, small_dir), run_sql(sql_of(query), small_dir))
+def test_matches_sql_on_the_fleet(on_the_fleet, small_dir, name):
+    assert_same_rows(on_the_fleet[name].result(), run_sql(sql_of(QUERIES[name]), small_dir))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_in_many_pieces(spark, odd_dir, as_if_large, name):
-    query = QUERIES[name]
-    expected = run_sql(sql_of(query), odd_dir)
+def test_matches_sql_on_odd_rows_in_many_pieces(on_odd_rows, odd_dir, name):
+    expected = run_sql(sql_of(QUERIES[name]), odd_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, odd_dir), expected)
+    assert_same_rows(on_odd_rows[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == 0

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from meterline import schemas
 from meterline.plans import stages
+from meterline.queries.stages import ingest_records
 from meterline.sources.run_log import RunLog
 from meterline.sources.table import read_stored
 from meterline.sources.topic import BROKER_COLUMNS, broker_records
@@ -113,6 +114,18 @@ def test_processing_accepts_a_raw_table_with_the_brokers_column_names(spark, sto
     assert rows_of(spark.read.parquet(store.flat), "value") == [(52,), (56,)]
 
 
+@pytest.mark.parametrize("quoted_numbers, expected", [(False, "null"), (True, "1.5000000")])
+def test_processing_reads_quoted_times_only_on_request(spark, topic, store, quoted_numbers, expected):
+    topic.deliver([record(0, '{"t_measurement": "1.5"}')])
+    stages.run_processing(spark, topic.path, store.flat, store.log, quoted_numbers=quoted_numbers)
+    assert rows_of(spark.read.parquet(store.flat), "t_measurement") == [(expected,)]
+
+
+def test_the_table_of_records_may_be_a_folder_of_files(spark, out):
+    frame(spark, FIRST + SECOND, schemas.RECORDS).write.parquet(out / "meter_records.parquet")
+    assert ingest_records(spark, out.path).count() == 3
+
+
 def test_the_subscription_starts_at_the_oldest_record_and_tolerates_expired_ones(spark, monkeypatch):
     requested = {}
 
