@@ -154,6 +154,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
+        print(inspect.getdoc(QUERIES[args.name]))
         _preview(rows)
 
 
@@ -223,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     add(stream_clean, "base", topic, trigger)
     add(show, "table")
 
-    names = "\n".join(f"  {name:28}{inspect.getdoc(function)}" for name, function in QUERIES.items())
+    names = "\n".join(f"  {name:28}{inspect.getdoc(function).splitlines()[0]}" for name, function in QUERIES.items())
     named = add(query, "data", epilog=f"queries:\n{names}", formatter_class=argparse.RawDescriptionHelpFormatter)
     named.add_argument("name", choices=QUERIES, metavar="NAME")
     named.add_argument("--output", metavar="FOLDER", help="new Parquet folder for the result; without it, a preview")

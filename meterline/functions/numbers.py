@@ -18,6 +18,11 @@ def whole_quotient(dividend: Column | str, divisor: int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def single_bit(place: Column) -> Column:
+    """The bigint in which only the bit at ``place``, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     """The value, moved into the closed range from ``low`` to ``high``. Null becomes ``high``."""
     return F.greatest(F.lit(low), F.least(F.lit(high), value))

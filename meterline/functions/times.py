@@ -52,6 +52,7 @@ def epoch_seconds(timestamp: Column | str) -> Column:
 
 
 def utc_date(seconds: Column | str) -> Column:
+    """The UTC date of a time in epoch seconds."""
     return F.date_from_unix_date(F.floor(as_column(seconds) / DAY).cast("int"))
 
 

@@ -13,7 +13,7 @@ from meterline.sources.scratch import materialize
 
 MIN_LEVELS = 4
 CLUSTERS = 8
-SEEDS = range(5)
+ATTEMPTS = 5
 
 
 def load_profiles(levels: DataFrame) -> DataFrame:
@@ -56,13 +56,15 @@ def quarter_hour_profiles(readings: DataFrame) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add each profile's ``cluster_id`` by k-means, starting anew if a cluster ends up empty."""
+    """Add each profile's ``cluster_id`` by k-means, starting anew and more thoroughly if a cluster ends up empty."""
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    fillable = profiles.select(F.xxhash64("profile")).distinct().limit(clusters).count()
+    if fillable < 2:
         return vectors.withColumn("cluster_id", F.lit(0))
-    for seed in SEEDS:
-        model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-5, predictionCol="cluster_id").fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+    k_means = KMeans(k=fillable, maxIter=200, tol=1e-5, predictionCol="cluster_id")
+    for attempt in range(ATTEMPTS):
+        model = k_means.setSeed(attempt).setInitSteps(2 + 2 * attempt).fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
             break
     return model.transform(vectors)
 

@@ -79,9 +79,10 @@ def _pack(profiles: DataFrame, block_size: int) -> DataFrame:
     sizes = profiles.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
         profiles.join(sizes, list(_CELL))
-        .groupBy(*_CELL, "blocks", F.pmod(F.hash("device_id"), F.col("blocks")))
+        .groupBy(*_CELL, "blocks", F.pmod(F.hash("device_id"), F.col("blocks")).alias("block"))
         .agg(F.collect_list(F.struct("device_id", "profile")).alias("members"))
-        .select(*_CELL, "blocks", F.col("members.device_id").alias("ids"), F.col("members.profile").alias("profiles"))
+        .withColumns({"ids": F.col("members.device_id"), "profiles": F.col("members.profile")})
+        .drop("members")
     )
 
 
@@ -99,7 +100,7 @@ def _search_own_block(blocks: DataFrame, pivots: Broadcast, count: int, slack: f
             yield matches.assign(signal_key=block.signal_key, profile=list(block.profiles), visits=visits)
 
     schema = f"{_MATCHES}, signal_key bigint, profile array<double>, visits array<int>"
-    return blocks.repartition(shuffle_partitions(blocks.sparkSession)).mapInPandas(search, schema)
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), *_CELL, "block").mapInPandas(search, schema)
 
 
 def _search_visited_cells(blocks: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
@@ -109,9 +110,12 @@ def _search_visited_cells(blocks: DataFrame, visitors: DataFrame, count: int) ->
         for pair in _each_row(batches):
             yield _best_matches(pair.signal_name, pair.seeker_ids, pair.seekers, pair.ids, pair.profiles, count)
 
-    seekers = visitors.select(*_CELL, F.col("ids").alias("seeker_ids"), F.col("profiles").alias("seekers"))
-    pairs = blocks.join(seekers, list(_CELL))
-    return pairs.repartition(shuffle_partitions(blocks.sparkSession)).mapInPandas(search, _MATCHES)
+    renamed = {"block": "seeker_block", "ids": "seeker_ids", "profiles": "seekers"}
+    return (
+        blocks.join(visitors.drop("blocks").withColumnsRenamed(renamed), list(_CELL))
+        .repartition(shuffle_partitions(blocks.sparkSession), *_CELL, "block", "seeker_block")
+        .mapInPandas(search, _MATCHES)
+    )
 
 
 def _each_row(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.names import tidy_name
-from meterline.functions.numbers import is_finite
+from meterline.functions.numbers import is_finite, single_bit
 from meterline.functions.times import CADENCE, HOUR, floor_to
 from meterline.operators.cleaning import is_gap
 from meterline.operators.folds import following
@@ -23,8 +23,7 @@ MASK_SECONDS = SLOTS_PER_MASK * CADENCE
 
 def slot_masks(timed_readings: DataFrame) -> DataFrame:
     """Per series and ten minutes from ``mask_start``: the ``readings``, and a ``mask`` of the slots they occupy."""
-    place = (F.floor(F.col("t") / CADENCE) % SLOTS_PER_MASK).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bit = single_bit(F.floor(F.col("t") / CADENCE) % SLOTS_PER_MASK)
     masks = timed_readings.groupBy(*SERIES, floor_to("t", MASK_SECONDS).alias("mask_start"))
     return masks.agg(F.count("*").alias("readings"), F.bit_or(bit).alias("mask"))
 

@@ -12,11 +12,9 @@ from meterline.operators.folds import before, following
 from meterline.operators.records import NUMBER_FIELDS, parse
 from meterline.operators.rows import with_costly_column
 from meterline.operators.windows import SplitWindow
-from meterline.schemas import RECORD_ID, SERIES
+from meterline.schemas import RECORD_ID, SERIES, TOPIC_PARTITION
 from meterline.sources.scratch import materialize
 
-TOPIC_PARTITION = ("topic", "msg_partition")
-
 
 def delay_ms() -> Column:
     """Whole milliseconds from a parsed record's measurement to its arrival at the broker."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.rows import stable_hash
 from meterline.session import BROADCAST_BYTES, setting
 
 SALTS = 32
@@ -40,7 +41,7 @@ def look_up(
     if broadcast:
         lookup = F.broadcast(lookup)
     else:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        rows = rows.withColumn("_salt", F.pmod(stable_hash(rows), F.lit(SALTS)).cast("int"))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         keys = [*keys, "_salt"]
     renamed = {key: f"_right_{key}" for key in keys}

@@ -15,6 +15,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def stable_hash(rows: DataFrame) -> Column:
+    """A hash for dealing rows out to tasks, which is the same when the work of a lost executor is redone.
+
+    Doubles are left out. Sums and means differ in their last bits with the order in which rows arrive, and a
+    row that went to another task the second time would be lost or doubled.
+    """
+    return F.xxhash64(*[name for name, kind in rows.dtypes if "double" not in kind])
+
+
 def repeat_in_place(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in ``index``. For positive counts with a known bound."""
     return rows.withColumn(index, F.explode(F.sequence(F.lit(0).cast("long"), as_column(count) - 1)))
@@ -35,7 +44,7 @@ def repeat(rows: DataFrame, count: Column | str, index: str) -> DataFrame:
         .withColumn("_first", F.explode(F.sequence(F.lit(0), total - 1, F.lit(size))))
     )
     return (
-        chunks.repartition(shuffle_partitions(spark), *chunks.columns)
+        chunks.repartition(shuffle_partitions(spark), stable_hash(chunks))
         .withColumn(index, F.explode(F.sequence(first, F.least(first + size, total) - 1)))
         .drop("_count", "_first")
     )

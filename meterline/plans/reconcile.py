@@ -7,7 +7,7 @@ from meterline.schemas import RECORD_ID
 
 
 class ReconciliationError(RuntimeError):
-    pass
+    """The stored records are not those of their source."""
 
 
 def copies_in(records: DataFrame) -> Column:

@@ -28,6 +28,7 @@ class Datastore:
 
     @classmethod
     def under(cls, base_dir: str) -> "Datastore":
+        """The usual layout: each folder under its own name below ``base_dir``."""
         return cls(*[f"{base_dir}/{folder.name}" for folder in fields(cls)])
 
 

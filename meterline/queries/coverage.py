@@ -8,7 +8,11 @@ from meterline.sources import dataset
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instants with several rows, telling copies from contradictions."""
+    """The instants with several rows, telling copies from contradictions.
+
+    Copies come from redelivery and are harmless. Different finite values at one instant point to a correction or to
+    meters that share an id.
+    """
     return coverage.conflicting_readings(dataset.readings(spark, data_dir))
 
 
@@ -21,7 +25,11 @@ FROM (SELECT *, if(isfinite(value), value, NULL) AS v FROM timed) GROUP BY devic
 
 
 def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series and hour, the share of slots that arrived and the longest hole."""
+    """Per series and hour, the share of slots that arrived and the longest hole.
+
+    This measures each meter against the 360 readings that an hour should have. An hour in which others reported and
+    the series did not has a row too, with a completeness of 0.
+    """
     return coverage.series_completeness(dataset.readings(spark, data_dir))
 
 
@@ -43,7 +51,11 @@ FROM holes GROUP BY ALL
 
 
 def cadence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How regularly each series reports."""
+    """How regularly each series reports.
+
+    Steps are the seconds between a series' distinct times. ``jitter_gaps`` counts the cleaner's gaps that are under
+    15 seconds long, in which no reading is really missing.
+    """
     return coverage.cadence_profile(dataset.readings(spark, data_dir))
 
 
@@ -61,7 +73,11 @@ FROM steps GROUP BY ALL
 
 
 def series_roll_call(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The status of every expected or observed series."""
+    """The status of every expected or observed series.
+
+    A series with a rule is active, silent for more than ten minutes before the newest reading of the fleet, or
+    never_seen. One without is a misspelt form of a rule's names, or unknown.
+    """
     return coverage.series_roll_call(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -86,7 +102,11 @@ FROM series
 
 
 def fleet_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which nearly the whole fleet is missing."""
+    """The periods in which nearly the whole fleet is missing.
+
+    If fewer than a tenth of the expected series report, the fault lies with the broker or the network and not with
+    the meters. A series is expected from its first reading to its last.
+    """
     return outages.fleet_outages(dataset.readings(spark, data_dir))
 
 
@@ -107,7 +127,11 @@ FROM (SELECT *, slot - 10 * row_number() OVER (ORDER BY slot) AS run FROM down)
 
 
 def outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of meters that fall silent and come back together."""
+    """Groups of meters that fall silent and come back together.
+
+    Such meters probably share a line or a gateway. Two are linked by silences of over five minutes that start in
+    the same minute and end in the same minute; a group is named after its least id.
+    """
     return outages.outage_groups(dataset.readings(spark, data_dir))
 
 

@@ -8,7 +8,11 @@ from meterline.sources import dataset
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute, how much of what the topic delivered is new, readable and within limits."""
+    """Per minute, how much of what the topic delivered is new, readable and within limits.
+
+    Each count is a part of the one before, so the drop between two of them shows where data is lost: to redelivery,
+    repeated payloads, missing fields or the range check.
+    """
     return delivery.ingest_funnel(dataset.records(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -30,7 +34,11 @@ FROM steps GROUP BY ALL
 
 
 def lost_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of offsets that never arrived."""
+    """The ranges of offsets that never arrived.
+
+    The ingest goes on when the broker has expired records that it has not read yet. This report makes that loss
+    visible, with the timestamps on both sides of each range.
+    """
     return delivery.lost_offsets(dataset.records(spark, data_dir))
 
 
@@ -43,7 +51,11 @@ FROM meter_records WINDOW w AS (PARTITION BY topic, msg_partition ORDER BY msg_o
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that really arrive."""
+    """The fields and JSON types that really arrive.
+
+    New firmware can rename a field or change its type, which the parser silently reads as null. Rows that are not
+    ``declared`` show such drift, and when it began.
+    """
     return delivery.payload_field_census(dataset.records_to_parse(spark, data_dir))
 
 
@@ -63,7 +75,11 @@ FROM typed GROUP BY field_name, json_type
 
 
 def clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's clock offset and drift."""
+    """Each meter's clock offset and drift.
+
+    Both are measured against the time of arrival, using the least delay in each minute. A positive ``offset_ms`` is
+    a clock that is behind. A meter needs records in five different minutes.
+    """
     return delivery.clock_drift(dataset.records_to_parse(spark, data_dir))
 
 
@@ -80,7 +96,11 @@ FROM minutes GROUP BY device_id HAVING minute_count >= 5
 
 
 def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that arrived after a newer reading of their series."""
+    """The records that arrived after a newer reading of their series.
+
+    ``behind_seconds`` shows how far back cleaned data can still change, and so how much lateness the streaming jobs
+    should allow.
+    """
     return delivery.out_of_order_arrivals(dataset.records_to_parse(spark, data_dir))
 
 
@@ -95,7 +115,11 @@ FROM timed QUALIFY t < newest_before
 
 
 def log_batch_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged batches, with their replays and the pauses after them."""
+    """The logged batches, with their replays and the pauses after them.
+
+    More than one attempt means that the ingest was restarted within that batch. A batch is ``paused`` if the next
+    one began more than a minute after it.
+    """
     return logs.batch_history(dataset.run_log(spark, data_dir))
 
 
@@ -113,7 +137,11 @@ FROM batches b LEFT JOIN batches n ON n.batch_id = b.batch_id + 1
 
 
 def log_failure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which processing kept failing."""
+    """The spells in which processing kept failing.
+
+    A spell runs from its first error to the next successful write, and tells for how long the flat table was out of
+    date. ``recovered_at`` is null for one that still lasts.
+    """
     return logs.failure_spells(dataset.run_log(spark, data_dir))
 
 

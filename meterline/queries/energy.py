@@ -8,7 +8,11 @@ from meterline.sources import dataset
 
 
 def quarter_hour_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured and estimated energy per series and quarter hour."""
+    """Measured and estimated energy per series and quarter hour.
+
+    The quarter hour is the unit of billing, and a bill must show what was estimated. Several readings in one slot
+    count as their mean, and an empty slot as the midpoint of its hole.
+    """
     return energy.quarter_hour_energy(dataset.readings(spark, data_dir))
 
 
@@ -23,7 +27,11 @@ FROM grid GROUP BY ALL
 
 
 def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' heaviest 15 minutes."""
+    """Each series' heaviest 15 minutes.
+
+    Demand charges and the size of a connection follow this figure. The stretch may start in any slot, holes count
+    with their midpoint, and ``measured_slots`` tells how much of it was really measured.
+    """
     return energy.peak_demand(dataset.readings(spark, data_dir))
 
 
@@ -41,7 +49,11 @@ FROM (FROM stretches QUALIFY energy >= max(energy) OVER (PARTITION BY device_id,
 
 
 def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' share in the fleet's heaviest quarter hour of every day."""
+    """Each series' share in the fleet's heaviest quarter hour of every day.
+
+    The grid is sized for the moment of its greatest load, so its costs are allocated by what each meter contributed
+    then. Days are UTC days, and each signal has its own peak.
+    """
     return energy.coincident_peaks(dataset.readings(spark, data_dir))
 
 
@@ -61,7 +73,11 @@ FROM near_peak QUALIFY quarter_start = min(quarter_start) OVER (PARTITION BY sig
 
 
 def net_export_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each import reading with the meter's latest export reading and their difference."""
+    """Each import reading with the meter's latest export reading and their difference.
+
+    A meter's two signals rarely share a timestamp, so they cannot simply be joined. An export reading counts for up
+    to 30 seconds; without one, the last three columns are null.
+    """
     return energy.net_export_asof(dataset.readings(spark, data_dir))
 
 
@@ -76,7 +92,11 @@ ASOF LEFT JOIN exports e ON e.device_id = i.device_id AND e.t <= i.t
 
 
 def fleet_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's total level per signal and minute."""
+    """The fleet's total level per signal and minute.
+
+    A series counts once per minute, with the mean of its readings. A silent one is held at its last level for five
+    minutes, so that lost messages do not look like a drop in load.
+    """
     return energy.fleet_load_curve(dataset.readings(spark, data_dir))
 
 

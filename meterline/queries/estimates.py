@@ -9,24 +9,39 @@ from meterline.sources.scratch import scratch_folder
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low, middle and high quantiles of each series' values."""
+    """Low, middle and high quantiles of each series' values.
+
+    The 1st and 99th percentile show whether a series' range limits fit what it really sends. Each figure is a value
+    of the series, within a thousandth of the true rank.
+    """
     return estimates.value_quantiles(dataset.readings(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the delay from measurement to arrival."""
+    """Quantiles of the delay from measurement to arrival.
+
+    They tell how close to real time the feed is. There is a row per five minutes of arrival, and one with a null
+    ``window_start`` for all. A clock that is ahead gives negative delays.
+    """
     return estimates.delay_quantiles(dataset.records_to_parse(spark, data_dir))
 
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reporting meters per five minutes, hour and day, from stored sketches."""
+    """Reporting meters per five minutes, hour and day, from stored sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged, so longer periods need no second pass over the
+    readings. ``devices`` has a standard error of about 1%.
+    """
     summaries_dir = scratch_folder(spark) / "summaries"
     store_device_summaries(dataset.readings(spark, data_dir), summaries_dir)
     return read_active_devices(spark, summaries_dir)
 
 
 def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The device ids that hold at least 1% of all readings."""
+    """The device ids that hold at least 1% of all readings.
+
+    Such an id is usually a factory default that many meters share, and it is the hot key of every other job.
+    """
     return estimates.chatty_devices(dataset.readings(spark, data_dir))
 
 
@@ -37,5 +52,9 @@ FROM meter_readings WHERE device_id IS NOT NULL GROUP BY device_id QUALIFY 100 *
 
 
 def sample_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 100 records for each outcome of the checks."""
+    """A repeatable sample of 100 records for each outcome of the checks.
+
+    Sampling by outcome gets rare failures looked at as well as common ones. ``weight`` is the number of records
+    that a row stands for.
+    """
     return estimates.audit_sample(dataset.records_to_parse(spark, data_dir), dataset.rules(spark, data_dir))

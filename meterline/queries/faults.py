@@ -8,7 +8,11 @@ from meterline.sources import dataset
 
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a meter kept sending one value."""
+    """The stretches in which a meter kept sending one value.
+
+    A frozen register passes every range check. A run counts from ten readings and three minutes on, and holes do
+    not interrupt it.
+    """
     return faults.stuck_value_runs(dataset.readings(spark, data_dir))
 
 
@@ -25,7 +29,11 @@ FROM runs GROUP BY device_id, signal_name, value, run HAVING readings >= 10 AND
 
 
 def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that jump away from their neighbours."""
+    """The readings that jump away from their neighbours.
+
+    This needs no limits for the meter. A reading is compared with the median of itself and five points on each
+    side, and is a spike beyond six times their median deviation, or beyond 6 if that is more.
+    """
     return faults.spike_readings(dataset.readings(spark, data_dir))
 
 
@@ -44,7 +52,11 @@ WHERE abs(value - local_median) > 6 * greatest(local_spread, 1)
 
 
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading with the figures of its series' preceding five minutes."""
+    """Each reading with the figures of its series' preceding five minutes.
+
+    They form a plausibility band that follows the load. Readings of the same instant do not see each other, and
+    ``outside_history`` is null for a reading without a history.
+    """
     return faults.rolling_baseline(dataset.readings(spark, data_dir))
 
 
@@ -59,7 +71,11 @@ WINDOW w AS (PARTITION BY device_id, signal_name ORDER BY t RANGE BETWEEN 300 PR
 
 
 def range_violation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes in which a series was out of range, and when each ended."""
+    """The episodes in which a series was out of range, and when each ended.
+
+    One row for a whole run of failures is what an operator can act on. An instant is bad if any of its readings is,
+    and ``recovered_at`` is null while an episode lasts.
+    """
     return faults.range_violation_episodes(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -80,7 +96,11 @@ FROM runs WHERE bad_rows > 0 GROUP BY device_id, signal_name, run
 
 
 def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moment at which each series' level changes most."""
+    """The moment at which each series' level changes most.
+
+    A lasting step suggests an exchanged or miscalibrated meter. Every series with at least 60 occupied slots gets
+    its best split, so compare the two means to tell a real step from noise.
+    """
     return faults.level_shifts(dataset.readings(spark, data_dir))
 
 
@@ -104,7 +124,11 @@ QUALIFY row_number() OVER (PARTITION BY device_id, signal_name ORDER BY shift_sl
 
 
 def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each series' fresh values have moved from its stored ones."""
+    """How far each series' fresh values have moved from its stored ones.
+
+    ``ks_distance`` runs from 0 for equal distributions to 1 for ones that do not overlap, and also catches changes
+    that leave the mean alone. A series needs 30 values on each side.
+    """
     return faults.value_drift(dataset.readings(spark, data_dir), dataset.records_to_parse(spark, data_dir))
 
 

@@ -8,7 +8,11 @@ from meterline.sources import dataset
 
 
 def fill_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series with only its really missing readings added, on a straight line."""
+    """Each series with only its really missing readings added, on a straight line.
+
+    Unlike the cleaner, this never puts an estimate within five seconds of the next measurement, so values can be
+    summed without counting a period twice. Times are in microseconds.
+    """
     return filling.fill_linear(dataset.readings(spark, data_dir))
 
 
@@ -27,7 +31,11 @@ FROM (SELECT *, unnest(generate_series(a + 10000000, b - 5000000, 10000000)) AS
 
 
 def resample_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series on one 10-second grid, with values carried through holes of up to five minutes."""
+    """All series on one 10-second grid, with values carried through holes of up to five minutes.
+
+    On a common grid, series can be joined and compared. No value depends on a later reading, and ``age_seconds``
+    tells how old it is; after five minutes it is null.
+    """
     return filling.resample_to_grid(dataset.readings(spark, data_dir))
 
 
@@ -40,7 +48,11 @@ FROM grid
 
 
 def fill_by_series_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series on the grid, each filled by the strategy in its rules."""
+    """All series on the grid, each filled by the strategy in its rules.
+
+    A steady load is best continued and a changing one interpolated. If the rules name several strategies, linear
+    wins over midpoint and midpoint over previous; midpoint is the default.
+    """
     return filling.fill_by_strategy(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -59,7 +71,11 @@ FROM grid LEFT JOIN strategies USING (device_id, signal_name)
 
 
 def compare_fill_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, how well each strategy recovers known values, and the best one."""
+    """Per series, how well each strategy recovers known values, and the best one.
+
+    Every inner occupied slot is hidden in turn and estimated from its neighbours. The errors are mean absolute
+    ones, and the winner is a proposal for the series' ``fill_strategy``.
+    """
     return filling.compare_strategies(dataset.readings(spark, data_dir))
 
 
@@ -82,7 +98,11 @@ FROM errors
 
 
 def repair_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that break their rules, each with a replacement from its good neighbours."""
+    """The readings that break their rules, each with a replacement from its good neighbours.
+
+    Error codes and spikes would distort every total. The replacement is the midpoint of the nearest earlier and
+    later instants with a value in range. Series without a rule are left out.
+    """
     return filling.repair_out_of_range(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 

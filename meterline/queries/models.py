@@ -19,7 +19,11 @@ from meterline.sources import dataset
 
 
 def derive_range_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range limits for every series, from its own values without their outliers."""
+    """Range limits for every series, from its own values without their outliers.
+
+    These are proposals for series that have no rule yet. Values beyond three standard deviations are removed until
+    none is left to remove, at most 20 times; the limits are three deviations of the rest.
+    """
     return limits.derive_range_limits(dataset.readings(spark, data_dir))
 
 
@@ -40,17 +44,29 @@ FROM clipping QUALIFY rounds = max(rounds) OVER (PARTITION BY device_id, signal_
 
 
 def smooth_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series, smoothed with a half-life of one minute."""
+    """Each series, smoothed with a half-life of one minute.
+
+    The past fades by elapsed time and not by number of readings, so a value after a long hole starts almost afresh.
+    Only earlier slots count, as in a live display.
+    """
     return smoothing.smooth_exponentially(dataset.readings(spark, data_dir))
 
 
 def fill_smooth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series on the grid, with a curve that fills its holes and removes its noise."""
+    """Each series on the grid, with a curve that fills its holes and removes its noise.
+
+    ``fitted`` weighs closeness to the readings against steps between adjacent slots. It uses both sides of a slot,
+    so it suits analysis after the fact.
+    """
     return smoothing.fill_smooth_curve(dataset.readings(spark, data_dir))
 
 
 def fit_series_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, the line that predicts a value from the one before."""
+    """Per series, the line that predicts a value from the one before.
+
+    A slope near 1 with a small ``rmse`` marks a meter whose holes are easy to fill. A series needs 30 pairs of
+    adjacent slots and must not be constant.
+    """
     return autoregression.fit_autoregression(dataset.readings(spark, data_dir))
 
 
@@ -67,36 +83,64 @@ FROM fits GROUP BY device_id, signal_name, slope, intercept HAVING pairs >= 30 A
 
 
 def similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each series, the five of other meters with the most similar load shape."""
+    """For each series, the five of other meters with the most similar load shape.
+
+    They are the natural donors for filling a long hole. Shapes are quarter-hour medians without their mean and
+    size, compared within a signal; a ``similarity`` of 1 is the same shape.
+    """
     return similarity.similar_series(dataset.readings(spark, data_dir))
 
 
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' place among eight typical load shapes."""
+    """Each series' place among eight typical load shapes.
+
+    Fill strategies and limits can then be chosen per group. A large ``distance`` marks a series that fits no shape
+    well; short and constant series are left out.
+    """
     return shapes.cluster_load_shapes(dataset.readings(spark, data_dir))
 
 
 def forecast_next_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute forecasts for the latest fifth of the time, from a model trained on the rest."""
+    """Five-minute forecasts for the latest fifth of the time, from a model trained on the rest.
+
+    Each forecast stands beside the ``actual`` median level and the ``previous_level``, which is the forecast to
+    beat.
+    """
     return forecast.forecast_next_interval(dataset.readings(spark, data_dir))
 
 
 def learn_gap_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A learned estimate for every inner slot of each series."""
+    """A learned estimate for every inner slot of each series.
+
+    The model never sees the slot that it estimates. Occupied slots therefore show how ``estimate`` compares with
+    the cleaner's ``midpoint``, and empty ones are the result.
+    """
     return gap_values.learn_gap_values(dataset.readings(spark, data_dir))
 
 
 def fill_outages_from_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long outages, reconstructed from the load patterns of the meters that kept reporting."""
+    """Long outages, reconstructed from the load patterns of the meters that kept reporting.
+
+    Over more than ten minutes the load moves, and a flat midpoint is far off. There is one row per empty slot of
+    such an outage.
+    """
     return reconstruction.fill_outages_from_fleet(dataset.readings(spark, data_dir))
 
 
 def classify_faulty_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each meter is to be found faulty."""
+    """How likely each meter is to be found faulty.
+
+    Site visits are expensive, and this ranks where to go next. The model learns from past findings, but never from
+    a meter's own, so scores of visited and unvisited meters are comparable.
+    """
     tables = (read(spark, data_dir) for read in (dataset.readings, dataset.rules, dataset.inspections))
     return faulty_meters.classify_faulty_meters(*tables)
 
 
 def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All series' quarter hours, ranked by how unusual they are."""
+    """All series' quarter hours, ranked by how unusual they are.
+
+    This finds what the fixed checks have no rule for. Each quarter hour is compared with the usual ones of its own
+    series, and ``main_trait`` tells in what it differs most.
+    """
     return anomalies.score_anomalies(dataset.readings(spark, data_dir))

@@ -16,7 +16,11 @@ def _datastore(spark: SparkSession) -> Datastore:
 
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1: the raw table after the topic has been drained into it."""
+    """Stage 1: the raw table after the topic has been drained into it.
+
+    The broker forgets records after a while, so everything later works from this copy. It has one row per delivery,
+    repeats and broken payloads included, with key and payload as text.
+    """
     store = _datastore(spark)
     start_ingest(dataset.record_stream(spark, data_dir), store.raw, store.checkpoint, store.log).awaitTermination()
     return read_stored(spark, store.raw)
@@ -28,7 +32,11 @@ SELECT * REPLACE (decode(msg_key) AS msg_key, decode(msg_value) AS msg_value) FR
 
 
 def archive_records_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic, archived byte for byte."""
+    """The topic, archived byte for byte.
+
+    Unlike the raw table, this also preserves payloads that are not valid text, so any record can be replayed
+    exactly as it was sent.
+    """
     store = _datastore(spark)
     start_archive(dataset.record_stream(spark, data_dir), store.raw, store.checkpoint).awaitTermination()
     return spark.read.parquet(store.raw)
@@ -38,7 +46,11 @@ ARCHIVE_RECORDS_BINARY_SQL = "SELECT * FROM meter_records"
 
 
 def process_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 2: the flat table of all payloads."""
+    """Stage 2: the flat table of all payloads.
+
+    One row per delivery. Whatever cannot be read is null, so that a single bad meter never stops the run. Times are
+    text with seven decimals, or the word null.
+    """
     store = _datastore(spark)
     run_processing(spark, dataset.table_path(data_dir, "meter_records"), store.flat, store.log)
     return spark.read.parquet(store.flat)
@@ -48,7 +60,11 @@ PROCESS_RECORDS_SQL = f"WITH {sql.PARSED} SELECT {sql.FLAT_COLUMNS} FROM deliver
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 3: the readings with gaps filled and nulls imputed."""
+    """Stage 3: the readings with gaps filled and nulls imputed.
+
+    Users of the data expect a value every ten seconds. Every input row is kept, each gap gets rows from its start
+    to its end, and missing values become the midpoint of the nearest values on both sides.
+    """
     store = _datastore(spark)
     run_cleaning(spark, dataset.table_path(data_dir, "meter_readings"), store.cleaned)
     return spark.read.parquet(store.cleaned)
@@ -58,7 +74,11 @@ CLEAN_READINGS_SQL = f"WITH {sql.cleaned('meter_readings')} SELECT * FROM cleane
 
 
 def check_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 4: the readings, labelled by the checks with the built-in limits."""
+    """Stage 4: the readings, labelled by the checks with the built-in limits.
+
+    A row needs both times and a value, a value within its series' range, and a report time before its measurement
+    time. Failing rows are kept, and ``test_output`` lists what they failed.
+    """
     store = _datastore(spark)
     run_checking(spark, dataset.table_path(data_dir, "meter_readings"), store.checked)
     return spark.read.parquet(store.checked)
@@ -84,7 +104,11 @@ CHECK_READINGS_SQL = _checked_by_limits("meter_readings")
 
 
 def records_to_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All four stages: the checked table made from the topic."""
+    """All four stages: the checked table made from the topic.
+
+    Each stage reads the table that the one before it stored, so any of them can be inspected or run again on its
+    own.
+    """
     store = run_all_stages(dataset.record_stream(spark, data_dir), scratch_folder(spark).path)
     return spark.read.parquet(store.checked)
 
@@ -96,7 +120,11 @@ WITH {sql.PARSED}, flat AS (SELECT {sql.FLAT_COLUMNS} FROM delivered), {sql.clea
 
 
 def parse_quoted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's fields with quoted numbers accepted, marked where strict parsing loses one."""
+    """Each record's fields with quoted numbers accepted, marked where strict parsing loses one.
+
+    Some firmware sends its times in quotes, and stage 2 reads those as missing by default. ``recovered`` shows how
+    much data that costs.
+    """
     return records.parse_leniently(dataset.records_to_parse(spark, data_dir))
 
 
@@ -109,7 +137,11 @@ FROM parsed
 
 
 def detect_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps of every series, with the number of rows that the cleaner adds for each."""
+    """The gaps of every series, with the number of rows that the cleaner adds for each.
+
+    A gap is a pair of neighbouring times whose whole seconds differ by more than ten. Run this before the cleaner
+    to see how far the table will grow.
+    """
     return cleaning.detect_gaps(dataset.readings(spark, data_dir))
 
 
@@ -124,7 +156,11 @@ FROM timed QUALIFY time_diff > 10
 
 
 def trace_cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table with each row's origin, so that estimates can be told from measurements."""
+    """The cleaned table with each row's origin, so that estimates can be told from measurements.
+
+    ``origin`` is measured, imputed or generated. ``anchor_micros`` is the row's own time, the start of the gap for
+    a generated row, or -1 without a time.
+    """
     return cleaning.clean_with_origin(dataset.readings(spark, data_dir))
 
 
@@ -140,7 +176,11 @@ FROM generated_rows
 
 
 def impute_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with null values imputed in place, showing the neighbours used."""
+    """The readings with null values imputed in place, showing the neighbours used.
+
+    For users who need the input's rows and no others. ``interpolated_value`` marks the rows that came without a
+    value; one stays null if a side has no neighbour.
+    """
     return cleaning.impute_nulls(dataset.readings(spark, data_dir))
 
 
@@ -153,7 +193,11 @@ FROM neighbours
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, how much of the cleaned table is measured, imputed, generated or empty."""
+    """Per series, how much of the cleaned table is measured, imputed, generated or empty.
+
+    ``estimated_share`` tells how far a series' cleaned values can be trusted: it is the part of its cleaned rows
+    that were generated or imputed.
+    """
     return cleaning.cleaning_report(dataset.readings(spark, data_dir))
 
 
@@ -174,7 +218,11 @@ FROM events GROUP BY device_id, signal_name
 
 
 def check_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with each check against the table of rules."""
+    """The readings with each check against the table of rules.
+
+    This is stage 4 for a whole fleet. A value passes if any rule of its series allows it, and fails if the series
+    has no rule. A check that cannot be made is null, and the row then does not pass.
+    """
     return checks.check_by_rules(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -182,7 +230,11 @@ CHECK_BY_RULES_SQL = f"WITH {sql.checked('meter_readings')} SELECT * FROM checke
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passed and failed checks per series, per device and for the fleet."""
+    """Passed and failed checks per series, per device and for the fleet.
+
+    The figures for a data-quality dashboard. ``grain`` tells the three levels apart, since a null name is also a
+    real key. A row can count under several kinds of failure.
+    """
     return checks.quality_summary(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 

@@ -11,7 +11,11 @@ from meterline.sources.table import Table
 
 
 def store_typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with real timestamps, stored by day."""
+    """The readings with real timestamps, stored by day.
+
+    Text times cannot be pruned on; this table lets a query on a time range read only its own UTC days. Rows without
+    a plausible time are kept under a null day.
+    """
     table_dir = scratch_folder(spark) / "typed"
     loading.store_by_day(dataset.readings(spark, data_dir), table_dir)
     return loading.read_by_day(spark, table_dir)
@@ -30,7 +34,11 @@ FROM (
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that are no complete readings, with their payload and the reason."""
+    """The records that are no complete readings, with their payload and the reason.
+
+    Keeping the payload lets a record be replayed once its sender or the parser is fixed. The reason is the first
+    that applies of empty, unreadable, no_series, bad_time and bad_value.
+    """
     folder = scratch_folder(spark)
     loading.quarantine(dataset.records_to_parse(spark, data_dir), folder / "accepted", folder / "quarantine")
     return spark.read.parquet(folder / "quarantine")
@@ -52,7 +60,11 @@ FROM parsed WHERE reason IS NOT NULL
 
 
 def export_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings as they come back from their CSV export."""
+    """The readings as they come back from their CSV export.
+
+    For partners who cannot read Parquet. Nothing is lost on the way: null differs from the empty text, and blanks,
+    quotes and line ends survive.
+    """
     folder = scratch_folder(spark) / "csv"
     export_csv(dataset.readings(spark, data_dir), folder)
     return read_export(spark, folder)
@@ -62,7 +74,11 @@ EXPORT_READINGS_CSV_SQL = "SELECT * FROM meter_readings"
 
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored readings, one per series and time, after the topic's new and corrected ones are merged in."""
+    """The stored readings, one per series and time, after the topic's new and corrected ones are merged in.
+
+    A meter corrects a reading by sending its time again, and the record that reached the broker last wins.
+    ``outcome`` and ``old_value`` show what the merge changed.
+    """
     store = maintenance.ReadingStore(spark, scratch_folder(spark) / "store")
     store.load(dataset.readings(spark, data_dir))
     store.merge(dataset.records_to_parse(spark, data_dir))
@@ -90,7 +106,11 @@ FROM merged
 
 
 def parse_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All readable readings in the table of uploaded JSON and CSV files."""
+    """All readable readings in the table of uploaded JSON and CSV files.
+
+    Each row names its file and the time of the upload. Incomplete JSON files and CSV lines without five cells are
+    left out; the ``load-files`` job lists those.
+    """
     return uploads.uploaded_readings(dataset.uploads(spark, data_dir))
 
 
@@ -98,7 +118,11 @@ PARSE_UPLOADED_FILES_SQL = f"WITH {sql.UPLOADED} SELECT * FROM uploaded"
 
 
 def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded readings that close holes in a stored copy of the flat table."""
+    """The uploaded readings that close holes in a stored copy of the flat table.
+
+    A meter's own memory is better than any estimate. One reading is added per slot that the store lacks, from the
+    latest upload that has one, and stored rows never change.
+    """
     store = Table(spark, scratch_folder(spark) / "readings")
     store.append(dataset.readings(spark, data_dir))
     maintenance.backfill(store, dataset.uploads(spark, data_dir))

@@ -22,7 +22,11 @@ def _drained(start: Callable[..., StreamingQuery], records: DataFrame, *inputs:
 
 
 def stream_check_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables of passed and of failed rows together."""
+    """The tables of passed and of failed rows together.
+
+    Checking on arrival gives users good readings at once and operators the failures. Every delivery lands in
+    exactly one of the two tables.
+    """
     folder = scratch_folder(spark)
     passed_dir, failed_dir = folder / "passed", folder / "failed"
     records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
@@ -39,7 +43,11 @@ FROM checked
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading once."""
+    """Each reading once.
+
+    Both the broker and the senders repeat themselves, which would inflate every sum. A reading is its series, time
+    and value, whatever its offset.
+    """
     return _drained(readings.start_distinct_readings, dataset.stream_to_parse(spark, data_dir))
 
 
@@ -49,7 +57,11 @@ WITH {sql.PARSED_AND_TIMED} SELECT DISTINCT device_id, signal_name, t_measuremen
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that came in time, with their gaps filled."""
+    """The readings that came in time, with their gaps filled.
+
+    This is the cleaner without the wait for a batch run. A reading that reaches the broker more than five minutes
+    after its time goes to a side table, so that older rows are final.
+    """
     cleaner = StreamCleaner(spark, scratch_folder(spark).path)
     cleaner.start(dataset.stream_to_parse(spark, data_dir)).awaitTermination()
     cleaner.finish()
@@ -65,7 +77,11 @@ SELECT * FROM cleaned
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest reading of every series."""
+    """The newest reading of every series.
+
+    The table for a live view of the fleet. A late or repeated record never replaces a newer reading, while a
+    correction of the same time does.
+    """
     return _drained(readings.start_latest_reading, dataset.stream_to_parse(spark, data_dir))
 
 
@@ -78,7 +94,11 @@ QUALIFY row_number() OVER (
 
 
 def stream_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures per series and minute, and the number of readings that came too late for them."""
+    """Figures per series and minute, and the number of readings that came too late for them.
+
+    Minutes are those of measurement. A minute's figures take readings until five minutes after its end and are
+    stable from then on.
+    """
     return _drained(readings.start_minute_totals, dataset.stream_to_parse(spark, data_dir))
 
 
@@ -93,7 +113,11 @@ GROUP BY ALL
 
 
 def stream_net_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import, export and net export per meter and slot."""
+    """Import, export and net export per meter and slot.
+
+    A slot appears as soon as either signal has a reading, and ``net_export`` follows once both have. Late readings
+    still update their slot.
+    """
     slots = _drained(readings.start_net_export, dataset.stream_to_parse(spark, data_dir))
     return slots.select("device_id", "slot", "import_value", "export_value", "net_export")
 
@@ -107,7 +131,11 @@ FROM usable WHERE device_id IS NOT NULL AND signal_name IN ('energy import', 'en
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding five minutes in which a fifth or more of a meter's records failed."""
+    """The sliding five minutes in which a fifth or more of a meter's records failed.
+
+    Single failures are normal; a high rate is worth a look. Windows start every minute, go by time of arrival, and
+    need ten records.
+    """
     records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
     return _drained(monitors.start_failure_alerts, records, rules)
 
@@ -121,7 +149,11 @@ WHERE device_id IS NOT NULL GROUP BY ALL HAVING count(*) >= 10 AND 5 * failures
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open and closed alerts for meters that were silent for over two minutes."""
+    """The open and closed alerts for meters that were silent for over two minutes.
+
+    An alert opens while the meter is still away, with ``heard_again`` null. Time is that of the topic's records, so
+    a replay raises the same alerts as the live run.
+    """
     return _drained(monitors.start_silence_alerts, dataset.stream_to_parse(spark, data_dir))
 
 
@@ -136,7 +168,11 @@ QUALIFY device_id IS NOT NULL
 
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each meter measured without a break."""
+    """The periods in which each meter measured without a break.
+
+    They give a meter's availability. A minute or more between two measurements is a break, and a late reading that
+    bridges one joins the two sessions.
+    """
     return _drained(monitors.start_online_sessions, dataset.stream_to_parse(spark, data_dir))
 
 
@@ -150,7 +186,10 @@ WHERE device_id IS NOT NULL GROUP BY device_id, breaks
 
 
 def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and bytes delivered per topic partition and minute."""
+    """Rows and bytes delivered per topic partition and minute.
+
+    Uneven figures show a poor choice of keys, and missing ones a stalled partition.
+    """
     return _drained(monitors.start_topic_throughput, dataset.record_stream(spark, data_dir))
 
 

@@ -9,7 +9,11 @@ from meterline.sources.uploads import uploaded_readings
 
 
 def rescue_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings with misspelt names and times in milliseconds put right."""
+    """The readings with misspelt names and times in milliseconds put right.
+
+    Run this ahead of the cleaner, which would otherwise estimate values that were in fact measured. A name is only
+    changed if exactly one series of the rules matches it.
+    """
     return upkeep.rescue_readings(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -33,7 +37,11 @@ FROM numbers n LEFT JOIN proper p USING (tidied)
 
 
 def audit_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, the mistakes in its range rules and the values that they reject."""
+    """Per series, the mistakes in its range rules and the values that they reject.
+
+    The rules are kept by hand, and a wrong one fails good readings without any error. ``finding`` names a series'
+    most serious problem, or is ok.
+    """
     return upkeep.audit_rules(dataset.readings(spark, data_dir), dataset.rules(spark, data_dir))
 
 
@@ -62,7 +70,11 @@ FROM series LEFT JOIN verdicts USING (device_id, signal_name)
 
 
 def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per uploaded file, the readings that are new to the store, confirm it or contradict it."""
+    """Per uploaded file, the readings that are new to the store, confirm it or contradict it.
+
+    Look at this before a backfill: a file that mostly contradicts the store was probably read from another meter or
+    with a wrong clock.
+    """
     uploaded = uploaded_readings(dataset.uploads(spark, data_dir))
     return upkeep.reconcile_uploads(uploaded, dataset.readings(spark, data_dir))
 

@@ -1,7 +1,8 @@
 """Declared schemas of the stored tables and the column groups that identify their rows."""
 
 SERIES = ("device_id", "signal_name")
-RECORD_ID = ("topic", "msg_partition", "msg_offset")
+TOPIC_PARTITION = ("topic", "msg_partition")
+RECORD_ID = (*TOPIC_PARTITION, "msg_offset")
 TIME_FIELDS = ("t_measurement", "t_report")
 READING_FIELDS = (*TIME_FIELDS, *SERIES, "value")
 

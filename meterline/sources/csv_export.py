@@ -29,6 +29,7 @@ def export_csv(readings: DataFrame, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings in a folder that ``export_csv`` wrote."""
     # The reader takes "" for null unless its null marker is some other text, here one that no cell holds.
     reader = spark.read.schema(schemas.READINGS).options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
     return reader.csv(folder)

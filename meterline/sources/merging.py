@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.times import HOUR, floor_to
 from meterline.operators.joins import join_null_safe
+from meterline.operators.rows import stable_hash
 from meterline.schemas import RECORD_ID
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
@@ -21,6 +22,7 @@ WRITERS_PER_HOUR = 8
 
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
+    """The table at ``path``, partitioned by ``HOUR_START`` in epoch seconds."""
     return Table(spark, path, partition_by=HOUR_START)
 
 
@@ -39,7 +41,7 @@ def by_hour(rows: DataFrame) -> DataFrame:
 
     An hour goes to a few tasks. Adaptive execution merges those that are small and splits those that are large.
     """
-    writer = F.pmod(F.hash(*rows.columns), F.lit(WRITERS_PER_HOUR))
+    writer = F.pmod(stable_hash(rows), F.lit(WRITERS_PER_HOUR))
     return rows.withColumn("_writer", writer).hint("rebalance", HOUR_START, "_writer").drop("_writer")
 
 

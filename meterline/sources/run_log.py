@@ -20,6 +20,8 @@ _logger = logging.getLogger(__name__)
 
 
 class RunLog:
+    """The log in one folder. Each entry is a timestamp, a level and a message, and is never changed."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path

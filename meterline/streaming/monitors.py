@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from meterline.functions.columns import is_true, or_zero
 from meterline.functions.times import EPOCH_LIMIT, HOUR, MICROS, epoch_seconds, floor_to
 from meterline.operators.checks import check_by_rules
-from meterline.operators.delivery import TOPIC_PARTITION
 from meterline.operators.readings import timed
 from meterline.operators.records import parse
-from meterline.schemas import READING_FIELDS, RECORD_ID
+from meterline.schemas import READING_FIELDS, RECORD_ID, TOPIC_PARTITION
 from meterline.sources.merging import HOUR_START, accumulate, hourly_table, upsert, with_hour
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
-from meterline.streaming.runner import start_batches, start_first_deliveries
+from meterline.streaming.deliveries import start_first_deliveries
+from meterline.streaming.runner import start_batches
 
 
 def start_topic_throughput(
@@ -22,7 +22,8 @@ def start_topic_throughput(
 ) -> StreamingQuery:
     """Keep the rows and bytes delivered per topic partition and minute, which show uneven or stalled partitions.
 
-    No payload is parsed. A watermark bounds the state: a minute is final once the stream is ``horizon`` past it.
+    No payload is parsed. A watermark bounds the state: a minute is final once the stream is ``horizon`` past it,
+    and records that come after that, or are dated before 1970, are not counted.
     """
     table, keys = hourly_table(records.sparkSession, table_dir), [*TOPIC_PARTITION, "minute_start"]
     minutes = (

@@ -17,7 +17,8 @@ from meterline.schemas import EXPORT_SIGNAL, IMPORT_SIGNAL, READING_FIELDS, RECO
 from meterline.sources.merging import HOUR_START, accumulate, by_hour, hourly_table, hours_of, upsert, with_hour
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
-from meterline.streaming.runner import start_batches, start_first_deliveries
+from meterline.streaming.deliveries import start_first_deliveries
+from meterline.streaming.runner import start_batches
 
 _SIGNALS = {"import": IMPORT_SIGNAL, "export": EXPORT_SIGNAL}
 

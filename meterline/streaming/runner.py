@@ -9,11 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterline.functions.times import epoch_seconds
-from meterline.schemas import RECORD_ID
 from meterline.sources.folders import Folder
-from meterline.sources.merging import HOUR_START, by_hour, hourly_table, hours_of, with_hour
-from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 
 # Takes the rows and the number of a batch.
@@ -26,7 +22,7 @@ def start_file_sink(stream: DataFrame, folder: str, checkpoint_dir: str, every:
     if Table(spark, folder).exists() or Folder(spark, folder).has("_SUCCESS"):
         raise ValueError(f"{folder} holds a table of another kind, whose rows would be hidden")
     if Folder(spark, folder).names("_spark_metadata/[0-9]*"):
-        _require_progress(spark, checkpoint_dir, folder)
+        require_same_checkpoint(spark, checkpoint_dir, folder)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", folder)
     return _start(writer, checkpoint_dir, every)
 
@@ -40,7 +36,7 @@ def start_batches(
     already has, the batch is only run through, to rebuild the stream's state.
     """
     if last_written.exists():
-        _require_progress(stream.sparkSession, checkpoint_dir, last_written.path)
+        require_same_checkpoint(stream.sparkSession, checkpoint_dir, last_written.path)
 
     def store_once(rows: DataFrame, batch: int) -> None:
         if batch > last_written.last_batch:
@@ -51,39 +47,15 @@ def start_batches(
     return _start(stream.writeStream.outputMode("update").foreachBatch(store_once), checkpoint_dir, every)
 
 
-def start_first_deliveries(
-    records: DataFrame, store: BatchWriter, last_written: Table, checkpoint_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """``start_batches``, with each record passed on once however often and however late it is delivered.
+def require_same_checkpoint(spark: SparkSession, checkpoint_dir: str, output_dir: str) -> None:
+    """Refuse a new checkpoint for an output that already has batches.
 
-    ``dropDuplicates`` would either hold every id in the executors' state for good or lose late records to a
-    watermark. Here the ids are a table beside the checkpoint. A copy has its original's ``msg_timestamp``, so a
-    batch is only compared with the ids of its own hours.
+    It would number batches from 0 again, and they would all be skipped as already stored.
     """
-    spark = records.sparkSession
-    if last_written.exists():
-        _require_progress(spark, checkpoint_dir, last_written.path)
-    seen = hourly_table(spark, f"{checkpoint_dir}/seen_records")
-    id_columns = [*RECORD_ID, HOUR_START]
-
-    def store_new(rows: DataFrame, batch: int) -> None:
-        with cached(rows.distinct()) as arrived:
-            hours = hours_of(arrived)
-            known = seen.read(partitions=hours) if seen.exists() else arrived.select(id_columns).limit(0)
-            new = arrived.join(known, id_columns, "left_anti")
-            if batch > last_written.last_batch:
-                store(new.drop(HOUR_START), batch)
-            seen.replace(by_hour(known.unionByName(new.select(id_columns))), batch, partitions=hours)
-
-    return start_batches(with_hour(records, epoch_seconds("msg_timestamp")), store_new, seen, checkpoint_dir, every)
+    if not Folder(spark, checkpoint_dir).names("offsets/[0-9]*"):
+        raise ValueError(f"{output_dir} was written with another checkpoint than {checkpoint_dir}")
 
 
 def _start(writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint_dir).start()
-
-
-def _require_progress(spark: SparkSession, checkpoint_dir: str, output_dir: str) -> None:
-    # A new checkpoint numbers batches from 0 again, and they would all be skipped as already stored.
-    if not Folder(spark, checkpoint_dir).names("offsets/[0-9]*"):
-        raise ValueError(f"{output_dir} was written with another checkpoint than {checkpoint_dir}")

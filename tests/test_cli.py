@@ -82,4 +82,4 @@ def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     printed = capsys.readouterr().out
-    assert all(name in printed and query.__doc__ in printed for name, query in cli.QUERIES.items())
+    assert all(name in printed and query.__doc__.splitlines()[0] in printed for name, query in cli.QUERIES.items())

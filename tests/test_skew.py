@@ -88,6 +88,14 @@ def test_one_huge_count_is_repeated_by_many_tasks(spark):
     assert rows_of(figures) == [("huge", 1_000_000, sum(range(1_000_000)), True), ("one", 1, 0, False)]
 
 
+def test_a_row_goes_to_the_same_task_when_its_sum_is_rounded_differently(spark):
+    def tasks(total: float):
+        repeated = repeat(spark.range(50).withColumn("total", F.lit(total)), F.lit(1), "index")
+        return rows_of(repeated.select("id", F.spark_partition_id().alias("task")))
+
+    assert tasks((0.1 + 0.2) + 0.3) == tasks(0.1 + (0.2 + 0.3))
+
+
 def test_a_broadcast_is_judged_by_bytes_rather_than_rows(spark, configure):
     configure({BROADCAST_BYTES: 1_000})
     assert fits_broadcast(frame(spark, [("short",)] * 10, "name string"))
