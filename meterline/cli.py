@@ -72,6 +72,12 @@ def merge_files(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.merge_small_files(spark, args.table)
 
 
+def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a table whose rows have been replaced, for a retention job to remove."""
+    for folder in Table(spark, args.table).unused_folders():
+        print(folder)
+
+
 def process_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add only the new raw records to a flat table."""
     maintenance.process_new_records(spark, args.raw, args.flat)
@@ -210,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     add(archive, "archive checkpoint", topic, trigger)
     add(compact, "raw")
     add(merge_files, "table")
+    add(list_unused, "table")
     add(process_new, "raw flat")
     add(refresh, "base history records rules")
     add(upsert, "store history records")

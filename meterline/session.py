@@ -9,28 +9,37 @@ BROADCAST_BYTES = "spark.meterline.broadcastBytes"
 
 _DEFAULTS = {MIN_PIECE_ROWS: 50_000, MAX_PIECE_ROWS: 20_000_000, BROADCAST_BYTES: 64 * 2**20}
 
-_SESSION_DEFAULTS = {
+# Settings that must be known when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Incremental jobs run the same few dozen plans for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+_PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Incremental jobs run the same few dozen plans for every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression takes longer than building it.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "meterline", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, sizes and connector packages come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=_SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def setting(spark: SparkSession, key: str) -> int:
-    """One of the library's tuning settings. They change how work is spread, never a result."""
+    """One of the library's tuning settings. They change how work is spread, never an exact result."""
     return int(spark.conf.get(key, str(_DEFAULTS[key])))
 
 
