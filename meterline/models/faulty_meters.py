@@ -1,5 +1,8 @@
 """Which meters to visit next, learned from the findings of earlier visits."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -69,11 +72,15 @@ def classify_faulty_meters(readings: DataFrame, rules: DataFrame, inspections: D
     labelled = devices.dropna(subset="label")
     classes = labelled.select("fold", "label").distinct().collect()
 
-    scores = []
-    for fold in range(FOLDS):
+    def score_of(fold: int) -> Column:
         has_both = len({label for other, label in classes if other != fold}) == 2
         score = _fitted_score(labelled.where(F.col("fold") != fold)) if has_both else F.lit(0.5)
-        scores.append(F.when(F.col("fold") == fold, score))
+        return F.when(F.col("fold") == fold, score)
+
+    # A fit is a chain of small jobs, so the folds run side by side.
+    with ThreadPoolExecutor(FOLDS) as pool:
+        fits = [pool.submit(inheritable_thread_target(devices.sparkSession)(score_of), fold) for fold in range(FOLDS)]
+    scores = [fit.result() for fit in fits]
     return devices.select("device_id", "readings", "label", F.coalesce(*scores).alias("fault_score"))
 
 

@@ -37,13 +37,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all, and never replace an existing one."""
-        draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._hadoop_path(self / name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its final name in one step, and never replace an existing one."""
+        if self.has(name) or not self._files.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
     def make(self, name: str) -> str:

@@ -1,12 +1,14 @@
 """The append-only Parquet log that the ingest and processing stages share."""
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import schemas
+from meterline.sources.folders import Folder
 
 # How each kind of entry begins.
 BATCH_STARTED = "Processing batch"
@@ -29,8 +31,7 @@ class RunLog:
     def append(self, level: str, message: str) -> None:
         """Add an entry. A log that cannot be written is reported, but never stops the stage."""
         try:
-            entry = self._spark.sql(_ENTRY, args={"level": level, "message": message})
-            entry.write.parquet(self._path, mode="append")
+            self._store(self._spark.sql(_ENTRY, args={"level": level, "message": message}))
         except Exception:
             _logger.exception("Could not add %r to the run log at %s", message, self._path)
 
@@ -45,3 +46,12 @@ class RunLog:
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(schemas.RUN_LOG).parquet(self._path)
+
+    def _store(self, entry: DataFrame) -> None:
+        # Appends to one folder share a work area, so jobs that log at the same time would lose entries. Each
+        # entry is written to a hidden folder of its own instead.
+        log, draft = Folder(self._spark, self._path), f"_entry-{uuid.uuid4().hex}"
+        entry.write.parquet(log.make(draft), mode="append")
+        for name in log.names(f"{draft}/*.parquet"):
+            log.publish(f"{draft}/{name}", name)
+        log.discard_if_own(draft)

@@ -75,10 +75,10 @@ def test_exponential_smoothing_equals_its_recurrence(spark, odd_dir, half_life):
     assert_same_rows(found, frame(spark, expected, columns))
 
 
-@pytest.mark.parametrize("block_size", [16_384, 100], ids=["one_block", "many_blocks"])
-def test_the_smooth_curve_is_the_minimum_of_its_objective(spark, odd_dir, small_dir, block_size):
+@pytest.mark.parametrize("tables, block_size", [("odd_dir", 16_384), ("small_dir", 100)])
+def test_the_smooth_curve_is_the_minimum_of_its_objective(spark, request, tables, block_size):
     """The objective is convex, so the curve is its minimum exactly if the gradient vanishes in every slot."""
-    data_dir = odd_dir if block_size > 100 else small_dir
+    data_dir = request.getfixturevalue(tables)
     curves = smoothing.fill_smooth_curve(dataset.readings(spark, data_dir), block_size=block_size).toArrow()
     grid = f"WITH {sql.GRID} SELECT device_id, signal_name, slot, if(age = 0, value, NULL) AS value FROM grid"
     assert_same_rows(curves.drop_columns("fitted"), run_sql(grid, data_dir))

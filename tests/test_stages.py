@@ -1,5 +1,6 @@
 """The four stages as jobs: their tables, their log and their behaviour after failures."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -108,6 +109,13 @@ def test_a_log_that_cannot_be_written_does_not_stop_the_stage(spark, topic, stor
     assert "run log" in caplog.text
 
 
+def test_jobs_can_write_to_the_log_at_the_same_time(spark, store):
+    messages = [f"entry {number:02}" for number in range(24)]
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda message: RunLog(spark, store.log).append("INFO", message), messages))
+    assert sorted(message for _, message in _entries(spark, store)) == messages
+
+
 def test_processing_accepts_a_raw_table_with_the_brokers_column_names(spark, store):
     frame(spark, FIRST, schemas.RECORDS).toDF(*BROKER_COLUMNS).write.parquet(store.raw)
     stages.run_processing(spark, store.raw, store.flat, store.log)
