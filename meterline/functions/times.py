@@ -18,6 +18,9 @@ EPOCH_LIMIT = 1e10
 # Stored tables hold epoch seconds as text with seven decimals.
 EPOCH_FORMAT = "%.7f"
 
+# From 2001 to 2223, times have ten digits and their doubles lie between 0.1 and 1 microsecond apart.
+_ORDINARY_TIMES = (1e9, 8e9)
+
 
 def parse_epoch(text: Column | str) -> Column:
     """Epoch seconds as a double; unreadable text is null whether or not ANSI mode is on."""
@@ -57,13 +60,21 @@ def utc_date(seconds: Column | str) -> Column:
 
 
 def epoch_text(seconds: Column | str) -> Column:
-    """The stored form of a time: seven decimals, and the text ``null`` for a missing one.
+    """The stored form of a time: its shortest digits padded to seven decimals, and ``null`` for a missing one.
 
-    For ordinary times a decimal gives the same digits as the formatter, at less than half the cost.
+    The formatter is slow, so ordinary times are written with integer arithmetic instead. Their digits are the
+    nearest microsecond if that reads back as the same double, and otherwise the nearest tenth of one.
     """
     seconds = as_column(seconds)
-    as_decimal = seconds.try_cast("decimal(18, 7)").cast("string")
-    return F.when(seconds.between(1, EPOCH_LIMIT), as_decimal).otherwise(F.format_string(EPOCH_FORMAT, seconds))
+    whole = F.floor(seconds)
+
+    def in_units(per_second: int) -> Column:
+        return whole * per_second + F.rint((seconds - whole) * per_second).cast("long")
+
+    micros = in_units(MICROS)
+    digits = F.when(micros / MICROS == seconds, micros * 10).otherwise(in_units(MICROS * 10)).cast("string")
+    with_point = F.overlay(digits, F.lit("."), pos=11, len=0)
+    return F.when(seconds.between(*_ORDINARY_TIMES), with_point).otherwise(F.format_string(EPOCH_FORMAT, seconds))
 
 
 def whole_epoch_text(seconds: Column) -> Column:

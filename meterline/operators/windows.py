@@ -47,6 +47,7 @@ class SplitWindow:
     merges_copies: bool = False
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    cut_first_keys: Sequence[str | int] = ()
 
     @classmethod
     def plan(
@@ -82,9 +83,12 @@ class SplitWindow:
             .toArrow()
         )
         has_ties = bool(pc.any(oversized["has_ties"]).as_py())
-        most_cuts = pc.max(pc.list_value_length(oversized["_cuts"])).as_py() or 0
-        cuts = spark.createDataFrame(oversized.drop_columns("has_ties")) if most_cuts else None
-        return cls(keys, order, has_ties, cuts, most_cuts)
+        most_cuts = pc.max(pc.list_value_length(oversized["_cuts"])).as_py()
+        if not most_cuts:
+            return cls(keys, order, has_ties)
+        cuts = spark.createDataFrame(oversized.drop_columns("has_ties"))
+        first_keys = oversized[keys[0]].drop_null().unique().to_pylist() if keys else []
+        return cls(keys, order, has_ties, cuts, most_cuts, first_keys)
 
     @property
     def is_skewed(self) -> bool:
@@ -145,7 +149,7 @@ class SplitWindow:
         across_pieces = {name: fold.over(name, [_GROUP], [_PIECE]) for name, fold in folds.items()}
         combined = {name: fold.combine(F.col(name), F.col("_beyond")[name]) for name, fold in folds.items()}
         beyond = (
-            rows.where(F.col(_GROUP).isNotNull())
+            self._in_cut_groups(rows)
             .groupBy(_GROUP, _PIECE)
             .agg(*named(condensed))
             .select(_GROUP, _PIECE, F.struct(*named(across_pieces)).alias("_beyond"))
@@ -177,9 +181,17 @@ class SplitWindow:
         added |= {"_lacks": is_near_end(reach), "_lends": is_near_end(2 * reach)}
         local = self.with_piece(rows).withColumns(added)
         across_pieces = Window.partitionBy(*self.keys).orderBy(*self.order)
-        completed = local.where("_lends").withColumn("neighbours", neighbours(across_pieces)).where("_lacks")
+        ends = self._in_cut_groups(local).where("_lends")
+        completed = ends.withColumn("neighbours", neighbours(across_pieces)).where("_lacks")
         return local.where(~F.col("_lacks")).unionByName(completed).drop(_GROUP, _PIECE, "_lacks", "_lends")
 
+    def _in_cut_groups(self, rows: DataFrame) -> DataFrame:
+        if self.keys:
+            # The second filter implies this one, which reaches the scan and spares the other rows their parsing.
+            first_key = F.col(self.keys[0])
+            rows = rows.where(first_key.isin(list(self.cut_first_keys)) | first_key.isNull())
+        return rows.where(F.col(_GROUP).isNotNull())
+
 
 def numbered(table: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's number, from 1, in a total order of a stored table, without sorting it in a single task."""

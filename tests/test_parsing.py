@@ -92,6 +92,9 @@ def test_the_census_counts_only_valid_objects_and_the_last_use_of_a_name(spark):
 def test_times_are_written_with_seven_decimals_of_their_shortest_digits(spark):
     chance = random.Random(0)
     times = [chance.uniform(0, 10**power) for power in (0, 2, 9, 10, 13) for _ in range(200)] + [0.0, 5.0, -2.5]
+    times += [round(chance.uniform(9e8, 9e9), decimals) for decimals in range(9) for _ in range(2_000)]
+    times += [whole + step / 256 for whole in (10**9, 2**30, 2**31, 8 * 10**9) for step in range(-256, 256)]
+    times += [math.nextafter(whole, 0) for whole in (1e9, 2.0**30, 1.7e9, 2.0**31, 8e9)]
     expected = [f"{Decimal(repr(t)).quantize(Decimal('1e-7'), ROUND_HALF_UP):f}" for t in times]
     times, expected = [*times, None, math.nan, math.inf], [*expected, "null", "NaN", "Infinity"]
     written = frame(spark, enumerate(times), "n int, t double").select("n", epoch_text("t").alias("text"))
