@@ -24,6 +24,9 @@ from meterline.sources.scratch import materialize
 # The functions that run in tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_BLOCK_BYTES = 16 * 2**20
+
+# Pivots are filed under ``signal_key``, a hash, so that long names do not add to the size of their broadcast.
 _CELL = ("signal_name", "signal_key", "cell")
 _MATCHES = "signal_name string, device_id string, similar_device_id array<string>, similarity array<double>"
 
@@ -36,7 +39,10 @@ def similar_series(readings: DataFrame, count: int = 5, slack: float = 0.015) ->
 def nearest_profiles(profiles: DataFrame, count: int, slack: float, block_size: int = 1024) -> DataFrame:
     """``similar_series`` for stored profiles of length 1; similarity is their dot product."""
     profiles = profiles.select(*SERIES, F.xxhash64("signal_name").alias("signal_key"), "profile")
-    pivots = profiles.sparkSession.sparkContext.broadcast(_choose_pivots(profiles, block_size))
+    series, width = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
+    profile_bytes = 8 * max(width or 0, 256)
+    block_size = min(block_size, MAX_BLOCK_BYTES // profile_bytes + 1)
+    pivots = profiles.sparkSession.sparkContext.broadcast(_choose_pivots(profiles, series // block_size, profile_bytes))
     blocks = materialize(_pack(materialize(_with_cell(profiles, pivots, block_size)), block_size))
     at_home = materialize(_search_own_block(blocks, pivots, count, slack))
     elsewhere = _search_visited_cells(blocks, _pack(at_home.withColumn("cell", F.explode("visits")), block_size), count)
@@ -52,11 +58,10 @@ def nearest_profiles(profiles: DataFrame, count: int, slack: float, block_size:
     )
 
 
-def _choose_pivots(profiles: DataFrame, block_size: int) -> dict[int, np.ndarray]:
-    """About one profile per block, drawn by hash, and no more than fit into a broadcast."""
-    series, width = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
-    affordable = setting(profiles.sparkSession, BROADCAST_BYTES) // (8 * max(width or 0, 256))
-    drawn = profiles.orderBy(F.xxhash64(*SERIES), *SERIES).limit(min(series // block_size, affordable))
+def _choose_pivots(profiles: DataFrame, wanted: int, profile_bytes: int) -> dict[int, np.ndarray]:
+    """The pivots of each signal, drawn by hash: ``wanted`` in all, or as many as fit into a broadcast."""
+    affordable = setting(profiles.sparkSession, BROADCAST_BYTES) // profile_bytes
+    drawn = profiles.orderBy(F.xxhash64(*SERIES), *SERIES).limit(min(wanted, affordable))
     by_signal = drawn.groupBy("signal_key").agg(F.collect_list("profile"))
     return {key: np.unique(chosen, axis=0) for key, chosen in by_signal.collect()}
 
@@ -123,7 +128,9 @@ def _each_row(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         yield from batch.itertuples()
 
 
-def _best_matches(signal_name, seeker_ids, seekers, ids, profiles, count: int) -> pd.DataFrame:
+def _best_matches(
+    signal_name: str, seeker_ids: np.ndarray, seekers: np.ndarray, ids: np.ndarray, profiles: np.ndarray, count: int
+) -> pd.DataFrame:
     """For each seeker, the ids and similarities of its best ``count`` matches in a block, itself excluded."""
     similarity = np.stack(seekers) @ np.stack(profiles).T
     itself = pd.Index(ids).get_indexer(seeker_ids)

@@ -38,8 +38,12 @@ _GROUP, _PIECE = "_cut_group", "_piece"
 class SplitWindow:
     """Stands in for ``Window.partitionBy(*keys).orderBy(*order)``. Make one with ``plan``.
 
-    ``cuts`` has a row for each oversized group, or is None if there is none. ``merges_copies`` is set if a
-    piece's worth of rows tie in one position. No cut can separate those, so they are counted before the shuffle.
+    Attributes:
+        merges_copies: A piece's worth of rows tie in one position. No cut can separate those, so they are
+            counted before the shuffle.
+        cuts: A row for each oversized group, with the positions at which its pieces begin; None without one.
+        most_cuts: The greatest number of cuts in a group.
+        cut_first_keys: The values that the first key has in those groups.
     """
 
     keys: Sequence[str]
