@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.joins import look_up
 from meterline.sources.scratch import materialize
 
 
@@ -10,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From two columns of linked nodes: each ``node`` with the least one of its component as ``root``.
 
     Roots themselves get no row. The number of passes grows with the logarithm of the longest chain. A node's
-    neighbours are only ever aggregated and joined, never gathered, so hubs can have any size.
+    neighbours are only ever aggregated or joined with salt, never gathered, so hubs can have any size.
     """
     left, right = links.columns
     edges = links.where(F.col(left) != F.col(right))
@@ -32,11 +33,14 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node to its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    of_roots = least.join(edges.select("root").distinct(), "root", "left_semi")
+    moved = look_up(edges, of_roots, ["root"], broadcast=False)
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
+    """Point each node that has several smaller neighbours, and those neighbours, to the least of them."""
+    least = edges.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("neighbours"))
+    compared = look_up(edges, least.where(F.col("neighbours") > 1), ["node"], broadcast=False)
+    moved = F.when(F.col("root") > F.col("least"), F.col("root")).otherwise(F.col("node"))
+    return compared.select(moved.alias("node"), F.coalesce("least", "root").alias("root"))

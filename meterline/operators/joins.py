@@ -34,9 +34,9 @@ def look_up(
 ) -> DataFrame:
     """Left join of many rows, some with a very frequent key, to a lookup table. Null matches nothing.
 
-    Pass ``broadcast`` from ``fits_broadcast``. A lookup that is too large is copied ``SALTS`` times, and the
-    rows of each key are spread over the copies. That also works in streams; in batch jobs adaptive
-    execution splits whatever is still skewed.
+    Set ``broadcast`` only if ``fits_broadcast`` allows it. Otherwise the lookup is copied ``SALTS`` times, and the
+    rows of each key are spread over the copies. That also works in streams; in batch jobs adaptive execution
+    splits whatever is still skewed.
     """
     if broadcast:
         lookup = F.broadcast(lookup)

@@ -8,6 +8,7 @@ from meterline.functions.times import CADENCE, MINUTE, floor_to
 from meterline.operators.components import connected_components
 from meterline.operators.coverage import SLOTS_PER_MASK, slot_masks
 from meterline.operators.folds import before, following, previous
+from meterline.operators.joins import look_up
 from meterline.operators.readings import slot_window, timed
 from meterline.operators.rows import repeat_in_place
 from meterline.operators.windows import SplitWindow
@@ -90,12 +91,12 @@ def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFr
     """Group the devices whose outages start and end in the same minutes, directly or through others.
 
     Devices that share an outage are each linked to the least of them, which connects them as well as all
-    pairs would.
+    pairs would. One outage or group can span the whole fleet, so the joins on them are salted.
     """
     minutes = {name: F.floor(F.col(name) / MINUTE) for name in ("start", "end")}
     outages = materialize(device_outages(readings, longer_than_seconds).withColumns(minutes))
     least = outages.groupBy(*minutes).agg(F.min("device_id").alias("least"))
-    groups = connected_components(outages.join(least, list(minutes)).select("device_id", "least"))
+    groups = connected_components(look_up(outages, least, list(minutes), broadcast=False).select("device_id", "least"))
     devices = (
         outages.groupBy("device_id")
         .agg(F.count("*").alias("outages"))
@@ -103,5 +104,5 @@ def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFr
         .withColumn("group_id", F.coalesce("root", "device_id"))
     )
     others = groups.groupBy(F.col("root").alias("group_id")).count()
-    size = or_zero("count") + 1
-    return devices.join(others, "group_id", "left").select("device_id", "outages", "group_id", size.alias("group_size"))
+    sized = look_up(devices, others, ["group_id"], broadcast=False)
+    return sized.select("device_id", "outages", "group_id", (or_zero("count") + 1).alias("group_size"))
