@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.rows import stable_hash
-from meterline.session import BROADCAST_BYTES, setting
+from meterline.operators.rows import repeat_in_place, stable_hash
+from meterline.session import BROADCAST_BYTES, MIN_PIECE_ROWS, setting, shuffle_partitions
 
-SALTS = 32
+_PIECES_PER_TASK = 4
 _FIELD_BYTES = 16
 
 
@@ -30,21 +30,43 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def look_up(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *conditions: Column, broadcast: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *conditions: Column,
+    broadcast: bool = False,
+    how: str = "left",
+    spread_by: Column | None = None,
 ) -> DataFrame:
-    """Left join of many rows, some with a very frequent key, to a lookup table. Null matches nothing.
+    """Join many rows, some with a very frequent key, to a lookup table. Null matches nothing.
 
-    Set ``broadcast`` only if ``fits_broadcast`` allows it. Otherwise the lookup is copied ``SALTS`` times, and the
-    rows of each key are spread over the copies. That also works in streams; in batch jobs adaptive execution
-    splits whatever is still skewed.
+    Set ``broadcast`` only if ``fits_broadcast`` allows it. Otherwise the keys of ``rows`` are counted first. The
+    rows of a frequent key are dealt out to as many tasks as their number calls for, by ``spread_by`` or else by a
+    hash of the row, and only that key's lookup rows are copied.
     """
     if broadcast:
         lookup = F.broadcast(lookup)
     else:
-        rows = rows.withColumn("_salt", F.pmod(stable_hash(rows), F.lit(SALTS)).cast("int"))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        frequent = F.broadcast(_frequent_keys(rows, keys))
+        is_listed, salts = F.xxhash64(*keys) == F.col("_key"), F.coalesce("_salts", F.lit(1))
+        salt = F.pmod(stable_hash(rows) if spread_by is None else spread_by, salts)
+        rows = rows.join(frequent, is_listed, "left").withColumn("_salt", salt).drop("_key", "_salts")
+        lookup = repeat_in_place(lookup.join(frequent, is_listed, "left"), salts, "_salt").drop("_key", "_salts")
         keys = [*keys, "_salt"]
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key) == F.col(name) for key, name in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), [*matches, *conditions], "left")
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [*matches, *conditions], how)
     return joined.drop("_salt", *renamed.values())
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that have more rows than one task should take, and the pieces to cut each into.
+
+    The list is as long as the number of pieces that all tasks have room for, so a key that misses it is smaller
+    than such a piece.
+    """
+    spark = rows.sparkSession
+    most = _PIECES_PER_TASK * shuffle_partitions(spark)
+    pieces = F.least(F.ceil(F.count("*") / setting(spark, MIN_PIECE_ROWS)), F.lit(most))
+    counted = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(pieces.alias("_salts"), F.count("*").alias("rows"))
+    return counted.where(F.col("_salts") > 1).orderBy(F.desc("rows"), "_key").limit(most).drop("rows")
