@@ -1,5 +1,8 @@
 """The Spark session for command-line runs, and the session settings that the library reads."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # The bounds for the number of rows of one series that a task takes on, and the largest lookup to broadcast.
@@ -38,6 +41,22 @@ def build_session(app_name: str = "meterline", settings: dict[str, str] | None =
     return spark
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def setting(spark: SparkSession, key: str) -> int:
     """One of the library's tuning settings. They change how work is spread, never an exact result."""
     return int(spark.conf.get(key, str(_DEFAULTS[key])))

@@ -35,14 +35,18 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that appears complete or not at all, and never replace an existing one."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._files.create(self._hadoop_path(self / draft), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, and never replace an existing one."""
+        stream = self._files.create(self._hadoop_path(self / name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears complete or not at all, and never replace an existing one."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_bytes(draft, text.encode())
         self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:

@@ -6,9 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.session import configured
 from meterline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
@@ -17,10 +19,14 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table. This cuts their lineage and tells the planner their size."""
+    """Compute rows once into a scratch table. This cuts their lineage and tells the planner their size.
+
+    The shuffle files that led to the table are released at once, so a chain of steps needs the disk of only one.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark) / "rows"
-    rows.write.parquet(path)
+    with configured(spark, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
