@@ -9,13 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import packing, pieces, quality, sharding, tables, toxicity
+from meterline.llm import (
+    jaccard,
+    language_model,
+    lines,
+    near_vectors,
+    neighbours,
+    packing,
+    pieces,
+    quality,
+    sharding,
+    tables,
+    toxicity,
+)
 from meterline.llm.arrays import offsets_of
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 256
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 # The fold of ids that each model does not learn from, and the number of folds.
 TOXICITY_HELD_OUT = (2, 4)
@@ -91,3 +105,32 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``packing_layout`` of all documents."""
     return packing_layout(tables.documents(spark, data_dir), tokenizer_dir)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard.jaccard_classes(tables.documents(spark, data_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that match an earlier line of the corpus, and how many those were."""
+    deduplicated = lines.dedup_lines(tables.documents(spark, data_dir))
+    return deduplicated.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings, for those whose id is divisible by 20."""
+    vectors = tables.embeddings(spark, data_dir)
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near duplicates among those with its label, at a cosine of 0.93."""
+    return near_vectors.embedding_classes(tables.embeddings(spark, data_dir), within="label")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a suffix tree that did not see the ``held_out`` tenth."""
+    docs, held_out = tables.documents(spark, data_dir), tables.in_fold(*LANGUAGE_HELD_OUT)
+    scored = language_model.score_texts(docs, language_model.fit_language_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -1,9 +1,11 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., AIES 2019).
 
-It is a sparse logistic regression over the presence of words and word stems, so an insult weighs the same in a
-line and in a book. Labelled sentences that name a group are paired with the same sentence about another group,
-and a change of the logit within a pair is penalised. That keeps group names from becoming signs of toxicity just
-because the training data mostly mentions them in abuse.
+It is a logistic regression with few, positive weights on the presence of words and word stems, so no amount of
+harmless text can dilute an insult.
+
+Labelled sentences that name a group are paired with the same sentence about another group, and a change of the
+logit within a pair is penalised. That keeps group names from becoming signs of toxicity just because the training
+data mostly mentions them in abuse.
 """
 
 import math
@@ -15,11 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from meterline.llm.arrays import list_array, offsets_of, owners_of, runs
 from meterline.llm.labelled import DECISION_THRESHOLD, MAX_EXAMPLES, labelled_texts, with_verdict
@@ -51,7 +50,7 @@ STEM_LENGTHS = (4, 5, 6)
 _MIN_EVIDENCE = 15.0
 _PAIR_TARGET = 0.5
 _EXAMPLE_COLUMNS = "indices array<int>, values array<double>, target double"
-_ENTRIES_PER_TASK = 2_000_000
+_ROUNDS, _NEW_FEATURES_PER_ROUND, _SWEEPS_PER_ROUND = 40, 100, 8
 
 
 @dataclass(frozen=True)
@@ -64,8 +63,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         owners, found = _occurrences(_plain(texts), self.features)
-        logits = self.bias + np.bincount(owners, self.weights[found], len(texts))
-        return (1 + np.tanh(logits / 2)) / 2
+        return _sigmoid(self.bias + np.bincount(owners, self.weights[found], len(texts)))
 
 
 def fit_toxicity_model(
@@ -78,6 +76,7 @@ def fit_toxicity_model(
     sparsity: float = 0.5,
     max_features: int = 20_000,
     max_examples: int = MAX_EXAMPLES,
+    max_entries: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from the documents of at most ``max_examples`` labelled ids; ``labelled_texts`` says which labels count.
 
@@ -86,6 +85,9 @@ def fit_toxicity_model(
     smooth absolute value. It equals the log loss of the pair's difference vector against a target of one half,
     so an ordinary logistic regression can minimise the whole.
 
+    Spark counts and picks the features and merges equal examples. The driver then fits on examples that have
+    about ``max_entries`` features in all, or fewer; beyond that, long examples are sampled and weighted up.
+
     Without a feature that marks toxic texts, every text gets the share of toxic labels, and 0 if there are none.
     """
     texts = labelled_texts(docs, labels, label, max_examples)
@@ -104,7 +106,8 @@ def fit_toxicity_model(
 
     weight = F.count("*") * F.when(F.col("target") == _PAIR_TARGET, float(pairing_weight)).otherwise(1.0)
     examples = map_texts(texts, examples_of, _EXAMPLE_COLUMNS).groupBy("indices", "values", "target")
-    *weights, bias = _regress(materialize(examples.agg(weight.alias("weight"))), len(features) + 1, sparsity)
+    sample = _bounded(materialize(examples.agg(weight.alias("weight"))), max_entries)
+    *weights, bias = _regress(sample, len(features) + 1, sparsity)
     used = np.flatnonzero(weights)
     return ToxicityModel(features.take(used), np.array(weights)[used], bias)
 
@@ -203,40 +206,52 @@ def _document_examples(batch: pa.RecordBatch, features: pa.Array) -> pa.RecordBa
 
 def _pair_examples(sentences: pa.Array, swapped: pa.Array, features: pa.Array) -> pa.RecordBatch:
     """For each pair, the features that the swap removes as 1, and those that it brings as -1."""
-    before, after = (owners << 32 | found for owners, found in (_occurrences(s, features) for s in (sentences, swapped)))
+    sides = (_occurrences(side, features) for side in (sentences, swapped))
+    before, after = (owners << 32 | found for owners, found in sides)
     changed = np.setxor1d(before, after, assume_unique=True)
     values = np.where(np.isin(changed, before), 1.0, -1.0)
     return _examples(changed >> 32, changed & (2**32 - 1), values, np.full(len(sentences), _PAIR_TARGET))
 
 
-def _regress(examples: DataFrame, size: int, sparsity: float) -> np.ndarray:
-    """Logistic regression without an intercept on weighted sparse examples whose targets are shares."""
-    total, entries = examples.agg(F.sum("weight"), F.sum(F.size("indices"))).first()
-    # Spark ignores a feature that never varies. An empty example adds a constant to the loss and makes all vary.
-    empty = examples.sparkSession.range(1).select(F.array(), F.array(), F.lit(_PAIR_TARGET), F.lit(total))
-
-    def sparse_vectors(indices: pa.Array, values: pa.Array) -> pa.Array:
-        parts = [np.zeros(len(indices), np.int8), np.full(len(indices), size, np.int32), indices, values]
-        fields = list(to_arrow_type(VectorUDT.sqlType()))
-        return pa.StructArray.from_arrays([pa.array(p).cast(f.type) for p, f in zip(parts, fields)], fields=fields)
-
-    label, target = F.col("label"), F.col("target")
-    rows = (
-        examples.union(empty)
-        .repartition(math.ceil(entries / _ENTRIES_PER_TASK))
-        .sortWithinPartitions("indices", "values", "target")
-        .withColumn("label", F.explode(F.array(F.lit(0.0), F.lit(1.0))))
-        .withColumn("weight", F.col("weight") * F.when(label == 1, target).otherwise(1 - target))
-        .where(F.col("weight") > 0)
-        .select(F.arrow_udf(sparse_vectors, VectorUDT())("indices", "values").alias("features"), "label", "weight")
-    )
-    regression = LogisticRegression(
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=sparsity / (2 * total),
-        elasticNetParam=1.0,
-        maxIter=150,
-        tol=1e-9,
-    )
-    return regression.fit(rows).coefficients.toArray()
+def _bounded(examples: DataFrame, max_entries: int) -> pa.Table:
+    """The examples in a fixed order. If they are too large, each gets the same expected room."""
+    size, order = F.size("indices") + 1, F.xxhash64("indices", "values", "target")
+    count, entries = examples.agg(F.count("*"), F.sum(size)).first()
+    chance = F.least(F.lit(1.0), max_entries / count / size) if entries > max_entries else F.lit(1.0)
+    sample = examples.where(F.pmod(order, F.lit(2**32)) < chance * 2**32)
+    return sample.withColumns({"weight": F.col("weight") / chance, "order": order}).toArrow().sort_by("order")
+
+
+def _regress(examples: pa.Table, size: int, sparsity: float) -> np.ndarray:
+    """Logistic regression by coordinate descent. The last weight is free; the others are penalised and not negative.
+
+    Each round admits the features that would lower the loss fastest, so most are never touched.
+    """
+    targets, importance = examples["target"].to_numpy(), examples["weight"].to_numpy()
+    found, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("indices", "values"))
+    order = np.argsort(found, kind="stable")
+    owners = owners_of(pc.list_value_length(examples["indices"]).to_numpy())[order]
+    found, values, starts = found[order], values[order], offsets_of(np.bincount(found, minlength=size))
+    weights, logits, bias = np.zeros(size), np.zeros(len(targets)), size - 1
+
+    def improve(feature: int) -> None:
+        entries = slice(starts[feature], starts[feature + 1])
+        rows, signs = owners[entries], values[entries]
+        predicted = _sigmoid(logits[rows])
+        slope = (importance[rows] * signs) @ (predicted - targets[rows]) + sparsity * (feature != bias)
+        step = min(1.0, max(-1.0, -slope / (importance[rows] @ (predicted * (1 - predicted)) + 1e-12)))
+        step = step if feature == bias else max(step, -weights[feature])
+        weights[feature] += step
+        logits[rows] += step * signs
+
+    for _ in range(_ROUNDS):
+        slopes = np.bincount(found, values * (importance * (_sigmoid(logits) - targets))[owners], size)
+        steepest = np.argsort(slopes, kind="stable")[:_NEW_FEATURES_PER_ROUND]
+        active = {*np.flatnonzero(weights), *steepest[slopes[steepest] < -sparsity], bias}
+        for feature in sorted(active) * _SWEEPS_PER_ROUND:
+            improve(feature)
+    return weights
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
