@@ -44,10 +44,12 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens"),
     ("deaf", "blind", "disabled", "autistic", "elderly", "young"),
 )
-STEM_LENGTHS = (4, 5, 6)
+# A stem is what remains of a word without an ending of so many letters.
+ENDING_LENGTHS = (1, 2, 3, 4, 5)
+MIN_STEM_LENGTH = 3
 
-# The G statistic that a feature needs; chance gives it to about one in ten thousand.
-_MIN_EVIDENCE = 15.0
+# The G statistic that a feature needs; chance gives it to about one in a thousand.
+_MIN_EVIDENCE = 10.83
 _PAIR_TARGET = 0.5
 _EXAMPLE_COLUMNS = "indices array<int>, values array<double>, target double"
 _ROUNDS, _NEW_FEATURES_PER_ROUND, _SWEEPS_PER_ROUND = 40, 100, 8
@@ -73,7 +75,7 @@ def fit_toxicity_model(
     *,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing_weight: float = 10.0,
-    sparsity: float = 0.5,
+    shrinkage: float = 1.5,
     max_features: int = 20_000,
     max_examples: int = MAX_EXAMPLES,
     max_entries: int = 4_000_000,
@@ -81,9 +83,9 @@ def fit_toxicity_model(
     """Learn from the documents of at most ``max_examples`` labelled ids; ``labelled_texts`` says which labels count.
 
     The loss is the documents' log loss, plus ``pairing_weight`` times log(2 cosh(d / 2)) for the change d of the
-    logit in each swapped sentence, plus ``sparsity`` times the sum of absolute weights. The pairing term is a
-    smooth absolute value. It equals the log loss of the pair's difference vector against a target of one half,
-    so an ordinary logistic regression can minimise the whole.
+    logit in each swapped sentence. That is a smooth absolute value, and equals the log loss of the pair's difference
+    vector against a target of one half, so one logistic regression minimises both. A weight w costs w + w * w / 2,
+    times ``shrinkage``, over its feature's G statistic, so the credit for a text goes to well-attested features.
 
     Spark counts and picks the features and merges equal examples. The driver then fits on examples that have
     about ``max_entries`` features in all, or fewer; beyond that, long examples are sampled and weighted up.
@@ -95,7 +97,7 @@ def fit_toxicity_model(
     no_features = pa.array([], pa.string())
     if not 0 < toxic < total:
         return ToxicityModel(no_features, np.zeros(0), math.inf if toxic else -math.inf)
-    features = _telling_features(texts, toxic, total, max_features)
+    features, evidence = _telling_features(texts, toxic, total, max_features)
     if not len(features):
         return ToxicityModel(no_features, np.zeros(0), math.log(toxic / (total - toxic)))
 
@@ -107,7 +109,7 @@ def fit_toxicity_model(
     weight = F.count("*") * F.when(F.col("target") == _PAIR_TARGET, float(pairing_weight)).otherwise(1.0)
     examples = map_texts(texts, examples_of, _EXAMPLE_COLUMNS).groupBy("indices", "values", "target")
     sample = _bounded(materialize(examples.agg(weight.alias("weight"))), max_entries)
-    *weights, bias = _regress(sample, len(features) + 1, sparsity)
+    *weights, bias = _regress(sample, shrinkage / evidence)
     used = np.flatnonzero(weights)
     return ToxicityModel(features.take(used), np.array(weights)[used], bias)
 
@@ -139,42 +141,42 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string())), r"[^\pL\pM\pN ]+", " ")
 
 
-def _spellings(words: pa.Array) -> list[pa.Array]:
+def _spellings(words: pa.Array) -> Iterator[pa.Array]:
     """The features of each word: itself and its stems, which are null where the word is too short."""
-    lengths = pc.utf8_length(words)
-    stems = {size: pc.utf8_slice_codeunits(words, 0, size) for size in STEM_LENGTHS}
-    marked = {size: pc.binary_join_element_wise(stem, "*", "") for size, stem in stems.items()}
-    return [words, *[pc.if_else(pc.greater_equal(lengths, size), stem, None) for size, stem in marked.items()]]
+    yield words
+    lengths = pc.utf8_length(words).to_numpy()
+    for ending in ENDING_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, -ending), "*", "")
+        yield pc.if_else(lengths - ending >= MIN_STEM_LENGTH, stems, None)
 
 
-def _present(words: Words, numbers: np.ndarray) -> np.ndarray:
-    """The distinct pairs ``text << 32 | feature``, given each distinct word's feature number or -1."""
-    places = np.flatnonzero((numbers >= 0)[words.codes])
-    owners = np.searchsorted(np.cumsum(words.counts), places, side="right")
-    return runs(np.sort(owners << 32 | numbers[words.codes[places]]))[0]
+def _present(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature in it, given the number or null of each of all ``_spellings``."""
+    owners, pairs = owners_of(words.counts), []
+    for of_words in numbers.fill_null(-1).to_numpy().reshape(len(ENDING_LENGTHS) + 1, len(words.distinct)):
+        places = np.flatnonzero((of_words >= 0)[words.codes])
+        pairs.append(owners[places] << 32 | of_words[words.codes[places]])
+    distinct = runs(np.sort(np.concatenate(pairs)))[0]
+    return distinct >> 32, distinct & (2**32 - 1)
 
 
 def _occurrences(plain_texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text and of the feature for each feature that a text has, in ascending order."""
     words = Words.of(plain_texts)
-    numbers = [pc.index_in(spelling, features).fill_null(-1).to_numpy() for spelling in _spellings(words.distinct)]
-    pairs = np.sort(np.concatenate([_present(words, of_words) for of_words in numbers]))
-    return pairs >> 32, pairs & (2**32 - 1)
+    return _present(words, pc.index_in(pa.concat_arrays(_spellings(words.distinct)), features))
 
 
 def _count_features(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = Words.of(_plain(batch["text"]))
-    is_toxic = batch["label"].to_numpy(zero_copy_only=False)
-    for spelling in _spellings(words.distinct):
-        encoded = spelling.dictionary_encode()
-        pairs = _present(words, encoded.indices.fill_null(-1).to_numpy())
-        found, size = pairs & (2**32 - 1), len(encoded.dictionary)
-        texts, toxic = np.bincount(found, minlength=size), np.bincount(found[is_toxic[pairs >> 32]], minlength=size)
-        yield pa.record_batch({"feature": encoded.dictionary, "texts": texts, "toxic": toxic})
+    encoded = pa.concat_arrays(_spellings(words.distinct)).dictionary_encode()
+    owners, found = _present(words, encoded.indices)
+    is_toxic, size = batch["label"].to_numpy(zero_copy_only=False)[owners], len(encoded.dictionary)
+    texts, toxic = np.bincount(found, minlength=size), np.bincount(found[is_toxic], minlength=size)
+    yield pa.record_batch({"feature": encoded.dictionary, "texts": texts, "toxic": toxic})
 
 
-def _telling_features(texts: DataFrame, toxic: int, total: int, most: int) -> pa.Array:
-    """The features that are most surely more frequent in toxic texts, by the G test."""
+def _telling_features(texts: DataFrame, toxic: int, total: int, most: int) -> tuple[pa.Array, np.ndarray]:
+    """The features that are most surely more frequent in toxic texts, and their G statistics."""
     counted = map_texts(texts, _count_features, "feature string, texts long, toxic long")
     counts = counted.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     share, having, toxic_having = toxic / total, F.col("texts"), F.col("toxic")
@@ -186,8 +188,8 @@ def _telling_features(texts: DataFrame, toxic: int, total: int, most: int) -> pa
     ]
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0.0) for seen, due in cells)
     telling = counts.where((toxic_having > having * share) & (evidence >= _MIN_EVIDENCE))
-    rows = telling.orderBy(evidence.desc(), "feature").limit(most).collect()
-    return pa.array([row.feature for row in rows], pa.string())
+    rows = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "feature").limit(most).collect()
+    return pa.array([row.feature for row in rows], pa.string()), np.array([row.evidence for row in rows])
 
 
 def _examples(owners: np.ndarray, found: np.ndarray, values: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
@@ -222,11 +224,12 @@ def _bounded(examples: DataFrame, max_entries: int) -> pa.Table:
     return sample.withColumns({"weight": F.col("weight") / chance, "order": order}).toArrow().sort_by("order")
 
 
-def _regress(examples: pa.Table, size: int, sparsity: float) -> np.ndarray:
-    """Logistic regression by coordinate descent. The last weight is free; the others are penalised and not negative.
+def _regress(examples: pa.Table, penalties: np.ndarray) -> np.ndarray:
+    """Logistic regression by coordinate descent. The last weight is the bias; the others are never negative.
 
     Each round admits the features that would lower the loss fastest, so most are never touched.
     """
+    size, penalties = len(penalties) + 1, np.append(penalties, 0.0)
     targets, importance = examples["target"].to_numpy(), examples["weight"].to_numpy()
     found, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("indices", "values"))
     order = np.argsort(found, kind="stable")
@@ -238,16 +241,18 @@ def _regress(examples: pa.Table, size: int, sparsity: float) -> np.ndarray:
         entries = slice(starts[feature], starts[feature + 1])
         rows, signs = owners[entries], values[entries]
         predicted = _sigmoid(logits[rows])
-        slope = (importance[rows] * signs) @ (predicted - targets[rows]) + sparsity * (feature != bias)
-        step = min(1.0, max(-1.0, -slope / (importance[rows] @ (predicted * (1 - predicted)) + 1e-12)))
+        slope = (importance[rows] * signs) @ (predicted - targets[rows]) + penalties[feature] * (1 + weights[feature])
+        curvature = importance[rows] @ (predicted * (1 - predicted)) + penalties[feature]
+        step = min(1.0, max(-1.0, -slope / max(curvature, 1e-12)))
         step = step if feature == bias else max(step, -weights[feature])
         weights[feature] += step
         logits[rows] += step * signs
 
     for _ in range(_ROUNDS):
         slopes = np.bincount(found, values * (importance * (_sigmoid(logits) - targets))[owners], size)
+        slopes = np.where(weights == 0, slopes + penalties, 0)
         steepest = np.argsort(slopes, kind="stable")[:_NEW_FEATURES_PER_ROUND]
-        active = {*np.flatnonzero(weights), *steepest[slopes[steepest] < -sparsity], bias}
+        active = {*np.flatnonzero(weights), *steepest[slopes[steepest] < 0], bias}
         for feature in sorted(active) * _SWEEPS_PER_ROUND:
             improve(feature)
     return weights
