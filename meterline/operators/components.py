@@ -33,14 +33,12 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node to its least neighbour."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    of_roots = least.join(edges.select("root").distinct(), "root", "left_semi")
-    moved = look_up(edges, of_roots, ["root"], broadcast=False)
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    return look_up(edges, least, ["root"]).select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node that has several smaller neighbours, and those neighbours, to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("neighbours"))
-    compared = look_up(edges, least.where(F.col("neighbours") > 1), ["node"], broadcast=False)
+    compared = look_up(edges, least.where(F.col("neighbours") > 1), ["node"])
     moved = F.when(F.col("root") > F.col("least"), F.col("root")).otherwise(F.col("node"))
     return compared.select(moved.alias("node"), F.coalesce("least", "root").alias("root"))
