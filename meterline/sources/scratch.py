@@ -23,8 +23,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The shuffle files that led to the table are released at once, so a chain of steps needs the disk of only one.
     """
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for a large table that only a ``with`` block reads. Its files go when the block ends."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _stored(rows, f"{folder.make('table')}/rows")
+    finally:
+        folder.discard_if_own("table")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark) / "rows"
     with configured(spark, {_RELEASE_SHUFFLES: "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
