@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import as_column, using
 
 
+def parse_number(text: Column | str, kind: str = "double") -> Column:
+    """A decimal text, NaN or an infinity as a number, and any other text as null. A number stays what it is.
+
+    A cast alone also accepts Java's literals, such as ``12f``, ``1d`` and ``0x1p3``.
+    """
+    text = as_column(text)
+    is_literal = (F.typeof(text) == "string") & text.cast("string").rlike("[xXdDfF](?<![nN].)")
+    return F.when(~is_literal, text.try_cast(kind))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
     return F.abs(value) < math.inf

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterline.functions.columns import as_column
+from meterline.functions.numbers import is_finite, parse_number
 
 CADENCE = 10
 MINUTE = 60
@@ -20,11 +21,12 @@ EPOCH_FORMAT = "%.7f"
 
 # From 2001 to 2223, times have ten digits and their doubles lie between 0.1 and 1 microsecond apart.
 _ORDINARY_TIMES = (1e9, 8e9)
+_ALL_DIGITS_WHOLE = 1e16
 
 
 def parse_epoch(text: Column | str) -> Column:
     """Epoch seconds as a double; unreadable text is null whether or not ANSI mode is on."""
-    return as_column(text).try_cast("double")
+    return parse_number(text)
 
 
 def is_plausible(seconds: Column | str) -> Column:
@@ -74,7 +76,23 @@ def epoch_text(seconds: Column | str) -> Column:
     micros = in_units(MICROS)
     digits = F.when(micros / MICROS == seconds, micros * 10).otherwise(in_units(MICROS * 10)).cast("string")
     with_point = F.overlay(digits, F.lit("."), pos=11, len=0)
-    return F.when(seconds.between(*_ORDINARY_TIMES), with_point).otherwise(F.format_string(EPOCH_FORMAT, seconds))
+    return (
+        F.when(seconds.between(*_ORDINARY_TIMES), with_point)
+        .when((F.abs(seconds) >= _ALL_DIGITS_WHOLE) & is_finite(seconds), _huge_text(seconds))
+        .otherwise(F.format_string(EPOCH_FORMAT, seconds))
+    )
+
+
+def _huge_text(number: Column) -> Column:
+    """Before Java 19 the formatter can give such a number more digits than it needs, so shorter ones are tried."""
+    size = F.abs(number)
+    decimals = F.lit(16)
+    for fewer in (15, 14):
+        decimals = F.when(F.format_string(f"%.{fewer}e", size).try_cast("double") == size, fewer).otherwise(decimals)
+    scientific = F.printf(F.concat(F.lit("%."), decimals.cast("string"), F.lit("e")), size)
+    digits, exponent = F.substring_index(scientific, "e", 1), F.substring_index(scientific, "+", -1).try_cast("int")
+    whole = F.rpad(F.replace(digits, F.lit(".")), exponent + 1, "0")
+    return F.concat(F.when(number < 0, "-").otherwise(""), whole_epoch_text(whole))
 
 
 def whole_epoch_text(seconds: Column) -> Column:

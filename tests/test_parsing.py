@@ -107,3 +107,9 @@ def test_only_plausible_times_become_microseconds(spark, either_ansi_mode):
     texts = frame(spark, enumerate(cases), "n int, text string")
     found = rows_of(texts.select("n", to_micros(plausible_epoch("text")).alias("micros")))
     assert [micros for _, micros in found] == list(cases.values())
+
+
+def test_a_huge_time_is_written_with_its_shortest_digits(spark):
+    times = [-2e23, 1e16, 123456789012345678.0, 2.0**70, 1e23, 1.7976931348623157e308]
+    written = frame(spark, [(t,) for t in times], "t double").select("t", epoch_text("t").alias("text"))
+    assert rows_of(written) == [(t, f"{Decimal(repr(t)):.7f}") for t in times]
