@@ -36,6 +36,22 @@ TOXICITY_HELD_OUT = (2, 4)
 QUALITY_HELD_OUT = (0, 5)
 LANGUAGE_HELD_OUT = (0, 10)
 
+# ``worded``: each document's words with A-Z in lower case.
+_WORDED = r"""
+worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words FROM documents
+)"""
+
+# ``classes``: from ``links`` in both directions, the ``n_links`` and ``component_id`` of each id that has any.
+_CLASSES = """
+reached(one, other) AS (FROM links UNION SELECT r.one, l.other FROM reached r JOIN links l ON r.other = l.one),
+classes AS (
+    SELECT one, (SELECT count(*) FROM links l WHERE l.one = r.one) AS n_links, min(other) AS component_id
+    FROM reached r GROUP BY one
+)"""
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in the given folder, or else in the one that the environment variable ``TOKENIZER_DIR`` names."""
@@ -112,6 +128,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_classes(tables.documents(spark, data_dir))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE {_WORDED},
+sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(greatest(len(words) - 4, sign(len(words))))]
+    ) AS shingles FROM worded
+),
+entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM entries a JOIN entries b USING (shingle) WHERE a.doc_id <> b.doc_id
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+{_CLASSES}
+SELECT doc_id, len(shingles) AS n_shingles, coalesce(component_id, doc_id) AS component_id,
+       coalesce(n_links, 0) AS n_links
+FROM sets LEFT JOIN classes ON doc_id = one
+"""
+
+
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that match an earlier line of the corpus, and how many those were."""
     deduplicated = lines.dedup_lines(tables.documents(spark, data_dir))
@@ -129,8 +164,36 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_vectors.embedding_classes(tables.embeddings(spark, data_dir), within="label")
 
 
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.93
+),
+{_CLASSES}
+SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(component_id, vec_id) AS component_id,
+       vec_id = coalesce(component_id, vec_id) AS kept
+FROM embeddings LEFT JOIN classes ON vec_id = one
+"""
+
+
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a suffix tree that did not see the ``held_out`` tenth."""
     docs, held_out = tables.documents(spark, data_dir), tables.in_fold(*LANGUAGE_HELD_OUT)
     scored = language_model.score_texts(docs, language_model.fit_language_model(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+WORD_FREQUENCY_SCORES_SQL = f"""
+WITH {_WORDED},
+folded AS MATERIALIZED (SELECT *, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out FROM worded),
+tokens AS (SELECT doc_id, held_out, unnest(list_append(words, ' ')) AS token FROM folded),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.1) / (train_tokens + 0.1 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, train_tokens
+"""

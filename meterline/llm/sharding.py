@@ -63,3 +63,10 @@ def assign_shards(rows: DataFrame, key: str, shards: Iterable[str], table_size:
 def write_shards(rows: DataFrame, key: str, shards: Iterable[str], path: str, table_size: int = TABLE_SIZE) -> None:
     """Write one Parquet folder per shard below a new ``path``. A shard with a very frequent key gets more files."""
     assign_shards(rows, key, shards, table_size).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+
+def _preferences(shard: str, size: int) -> Iterator[int]:
+    """All slots, in the shard's own order. Since the size is prime, any step visits each slot once."""
+    first, second = (xxhash.xxh64_intdigest(shard.encode(), seed) for seed in (0, 1))
+    step = second % (size - 1) + 1
+    return ((first + turn * step) % size for turn in range(size))
