@@ -1,5 +1,7 @@
 """A forecast of every series' next five minutes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from meterline.models.linear import clipped, product_sums, ridge_weights, robust
 from meterline.operators.medians import interval_medians
 from meterline.operators.readings import slot_window
 from meterline.operators.rows import with_costly_column
+from meterline.operators.windows import numbered
 from meterline.schemas import SERIES
 from meterline.sources.scratch import materialize
 
@@ -57,9 +60,10 @@ def _intervals(readings: DataFrame) -> DataFrame:
 
 def _first_tested(intervals: DataFrame, one_in: int) -> int | None:
     """Start of the first of the latest intervals that make up one in ``one_in``, rounded up."""
-    starts = intervals.agg(F.sort_array(F.collect_set("interval_start"), asc=False).alias("latest_first"))
-    tested = F.ceil(F.size("latest_first") / one_in).cast("int")
-    return starts.select(F.get("latest_first", tested - 1)).first()[0]
+    starts = materialize(intervals.select("interval_start").distinct())
+    count = starts.count()
+    first = numbered(starts, ["interval_start"], "place").where(F.col("place") == count - math.ceil(count / one_in) + 1)
+    return first.agg(F.min("interval_start")).first()[0]
 
 
 def _examples(intervals: DataFrame) -> DataFrame:

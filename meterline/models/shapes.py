@@ -1,83 +1,124 @@
-"""The shape of each series' load over time, whatever its size."""
+"""The shape of each series' load over time, whatever its size.
+
+Profiles are sparse: a series holds entries only for its own intervals, so a meter with a wild clock costs the
+others nothing.
+"""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from meterline.functions.columns import or_zero
 from meterline.functions.times import QUARTER_HOUR
+from meterline.operators.joins import fits_broadcast, look_up
 from meterline.operators.medians import median_levels
+from meterline.operators.windows import numbered
 from meterline.schemas import SERIES
 from meterline.sources.scratch import materialize
 
 MIN_LEVELS = 4
 CLUSTERS = 8
 ATTEMPTS = 5
+MAX_ITERATIONS = 200
+MAX_MISPLACED_SHARE = 0.005
 
+_FIGURES = (*SERIES, "levels", "mean", "deviation")
 
-def load_profiles(levels: DataFrame) -> DataFrame:
-    """From stored ``median_levels``, one row per series that has enough of them and is not constant.
 
-    ``profile`` has length 1 and one entry for each interval in which the fleet reported: the series' level
-    minus its ``mean``, or 0 where it has none. ``levels`` counts them and ``deviation`` is their spread.
-    """
-    starts = levels.agg(F.sort_array(F.collect_set("interval_start")).alias("starts"))
-    axis = starts.select(F.size("starts").alias("width"), "starts")
-    axis = axis.select("width", F.posexplode("starts").alias("index", "interval_start"))
-    series = (
-        levels.join(axis, "interval_start")
-        .groupBy(*SERIES, "width")
-        .agg(
-            F.count("*").alias("levels"),
-            F.avg("level").alias("mean"),
-            F.stddev_pop("level").alias("deviation"),
-            (F.min("level") < F.max("level")).alias("varies"),
-            F.sort_array(F.collect_list(F.struct("index", "level"))).alias("entries"),
-        )
-        .where((F.col("levels") >= MIN_LEVELS) & F.col("varies"))
-    )
+class ClusteringError(RuntimeError):
+    """No attempt gave clusters that are all in use and stable."""
 
-    def zeros_between(earlier_index: Column, later_index: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), later_index - F.coalesce(earlier_index, F.lit(-1)) - 1)
 
-    def padded(entry: Column, position: Column) -> Column:
-        scaled = (entry["level"] - F.col("mean")) / (F.col("deviation") * F.sqrt("levels"))
-        return F.array_append(zeros_between(F.get("entries", position - 1)["index"], entry["index"]), scaled)
+def load_profiles(levels: DataFrame) -> DataFrame:
+    """From ``median_levels``, one row per series that has enough of them and is not constant.
 
-    trailing = zeros_between(F.element_at("entries", -1)["index"], F.col("width"))
-    profile = F.concat(F.flatten(F.transform("entries", padded)), trailing)
-    return materialize(series.select(*SERIES, "levels", "mean", "deviation", profile.alias("profile")))
+    ``profile`` has length 1 and holds the series' level minus its ``mean`` for each of the ascending ``starts``;
+    in all other intervals it is 0. ``levels`` counts the entries and ``deviation`` is their spread.
+    """
+    series = levels.groupBy(*SERIES).agg(
+        F.count("*").alias("levels"),
+        F.avg("level").alias("mean"),
+        F.stddev_pop("level").alias("deviation"),
+        (F.min("level") < F.max("level")).alias("varies"),
+        F.sort_array(F.collect_list(F.struct("interval_start", "level"))).alias("entries"),
+    )
+    length = F.col("deviation") * F.sqrt("levels")
+    profile = F.transform("entries.level", lambda level: (level - F.col("mean")) / length).alias("profile")
+    kept = series.where((F.col("levels") >= MIN_LEVELS) & F.col("varies"))
+    return materialize(kept.select(*_FIGURES, F.col("entries.interval_start").alias("starts"), profile))
 
 
 def quarter_hour_profiles(readings: DataFrame) -> DataFrame:
     """The ``load_profiles`` of each series' quarter-hour medians."""
-    return load_profiles(materialize(median_levels(readings, QUARTER_HOUR)))
+    return load_profiles(median_levels(readings, QUARTER_HOUR))
 
 
-def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add each profile's ``cluster_id`` by k-means, starting anew and more thoroughly if a cluster ends up empty."""
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    fillable = profiles.select(F.xxhash64("profile")).distinct().limit(clusters).count()
+def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """Add each profile's ``cluster_id`` by k-means.
+
+    It starts anew if a cluster ends up empty, or if it runs out of iterations while too many profiles are still
+    nearer to another cluster's mean. When no attempt succeeds, it raises ``ClusteringError``.
+    """
+    fillable = profiles.select(F.xxhash64("starts", "profile")).distinct().limit(clusters).count()
     if fillable < 2:
-        return vectors.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(k=fillable, maxIter=200, tol=1e-5, predictionCol="cluster_id")
+        return profiles.withColumn("cluster_id", F.lit(0))
+    vectors = _with_sparse_vectors(profiles)
+    k_means = KMeans(k=fillable, maxIter=max_iterations, tol=1e-5, predictionCol="cluster_id")
     for attempt in range(ATTEMPTS):
         model = k_means.setSeed(attempt).setInitSteps(2 + 2 * attempt).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == fillable:
-            break
-    return model.transform(vectors)
+        summary, members = model.summary, model.transform(vectors).drop("features")
+        # Profiles that differ only by rounding cannot fill more clusters, and need none.
+        is_filled = sum(size > 0 for size in summary.clusterSizes) == fillable or summary.trainingCost < 1e-9
+        if is_filled and (summary.numIter < max_iterations or _misplaced_share(members) <= MAX_MISPLACED_SHARE):
+            return materialize(members)
+    raise ClusteringError(f"{ATTEMPTS} runs of k-means gave no {fillable} stable clusters")
 
 
 def cluster_load_shapes(readings: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each series' cluster of quarter-hour profiles, and its squared ``distance`` from that cluster's mean."""
-    members = assign_clusters(quarter_hour_profiles(readings), clusters)
-    centres = members.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) * (own - mean))
-    # There is one centre per cluster, however large the fleet is.
-    return members.join(F.broadcast(centres), "cluster_id").select(
-        *SERIES,
-        F.col("levels").alias("quarters"),
-        "cluster_id",
-        F.aggregate(squares, F.lit(0.0), lambda total, square: total + square).alias("distance"),
+    measured = _with_distances(assign_clusters(quarter_hour_profiles(readings), clusters))
+    return measured.select(*SERIES, F.col("levels").alias("quarters"), "cluster_id", "distance")
+
+
+def _entries(profiles: DataFrame, *kept: str) -> DataFrame:
+    return profiles.select(*kept, F.inline(F.arrays_zip("starts", "profile")).alias("start", "entry"))
+
+
+def _with_sparse_vectors(profiles: DataFrame) -> DataFrame:
+    """Add ``features``: each profile as a sparse vector, on an axis of the intervals that some profile has."""
+    entries = _entries(profiles, *_FIGURES)
+    axis = materialize(numbered(materialize(entries.select("start").distinct()), ["start"], "place"))
+    placed = look_up(entries, axis, ["start"], broadcast=fits_broadcast(axis))
+    index = (F.col("place") - 1).cast("int").alias("index")
+    series = placed.groupBy(*_FIGURES).agg(F.sort_array(F.collect_list(F.struct(index, "start", "entry"))).alias("all"))
+    parts = {"type": F.lit(0), "size": F.lit(axis.count()), "indices": F.col("all.index"), "values": F.col("all.entry")}
+    # Parsing its stored form is the only way to make a sparse vector without a Python function.
+    stored = F.to_json(F.struct(F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")))
+    features = F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"].alias("features")
+    arrays = F.col("all.start").alias("starts"), F.col("all.entry").alias("profile")
+    return materialize(series.select(*_FIGURES, *arrays, features))
+
+
+def _with_distances(members: DataFrame) -> DataFrame:
+    """Each series' squared ``distance`` from the mean of its own cluster, and from the ``nearest`` mean."""
+    sizes = dict(members.groupBy("cluster_id").count().collect()) or {0: 1}
+    entries, own = _entries(members, *SERIES, "levels", "cluster_id"), F.col("cluster_id")
+    sums = {cluster: or_zero(F.sum(F.when(own == cluster, F.col("entry")))) for cluster in sizes}
+    means = materialize(entries.groupBy("start").agg(*[(sums[k] / sizes[k]).alias(f"mean_{k}") for k in sizes]))
+    squares = means.agg(*[or_zero(F.sum(F.col(f"mean_{cluster}") ** 2)) for cluster in sizes]).first()
+    distances = [
+        F.greatest(1 + square - 2 * F.sum(F.col("entry") * F.col(f"mean_{cluster}")), F.lit(0.0))
+        for cluster, square in zip(sizes, squares)
+    ]
+    return (
+        look_up(entries, means, ["start"], broadcast=fits_broadcast(means))
+        .groupBy(*SERIES, "levels", "cluster_id")
+        .agg(F.map_from_arrays(F.lit(list(sizes)), F.array(*distances)).alias("distances"))
+        .withColumns({"distance": F.col("distances")[own], "nearest": F.array_min(F.map_values("distances"))})
     )
+
+
+def _misplaced_share(members: DataFrame) -> float:
+    return _with_distances(members).agg(F.avg((F.col("distance") > F.col("nearest") + 1e-9).cast("int"))).first()[0]

@@ -1,160 +1,142 @@
 """For each series, the series of other meters with the most similar load shape.
 
-Some profiles of each signal serve as pivots, and every profile belongs to the cell of its most similar pivot.
-A series first searches its own block of that cell. It then visits only the cells that could still hold a match
-better by more than a small slack, which the plane halfway between two pivots decides. Nothing is capped, so
-every match is within the slack of the true one of its rank. Blocks are compared as matrices inside tasks, and
-only the best matches leave them.
+Several random-projection trees put the profiles of a signal in order, each by the sides on which they lie of its
+own hyperplanes. Each order is cut into leaves of bounded size, whose members are compared as a matrix. Then the
+matches of each series are compared with each other, since a neighbour's neighbour is often a better one (Dong et
+al., WWW 2011). Every series takes part in the same number of comparisons, however large the fleet is.
+
+The search is approximate, but does not depend on any setting of the session. Reported similarities are exact.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark import Broadcast, cloudpickle
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import or_zero
 from meterline.models.shapes import quarter_hour_profiles
+from meterline.operators.folds import before, overall
+from meterline.operators.windows import SplitWindow
 from meterline.schemas import SERIES
-from meterline.session import BROADCAST_BYTES, setting, shuffle_partitions
+from meterline.session import shuffle_partitions
 from meterline.sources.scratch import materialize
 
 # The functions that run in tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_BLOCK_BYTES = 16 * 2**20
+TREES = 12
+LEAF_SIZE = 256
+ROUNDS = 2
 
-# Pivots are filed under ``signal_key``, a hash, so that long names do not add to the size of their broadcast.
-_CELL = ("signal_name", "signal_key", "cell")
-_MATCHES = "signal_name string, device_id string, similar_device_id array<string>, similarity array<double>"
+_DEPTH = 60
+# More matches than wanted are kept between the steps, to give the refinement more to work with.
+_SPARE_FACTOR = 3
+_PROFILES_AT_ONCE = 64
+_MATCHES = "signal_name string, device_id string, similar_device_id string, similarity double"
 
 
-def similar_series(readings: DataFrame, count: int = 5, slack: float = 0.015) -> DataFrame:
+def similar_series(readings: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` most similar series of the same signal for each, ranked from 1 by ``similarity``."""
-    return nearest_profiles(quarter_hour_profiles(readings.dropna(subset=SERIES)), count, slack)
-
+    return nearest_profiles(quarter_hour_profiles(readings.dropna(subset=SERIES)), count)
 
-def nearest_profiles(profiles: DataFrame, count: int, slack: float, block_size: int = 1024) -> DataFrame:
-    """``similar_series`` for stored profiles of length 1; similarity is their dot product."""
-    profiles = profiles.select(*SERIES, F.xxhash64("signal_name").alias("signal_key"), "profile")
-    series, width = profiles.agg(F.count("*"), F.max(F.size("profile"))).first()
-    profile_bytes = 8 * max(width or 0, 256)
-    block_size = min(block_size, MAX_BLOCK_BYTES // profile_bytes + 1)
-    pivots = profiles.sparkSession.sparkContext.broadcast(_choose_pivots(profiles, series // block_size, profile_bytes))
-    blocks = materialize(_pack(materialize(_with_cell(profiles, pivots, block_size)), block_size))
-    at_home = materialize(_search_own_block(blocks, pivots, count, slack))
-    elsewhere = _search_visited_cells(blocks, _pack(at_home.withColumn("cell", F.explode("visits")), block_size), count)
 
-    best_first = Window.partitionBy(*SERIES).orderBy(F.desc("similarity"), "similar_device_id")
-    return (
-        elsewhere.unionByName(at_home.select(*elsewhere.columns))
-        .select(*SERIES, F.inline(F.arrays_zip("similar_device_id", "similarity")))
-        .groupBy(*SERIES, "similar_device_id")
-        .agg(F.max("similarity").alias("similarity"))
-        .select(*SERIES, F.row_number().over(best_first).alias("similar_rank"), "similar_device_id", "similarity")
-        .where(F.col("similar_rank") <= count)
-    )
+def nearest_profiles(
+    profiles: DataFrame, count: int, trees: int = TREES, leaf_size: int = LEAF_SIZE, rounds: int = ROUNDS
+) -> DataFrame:
+    """``similar_series`` for stored ``load_profiles``; similarity is their dot product."""
+    kept, leaf_size = _SPARE_FACTOR * count, max(leaf_size, 2 * count + 2)
+    profiles = profiles.select(*SERIES, "starts", "profile")
 
+    @F.arrow_udf("array<long>")
+    def paths(starts: pa.Array, entries: pa.Array) -> pa.Array:
+        parts = [slice(first, first + _PROFILES_AT_ONCE) for first in range(0, len(starts), _PROFILES_AT_ONCE)]
+        return pa.array([row for part in parts for row in tree_paths(starts[part], entries[part], trees)])
 
-def _choose_pivots(profiles: DataFrame, wanted: int, profile_bytes: int) -> dict[int, np.ndarray]:
-    """The pivots of each signal, drawn by hash: ``wanted`` in all, or as many as fit into a broadcast."""
-    affordable = setting(profiles.sparkSession, BROADCAST_BYTES) // profile_bytes
-    drawn = profiles.orderBy(F.xxhash64(*SERIES), *SERIES).limit(min(wanted, affordable))
-    by_signal = drawn.groupBy("signal_key").agg(F.collect_list("profile"))
-    return {key: np.unique(chosen, axis=0) for key, chosen in by_signal.collect()}
+    in_trees = profiles.select(*SERIES, F.posexplode_outer(paths("starts", "profile")).alias("group", "position"))
+    matches = _best(_compare(in_trees, profiles.withColumn("to_beat", F.lit(-2.0)), leaf_size, kept), kept)
+    for _ in range(rounds):
+        to_beat = F.when(F.count("*") == kept, F.min("similarity")).otherwise(-2.0).alias("to_beat")
+        seekers = profiles.join(matches.groupBy(*SERIES).agg(to_beat), list(SERIES))
+        found = _compare(_neighbourhoods(matches), seekers, leaf_size, kept)
+        matches = _best(found.unionByName(matches.drop("similar_rank")), kept)
+    return matches.where(F.col("similar_rank") <= count)
 
 
-def _with_cell(profiles: DataFrame, pivots: Broadcast, block_size: int) -> DataFrame:
-    """Add ``cell``, the number of each profile's most similar pivot; a signal without pivots is a single cell."""
+def tree_paths(starts: pa.ListArray, entries: pa.ListArray, trees: int) -> np.ndarray:
+    """Each profile's path down each tree, as the bits of a number. An interval seeds its own part of the planes."""
+    axis, matrix = _on_own_axis(starts, entries)
+    planes = np.array([np.random.default_rng(start).standard_normal(trees * _DEPTH) for start in axis.tolist()])
+    return (matrix @ planes > 0).reshape(len(matrix), trees, _DEPTH) @ (1 << np.arange(_DEPTH)[::-1])
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (key, _), rows in batch.groupby(["signal_key", np.arange(len(batch)) // block_size]):
-                own = pivots.value.get(key)
-                yield rows.assign(cell=0 if own is None else (np.stack(rows["profile"]) @ own.T).argmax(axis=1))
 
-    in_one_cell = profiles.withColumn("cell", F.lit(0))
-    return profiles.mapInPandas(place, in_one_cell.schema) if pivots.value else in_one_cell
+def _on_own_axis(starts: pa.ListArray, entries: pa.ListArray, shared_by: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The intervals that so many of some profiles have, and the profiles as a dense matrix over those."""
+    axis, columns, holders = np.unique(starts.flatten(), return_inverse=True, return_counts=True)
+    rows, is_used = np.repeat(np.arange(len(starts)), starts.value_lengths()), holders >= shared_by
+    matrix, used = np.zeros((len(starts), is_used.sum())), is_used[columns]
+    matrix[rows[used], np.cumsum(is_used)[columns[used]] - 1] = entries.flatten().to_numpy()[used]
+    return axis[is_used], matrix
 
 
-def _pack(profiles: DataFrame, block_size: int) -> DataFrame:
-    """Gather the profiles of each cell into as many ``blocks`` as keep each at about ``block_size`` or less."""
-    sizes = profiles.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return (
-        profiles.join(sizes, list(_CELL))
-        .groupBy(*_CELL, "blocks", F.pmod(F.hash("device_id"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("device_id", "profile")).alias("members"))
-        .withColumns({"ids": F.col("members.device_id"), "profiles": F.col("members.profile")})
-        .drop("members")
-    )
+def _neighbourhoods(matches: DataFrame) -> DataFrame:
+    """For each series as ``group``, those that it matches or that match it, the closest first."""
+    own, other = F.col("device_id"), F.col("similar_device_id")
+    ends = [F.struct(one.alias("group"), two.alias("device_id")) for one, two in ((own, other), (other, own))]
+    members = matches.select("signal_name", "similarity", F.inline(F.array(*ends)))
+    return members.groupBy(*SERIES, "group").agg(F.round(-F.max("similarity"), 6).alias("position"))
 
 
-def _search_own_block(blocks: DataFrame, pivots: Broadcast, count: int, slack: float) -> DataFrame:
-    """Each series' best matches in its own block, and as ``visits`` the cells that could hold clearly better ones."""
+def _in_leaves(members: DataFrame, keys: Sequence[str], leaf_size: int) -> DataFrame:
+    """Add ``leaf``: cut each group, in the order of ``position``, into the fewest equal parts within the size."""
+    members = materialize(members.withColumn("tie", F.xxhash64("group", "device_id"))).withColumn("one", F.lit(1))
+    in_order = SplitWindow.plan(members, keys, ["position", "tie"])
+    ranked = in_order.add(members, ahead=before(F.sum, "one"), size=overall(F.sum, "one"))
+    leaf = F.floor(or_zero("ahead") * F.ceil(F.col("size") / leaf_size) / F.col("size"))
+    return ranked.select(*SERIES, "group", leaf.alias("leaf"))
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _each_row(batches):
-            matches = _best_matches(block.signal_name, block.ids, block.profiles, block.ids, block.profiles, count)
-            to_beat = np.array([min(found) + slack if len(found) == count else -np.inf for found in matches.similarity])
-            bounds = _similarity_bounds(np.stack(block.profiles), pivots.value.get(block.signal_key), block.cell)
-            worth_a_visit = bounds > to_beat[:, None]
-            worth_a_visit[:, block.cell] &= block.blocks > 1
-            visits = [np.flatnonzero(cells).tolist() for cells in worth_a_visit]
-            yield matches.assign(signal_key=block.signal_key, profile=list(block.profiles), visits=visits)
 
-    schema = f"{_MATCHES}, signal_key bigint, profile array<double>, visits array<int>"
-    return blocks.repartition(shuffle_partitions(blocks.sparkSession), *_CELL, "block").mapInPandas(search, schema)
+def _compare(members: DataFrame, profiles: DataFrame, leaf_size: int, count: int) -> DataFrame:
+    """For each member of each leaf, its best ``count`` matches there that are above its ``to_beat``."""
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_best_in_leaf(signal, leaf.values, count) for signal, leaf in zip(*batch.columns)]
+            yield pa.concat_batches(found)
 
-def _search_visited_cells(blocks: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
-    """The best matches of each block of visitors in every block of the cell that it visits."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pair in _each_row(batches):
-            yield _best_matches(pair.signal_name, pair.seeker_ids, pair.seekers, pair.ids, pair.profiles, count)
-
-    renamed = {"block": "seeker_block", "ids": "seeker_ids", "profiles": "seekers"}
+    keys = ["signal_name", "group"]
     return (
-        blocks.join(visitors.drop("blocks").withColumnsRenamed(renamed), list(_CELL))
-        .repartition(shuffle_partitions(blocks.sparkSession), *_CELL, "block", "seeker_block")
-        .mapInPandas(search, _MATCHES)
+        _in_leaves(members, keys, leaf_size)
+        .join(profiles, list(SERIES))
+        .repartition(shuffle_partitions(profiles.sparkSession), *keys, "leaf")
+        .groupBy(*keys, "leaf")
+        .agg(F.collect_list(F.struct("device_id", "starts", "profile", "to_beat")).alias("members"))
+        .select("signal_name", "members")
+        .mapInArrow(search, _MATCHES)
     )
 
 
-def _each_row(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from batch.itertuples()
-
-
-def _best_matches(
-    signal_name: str, seeker_ids: np.ndarray, seekers: np.ndarray, ids: np.ndarray, profiles: np.ndarray, count: int
-) -> pd.DataFrame:
-    """For each seeker, the ids and similarities of its best ``count`` matches in a block, itself excluded."""
-    similarity = np.stack(seekers) @ np.stack(profiles).T
-    itself = pd.Index(ids).get_indexer(seeker_ids)
-    similarity[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -np.inf
-    best = np.argpartition(-similarity, min(count, len(ids)) - 1, axis=1)[:, :count]
-    best = [columns[columns != own] for columns, own in zip(best, itself)]
-    return pd.DataFrame(
-        {
-            "signal_name": signal_name,
-            "device_id": seeker_ids,
-            "similar_device_id": [ids[columns].tolist() for columns in best],
-            "similarity": [row[columns].tolist() for row, columns in zip(similarity, best)],
-        }
-    )
-
+def _best_in_leaf(signal_name: pa.Scalar, members: pa.StructArray, count: int) -> pa.RecordBatch:
+    ids, starts, entries, to_beat = members.sort(by="device_id").flatten()
+    _, matrix = _on_own_axis(starts, entries, shared_by=2)
+    similarity = matrix @ matrix.T
+    np.fill_diagonal(similarity, -np.inf)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    rows, ranks = np.nonzero(np.take_along_axis(similarity, best, axis=1) > to_beat.to_numpy()[:, None])
+    columns = [pa.repeat(signal_name, len(rows)), ids.take(rows), ids.take(best[rows, ranks])]
+    names = ["signal_name", "device_id", "similar_device_id", "similarity"]
+    return pa.record_batch([*columns, pa.array(similarity[rows, best[rows, ranks]])], names)
 
-def _similarity_bounds(profiles: np.ndarray, pivots: np.ndarray | None, home: int) -> np.ndarray:
-    """For profiles of the cell ``home``: the greatest similarity that a member of each cell could have.
 
-    Such a member lies beyond the plane halfway between the two pivots, and unit vectors at a distance d have
-    the similarity 1 - d*d/2.
-    """
-    if pivots is None:
-        return np.ones((len(profiles), 1))
-    normals = pivots[home] - pivots
-    distances = profiles @ normals.T / np.maximum(np.linalg.norm(normals, axis=1), 1e-6)
-    return 1 - np.maximum(distances, 0) ** 2 / 2
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy(*SERIES).orderBy(F.desc("similarity"), "similar_device_id")
+    return materialize(
+        matches.repartition(*SERIES)
+        .groupBy(*SERIES, "similar_device_id")
+        .agg(F.max("similarity").alias("similarity"))
+        .select(*SERIES, F.row_number().over(best_first).alias("similar_rank"), "similar_device_id", "similarity")
+        .where(F.col("similar_rank") <= count)
+    )

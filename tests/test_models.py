@@ -4,11 +4,21 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meterline import schemas
-from meterline.models import anomalies, faulty_meters, forecast, gap_values, reconstruction, similarity, smoothing
+from meterline.models import (
+    anomalies,
+    faulty_meters,
+    forecast,
+    gap_values,
+    reconstruction,
+    shapes,
+    similarity,
+    smoothing,
+)
 from meterline.queries import models
 from meterline.queries import shared_sql as sql
 from meterline.schemas import SERIES
@@ -100,17 +110,32 @@ def test_similar_series_equal_a_comparison_of_all_pairs(spark, request, tables):
     assert {row[:2] for row in found} <= set(profiles)
 
 
-def test_the_search_by_cells_misses_no_clearly_better_match(spark):
-    points = np.random.default_rng(0).normal(size=(900, 6))
+def test_the_search_by_trees_finds_nearly_the_best_matches_among_many_leaves(spark):
+    chance = np.random.default_rng(0)
+    points = chance.normal(size=(4, 24)).repeat(500, axis=0) + chance.normal(0, 0.5, (2_000, 24))
     points[:300] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    rows = [(f"{number:03}", "signal", point.tolist()) for number, point in enumerate(points)]
-    profiles = spark.createDataFrame(rows, "device_id string, signal_name string, profile array<double>")
-    found = rows_of(similarity.nearest_profiles(profiles, count=5, slack=0.015, block_size=32))
+    columns = {"device_id": [f"{number:04}" for number in range(2_000)], "profile": points.tolist()}
+    profiles = spark.createDataFrame(pa.table(columns)).selectExpr("*", "'s' signal_name", "sequence(0L, 23) starts")
+    found = rows_of(similarity.nearest_profiles(profiles, count=5, leaf_size=32))
     true = points @ points.T
     np.fill_diagonal(true, -np.inf)
     assert [row[4] for row in found] == pytest.approx([true[int(row[0]), int(row[3])] for row in found])
-    assert (np.reshape([row[4] for row in found], (900, 5)) >= -np.sort(-true)[:, :5] - 0.015 - 1e-9).all()
+    assert (np.reshape([row[4] for row in found], (2_000, 5)) >= -np.sort(-true)[:, :5] - 0.02).mean() >= 0.95
+
+
+def test_a_wild_clock_does_not_enlarge_other_profiles(spark):
+    steady = [reading(900 * quarter, quarter % 3, "steady") for quarter in range(12)]
+    wild = [reading(10**6 * step, step % 2, "wild") for step in range(1, 3_001)]
+    profiles = shapes.quarter_hour_profiles(frame(spark, steady + wild))
+    assert rows_of(profiles.select("device_id", F.size("profile").alias("size"))) == [("steady", 12), ("wild", 3_000)]
+
+
+def test_clustering_that_does_not_settle_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "ATTEMPTS", 1)
+    noise = ["string(id div 6) device_id", "'s' signal_name", "id % 6 interval_start", "double(hash(id)) level"]
+    with pytest.raises(shapes.ClusteringError):
+        shapes.assign_clusters(shapes.load_profiles(spark.range(6_000).selectExpr(noise)), max_iterations=1)
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
