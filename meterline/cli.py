@@ -7,11 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.times import CADENCE
-from meterline.plans import loading, maintenance, stages
-from meterline.plans.refresh import CheckedStore
+from meterline.plans import loading, maintenance, replay, settlement, stages
+from meterline.plans.ledger import EnergyLedger
+from meterline.plans.publishing import Publication
+from meterline.plans.recheck import RuleCheckedStore
+from meterline.plans.refresh import CheckedStore, read_refreshed
+from meterline.plans.retention import TieredStore
 from meterline.queries.catalog import QUERIES
 from meterline.session import build_session
 from meterline.sources import csv_export
+from meterline.sources.raw import RawTable
 from meterline.sources.table import Table, read_stored
 from meterline.sources.topic import broker_records, file_records
 from meterline.streaming import monitors, readings
@@ -29,6 +34,20 @@ STREAMS = {
     "topic-throughput": monitors.start_topic_throughput,
 }
 
+# The jobs whose tables hold each load's changes, and the functions that read them with the changes combined.
+READERS = {
+    "minute-totals": readings.read_minute_totals,
+    "net-export": readings.read_net_export,
+    "online-sessions": monitors.read_online_sessions,
+    "silence-alerts": monitors.read_silence_alerts,
+    "topic-throughput": monitors.read_topic_throughput,
+    "stream-failures": monitors.read_failure_alerts,
+    "refresh": read_refreshed,
+    "upsert": lambda spark, path: maintenance.ReadingStore(spark, path).read(),
+    "recheck": lambda spark, path: RuleCheckedStore(spark, path).checked(),
+    "restate": lambda spark, path: EnergyLedger(spark, path).balances(),
+}
+
 LOADERS = {"json": loading.load_json_folder, "csv": loading.load_csv_folder}
 
 
@@ -67,14 +86,9 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact_raw_table(spark, args.raw)
 
 
-def merge_files(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that a stream or an incremental job has appended to its table."""
-    maintenance.merge_small_files(spark, args.table)
-
-
 def list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of a table whose rows have been replaced, for a retention job to remove."""
-    for folder in Table(spark, args.table).unused_folders():
+    for folder in (*Table(spark, args.table).unused_folders(), *RawTable(spark, args.table).unused_folders()):
         print(folder)
 
 
@@ -104,6 +118,44 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.backfill(store, read_stored(spark, args.uploads))
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean and check flat readings, publish the sound hours of each series and hold back the others."""
+    Publication(spark, args.base).publish(read_stored(spark, args.readings), read_stored(spark, args.rules))
+
+
+def recheck(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a history of readings checked against the given rules, and list the verdicts that they change."""
+    store, rules = RuleCheckedStore(spark, args.base), read_stored(spark, args.rules)
+    store.check(read_stored(spark, args.history), rules)
+    store.apply_rules(rules)
+
+
+def restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to a ledger how a load of records changes the quarter-hour energy of a history of readings."""
+    ledger = EnergyLedger(spark, args.base)
+    ledger.open(read_stored(spark, args.history))
+    ledger.apply(read_stored(spark, args.records))
+
+
+def retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the readings of a store that are older than a cutoff by quarter-hour summaries."""
+    store = TieredStore(spark, args.store, args.summaries)
+    if args.add:
+        store.add(read_stored(spark, args.add), args.load)
+    store.retire(args.cutoff)
+
+
+def settle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate and merge the topic, the store and uploaded read-outs into quarter-hour energy."""
+    tables = (read_stored(spark, path) for path in (args.records, args.readings, args.uploads, args.rules))
+    settlement.settle_energy(*tables, args.base)
+
+
+def replay_readings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write flat readings as a folder of records that the ingest can follow."""
+    replay.replay(read_stored(spark, args.readings), args.output, partitions=args.partitions)
+
+
 def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split raw records into complete readings and a quarantine."""
     loading.quarantine(read_stored(spark, args.raw), args.accepted, args.quarantine)
@@ -111,7 +163,7 @@ def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def store_by_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store flat readings with real timestamps, replacing only their own days."""
-    loading.store_by_day(read_stored(spark, args.readings), args.table)
+    loading.store_by_day(read_stored(spark, args.readings), args.table, args.load)
 
 
 def load_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,7 +203,7 @@ def stream_clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the schema and the first rows of a stored table."""
-    _preview(read_stored(spark, args.table))
+    _preview(READERS.get(args.of, read_stored)(spark, args.table))
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -215,21 +267,29 @@ def _parser() -> argparse.ArgumentParser:
     add(check, "readings checked", rules)
     add(archive, "archive checkpoint", topic, trigger)
     add(compact, "raw")
-    add(merge_files, "table")
     add(list_unused, "table")
     add(process_new, "raw flat")
     add(refresh, "base history records rules")
     add(upsert, "store history records")
     add(backfill, "store history uploads")
     add(quarantine, "raw accepted quarantine")
-    add(store_by_day, "readings table")
+    add(store_by_day, "readings table").add_argument("--load", help="name under which rows without a time are filed")
+    add(publish, "readings rules base")
+    add(recheck, "base history rules")
+    add(restate, "base history records")
+    add(settle, "records readings uploads rules base")
+    add(replay_readings, "readings output").add_argument("--partitions", type=int, default=replay.PARTITIONS)
+    retiring = add(retire, "store summaries")
+    retiring.add_argument("--cutoff", type=int, required=True, help="in epoch seconds")
+    retiring.add_argument("--add", metavar="FOLDER", help="flat readings to add to the store first")
+    retiring.add_argument("--load", type=int, help="their number, so that a repeated run does not add them twice")
     add(load_files, "files readings rejected").add_argument("format", choices=LOADERS)
     add(export_csv, "readings output")
     add(stream, "table checkpoint", topic, trigger).add_argument("job", choices=STREAMS)
     add(stream_check, "rules passed failed checkpoint", topic, trigger)
     add(stream_failures, "rules table checkpoint", topic, trigger)
     add(stream_clean, "base", topic, trigger)
-    add(show, "table")
+    add(show, "table").add_argument("--of", choices=READERS, help="the job that keeps it, to combine its changes")
 
     names = "\n".join(f"  {name:28}{inspect.getdoc(function).splitlines()[0]}" for name, function in QUERIES.items())
     named = add(query, "data", epilog=f"queries:\n{names}", formatter_class=argparse.RawDescriptionHelpFormatter)

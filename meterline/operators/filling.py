@@ -7,11 +7,12 @@ from meterline.functions.numbers import interpolate, midpoint, whole_quotient
 from meterline.functions.times import CADENCE, MICROS, to_micros
 from meterline.operators.checks import with_in_range
 from meterline.operators.folds import following, previous
-from meterline.operators.joins import fits_broadcast, look_up
+from meterline.operators.joins import look_up
 from meterline.operators.readings import slot_grid, slot_means, slot_steps, slot_window, usable
 from meterline.operators.rows import repeat
 from meterline.operators.windows import SplitWindow
 from meterline.schemas import SERIES
+from meterline.sources.scratch import materialize
 
 DEFAULT_STRATEGY = "midpoint"
 
@@ -71,17 +72,23 @@ def named_strategy() -> Column:
 
 def fill_by_strategy(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every slot of each series' span, with empty ones filled by the strategy that its rules name."""
+    return fill_slots(slot_steps(readings).drop("readings"), rules)
+
+
+def fill_slots(slots: DataFrame, rules: DataFrame, *kept: str) -> DataFrame:
+    """``fill_by_strategy`` for occupied slots ``with_steps``, whose ``kept`` columns carry over to their holes."""
     named = rules.select(*SERIES, named_strategy().alias("strategy")).dropna()
     precedence = F.array_position(F.lit(list(STRATEGY_PRECEDENCE)), F.col("strategy"))
     chosen = named.groupBy(*SERIES).agg(F.min_by("strategy", precedence).alias("strategy"))
-    grid = look_up(slot_grid(slot_steps(readings).drop("readings")), chosen, SERIES, broadcast=fits_broadcast(named))
+    # Slots are bounded per series and already partitioned by it, so this join needs neither salt nor a shuffle of them.
+    grid = slot_grid(slots.join(chosen, list(SERIES), "left"))
 
     step = F.col("step")
     value = F.when(step == 0, F.col("value"))
     for name, estimate in _estimates(F.col("value"), F.col("next_value"), step / F.col("steps")).items():
         value = value.when(F.col("strategy") == name, estimate)
     return grid.fillna({"strategy": DEFAULT_STRATEGY}).select(
-        *SERIES, "slot", "strategy", value.alias("value"), (step > 0).alias("is_filled")
+        *SERIES, "slot", "strategy", value.alias("value"), (step > 0).alias("is_filled"), *kept
     )
 
 
@@ -111,16 +118,20 @@ def compare_strategies(readings: DataFrame) -> DataFrame:
 def repair_out_of_range(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Each reading that breaks its series' rules, with the midpoint of the nearest good instants as its repair.
 
-    Good readings are averaged per instant; only the instants with a bad reading are joined back.
+    Readings are judged once. Good ones are averaged per instant, and only the instants with a bad one are joined
+    back. Equal bad readings are counted before that join, and the many of a stuck clock are spread over tasks.
     """
-    by_time = SplitWindow.plan(readings, SERIES, ["t"], usable)
     is_good = F.col("in_range")
     judged = with_in_range(usable(readings), rules).where(is_good.isNotNull())
-    instants = by_time.group_by_position(judged.select(*SERIES, "t", "value", is_good)).agg(
+    bad_text = F.when(~is_good, F.col("t_measurement")).alias("t_measurement")
+    judged = materialize(judged.select(*SERIES, "t", "value", is_good, bad_text))
+    by_time = SplitWindow.plan(judged, SERIES, ["t"])
+    instants = by_time.group_by_position(judged.drop("t_measurement")).agg(
         F.avg(F.when(is_good, F.col("value"))).alias("good"), F.bool_and(is_good).alias("all_good")
     )
     around = by_time.add(instants, good_before=previous("good"), good_after=following("good"))
-    repairs = judged.where(~is_good).join(around.where(~F.col("all_good")), [*SERIES, "t"])
+    bad = by_time.count_copies(judged.where(~is_good))
+    repairs = by_time.restore_copies(look_up(bad, around.where(~F.col("all_good")), [*SERIES, "t"]))
     return repairs.select(
         *SERIES,
         "t_measurement",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import or_zero
 from meterline.operators.rows import repeat_in_place, stable_hash
 from meterline.session import BROADCAST_BYTES, MIN_PIECE_ROWS, setting, shuffle_partitions
 
@@ -19,6 +20,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def newest_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows of each key, those with its greatest ``load``. Keys that only load 0 has stay out of the lookup."""
+    redone = rows.where(F.col("load") > 0).groupBy(*keys).agg(F.max("load").alias("_newest"))
+    return join_null_safe(rows, redone, keys, "left").where(F.col("load") == or_zero("_newest")).drop("_newest")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns and tell whether it is small enough to send to every executor."""
     row_bytes = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")

@@ -96,7 +96,7 @@ def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFr
     minutes = {name: F.floor(F.col(name) / MINUTE) for name in ("start", "end")}
     outages = materialize(device_outages(readings, longer_than_seconds).withColumns(minutes))
     least = outages.groupBy(*minutes).agg(F.min("device_id").alias("least"))
-    groups = connected_components(look_up(outages, least, list(minutes), broadcast=False).select("device_id", "least"))
+    groups = connected_components(look_up(outages, least, list(minutes)).select("device_id", "least"))
     devices = (
         outages.groupBy("device_id")
         .agg(F.count("*").alias("outages"))
@@ -104,5 +104,5 @@ def outage_groups(readings: DataFrame, longer_than_seconds: int = 300) -> DataFr
         .withColumn("group_id", F.coalesce("root", "device_id"))
     )
     others = groups.groupBy(F.col("root").alias("group_id")).count()
-    sized = look_up(devices, others, ["group_id"], broadcast=False)
+    sized = look_up(devices, others, ["group_id"])
     return sized.select("device_id", "outages", "group_id", (or_zero("count") + 1).alias("group_size"))

@@ -44,12 +44,17 @@ def slot_means(readings: DataFrame) -> DataFrame:
 
 
 def slot_steps(readings: DataFrame) -> DataFrame:
-    """``slot_means`` with the ``next_value`` of the series and the number of ``steps`` of one slot to it.
+    """The occupied slots of some readings, each with the step to the next."""
+    return with_steps(slot_means(readings))
+
+
+def with_steps(slots: DataFrame) -> DataFrame:
+    """Add to each occupied slot the ``next_value`` of the series and the number of ``steps`` of one slot to it.
 
     A series' last slot has one step and no next value.
     """
     distance = F.lead("slot").over(slot_window()) - F.col("slot")
-    return slot_means(readings).withColumns(
+    return slots.withColumns(
         {
             "next_value": F.lead("value").over(slot_window()),
             "steps": F.coalesce(whole_quotient(distance, CADENCE), F.lit(1)),

@@ -12,6 +12,7 @@ from meterline.operators.joins import fits_broadcast, look_up
 from meterline.operators.readings import usable
 from meterline.schemas import SERIES, TIME_FIELDS
 from meterline.sources.scratch import materialize
+from meterline.sources.uploads import FILE_FORMATS, uploaded_rows
 
 # Epoch milliseconds from the year 2001 on.
 LEAST_EPOCH_MILLIS = 1e12
@@ -85,23 +86,40 @@ def audit_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return figures.fillna(0).withColumn("finding", finding)
 
 
+def single_bands(rules: DataFrame) -> DataFrame:
+    """One band per series: without the rules that have a NaN end, with inverted ones turned round, the lowest."""
+    band = F.struct(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
+    numeric = rules.where(~F.isnan("low") & ~F.isnan("high"))
+    return numeric.groupBy(*SERIES).agg(F.min(band).alias("band")).select(*SERIES, "band.*")
+
+
 def in_named_slots(readings: DataFrame) -> DataFrame:
     """The usable readings that name their series, with their ``slot``: what uploads and the store are matched on."""
     return usable(readings.dropna(subset=SERIES)).withColumn("slot", floor_to("t", CADENCE))
 
 
-def reconcile_uploads(uploaded: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per uploaded file, how its readings compare with the stored ones of the same series and slot.
+def reconcile_uploads(uploads: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per uploaded file, with how its usable ``readings`` compare with the stored ones of the same slot.
 
     A reading is ``new`` in an empty slot, ``confirming`` if its value lies within those stored, and otherwise
-    ``contradicting``. Many of the last kind suggest that the file belongs to another meter.
+    ``contradicting``. Many of the last kind suggest that the file belongs to another meter. ``unusable`` counts
+    the elements and lines without a series, time or finite value. A file is ``rejected`` if it is of an unknown
+    format, or is JSON but no complete list of objects.
     """
     slot = [*SERIES, "slot"]
-    offered = materialize(in_named_slots(uploaded).groupBy("file_id", *slot, "value").count())
+    rows = materialize(uploaded_rows(uploads))
+    offered = in_named_slots(rows.where(~F.col("rejected"))).groupBy("file_id", *slot, "value").count()
     stored = in_named_slots(readings).groupBy(*slot).agg(F.min("value").alias("least"), F.max("value").alias("most"))
     # While uploads are few, Spark moves this filter ahead of the aggregation and the store is not shuffled.
     nearby = stored.join(offered.select(*slot), slot, "left_semi")
     agrees = F.col("value").between(F.col("least"), F.col("most"))
-    kinds = {"new": agrees.isNull(), "confirming": is_true(agrees), "contradicting": is_true(~agrees)}
-    counts = {name: F.sum(F.when(applies, F.col("count")).otherwise(0)) for name, applies in kinds.items()}
-    return offered.join(nearby, slot, "left").groupBy("file_id").agg(F.sum("count").alias("readings"), *named(counts))
+    kinds = {"readings": F.lit(True), "new": agrees.isNull(), "confirming": agrees, "contradicting": ~agrees}
+    counts = {name: F.sum(F.when(applies, F.col("count"))) for name, applies in kinds.items()}
+    compared = offered.join(nearby, slot, "left").groupBy("file_id").agg(*named(counts))
+
+    sizes = rows.groupBy("file_id").agg(F.count("*").alias("rows"), F.bool_or("rejected").alias("has_rejects"))
+    file_format = F.col("file_format")
+    rejected = ~file_format.isin(*FILE_FORMATS) | ((file_format == "json") & is_true(F.col("has_rejects")))
+    unusable = F.when(rejected, 0).otherwise(F.col("rows") - F.col("readings"))
+    files = uploads.select("file_id", "file_format").join(compared, "file_id", "left").join(sizes, "file_id", "left")
+    return files.fillna(0).select("file_id", *kinds, unusable.alias("unusable"), rejected.alias("rejected"))

@@ -1,6 +1,6 @@
 """Jobs that put readings into tables, and what cannot be read into side tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.times import plausible_epoch, to_micros, utc_date
@@ -17,10 +17,11 @@ TYPED_READINGS = (
 )
 
 
-def store_by_day(readings: DataFrame, table_dir: str) -> None:
+def store_by_day(readings: DataFrame, table_dir: str, load: str | None = None) -> None:
     """Store flat readings with real timestamps, one partition per UTC day; other stored days are kept.
 
-    Readings without a time have a partition of their own, which is replaced like a day.
+    Readings without a time are filed under the name of their ``load``, and only a load of the same name replaces
+    them. By default a load is named after the days that it covers, or after its rows if it covers none.
     """
     typed = with_time(readings).select(
         utc_date("t").alias("measured_day"),
@@ -29,14 +30,24 @@ def store_by_day(readings: DataFrame, table_dir: str) -> None:
         *SERIES,
         F.col("value").cast("float"),
     )
-    writer = typed.write.partitionBy("measured_day").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_dir, mode="overwrite")
+    filed_under = F.when(F.col("measured_day").isNull(), f"of-{load or _load_name(typed)}").otherwise("latest")
+    writer = typed.withColumn("load", filed_under).write.partitionBy("measured_day", "load")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table_dir, mode="overwrite")
+
+
+def _load_name(typed: DataFrame) -> str:
+    def digest(*columns: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.xxhash64(*columns).cast("decimal(20)")))
+
+    has_day = F.col("measured_day").isNotNull()
+    days = typed.groupBy("measured_day").agg(digest(*typed.columns, where=~has_day).alias("rows"))
+    return str(days.agg(F.coalesce(digest("measured_day", where=has_day), F.max("rows"))).first()[0])
 
 
 def read_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table of ``store_by_day``. A filter on ``measured_day`` reads only the files of those days."""
     stored = spark.read.schema(TYPED_READINGS).parquet(table_dir)
-    return stored.select("measured_day", *stored.drop("measured_day").columns)
+    return stored.select("measured_day", *stored.drop("measured_day", "load").columns)
 
 
 def quarantine(records: DataFrame, accepted_dir: str, quarantine_dir: str) -> None:

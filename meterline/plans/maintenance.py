@@ -1,29 +1,21 @@
-"""Jobs that bring a stored ``Table`` up to date. Each can stop anywhere and be run again."""
+"""Jobs that bring a stored table up to date. Each can stop anywhere and be run again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.times import HOUR, epoch_seconds, epoch_text, floor_to, parse_epoch
+from meterline.functions.times import MINUTE, epoch_seconds, epoch_text, floor_to, parse_epoch
 from meterline.operators.readings import usable
 from meterline.operators.records import flatten, parse
 from meterline.operators.upkeep import in_named_slots
-from meterline.plans.reconcile import copies_in, require_same_records
+from meterline.plans.reconcile import require_same_records
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.merging import (
-    HOUR_START,
-    accumulate,
-    append_new_records,
-    by_hour,
-    hourly_table,
-    hours_of,
-    with_hour,
-)
+from meterline.sources.hourly import HourlyTable
+from meterline.sources.raw import ARRIVAL_HOUR, RawTable
 from meterline.sources.scratch import materialize
 from meterline.sources.table import Table
 from meterline.sources.topic import BROKER_COLUMNS
 from meterline.sources.uploads import uploaded_readings
 
-ARRIVAL_HOUR = "arrival_hour"
 READING_KEY = (*SERIES, "t_measurement")
 
 
@@ -31,88 +23,78 @@ def compact_raw_table(spark: SparkSession, raw_dir: str) -> None:
     """Replace the raw table's batch files by a few per ``arrival_hour``, with each record once.
 
     ``copies`` keeps the number of deliveries. Hours that are already compact and have no new records stay as
-    they are, and the new files are checked against the old before they take over. Run it between two runs of
-    the ingest.
+    they are, and the new files are checked against the old before they take over. The ingest may keep running.
     """
-    raw = Table(spark, raw_dir, partition_by=ARRIVAL_HOUR)
-    arrival_hour = floor_to(epoch_seconds("msg_timestamp"), HOUR)
-    # The ingest stores its batches without a partition.
-    partitions = {None} | hours_of(raw.read(partitions={None}).withColumn(ARRIVAL_HOUR, arrival_hour), ARRIVAL_HOUR)
-    rows = raw.read(partitions=partitions).withColumn(ARRIVAL_HOUR, arrival_hour)
-    raw.replace(_compacted(rows), partitions=partitions, verify=lambda stored: require_same_records(rows, stored))
+    raw = RawTable(spark, raw_dir)
+    newest, done = raw.last_batch, raw.last_compacted_batch
+    if newest > done:
+        new = raw.read(after_batch=done, up_to=newest)
+        rows = new.unionByName(raw.compact_hours_like(new))
+        raw.add_compacted(_compacted(rows), newest, verify=lambda stored: require_same_records(rows, stored))
+    raw.retire_superseded()
 
 
 def _compacted(rows: DataFrame) -> DataFrame:
     """Each record once, arranged as one file for a quiet hour and as files of the advised size for a busy one."""
     return (
         rows.groupBy(*BROKER_COLUMNS.values(), ARRIVAL_HOUR)
-        .agg(F.sum(copies_in(rows)).alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .hint("rebalance", ARRIVAL_HOUR)
         .sortWithinPartitions(ARRIVAL_HOUR, *RECORD_ID)
     )
 
 
-def merge_small_files(spark: SparkSession, table_dir: str) -> None:
-    """Rewrite into few files the hours of an hourly table that several batches have appended to.
-
-    The rows stay as they are. Run it between two runs of the table's own job.
-    """
-    table = hourly_table(spark, table_dir)
-    if hours := table.fragmented_partitions():
-        table.replace(by_hour(table.read(partitions=hours)), partitions=hours)
-
-
 def process_new_records(spark: SparkSession, raw_dir: str, flat_dir: str) -> None:
     """Parse the raw batches stored since the last run, and add the records that the flat table lacks.
 
-    The flat table's batch number is that of the last raw batch in it, so rows and progress commit together. It
-    is stored by hour of arrival, which a copy shares with its original.
+    The flat table's batch number is that of the last raw batch in it, so rows and progress commit together. Rows
+    keep their ``arrival_minute``, which a copy shares with its original.
     """
-    raw, flat = Table(spark, raw_dir), hourly_table(spark, flat_dir)
+    raw, flat = RawTable(spark, raw_dir), HourlyTable(spark, flat_dir, "arrival_minute")
     newest, done = raw.last_batch, flat.last_batch
     if newest > done:
-        load = with_hour(raw.read(after_batch=done), epoch_seconds("msg_timestamp"))
-        append_new_records(flat, flatten(load, *RECORD_ID, HOUR_START), newest)
+        minute = floor_to(epoch_seconds("msg_timestamp"), MINUTE)
+        load = raw.read(after_batch=done).withColumn("arrival_minute", minute)
+        flat.append_missing(flatten(load, *RECORD_ID, "arrival_minute"), RECORD_ID, newest)
 
 
 class ReadingStore:
     """One value per series and time, which later records correct. ``old_value`` is the value it began with.
 
-    Each row remembers the record that set it, so records can be applied in any order and more than once.
+    A load appends its own readings and nothing else. Each row remembers the record that set it, and the latest
+    wins on reading, so records can be applied in any order and more than once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = hourly_table(spark, path)
+        self.table = HourlyTable(spark, path, "t_measurement", _latest_per_reading)
 
     def load(self, readings: DataFrame) -> None:
         """Begin with flat readings, taking the greatest value of a repeated time. Does nothing a second time."""
         start = (
-            with_hour(usable(readings), "t")
-            .groupBy(*SERIES, F.col("t").alias("t_measurement"), HOUR_START)
+            usable(readings)
+            .groupBy(*SERIES, F.col("t").alias("t_measurement"))
             .agg(F.max("value").alias("value"), F.max("value").alias("old_value"))
             .withColumns({"msg_timestamp": F.lit(None).cast("timestamp"), "msg_offset": F.lit(None).cast("long")})
         )
-        self._table.append(by_hour(start), batch=0)
+        self.table.append(start, batch=0)
 
     def merge(self, records: DataFrame) -> None:
         """Update and insert from records: one wins by its timestamp, then its offset, then its value."""
-        offers = with_hour(usable(parse(records)), "t").select(
-            *READING_KEY, HOUR_START, "value", "msg_timestamp", "msg_offset"
-        )
-        accumulate(self._table, offers.withColumn("old_value", F.lit(None).cast("float")), _latest_per_reading)
+        offers = usable(parse(records)).select(*READING_KEY, "value", "msg_timestamp", "msg_offset")
+        self.table.accumulate(offers.withColumn("old_value", F.lit(None).cast("float")))
 
     def read(self) -> DataFrame:
         """Every reading with its ``outcome``: inserted, updated or unchanged."""
         old = F.col("old_value")
         outcome = F.when(old.isNull(), "inserted").when(old != F.col("value"), "updated").otherwise("unchanged")
-        return self._table.read().select(*READING_KEY, "value", "old_value", outcome.alias("outcome"))
+        return self.table.read().select(*READING_KEY, "value", "old_value", outcome.alias("outcome"))
 
 
 def _latest_per_reading(rows: DataFrame) -> DataFrame:
     # A starting row has no timestamp, and null loses to every record's.
     latest = F.max(F.struct("msg_timestamp", "msg_offset", "value"))
-    winners = rows.groupBy(*READING_KEY, HOUR_START).agg(latest.alias("latest"), F.max("old_value").alias("old_value"))
-    return winners.select(*READING_KEY, HOUR_START, "old_value", "latest.*")
+    winners = rows.groupBy(*READING_KEY).agg(latest.alias("latest"), F.max("old_value").alias("old_value"))
+    return winners.select(*READING_KEY, "old_value", "latest.*")
 
 
 def backfill(store: Table, uploads: DataFrame) -> None:

@@ -13,6 +13,7 @@ from meterline.queries import (
     faults,
     filling,
     models,
+    publishing,
     stages,
     storage,
     streams,
@@ -21,9 +22,12 @@ from meterline.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_JOBS = (stages, storage, publishing, streams)
+_REPORTS = (upkeep, filling, energy, coverage, faults, delivery, estimates, models)
+
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (stages, storage, upkeep, filling, energy, coverage, faults, delivery, streams, estimates, models)
+    for module in (*_JOBS, *_REPORTS)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -8,6 +8,7 @@ from meterline.queries import shared_sql as sql
 from meterline.sources import dataset
 from meterline.sources.scratch import scratch_folder
 from meterline.sources.table import read_stored
+from meterline.sources.topic import BROKER_COLUMNS
 from meterline.streaming.ingest import start_archive, start_ingest
 
 
@@ -23,7 +24,7 @@ def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = _datastore(spark)
     start_ingest(dataset.record_stream(spark, data_dir), store.raw, store.checkpoint, store.log).awaitTermination()
-    return read_stored(spark, store.raw)
+    return read_stored(spark, store.raw).select(*BROKER_COLUMNS.values())
 
 
 INGEST_RECORDS_SQL = """
@@ -158,8 +159,8 @@ FROM timed QUALIFY time_diff > 10
 def trace_cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table with each row's origin, so that estimates can be told from measurements.
 
-    ``origin`` is measured, imputed or generated. ``anchor_micros`` is the row's own time, the start of the gap for
-    a generated row, or -1 without a time.
+    ``origin`` is measured, imputed or generated, and empty for an input or generated row that got no value.
+    ``anchor_micros`` is the row's own time, the start of the gap for a generated row, or -1 without a time.
     """
     return cleaning.clean_with_origin(dataset.readings(spark, data_dir))
 
@@ -167,10 +168,12 @@ def trace_cleaned_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACE_CLEANED_READINGS_SQL = f"""
 WITH {sql.cleaned("meter_readings")}
 SELECT t_measurement, t_report, device_id, signal_name, imputed AS value,
-       if(neighbours.value IS NULL, 'imputed', 'measured') AS origin, coalesce(micros, -1) AS anchor_micros
+       if(imputed IS NULL, 'empty', if(neighbours.value IS NULL, 'imputed', 'measured')) AS origin,
+       coalesce(micros, -1) AS anchor_micros
 FROM neighbours
 UNION ALL
-SELECT label || '.0000000', (label - 10) || '.0000000', device_id, signal_name, value, 'generated', micros
+SELECT label || '.0000000', (label - 10) || '.0000000', device_id, signal_name, value,
+       if(value IS NULL, 'empty', 'generated'), micros
 FROM generated_rows
 """
 

@@ -7,18 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.queries import shared_sql as sql
 from meterline.sources import dataset
-from meterline.sources.merging import HOUR_START
+from meterline.sources.hourly import HOUR_START
 from meterline.sources.scratch import scratch_folder
 from meterline.sources.table import read_stored
 from meterline.streaming import monitors, readings
 from meterline.streaming.cleaning import StreamCleaner
 
 
-def _drained(start: Callable[..., StreamingQuery], records: DataFrame, *inputs: DataFrame) -> DataFrame:
-    """Run a streaming job to the end of its input, and return its table without the partition column."""
+def _drained(start: Callable[..., StreamingQuery], records: DataFrame, *inputs: DataFrame) -> str:
+    """Run a streaming job to the end of its input, and return the folder of its table."""
     folder = scratch_folder(records.sparkSession)
     start(records, *inputs, folder / "table", folder / "checkpoint").awaitTermination()
-    return read_stored(records.sparkSession, folder / "table").drop(HOUR_START)
+    return folder / "table"
 
 
 def stream_check_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_check_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     passed_dir, failed_dir = folder / "passed", folder / "failed"
     records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
     readings.start_checking(records, rules, passed_dir, failed_dir, folder / "checkpoint").awaitTermination()
-    return read_stored(spark, passed_dir).unionByName(read_stored(spark, failed_dir)).drop(HOUR_START)
+    return read_stored(spark, passed_dir).unionByName(read_stored(spark, failed_dir)).drop(HOUR_START, "msg_timestamp")
 
 
 STREAM_CHECK_READINGS_SQL = f"""
@@ -48,7 +48,8 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     Both the broker and the senders repeat themselves, which would inflate every sum. A reading is its series, time
     and value, whatever its offset.
     """
-    return _drained(readings.start_distinct_readings, dataset.stream_to_parse(spark, data_dir))
+    table_dir = _drained(readings.start_distinct_readings, dataset.stream_to_parse(spark, data_dir))
+    return readings.read_distinct_readings(spark, table_dir)
 
 
 STREAM_DISTINCT_READINGS_SQL = f"""
@@ -82,7 +83,8 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     The table for a live view of the fleet. A late or repeated record never replaces a newer reading, while a
     correction of the same time does.
     """
-    return _drained(readings.start_latest_reading, dataset.stream_to_parse(spark, data_dir))
+    table_dir = _drained(readings.start_latest_reading, dataset.stream_to_parse(spark, data_dir))
+    return read_stored(spark, table_dir)
 
 
 STREAM_LATEST_READING_SQL = f"""
@@ -99,7 +101,8 @@ def stream_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Minutes are those of measurement. A minute's figures take readings until five minutes after its end and are
     stable from then on.
     """
-    return _drained(readings.start_minute_totals, dataset.stream_to_parse(spark, data_dir))
+    table_dir = _drained(readings.start_minute_totals, dataset.stream_to_parse(spark, data_dir))
+    return readings.read_minute_totals(spark, table_dir)
 
 
 STREAM_MINUTE_TOTALS_SQL = f"""
@@ -118,8 +121,8 @@ def stream_net_export(spark: SparkSession, data_dir: str) -> DataFrame:
     A slot appears as soon as either signal has a reading, and ``net_export`` follows once both have. Late readings
     still update their slot.
     """
-    slots = _drained(readings.start_net_export, dataset.stream_to_parse(spark, data_dir))
-    return slots.select("device_id", "slot", "import_value", "export_value", "net_export")
+    table_dir = _drained(readings.start_net_export, dataset.stream_to_parse(spark, data_dir))
+    return readings.read_net_export(spark, table_dir)
 
 
 STREAM_NET_EXPORT_SQL = f"""
@@ -137,7 +140,8 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     need ten records.
     """
     records, rules = dataset.stream_to_parse(spark, data_dir), dataset.rules(spark, data_dir)
-    return _drained(monitors.start_failure_alerts, records, rules)
+    table_dir = _drained(monitors.start_failure_alerts, records, rules)
+    return monitors.read_failure_alerts(spark, table_dir)
 
 
 STREAM_FAILURE_ALERTS_SQL = f"""
@@ -154,7 +158,8 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     An alert opens while the meter is still away, with ``heard_again`` null. Time is that of the topic's records, so
     a replay raises the same alerts as the live run.
     """
-    return _drained(monitors.start_silence_alerts, dataset.stream_to_parse(spark, data_dir))
+    table_dir = _drained(monitors.start_silence_alerts, dataset.stream_to_parse(spark, data_dir))
+    return monitors.read_silence_alerts(spark, table_dir)
 
 
 STREAM_SILENCE_ALERTS_SQL = f"""
@@ -173,7 +178,8 @@ def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     They give a meter's availability. A minute or more between two measurements is a break, and a late reading that
     bridges one joins the two sessions.
     """
-    return _drained(monitors.start_online_sessions, dataset.stream_to_parse(spark, data_dir))
+    table_dir = _drained(monitors.start_online_sessions, dataset.stream_to_parse(spark, data_dir))
+    return monitors.read_online_sessions(spark, table_dir)
 
 
 STREAM_ONLINE_SESSIONS_SQL = f"""
@@ -190,7 +196,8 @@ def stream_topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Uneven figures show a poor choice of keys, and missing ones a stalled partition.
     """
-    return _drained(monitors.start_topic_throughput, dataset.record_stream(spark, data_dir))
+    table_dir = _drained(monitors.start_topic_throughput, dataset.record_stream(spark, data_dir))
+    return monitors.read_topic_throughput(spark, table_dir)
 
 
 STREAM_TOPIC_THROUGHPUT_SQL = """

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.operators import upkeep
 from meterline.queries import shared_sql as sql
 from meterline.sources import dataset
-from meterline.sources.uploads import uploaded_readings
 
 
 def rescue_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +72,9 @@ def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per uploaded file, the readings that are new to the store, confirm it or contradict it.
 
     Look at this before a backfill: a file that mostly contradicts the store was probably read from another meter or
-    with a wrong clock.
+    with a wrong clock. Every file has a row, also one that is rejected or holds nothing usable.
     """
-    uploaded = uploaded_readings(dataset.uploads(spark, data_dir))
-    return upkeep.reconcile_uploads(uploaded, dataset.readings(spark, data_dir))
+    return upkeep.reconcile_uploads(dataset.uploads(spark, data_dir), dataset.readings(spark, data_dir))
 
 
 RECONCILE_UPLOADS_SQL = f"""
@@ -84,12 +82,25 @@ WITH stored AS (
     WITH {sql.TIMED}
     SELECT device_id, signal_name, floor(t / 10) AS slot, min(value) AS low, max(value) AS high FROM usable GROUP BY ALL
 ),
-offered AS (
-    WITH {sql.UPLOADED}, {sql.timed("uploaded")}
-    SELECT *, floor(t / 10) AS slot FROM usable WHERE device_id IS NOT NULL AND signal_name IS NOT NULL
+{sql.UPLOADED}, {sql.timed("uploaded")},
+compared AS (
+    SELECT file_id, count(*) AS readings, count(*) FILTER (low IS NULL) AS new,
+           count(*) FILTER (value BETWEEN low AND high) AS confirming,
+           count(*) FILTER (value NOT BETWEEN low AND high) AS contradicting
+    FROM (SELECT *, floor(t / 10) AS slot FROM usable WHERE device_id IS NOT NULL AND signal_name IS NOT NULL)
+    LEFT JOIN stored USING (device_id, signal_name, slot) GROUP BY file_id
+),
+sizes AS (
+    SELECT file_id, count(*) AS entries
+    FROM (SELECT file_id FROM elements UNION ALL SELECT file_id FROM lines WHERE line NOT IN ('', header)) GROUP BY ALL
+),
+files AS (
+    SELECT file_id, file_format = 'csv' OR (file_format = 'json'
+           AND (entries IS NOT NULL OR regexp_full_match(file_text, '\\s*\\[\\s*\\]\\s*'))) AS accepted, entries
+    FROM reading_files LEFT JOIN sizes USING (file_id)
 )
-SELECT file_id, count(*) AS readings, count(*) FILTER (low IS NULL) AS new,
-       count(*) FILTER (value BETWEEN low AND high) AS confirming,
-       count(*) FILTER (value NOT BETWEEN low AND high) AS contradicting
-FROM offered LEFT JOIN stored USING (device_id, signal_name, slot) GROUP BY file_id
+SELECT file_id, coalesce(readings, 0) AS readings, coalesce(new, 0) AS new, coalesce(confirming, 0) AS confirming,
+       coalesce(contradicting, 0) AS contradicting, coalesce(entries, 0) - coalesce(readings, 0) AS unusable,
+       NOT accepted AS rejected
+FROM files LEFT JOIN compared USING (file_id)
 """

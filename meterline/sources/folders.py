@@ -28,6 +28,11 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, or None. The others never reach Python."""
+        matches = self._files.globStatus(self._hadoop_path(self / pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
         try:
@@ -48,9 +53,10 @@ class Folder:
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_bytes(draft, text.encode())
         self.publish(draft, name)
+        self._made.add(name)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished file its final name in one step, and never replace an existing one."""
+        """Give a finished file or folder its final name in one step, and never replace an existing one."""
         if self.has(name) or not self._files.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
@@ -68,7 +74,7 @@ class Folder:
         return path
 
     def discard_if_own(self, name: str) -> None:
-        """Remove a subfolder if this very object made it; leave any other alone."""
+        """Remove a file or subfolder if this very object made it; leave any other alone."""
         if name in self._made:
             self._made.remove(name)
             self._files.delete(self._hadoop_path(self / name), True)

@@ -16,6 +16,7 @@ WRITE_SUCCEEDED = "Data written successfully to Parquet."
 READ_FAILED = "Error processing data"
 WRITE_FAILED = "Failed to write data"
 
+_UNREADABLE_FILE = "[FAILED_READ_FILE"
 _ENTRY = "SELECT current_timestamp() AS log_timestamp, :level AS log_level, :message AS message"
 
 _logger = logging.getLogger(__name__)
@@ -37,11 +38,14 @@ class RunLog:
 
     @contextmanager
     def failures_as(self, kind: str) -> Iterator[None]:
-        """Log any exception of the ``with`` block as an error of this kind, and let it go on."""
+        """Log any exception of the ``with`` block as an error of this kind, and let it go on.
+
+        Spark reads its input only while it writes, so a file that cannot be read is told by the error itself.
+        """
         try:
             yield
         except Exception as cause:
-            self.append("ERROR", f"{kind}: {cause}")
+            self.append("ERROR", f"{READ_FAILED if _UNREADABLE_FILE in str(cause) else kind}: {cause}")
             raise
 
     def read(self) -> DataFrame:

@@ -24,6 +24,9 @@ BROKER_DEFAULTS = {
     "maxRecordsPerPartition": "1000000",
 }
 
+# By default Spark skips files a week older than the newest it has seen, such as those of a restored backlog.
+_NO_FILE_EXPIRES = "3650000d"
+
 
 def broker_records(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Subscribe to a topic. Needs the ``spark-sql-kafka-0-10`` package; ``options`` go to that source."""
@@ -37,8 +40,8 @@ def from_broker(messages: DataFrame) -> DataFrame:
 
 
 def file_records(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of Parquet files of records, oldest file first."""
-    reader = spark.readStream.schema(schemas.RECORDS)
+    """Follow a folder of Parquet files of records, oldest file first. No file is too old to be read."""
+    reader = spark.readStream.schema(schemas.RECORDS).option("maxFileAge", _NO_FILE_EXPIRES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

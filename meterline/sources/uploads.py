@@ -4,14 +4,17 @@ The parsers take rows with a whole file in ``file_text``, from a folder or from
 all other columns. Read-outs are small and many, so the work spreads by file.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import json_values as J
 from meterline.functions.columns import is_true
+from meterline.functions.numbers import parse_number
 from meterline.operators.rows import with_costly_column
 from meterline.schemas import PAYLOAD_TYPES, READING_FIELDS
+from meterline.sources.folders import Folder
+
+FILE_FORMATS = ("json", "csv")
 
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in (*READING_FIELDS, "_malformed"))
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_malformed"}
@@ -24,11 +27,20 @@ def read_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
 
 
 def empty_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """``file_id`` and ``file_name`` of the files of no bytes, which Spark lists but leaves out of every scan."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*.{file_format}")
-    paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    listed = paths.select(F.substring_index("path", "/", -1).alias("file_name"))
-    return _with_file_id(listed.join(files.select("_metadata.file_name"), "file_name", "left_anti"))
+    """``file_id`` and ``file_name`` of the files of no bytes, which every DataFrame scan leaves out.
+
+    Hadoop's input splits do hold them, so tasks take the names from those, without opening any file.
+    """
+    pattern = f"*.{file_format}"
+    scanned = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern).select("_metadata.file_name")
+    if Folder(spark, folder).last_name(pattern) is None:
+        return _with_file_id(scanned)
+    paths = spark._jsc.binaryFiles(Folder(spark, folder) / pattern).keys().rdd()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    names = listed.select(F.substring_index("value", "/", -1).alias("file_name"))
+    decoded = scanned.select(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"))
+    return _with_file_id(names.join(decoded, "file_name", "left_anti"))
 
 
 def _with_file_id(files: DataFrame) -> DataFrame:
@@ -72,21 +84,29 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         .where((F.col("line") != "") & (F.col("line") != F.col("_header")))
     )
     cells = F.col("_cells")
+    fields = [
+        (F.nullif(cells[name], F.lit("")) if kind == "string" else parse_number(cells[name], kind)).alias(name)
+        for name, kind in PAYLOAD_TYPES.items()
+    ]
     return with_costly_column(lines, "_cells", F.from_csv("line", _CSV_SCHEMA, _CSV_OPTIONS)).select(
         *kept,
         (F.col("_index") + 1).alias("line_no"),
         "line",
-        *[F.nullif(cells[name], F.lit("")).try_cast(kind).alias(name) for name, kind in PAYLOAD_TYPES.items()],
+        *fields,
         cells["_malformed"].isNotNull().alias("rejected"),
     )
 
 
-def uploaded_readings(uploads: DataFrame) -> DataFrame:
-    """All readable readings in a table of uploads of both formats, with ``file_id`` and ``received_at``."""
+def uploaded_rows(uploads: DataFrame) -> DataFrame:
+    """The readings in a table of uploads of both formats, and a ``rejected`` row for each bad JSON file or CSV line."""
+    columns = ["file_id", "received_at", *READING_FIELDS, "rejected"]
     json_rows, csv_rows = (
-        parser(uploads.where(F.col("file_format") == file_format))
-        .where(~F.col("rejected"))
-        .select("file_id", "received_at", *READING_FIELDS)
-        for file_format, parser in (("json", parse_json_files), ("csv", parse_csv_files))
+        parser(uploads.where(F.col("file_format") == name)).select(columns)
+        for name, parser in zip(FILE_FORMATS, (parse_json_files, parse_csv_files))
     )
     return json_rows.unionByName(csv_rows)
+
+
+def uploaded_readings(uploads: DataFrame) -> DataFrame:
+    """All readable readings in a table of uploads, with ``file_id`` and ``received_at``."""
+    return uploaded_rows(uploads).where(~F.col("rejected")).drop("rejected")

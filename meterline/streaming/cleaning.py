@@ -1,15 +1,21 @@
 """The cleaner in near real time.
 
-Batches must come in order of ``msg_timestamp``, whose greatest value so far is the clock. A reading may arrive
-up to ``lateness_seconds`` after its time, so everything that far behind the clock is *settled*.
+First deliveries must come in order of ``msg_timestamp``, whose greatest value so far is the clock; copies may
+come at any time and are dropped. A reading may arrive up to ``lateness_seconds`` after its time, so everything
+that far behind the clock is *settled*.
 
 * A measured row can never change and is appended at once.
-* The rows of a gap are appended when the reading at its end is settled.
-* The state holds the unsettled readings and each series' last settled one.
-* At the end of a run, ``finish`` fills the gaps among those too. These rows are stored apart, as the *tail*,
+* The rows of a gap are appended when the reading at its end is settled. A batch reads back only the measured
+  rows of the seconds that it settles.
+* The state holds each series' last settled reading, and the time up to which readings are settled.
+* At the end of a run, ``finish`` fills the remaining gaps too. These rows are stored apart, as the *tail*,
   because the input of a later run may still fall into such a gap.
+
+If first deliveries break their order, a timely reading is still stored, but rows that were final stay as they are.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,19 +26,22 @@ from meterline.functions.times import epoch_seconds, is_plausible, parse_epoch,
 from meterline.operators.cleaning import estimated_rows
 from meterline.operators.records import parse, with_text_times
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.merging import HOUR_START, by_hour, hourly_table, with_hour
+from meterline.sources.hourly import HourlyTable
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
-from meterline.streaming.runner import start_batches
+from meterline.streaming.deliveries import start_first_deliveries
+
+# Keeps readings of the same microsecond on one side of the line between settled and open.
+_MARGIN_SECONDS = 2
 
 
 class StreamCleaner:
     """Keeps the tables ``cleaned``, ``tail`` and ``set_aside``, its state and its checkpoint in one folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str, lateness_seconds: int = 300):
-        self.cleaned = hourly_table(spark, f"{base_dir}/cleaned")
+        self.cleaned = HourlyTable(spark, f"{base_dir}/cleaned", "t")
         self.tail = Table(spark, f"{base_dir}/tail")
-        self.set_aside = hourly_table(spark, f"{base_dir}/set_aside")
+        self.set_aside = HourlyTable(spark, f"{base_dir}/set_aside", epoch_seconds("msg_timestamp"))
         self._state = Table(spark, f"{base_dir}/state")
         self._checkpoint_dir = f"{base_dir}/checkpoint"
         self._lateness = lateness_seconds
@@ -40,60 +49,53 @@ class StreamCleaner:
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start cleaning a stream of records, or resume from the checkpoint."""
         parsed = parse(records).select(*RECORD_ID, "msg_timestamp", *READING_FIELDS)
-        return start_batches(parsed, self._store, self._state, self._checkpoint_dir, every)
+        return start_first_deliveries(parsed, self._store, self._state, self._checkpoint_dir, every)
 
     def finish(self) -> None:
         """Store the rows of the gaps that are not yet settled. Call it when the stream has stopped."""
         batch = self._state.last_batch
         if batch > self.tail.last_batch:
-            self.tail.replace(_gap_rows(self._state.read().where(F.col("reason").isNull())), batch)
+            self.tail.replace(_gap_rows(self._stored_readings(self._settled_until(), math.inf)), batch)
 
     def read(self) -> DataFrame:
         """The cleaned rows, with the tail unless the stream has moved on since it was stored."""
-        rows = self.cleaned.read().drop(HOUR_START)
+        rows = self.cleaned.read().select(*READING_FIELDS)
         return rows.unionByName(self.tail.read()) if self.tail.last_batch == self.cleaned.last_batch else rows
 
     def _store(self, parsed: DataFrame, batch: int) -> None:
-        with cached(self._with_state(parsed)) as known:
-            clock = _clock(known)
-            is_accepted, is_settled = F.col("reason").isNull(), self._is_settled(clock)
-            new, known = known.where("is_new").drop("is_new"), known.drop("is_new")
-            settled = known.where(is_accepted & is_settled)
-
-            refused = with_hour(new.where(~is_accepted), epoch_seconds("msg_timestamp"))
-            self.set_aside.append(by_hour(refused), batch)
-            final = new.where(is_accepted).select(*READING_FIELDS).unionByName(_gap_rows(settled))
-            self.cleaned.append(by_hour(with_hour(final, parse_epoch("t_measurement"))), batch)
-
-            # A copy has its original's timestamp, so only records at the clock can still be delivered again.
-            is_open = (is_accepted & ~is_settled) | (epoch_seconds("msg_timestamp") == F.lit(clock))
-            self._state.replace(known.where(is_open).unionByName(_last_per_series(settled)), batch)
-
-    def _with_state(self, parsed: DataFrame) -> DataFrame:
-        """The rows of the state, and marked ``is_new`` the batch's other records, each with its ``reason``."""
-        held = self._state.read() if self._state.exists() else None
-        reason = self._reason(earlier_clock=None if held is None else _clock(held))
-        arrived = with_text_times(parsed.distinct().withColumns({"reason": reason, "is_new": F.lit(True)}))
-        if held is None:
-            return arrived
-        return arrived.join(held, list(RECORD_ID), "left_anti").unionByName(held.withColumn("is_new", F.lit(False)))
-
-    def _reason(self, earlier_clock: float | None) -> Column:
-        """Why a record is set aside; ``out_of_order`` arises only if the batches break their order."""
+        with cached(with_text_times(parsed.withColumn("reason", self._reason()))) as new:
+            self.set_aside.append(new.dropna(subset="reason"), batch)
+            accepted = new.where(F.col("reason").isNull()).select(*READING_FIELDS)
+
+            start, clock = self._settled_until(), new.agg(F.ceil(epoch_seconds(F.max("msg_timestamp")))).first()[0]
+            end = start if clock is None else max(start, clock - self._lateness - _MARGIN_SECONDS)
+            settled = accepted.where(parse_epoch("t_measurement") < end)
+            if self._state.exists():
+                settled = settled.where(parse_epoch("t_measurement") >= start).union(self._stored_readings(start, end))
+            with cached(settled):
+                final = _marked(accepted, measured=True).union(_marked(_gap_rows(settled), measured=False))
+                self.cleaned.append(final, batch)
+                line = new.sparkSession.range(1).select(F.lit(end).cast("long").alias("settled_until"))
+                self._state.replace(_last_per_series(settled).unionByName(line, allowMissingColumns=True), batch)
+
+    def _settled_until(self) -> int:
+        return self._state.read().agg(F.max("settled_until")).first()[0] if self._state.exists() else 0
+
+    def _stored_readings(self, start: int, end: float) -> DataFrame:
+        """Each series' last settled reading, and the measured rows of a stretch that begins where those end."""
+        last = self._state.read().where(F.col("settled_until").isNull())
+        measured = self.cleaned.between(start, end).where("measured").withColumn("value", F.col("value").cast("float"))
+        return last.select(*READING_FIELDS).union(measured.select(*READING_FIELDS))
+
+    def _reason(self) -> Column:
+        """Why a record is set aside, or null."""
         measured = F.col("t_measurement")
-        return (
-            F.when(~is_true(is_plausible(measured) & is_finite("value")), "unusable")
-            .when(epoch_seconds("msg_timestamp") - measured > self._lateness, "late")
-            .when(F.lit(earlier_clock) - measured > self._lateness, "out_of_order")
-        )
-
-    def _is_settled(self, clock: float | None) -> Column:
-        # The margin of a second keeps readings of the same microsecond on one side of the line.
-        return F.floor(parse_epoch("t_measurement")) + 1 < F.lit(clock) - self._lateness - 1
+        unusable = F.when(~is_true(is_plausible(measured) & is_finite("value")), "unusable")
+        return unusable.when(epoch_seconds("msg_timestamp") - measured > self._lateness, "late")
 
 
-def _clock(rows: DataFrame) -> float | None:
-    return rows.agg(epoch_seconds(F.max("msg_timestamp"))).first()[0]
+def _marked(readings: DataFrame, measured: bool) -> DataFrame:
+    return readings.withColumns({"t": parse_epoch("t_measurement"), "measured": F.lit(measured)})
 
 
 def _gap_rows(readings: DataFrame) -> DataFrame:

@@ -2,59 +2,62 @@
 
 ``dropDuplicates`` would either hold every id in the executors' state for good or lose late records to a
 watermark. Here the ids are a table beside the checkpoint, with one bit per offset. A copy has its original's
-``msg_timestamp``, so a batch is only compared with the ids of its own hours.
+``msg_timestamp``, so a batch is only compared with the ids of its own minutes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.columns import or_zero
 from meterline.functions.numbers import single_bit
-from meterline.functions.times import epoch_seconds
+from meterline.functions.times import MINUTE, epoch_seconds, floor_to
 from meterline.schemas import TOPIC_PARTITION
-from meterline.sources.merging import HOUR_START, accumulate, hourly_table, hours_of, with_hour
+from meterline.sources.hourly import HourlyTable
 from meterline.sources.scratch import cached
-from meterline.sources.table import Table
-from meterline.streaming.runner import BatchWriter, require_same_checkpoint, start_batches
+from meterline.streaming.runner import BatchTable, BatchWriter, start_batches
 
 # A block is the 2**6 consecutive offsets whose bits share one bigint.
 _BLOCK_BITS = 6
-_BLOCK = [*TOPIC_PARTITION, "offset_block", HOUR_START]
+_BLOCK = [*TOPIC_PARTITION, "offset_block", "arrival_minute"]
 
 
 def start_first_deliveries(
-    records: DataFrame, store: BatchWriter, last_written: Table, checkpoint_dir: str, every: str | None = None
+    records: DataFrame,
+    store: BatchWriter,
+    last_written: BatchTable,
+    checkpoint_dir: str,
+    every: str | None = None,
+    outputs: Sequence[BatchTable] = (),
 ) -> StreamingQuery:
     """``start_batches`` without the copies. ``records`` needs their ids and ``msg_timestamp``."""
-    spark = records.sparkSession
-    if last_written.exists():
-        require_same_checkpoint(spark, checkpoint_dir, last_written.path)
-    seen = hourly_table(spark, f"{checkpoint_dir}/seen_records")
+    seen = HourlyTable(records.sparkSession, f"{checkpoint_dir}/seen_records", "arrival_minute", _merge_bits)
 
     def store_new(rows: DataFrame, batch: int) -> None:
         with cached(rows.distinct()) as distinct:
             arrived = _in_blocks(distinct)
             if batch > last_written.last_batch:
                 store(_not_in(seen, arrived).select(rows.columns), batch)
-            accumulate(seen, arrived.select(*_BLOCK, _own_bit().alias("seen_bits")), _merge_bits, batch)
+            seen.accumulate(arrived.select(*_BLOCK, _own_bit().alias("seen_bits")), batch)
 
-    return start_batches(records, store_new, seen, checkpoint_dir, every)
+    return start_batches(records, store_new, seen, checkpoint_dir, every, [*outputs, last_written])
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:
-    in_hours = with_hour(records, epoch_seconds("msg_timestamp"))
-    return in_hours.withColumn("offset_block", F.shiftright("msg_offset", _BLOCK_BITS))
+    minute = floor_to(epoch_seconds("msg_timestamp"), MINUTE)
+    return records.withColumns({"offset_block": F.shiftright("msg_offset", _BLOCK_BITS), "arrival_minute": minute})
 
 
 def _own_bit() -> Column:
     return single_bit(F.pmod("msg_offset", F.lit(2**_BLOCK_BITS)))
 
 
-def _not_in(seen: Table, arrived: DataFrame) -> DataFrame:
+def _not_in(seen: HourlyTable, arrived: DataFrame) -> DataFrame:
     if not seen.exists():
         return arrived
-    compared = arrived.join(seen.read(partitions=hours_of(arrived)), _BLOCK, "left")
+    compared = arrived.join(seen.near(arrived), _BLOCK, "left")
     return compared.where(or_zero("seen_bits").bitwiseAND(_own_bit()) == 0)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators.records import decode
+from meterline.sources.raw import RawTable
 from meterline.sources.run_log import BATCH_STARTED, RunLog
-from meterline.sources.table import Table
 from meterline.streaming.runner import BatchWriter, start_batches, start_file_sink
 
 
@@ -18,18 +18,19 @@ def start_ingest(
     as_text: bool = True,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append every delivered row to the raw ``Table`` and announce each batch in the run log.
+    """Append every delivered row to the ``RawTable`` and announce each batch in the run log.
 
     Key and payload are stored as text unless ``as_text`` is false. A restart from the same checkpoint redoes
     at most the open batch and stores it once.
     """
     spark = records.sparkSession
-    raw = Table(spark, raw_dir)
+    raw = RawTable(spark, raw_dir)
+    raw.retire_superseded()
     store = raw_writer(raw, RunLog(spark, log_dir))
     return start_batches(decode(records) if as_text else records, store, raw, checkpoint_dir, every)
 
 
-def raw_writer(raw: Table, log: RunLog) -> BatchWriter:
+def raw_writer(raw: RawTable, log: RunLog) -> BatchWriter:
     """What the ingest does with each batch."""
 
     def store(rows: DataFrame, batch: int) -> None:

@@ -1,42 +1,60 @@
-"""Watching the topic and each meter as records arrive: throughput, failures, silences and online sessions."""
+"""Watching the topic and each meter as records arrive: throughput, failures, silences and online sessions.
 
-from pyspark.sql import DataFrame, Window
+Each job appends only what a batch changes, and has a function that reads its table with the changes combined.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.columns import is_true, or_zero
-from meterline.functions.times import EPOCH_LIMIT, HOUR, MICROS, epoch_seconds, floor_to
+from meterline.functions.times import MICROS, MINUTE, epoch_seconds, floor_to
 from meterline.operators.checks import check_by_rules
 from meterline.operators.readings import timed
 from meterline.operators.records import parse
 from meterline.schemas import READING_FIELDS, RECORD_ID, TOPIC_PARTITION
-from meterline.sources.merging import HOUR_START, accumulate, hourly_table, upsert, with_hour
+from meterline.sources.hourly import HourlyTable
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 from meterline.streaming.deliveries import start_first_deliveries
 from meterline.streaming.runner import start_batches
 
+WINDOW_MINUTES = 5
+BREAK_SECONDS = 60
+
 
 def start_topic_throughput(
-    records: DataFrame, table_dir: str, checkpoint_dir: str, *, horizon: str = "1 day", every: str | None = None
+    records: DataFrame, table_dir: str, checkpoint_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep the rows and bytes delivered per topic partition and minute, which show uneven or stalled partitions.
 
-    No payload is parsed. A watermark bounds the state: a minute is final once the stream is ``horizon`` past it,
-    and records that come after that, or are dated before 1970, are not counted.
+    No payload is parsed, and every row counts, whatever its timestamp and however late it comes.
     """
-    table, keys = hourly_table(records.sparkSession, table_dir), [*TOPIC_PARTITION, "minute_start"]
-    minutes = (
-        records.withWatermark("msg_timestamp", horizon)
-        .groupBy(*TOPIC_PARTITION, F.window("msg_timestamp", "1 minute"))
-        .agg(F.count("*").alias("delivered"), F.sum(or_zero(F.octet_length("msg_value"))).alias("payload_bytes"))
-        .select(*TOPIC_PARTITION, F.unix_seconds("window.start").alias("minute_start"), "delivered", "payload_bytes")
+    table = _throughput(records.sparkSession, table_dir)
+    deliveries = records.select(
+        *TOPIC_PARTITION,
+        _arrival_minute(),
+        F.lit(1).alias("delivered"),
+        or_zero(F.octet_length("msg_value")).alias("payload_bytes"),
     )
+    return start_batches(deliveries, table.accumulate, table, checkpoint_dir, every)
+
+
+def read_topic_throughput(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _throughput(spark, table_dir).read()
+
+
+def _throughput(spark: SparkSession, table_dir: str) -> HourlyTable:
+    keys, sums = [*TOPIC_PARTITION, "minute_start"], _sums("delivered", "payload_bytes")
+    return HourlyTable(spark, table_dir, "minute_start", lambda counts: counts.groupBy(*keys).agg(*sums))
 
-    def store(rows: DataFrame, batch: int) -> None:
-        upsert(table, with_hour(rows, "minute_start"), keys, batch)
 
-    return start_batches(minutes, store, table, checkpoint_dir, every)
+def _arrival_minute() -> Column:
+    return floor_to(F.unix_seconds("msg_timestamp"), MINUTE).alias("minute_start")
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def start_failure_alerts(
@@ -52,31 +70,58 @@ def start_failure_alerts(
     """Keep an alert for each meter and sliding five minutes in which at least one in ``one_in`` records fail.
 
     An alert is stored as soon as it holds, and withdrawn if later records of its window dilute the failures.
-    The counts of all windows are kept beside the checkpoint.
+    The counts per minute are kept beside the checkpoint.
     """
     spark = records.sparkSession
-    counts, alerts = hourly_table(spark, f"{checkpoint_dir}/window_counts"), hourly_table(spark, table_dir)
-    is_alert = (F.col("records") >= min_records) & (F.col("failures") * one_in >= F.col("records"))
+    counts = HourlyTable(spark, f"{checkpoint_dir}/minute_counts", "minute_start", _add_minute_counts)
+    alerts = _failure_alerts(spark, table_dir)
+
+    def holds(total: str, failed: str) -> Column:
+        return is_true((F.col(total) >= min_records) & (F.col(failed) * one_in >= F.col(total)))
 
     def store(rows: DataFrame, batch: int) -> None:
-        in_windows = rows.withColumn("window", F.window("msg_timestamp", "5 minutes", "1 minute")).select(
-            "device_id",
-            F.unix_seconds("window.start").alias("window_start"),
-            F.lit(1).alias("records"),
-            (~F.col("all_tests_passed")).cast("int").alias("failures"),
-        )
-        accumulate(counts, with_hour(in_windows, "window_start"), _add_window_counts, batch)
-        hours = counts.partitions(after_batch=batch - 1)
-        alerts.replace(counts.read(partitions=hours).where(is_alert), batch, partitions=hours)
+        failure = (~F.col("all_tests_passed")).cast("int").alias("failures")
+        judged = check_by_rules(rows, rules).select("device_id", _arrival_minute(), F.lit(1).alias("records"), failure)
+        with cached(_add_minute_counts(judged)) as new:
+            earlier = counts.near(new, reach_minutes=WINDOW_MINUTES - 1) if counts.exists() else new.limit(0)
+            windows = _changed_windows(earlier, new).withColumn("raised", holds("records", "failures"))
+            changes = windows.where(F.col("raised") | holds("earlier_records", "earlier_failures"))
+            alerts.append(changes.drop("earlier_records", "earlier_failures"), batch)
+            counts.append(new, batch)
 
     parsed = parse(records).select(*RECORD_ID, "msg_timestamp", *READING_FIELDS).dropna(subset="device_id")
-    checked = check_by_rules(parsed, rules).select(*RECORD_ID, "msg_timestamp", "device_id", "all_tests_passed")
-    return start_first_deliveries(checked, store, alerts, checkpoint_dir, every)
+    return start_first_deliveries(parsed, store, counts, checkpoint_dir, every, outputs=[alerts])
+
+
+def read_failure_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The alerts that stand, with the ``records`` and ``failures`` of their windows."""
+    return _failure_alerts(spark, table_dir).read().where("raised").drop("raised")
+
 
+def _failure_alerts(spark: SparkSession, table_dir: str) -> HourlyTable:
+    def newest(alerts: DataFrame) -> DataFrame:
+        """A window only ever gains records, so its row with the most is the newest."""
+        state = F.max(F.struct("records", "failures", "raised")).alias("state")
+        return alerts.groupBy("device_id", "window_start").agg(state).select("device_id", "window_start", "state.*")
 
-def _add_window_counts(counts: DataFrame) -> DataFrame:
-    windows = counts.groupBy("device_id", "window_start", HOUR_START)
-    return windows.agg(F.sum("records").alias("records"), F.sum("failures").alias("failures"))
+    return HourlyTable(spark, table_dir, "window_start", newest)
+
+
+def _add_minute_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("device_id", "minute_start").agg(*_sums("records", "failures"))
+
+
+def _changed_windows(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The counts, with and without the new ones, of each window that has new ones."""
+    earlier = earlier.withColumns({"earlier_records": F.col("records"), "earlier_failures": F.col("failures")})
+    starts = F.array(*[F.col("minute_start") - back * MINUTE for back in range(WINDOW_MINUTES)])
+    return (
+        earlier.unionByName(new, allowMissingColumns=True)
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("device_id", "window_start")
+        .agg(*_sums("records", "failures", "earlier_records", "earlier_failures"))
+        .where(F.col("records") > or_zero("earlier_records"))
+    )
 
 
 def start_silence_alerts(
@@ -89,7 +134,7 @@ def start_silence_alerts(
     first and last record per period as long as the limit, since no silence fits within one.
     """
     spark = records.sparkSession
-    alerts, last_heard = hourly_table(spark, table_dir), Table(spark, f"{checkpoint_dir}/last_heard")
+    alerts, last_heard = _silence_alerts(spark, table_dir), Table(spark, f"{checkpoint_dir}/last_heard")
 
     def store(heard: DataFrame, batch: int) -> None:
         earlier_clock = None
@@ -99,11 +144,24 @@ def start_silence_alerts(
         periods = heard.groupBy("device_id", floor_to(epoch_seconds("msg_timestamp"), limit_seconds).alias("period"))
         with cached(periods.agg(F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))) as spans:
             changes = _changed_silences(spans, limit_seconds, earlier_clock, _latest_micros(spans, "last"))
-            upsert(alerts, with_hour(changes, epoch_seconds("silent_since")), ["device_id", "silent_since"], batch)
+            alerts.append(changes, batch)
             # Records without a device stay in the state as one row, because they move the clock too.
             last_heard.replace(spans.groupBy("device_id").agg(F.max("last").alias("msg_timestamp")), batch)
 
-    return start_batches(parse(records).select("device_id", "msg_timestamp"), store, last_heard, checkpoint_dir, every)
+    arrivals = parse(records).select("device_id", "msg_timestamp")
+    return start_batches(arrivals, store, last_heard, checkpoint_dir, every, outputs=[alerts])
+
+
+def read_silence_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each silence; ``heard_again`` is null while it lasts."""
+    return _silence_alerts(spark, table_dir).read()
+
+
+def _silence_alerts(spark: SparkSession, table_dir: str) -> HourlyTable:
+    def closed_if_heard(alerts: DataFrame) -> DataFrame:
+        return alerts.groupBy("device_id", "silent_since").agg(F.max("heard_again").alias("heard_again"))
+
+    return HourlyTable(spark, table_dir, epoch_seconds("silent_since"), closed_if_heard)
 
 
 def _latest_micros(rows: DataFrame, timestamp: str) -> int | None:
@@ -124,47 +182,42 @@ def _changed_silences(spans: DataFrame, limit_seconds: int, earlier_clock: int |
 
 
 def start_online_sessions(
-    records: DataFrame, table_dir: str, checkpoint_dir: str, *, break_seconds: int = 60, every: str | None = None
+    records: DataFrame, table_dir: str, checkpoint_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep the periods in which each meter measured without a break, by measurement time.
 
-    Spark's session windows either drop late records or rewrite all sessions in every batch. Here a batch is
-    condensed to spans, merged with the stored sessions that it can reach, and only those are replaced.
-    Sessions are stored by the hour in which they end.
+    Spark's session windows either drop late records or rewrite all sessions in every batch. Here a batch appends
+    its own spans and reads nothing. Spans that touch are joined when their hour is folded, and on reading.
     """
-    sessions = hourly_table(records.sparkSession, table_dir)
+    sessions = _spans(records.sparkSession, table_dir)
 
     def store(rows: DataFrame, batch: int) -> None:
         # No break fits within a period of its own length, so each period is one span.
-        periods = rows.groupBy("device_id", floor_to("t", break_seconds)).agg(
+        periods = rows.groupBy("device_id", floor_to("t", BREAK_SECONDS)).agg(
             F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count("*").alias("records")
         )
-        with cached(_merge_spans(periods, break_seconds)) as new:
-            reached = _within_reach(sessions, new, break_seconds) if sessions.exists() else new.limit(0)
-            merged = _merge_spans(new.unionByName(reached), break_seconds)
-            upsert(sessions, merged, ["device_id", "session_start"], batch, removed=reached)
+        sessions.accumulate(periods, batch)
 
     measured = timed(parse(records)).dropna(subset="device_id").select(*RECORD_ID, "msg_timestamp", "device_id", "t")
     return start_first_deliveries(measured, store, sessions, checkpoint_dir, every)
 
 
-def _within_reach(sessions: Table, new: DataFrame, break_seconds: int) -> DataFrame:
-    """The stored sessions that come within a break of the time that a meter's new spans cover."""
-    earliest = new.agg(F.min("session_start")).first()[0]
-    hours = [] if earliest is None else range(int(earliest) - break_seconds - HOUR, int(EPOCH_LIMIT))
-    reach = new.groupBy("device_id").agg(F.min("session_start").alias("from"), F.max("session_end").alias("to"))
-    distance = F.greatest(F.col("from") - F.col("session_end"), F.col("session_start") - F.col("to"))
-    return sessions.read(partitions=hours).join(reach, "device_id").where(distance < break_seconds).select(new.columns)
+def read_online_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each session once, also if it runs through several hours."""
+    return _merge_spans(_spans(spark, table_dir).parts.read())
 
 
-def _merge_spans(spans: DataFrame, break_seconds: int) -> DataFrame:
+def _spans(spark: SparkSession, table_dir: str) -> HourlyTable:
+    return HourlyTable(spark, table_dir, "session_start", _merge_spans)
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join the spans of each meter that overlap or lie less than a break apart."""
     by_start, start = Window.partitionBy("device_id").orderBy("session_start"), F.col("session_start")
     covered = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
-        spans.withColumn("opens", F.when(~is_true(start - covered < break_seconds), start))
+    return (
+        spans.withColumn("opens", F.when(~is_true(start - covered < BREAK_SECONDS), start))
         .withColumn("opened", F.max("opens").over(by_start))
         .groupBy("device_id", F.col("opened").alias("session_start"))
         .agg(F.max("session_end").alias("session_end"), F.sum("records").alias("records"))
     )
-    return with_hour(merged, "session_end")

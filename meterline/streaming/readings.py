@@ -1,9 +1,10 @@
 """Readings as they arrive: checked, freed of copies and summed up.
 
 No result depends on how the stream is cut into batches or on their order, and no reading is dropped for being late.
+Jobs that sum append each batch's partial sums, so their tables come with a function that reads them combined.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +15,7 @@ from meterline.operators.joins import join_null_safe
 from meterline.operators.readings import usable
 from meterline.operators.records import parse
 from meterline.schemas import EXPORT_SIGNAL, IMPORT_SIGNAL, READING_FIELDS, RECORD_ID, SERIES
-from meterline.sources.merging import HOUR_START, accumulate, by_hour, hourly_table, hours_of, upsert, with_hour
+from meterline.sources.hourly import HourlyTable
 from meterline.sources.scratch import cached
 from meterline.sources.table import Table
 from meterline.streaming.deliveries import start_first_deliveries
@@ -33,17 +34,16 @@ def start_checking(
     every: str | None = None,
 ) -> StreamingQuery:
     """Check every delivered row against the rules and append it, by hour of arrival, to one of two tables."""
-    spark = records.sparkSession
-    passed, failed = hourly_table(spark, passed_dir), hourly_table(spark, failed_dir)
-    parsed = with_hour(parse(records), epoch_seconds("msg_timestamp")).select(*RECORD_ID, *READING_FIELDS, HOUR_START)
-    checked = check_by_rules(parsed, rules).select(*RECORD_ID, *CHECKED_FIELDS, HOUR_START)
+    spark, arrival = records.sparkSession, epoch_seconds("msg_timestamp")
+    passed, failed = HourlyTable(spark, passed_dir, arrival), HourlyTable(spark, failed_dir, arrival)
 
     def store(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            passed.append(rows.where("all_tests_passed"), batch)
-            failed.append(rows.where(~F.col("all_tests_passed")), batch)
+        with cached(check_by_rules(rows, rules).select(*RECORD_ID, "msg_timestamp", *CHECKED_FIELDS)) as checked:
+            passed.append(checked.where("all_tests_passed"), batch)
+            failed.append(checked.where(~F.col("all_tests_passed")), batch)
 
-    return start_batches(checked, store, failed, checkpoint_dir, every)
+    parsed = parse(records).select(*RECORD_ID, "msg_timestamp", *READING_FIELDS)
+    return start_batches(parsed, store, failed, checkpoint_dir, every)
 
 
 def start_distinct_readings(
@@ -51,18 +51,19 @@ def start_distinct_readings(
 ) -> StreamingQuery:
     """Append each reading when it is first seen, under whatever offset and however late its copies come.
 
-    The table is its own memory: a batch is compared with the stored readings of the same hours.
+    The table is its own memory: a batch is compared with the stored readings of the same minutes.
     """
-    table = hourly_table(records.sparkSession, table_dir)
+    table = HourlyTable(records.sparkSession, table_dir, "t_measurement")
     readings = usable(parse(records)).select(*SERIES, "t_measurement", "value")
 
     def store(rows: DataFrame, batch: int) -> None:
-        with cached(rows.distinct()) as new:
-            if table.exists():
-                new = join_null_safe(new, table.read(partitions=hours_of(new)), new.columns, "left_anti")
-            table.append(by_hour(new), batch)
+        table.append_missing(rows, rows.columns, batch)
 
-    return start_batches(with_hour(readings, "t_measurement"), store, table, checkpoint_dir, every)
+    return start_batches(readings, store, table, checkpoint_dir, every)
+
+
+def read_distinct_readings(spark: SparkSession, table_dir: str) -> DataFrame:
+    return HourlyTable(spark, table_dir, "t_measurement").read()
 
 
 def start_latest_reading(
@@ -70,7 +71,7 @@ def start_latest_reading(
 ) -> StreamingQuery:
     """Keep each series' newest reading; a later record for the same time corrects it.
 
-    This is a streaming aggregation, whose state is one row per series.
+    This is a streaming aggregation, whose state is one row per series, as is the table.
     """
     table = Table(records.sparkSession, table_dir)
     latest = (
@@ -79,7 +80,13 @@ def start_latest_reading(
         .agg(F.max(F.struct("t_measurement", "msg_timestamp", "msg_offset", "value")).alias("newest"))
         .select(*SERIES, "newest.t_measurement", "newest.value", "newest.msg_timestamp")
     )
-    return start_batches(latest, lambda rows, batch: upsert(table, rows, SERIES, batch), table, checkpoint_dir, every)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            others = join_null_safe(table.read(), changed, SERIES, "left_anti") if table.exists() else changed.limit(0)
+            table.replace(others.unionByName(changed), batch)
+
+    return start_batches(latest, store, table, checkpoint_dir, every)
 
 
 def start_minute_totals(
@@ -89,7 +96,7 @@ def start_minute_totals(
 
     A reading that reaches the broker more than ``grace_seconds`` after its minute has ended is only counted.
     """
-    table = hourly_table(records.sparkSession, table_dir)
+    table = _minute_totals(records.sparkSession, table_dir)
     minute_start = floor_to("t", MINUTE)
     is_late = epoch_seconds("msg_timestamp") > minute_start + MINUTE + grace_seconds
     timely_value = F.when(~is_late, F.col("value"))
@@ -103,29 +110,34 @@ def start_minute_totals(
     }
 
     def store(rows: DataFrame, batch: int) -> None:
-        totals = with_hour(rows, "t").select(*SERIES, HOUR_START, *named(totals_of_one))
-        accumulate(table, totals, _add_minute_totals, batch)
+        table.accumulate(rows.select(*SERIES, *named(totals_of_one)), batch)
 
     return start_first_deliveries(_usable_records(records), store, table, checkpoint_dir, every)
 
 
-def _add_minute_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*SERIES, "minute_start", HOUR_START).agg(
-        *[F.sum(name).alias(name) for name in ("readings", "late_readings", "value_sum")],
-        F.min("value_min").alias("value_min"),
-        F.max("value_max").alias("value_max"),
-    )
+def read_minute_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _minute_totals(spark, table_dir).read()
+
+
+def _minute_totals(spark: SparkSession, table_dir: str) -> HourlyTable:
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*SERIES, "minute_start").agg(
+            *[F.sum(name).alias(name) for name in ("readings", "late_readings", "value_sum")],
+            F.min("value_min").alias("value_min"),
+            F.max("value_max").alias("value_max"),
+        )
+
+    return HourlyTable(spark, table_dir, "minute_start", add_up)
 
 
 def start_net_export(
     records: DataFrame, table_dir: str, checkpoint_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``import_value``, ``export_value`` and their difference ``net_export`` per meter and slot.
+    """Keep the sum and the count of each signal per meter and slot.
 
-    One aggregation pairs the two signals, so a one-sided slot shows at once and no readings are buffered. The
-    table also holds each signal's sum and count, which later readings are added to.
+    One aggregation pairs the two signals, so a one-sided slot shows at once and no readings are buffered.
     """
-    table = hourly_table(records.sparkSession, table_dir)
+    table = _flows(records.sparkSession, table_dir)
     sums_of_one = {"slot": floor_to("t", CADENCE)}
     for side, signal in _SIGNALS.items():
         is_side = F.col("signal_name") == signal
@@ -133,20 +145,23 @@ def start_net_export(
         sums_of_one[f"{side}_count"] = is_side.cast("long")
 
     def store(rows: DataFrame, batch: int) -> None:
-        accumulate(table, with_hour(rows, "t").select("device_id", HOUR_START, *named(sums_of_one)), _add_flows, batch)
+        table.accumulate(rows.select("device_id", *named(sums_of_one)), batch)
 
     is_flow = F.col("device_id").isNotNull() & F.col("signal_name").isin(*_SIGNALS.values())
     return start_first_deliveries(_usable_records(records).where(is_flow), store, table, checkpoint_dir, every)
 
 
-def _add_flows(sums: DataFrame) -> DataFrame:
+def read_net_export(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The means ``import_value`` and ``export_value`` per meter and slot, and their difference ``net_export``."""
+    means = {f"{side}_value": F.try_divide(f"{side}_sum", f"{side}_count") for side in _SIGNALS}
+    slots = _flows(spark, table_dir).read().select("device_id", "slot", *named(means))
+    return slots.withColumn("net_export", F.col("export_value") - F.col("import_value"))
+
+
+def _flows(spark: SparkSession, table_dir: str) -> HourlyTable:
     names = [f"{side}_{figure}" for side in _SIGNALS for figure in ("sum", "count")]
-    return (
-        sums.groupBy("device_id", "slot", HOUR_START)
-        .agg(*[F.sum(name).alias(name) for name in names])
-        .withColumns({f"{side}_value": F.try_divide(f"{side}_sum", f"{side}_count") for side in _SIGNALS})
-        .withColumn("net_export", F.col("export_value") - F.col("import_value"))
-    )
+    sums = [F.sum(name).alias(name) for name in names]
+    return HourlyTable(spark, table_dir, "slot", lambda flows: flows.groupBy("device_id", "slot").agg(*sums))
 
 
 def _usable_records(records: DataFrame) -> DataFrame:

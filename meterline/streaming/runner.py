@@ -4,39 +4,57 @@ Every streaming job takes ``every``: None drains what is available and stops, an
 ``"10 seconds"`` keeps the job running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterline.sources.folders import Folder
+from meterline.sources.raw import RawTable
 from meterline.sources.table import Table
 
 # Takes the rows and the number of a batch.
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+class BatchTable(Protocol):
+    """A table that is written in numbered batches."""
+
+    path: str
+    last_batch: int
+
+    def exists(self) -> bool: ...
+
+
 def start_file_sink(stream: DataFrame, folder: str, checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to Parquet files through Spark's own exactly-once sink."""
     spark = stream.sparkSession
-    if Table(spark, folder).exists() or Folder(spark, folder).has("_SUCCESS"):
+    if Table(spark, folder).exists() or RawTable(spark, folder).exists() or Folder(spark, folder).has("_SUCCESS"):
         raise ValueError(f"{folder} holds a table of another kind, whose rows would be hidden")
     if Folder(spark, folder).names("_spark_metadata/[0-9]*"):
-        require_same_checkpoint(spark, checkpoint_dir, folder)
+        _require_same_checkpoint(spark, checkpoint_dir, folder)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", folder)
     return _start(writer, checkpoint_dir, every)
 
 
 def start_batches(
-    stream: DataFrame, store: BatchWriter, last_written: Table, checkpoint_dir: str, every: str | None = None
+    stream: DataFrame,
+    store: BatchWriter,
+    last_written: BatchTable,
+    checkpoint_dir: str,
+    every: str | None = None,
+    outputs: Sequence[BatchTable] = (),
 ) -> StreamingQuery:
     """Call ``store`` with the new or changed rows of each batch.
 
     ``last_written`` is the table that ``store`` commits last. If a restart repeats a batch that this table
-    already has, the batch is only run through, to rebuild the stream's state.
+    already has, the batch is only run through, to rebuild the stream's state. Neither this table nor any of the
+    other ``outputs`` may stem from another checkpoint.
     """
-    if last_written.exists():
-        require_same_checkpoint(stream.sparkSession, checkpoint_dir, last_written.path)
+    for table in (*outputs, last_written):
+        if table.exists():
+            _require_same_checkpoint(stream.sparkSession, checkpoint_dir, table.path)
 
     def store_once(rows: DataFrame, batch: int) -> None:
         if batch > last_written.last_batch:
@@ -47,7 +65,7 @@ def start_batches(
     return _start(stream.writeStream.outputMode("update").foreachBatch(store_once), checkpoint_dir, every)
 
 
-def require_same_checkpoint(spark: SparkSession, checkpoint_dir: str, output_dir: str) -> None:
+def _require_same_checkpoint(spark: SparkSession, checkpoint_dir: str, output_dir: str) -> None:
     """Refuse a new checkpoint for an output that already has batches.
 
     It would number batches from 0 again, and they would all be skipped as already stored.

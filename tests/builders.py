@@ -64,6 +64,11 @@ def cut(rows: list[tuple], parts: int, shuffle_seed: int | None = None) -> list[
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
 
+def rows_written(table_dir: str) -> int:
+    """All rows that have been written below a folder, replaced ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(table_dir).rglob("*.parquet"))
+
+
 class Topic:
     """A folder that stands in for the broker. Each delivery is one file and one batch of the stream."""
 
@@ -72,12 +77,12 @@ class Topic:
         self._spark = spark
         self.path = str(folder)
 
-    def deliver(self, *deliveries: list[tuple]) -> None:
+    def deliver(self, *deliveries: list[tuple], written_at: int = MIDNIGHT) -> None:
         for rows in deliveries:
             number = len(os.listdir(self.path))
             file = f"{self.path}/{number}.parquet"
             pq.write_table(to_arrow(rows, schemas.RECORDS), file)
-            os.utime(file, (MIDNIGHT + number, MIDNIGHT + number))
+            os.utime(file, (written_at + number, written_at + number))
 
     def stream(self) -> DataFrame:
         return file_records(self._spark, self.path, files_per_batch=1)

@@ -79,11 +79,11 @@ def despite_crashes(monkeypatch):
 
     The job crashes right after each of its tables has committed its second version.
     """
-    publish = Folder.publish_text
+    publish = Folder.publish
 
-    def publish_and_crash(folder, name, text):
-        publish(folder, name, text)
-        if name == f"_commits/{1:012d}.json":
+    def publish_and_crash(folder, draft, name):
+        publish(folder, draft, name)
+        if name in (f"_commits/{1:012d}.json", f"part={1:012d}-batch"):
             raise SimulatedCrash
 
     def run(job) -> int:
@@ -98,7 +98,7 @@ def despite_crashes(monkeypatch):
                     raise
         pytest.fail("The job makes no progress")
 
-    monkeypatch.setattr(Folder, "publish_text", publish_and_crash)
+    monkeypatch.setattr(Folder, "publish", publish_and_crash)
     return run
 
 

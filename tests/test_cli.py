@@ -33,7 +33,6 @@ def test_the_stages_one_by_one_equal_the_whole_run(spark, run, out):
     run("ingest --records @/topic --raw @/raw --checkpoint @/checkpoint --log @/log")
     run("compact --raw @/raw")
     run("process-new --raw @/raw --flat @/flat")
-    run("merge-files --table @/flat")
     run("clean --flat @/flat --cleaned @/cleaned")
     run("check --readings @/cleaned --checked @/checked --rules @/rules")
     run("run --records @/topic --base @/whole --rules @/rules")
@@ -48,6 +47,12 @@ def test_the_stages_one_by_one_equal_the_whole_run(spark, run, out):
         ("process --raw @/topic --flat @/flat --log @/log", "flat", 2),
         ("archive --records @/topic --archive @/archive --checkpoint @/c", "archive", 2),
         ("refresh --base @/store --history @/history --records @/topic --rules @/rules", "store/checked", 6),
+        ("publish --readings @/history --rules @/rules --base @/gate", "gate/published", 1),
+        ("recheck --base @/store --history @/history --rules @/rules", "store", 1),
+        ("restate --base @/books --history @/history --records @/topic", "books", 1),
+        ("retire --store @/store --summaries @/summaries --add @/history --cutoff 900", "summaries", 1),
+        ("settle --records @/topic --readings @/history --uploads @/uploads --rules @/rules --base @/s", "s/slots", 4),
+        ("replay-readings --readings @/history --output @/again", "again", 1),
         ("upsert --store @/store --history @/history --records @/topic", "store", 3),
         ("backfill --store @/store --history @/history --uploads @/uploads", "store", 2),
         ("quarantine --raw @/topic --accepted @/accepted --quarantine @/bad", "accepted", 2),
@@ -62,7 +67,7 @@ def test_the_stages_one_by_one_equal_the_whole_run(spark, run, out):
 )
 def test_a_job_stores_its_table(spark, run, out, line, table, rows):
     run(line)
-    assert read_stored(spark, out / table).count() == rows
+    assert cli.READERS.get(line.split()[0], read_stored)(spark, out / table).count() == rows
 
 
 def test_export_and_preview(spark, run, out, capsys):

@@ -1,10 +1,12 @@
 """Files in and out. The cut-off and malformed files are made up for the test."""
 
+import math
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from meterline import schemas
+from meterline.functions.times import parse_epoch
 from meterline.plans import loading
 from meterline.sources.csv_export import export_csv, read_export
 from tests.builders import frame, payload, reading, record
@@ -28,6 +30,7 @@ def test_json_files_are_loaded_whole_or_rejected(spark, tmp_path, out):
         "4.json": "[]",
         "5.json": '{"value": 1}',
         "6.csv": "another format",
+        "a b+c.json": "[]",
     }
     loading.load_json_folder(spark, _write_files(tmp_path / "files", texts), out / "readings", out / "rejected")
     assert rows_of(spark.read.parquet(out / "readings")) == [
@@ -60,6 +63,24 @@ def test_loading_a_day_again_replaces_only_that_day(spark, out):
     assert rows_of(stored, "day", "value") == [(None, 3), ("1970-01-01", 1), ("1970-01-02", 4)]
 
 
+def test_rows_without_a_time_stay_with_the_load_that_brought_them(spark, out):
+    first, second = ([reading(t, value), reading(None, 2)] for t, value in ((10, 1), (90_000, 3)))
+    dayless = [reading(None, 4)]
+    for load in (first, second, dayless, first, dayless, [reading(None, 5)]):
+        loading.store_by_day(frame(spark, load), out / "days")
+    assert rows_of(loading.read_by_day(spark, out / "days"), "value") == [(1,), (2,), (2,), (3,), (4,), (5,)]
+
+
+def test_literals_of_a_programming_language_are_no_numbers(spark, tmp_path, out):
+    lines = [HEADER, "12f,1d,d,s,0x1p3", " 1e2 ,-Infinity,d,s,inf"]
+    folder = _write_files(tmp_path / "files", {"7.csv": "\n".join(lines)})
+    loading.load_csv_folder(spark, folder, out / "readings", out / "rejected")
+    numbers = rows_of(spark.read.parquet(out / "readings"), "t_measurement", "t_report", "value")
+    assert numbers == [(None, None, None), (100, -math.inf, math.inf)]
+    times = frame(spark, [("12F",), ("1.D ",), ("0X1P3",), (" 12 ",)], "text string")
+    assert rows_of(times.select(parse_epoch("text").alias("t"))) == [(None,), (None,), (None,), (12,)]
+
+
 def test_each_record_is_either_accepted_or_quarantined(spark, out):
     rows = [record(0, payload(100, 1)), record(1, "ping")]
     loading.quarantine(frame(spark, rows * 2, schemas.RECORDS), out / "accepted", out / "quarantine")

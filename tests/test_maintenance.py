@@ -13,9 +13,9 @@ from meterline.plans.reconcile import ReconciliationError
 from meterline.plans.refresh import CheckedStore
 from meterline.queries.storage import UPSERT_READINGS_SQL
 from meterline.sources import dataset
-from meterline.sources.merging import hourly_table
+from meterline.sources.raw import RawTable
 from meterline.sources.table import Table
-from tests.builders import cut, frame, payload, reading, record
+from tests.builders import cut, frame, payload, reading, record, rows_written
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -27,7 +27,7 @@ def loads(spark, odd_tables):
 
 @pytest.fixture
 def raw(spark, out):
-    return Table(spark, out / "raw")
+    return RawTable(spark, out / "raw")
 
 
 def _records(spark, *rows):
@@ -39,12 +39,13 @@ def test_compaction_counts_copies_across_runs_and_leaves_compact_hours_alone(spa
     raw.append(_records(spark, early, late, late))
     raw.append(_records(spark, early, record(2, None, arrival=20)))
     maintenance.compact_raw_table(spark, raw.path)
-    first_hour = raw.read(partitions={0}).inputFiles()
+    first_files = set(spark.read.parquet(raw.path).inputFiles())
     raw.append(_records(spark, late))
     maintenance.compact_raw_table(spark, raw.path)
-    assert rows_of(raw.read(), "msg_offset", "arrival_hour", "copies") == [(0, 0, 2), (1, 3600, 3), (2, 0, 1)]
-    assert raw.read(partitions={0}).inputFiles() == first_hour
-    assert len(raw.read().inputFiles()) == 2
+    for stored in (raw.read(), spark.read.parquet(raw.path)):
+        assert rows_of(stored, "msg_offset", "arrival_hour", "copies") == [(0, 0, 2), (1, 3600, 3), (2, 0, 1)]
+        assert (len(stored.inputFiles()), len(first_files.intersection(stored.inputFiles()))) == (2, 1)
+    assert len(raw.unused_folders()) == 4
 
 
 def test_a_compaction_that_loses_a_record_does_not_take_over(spark, raw, monkeypatch):
@@ -52,16 +53,18 @@ def test_a_compaction_that_loses_a_record_does_not_take_over(spark, raw, monkeyp
     monkeypatch.setattr(maintenance, "_compacted", lambda rows: rows.where("msg_offset = 0"))
     with pytest.raises(ReconciliationError):
         maintenance.compact_raw_table(spark, raw.path)
-    assert raw.read().count() == 2
+    assert spark.read.parquet(raw.path).count() == 2
 
 
-def test_merging_small_files_keeps_every_row_and_the_tables_progress(spark, out):
-    table = hourly_table(spark, out / "table")
-    for hour in (0, 3600, 3600, 3600):
-        table.append(frame(spark, [("copy", hour)], "name string, hour_start bigint"))
-    maintenance.merge_small_files(spark, table.path)
-    assert rows_of(table.read(), "hour_start") == [(0,), (3600,), (3600,), (3600,)]
-    assert (len(table.read().inputFiles()), table.last_batch) == (2, 3)
+def test_a_compaction_that_stops_midway_loses_nothing_and_is_completed_later(spark, raw, monkeypatch):
+    raw.append(_records(spark, record(0, "a"), record(0, "a"), record(1, "b")))
+    with monkeypatch.context() as patched:
+        patched.setattr(RawTable, "retire_superseded", lambda _: None)
+        maintenance.compact_raw_table(spark, raw.path)
+    raw.append(_records(spark, record(0, "a")), batch=0)
+    assert rows_of(raw.read(), "msg_offset", "copies") == [(0, 2), (1, 1)]
+    maintenance.compact_raw_table(spark, raw.path)
+    assert rows_of(spark.read.parquet(raw.path), "msg_offset", "copies") == [(0, 2), (1, 1)]
 
 
 def test_incremental_processing_equals_a_full_run(spark, raw, out, loads, odd_dir, despite_crashes):
@@ -132,3 +135,18 @@ def test_a_late_reading_redoes_its_neighbours_but_not_the_distant_past(spark, ou
     assert_same_rows(store.cleaned(), clean(frame(spark, [*history, reading(8_505.5, 100)])))
     for table in ("cleaned", "checked"):
         assert Table(spark, out / table).partitions(after_batch=0) == {7_200}
+
+
+def test_a_load_of_one_record_writes_only_its_own_key_and_its_stale_sections(spark, out):
+    history = frame(spark, [reading(t, 1, f"device{n}") for n in range(1, 6) for t in range(0, 3_600, 10)])
+    load = _records(spark, record(0, payload(1_500, 2)))
+    readings = maintenance.ReadingStore(spark, out / "readings")
+    readings.load(history)
+    readings.merge(load)
+    assert rows_written(out / "readings") == 1_800 + 1
+
+    store = CheckedStore(spark, out.path, frame(spark, [], schemas.RANGE_RULES))
+    store.load_history(history)
+    store.apply(load)
+    assert rows_written(out / "cleaned") == rows_written(out / "checked") == 1_800 + 2 * 60 + 1
+    assert store.checked().count() == 1_800 + 1

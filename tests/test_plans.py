@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from meterline.operators import checks, cleaning, delivery, energy, records
-from meterline.session import BROADCAST_BYTES
+from meterline.operators import checks, cleaning, delivery, energy, filling, records
+from meterline.session import BROADCAST_BYTES, MAX_PIECE_ROWS, MIN_PIECE_ROWS
 from meterline.sources import dataset
 from meterline.sources.splits import spread
 
@@ -40,6 +40,19 @@ def test_cleaning_sorts_the_readings_once(spark, small_dir, plan_of):
     assert "unboundedfollowing" not in plan
 
 
+def test_cutting_a_hot_series_adds_only_a_scan_of_that_series(spark, small_dir, plan_of, configure):
+    configure({MIN_PIECE_ROWS: 50, MAX_PIECE_ROWS: 50})
+    plan = plan_of(cleaning.clean(dataset.readings(spark, small_dir)))
+    assert (_count("Scan parquet", plan), _count("Exchange", plan), _count("Window", plan)) == (3, 4, 2)
+    assert len(re.findall(r"PushedFilters: .*In\(device_id", plan)) == 1
+    assert len(re.findall(r"hashpartitioning\(device_id", plan)) == 1
+
+
+def test_a_repair_judges_the_readings_once(spark, small_dir, plan_of):
+    plan = plan_of(filling.repair_out_of_range(dataset.readings(spark, small_dir), dataset.rules(spark, small_dir)))
+    assert "range_rules" not in plan and "meter_readings" not in plan
+
+
 def test_checking_against_limits_needs_no_shuffle(spark, small_dir, plan_of):
     assert _count("Exchange", plan_of(checks.check_by_limits(dataset.readings(spark, small_dir)))) == 0
 
@@ -50,7 +63,8 @@ def test_rules_are_broadcast_only_while_they_are_small(spark, small_dir, plan_of
     assert _count("BroadcastHashJoin", plan_of(checks.check_by_rules(*tables))) == 1
     configure({BROADCAST_BYTES: 10})
     salted = plan_of(checks.check_by_rules(*tables))
-    assert "Broadcast" not in salted and "_salt" in salted
+    assert _count("SortMergeJoin", salted) == 1 and "_salt" in salted
+    assert _count("BroadcastExchange", salted) == _count("TakeOrderedAndProject", salted)
 
 
 @pytest.mark.parametrize("report", [cleaning.detect_gaps, energy.quarter_hour_energy, energy.peak_demand])

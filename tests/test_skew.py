@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterline.operators import folds
+from meterline.operators.checks import with_in_range
 from meterline.operators.components import connected_components
 from meterline.operators.joins import fits_broadcast
 from meterline.operators.medians import exact_medians
@@ -79,6 +80,17 @@ def test_no_piece_is_large_when_one_key_has_a_third_of_the_rows(spark, configure
     assert window.restore_copies(window.count_copies(table)).count() == 90_000
 
 
+def test_a_hot_series_is_checked_by_many_tasks_when_rules_cannot_be_broadcast(spark, configure):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
+    configure(settings | {BROADCAST_BYTES: 0, MIN_PIECE_ROWS: 100, "spark.sql.shuffle.partitions": 50})
+    series = ["if(id < 30000, 'hot', string(id % 3000)) device_id", "'s' signal_name"]
+    fleet = spark.range(90_000).selectExpr("id", *series)
+    rules = fleet.drop("id").distinct().selectExpr("*", "0d low", "1d high")
+    judged = with_in_range(fleet.withColumn("value", F.lit(1.0)), rules).withColumn("task", F.spark_partition_id())
+    sizes = [passed for _, passed in judged.groupBy("task").agg(F.count_if("in_range")).collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 2 * 90_000 / 50
+
+
 def test_one_huge_count_is_repeated_by_many_tasks(spark):
     counts = frame(spark, [("huge", 1_000_000), ("one", 1), ("none", 0)], "name string, times bigint")
     repeated = repeat(counts, "times", "index").withColumn("task", F.spark_partition_id())

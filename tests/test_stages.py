@@ -12,10 +12,9 @@ from meterline import schemas
 from meterline.plans import stages
 from meterline.queries.stages import ingest_records
 from meterline.sources.run_log import RunLog
-from meterline.sources.table import read_stored
 from meterline.sources.topic import BROKER_COLUMNS, broker_records
 from meterline.streaming.ingest import start_archive, start_ingest
-from tests.builders import frame, payload, record
+from tests.builders import MIDNIGHT, frame, payload, record
 from tests.compare import assert_same_rows, rows_of
 
 FIRST = [record(0, payload(100.5, 52)), record(1, payload(121, 56))]
@@ -71,10 +70,19 @@ def test_a_failed_stage_stops_the_later_ones_until_a_restart(spark, topic, out,
 def test_ingest_redoes_only_the_open_batch_and_stores_it_once(spark, topic, store, despite_crashes):
     topic.deliver(FIRST, SECOND + SECOND, [record(9, None)])
     assert despite_crashes(lambda: _ingest(topic, store)) == 1
-    assert rows_of(read_stored(spark, store.raw), "msg_offset") == [(0,), (1,), (2,), (2,), (9,)]
+    assert rows_of(spark.read.parquet(store.raw), "msg_offset") == [(0,), (1,), (2,), (2,), (9,)]
     assert _entries(spark, store) == [("INFO", f"Processing batch {batch}") for batch in range(3)]
 
 
+def test_a_file_from_a_month_ago_is_still_ingested_and_archived(spark, topic, out, store):
+    for rows, written_at in ((FIRST, MIDNIGHT), (SECOND, MIDNIGHT - 30 * 86_400)):
+        topic.deliver(rows, written_at=written_at)
+        _ingest(topic, store)
+        start_archive(topic.stream(), out / "archive", out / "archive-checkpoint").awaitTermination()
+    for table in (store.raw, out / "archive"):
+        assert rows_of(spark.read.parquet(table), "msg_offset") == [(0,), (1,), (2,)]
+
+
 def test_a_table_refuses_a_new_checkpoint_and_another_kind_of_sink(topic, out, store):
     topic.deliver(FIRST)
     _ingest(topic, store)
@@ -102,6 +110,14 @@ def test_processing_logs_and_raises_both_kinds_of_failure(spark, topic, store, b
     assert _entries(spark, store) == [("ERROR", "Error processing data"), ("ERROR", "Failed to write data")]
 
 
+def test_a_corrupt_input_file_is_logged_as_a_failure_to_read(spark, topic, store):
+    topic.deliver(FIRST)
+    Path(topic.path, "1.parquet").write_text("Deliberately not Parquet.")
+    with pytest.raises(Py4JJavaError):
+        stages.run_processing(spark, topic.path, store.flat, store.log)
+    assert _entries(spark, store) == [("ERROR", "Error processing data")]
+
+
 def test_a_log_that_cannot_be_written_does_not_stop_the_stage(spark, topic, store, blocked, caplog):
     topic.deliver(FIRST)
     stages.run_processing(spark, topic.path, store.flat, blocked)

@@ -1,26 +1,29 @@
 """The streaming jobs over several batches, with crashes between their commits."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
+from meterline import schemas
 from meterline.queries import streams
 from meterline.sources import dataset
 from meterline.sources.table import Table, read_stored
 from meterline.streaming import monitors, readings
 from meterline.streaming.cleaning import StreamCleaner
-from tests.builders import cut, payload, record
+from tests.builders import MIDNIGHT, cut, frame, payload, record, rows_written
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 IN_ORDER, SHUFFLED = None, 0
 
 JOBS = [
-    (readings.start_distinct_readings, streams.STREAM_DISTINCT_READINGS_SQL, SHUFFLED),
-    (readings.start_latest_reading, streams.STREAM_LATEST_READING_SQL, SHUFFLED),
-    (readings.start_minute_totals, streams.STREAM_MINUTE_TOTALS_SQL, SHUFFLED),
-    (readings.start_net_export, streams.STREAM_NET_EXPORT_SQL, SHUFFLED),
-    (monitors.start_online_sessions, streams.STREAM_ONLINE_SESSIONS_SQL, SHUFFLED),
-    (monitors.start_silence_alerts, streams.STREAM_SILENCE_ALERTS_SQL, IN_ORDER),
-    (monitors.start_topic_throughput, streams.STREAM_TOPIC_THROUGHPUT_SQL, IN_ORDER),
+    (readings.start_distinct_readings, readings.read_distinct_readings, streams.STREAM_DISTINCT_READINGS_SQL, SHUFFLED),
+    (readings.start_latest_reading, read_stored, streams.STREAM_LATEST_READING_SQL, SHUFFLED),
+    (readings.start_minute_totals, readings.read_minute_totals, streams.STREAM_MINUTE_TOTALS_SQL, SHUFFLED),
+    (readings.start_net_export, readings.read_net_export, streams.STREAM_NET_EXPORT_SQL, SHUFFLED),
+    (monitors.start_online_sessions, monitors.read_online_sessions, streams.STREAM_ONLINE_SESSIONS_SQL, SHUFFLED),
+    (monitors.start_silence_alerts, monitors.read_silence_alerts, streams.STREAM_SILENCE_ALERTS_SQL, IN_ORDER),
+    (monitors.start_topic_throughput, monitors.read_topic_throughput, streams.STREAM_TOPIC_THROUGHPUT_SQL, SHUFFLED),
 ]
 
 
@@ -33,27 +36,28 @@ def _assert_matches(rows, statement, data_dir):
 def drain(spark, topic, out):
     """A function that delivers records, runs a job until it has caught up, and returns the job's table."""
 
-    def run(start, *deliveries, inputs=()):
+    def run(start, read, *deliveries, inputs=()):
         topic.deliver(*deliveries)
         start(topic.stream(), *inputs, out / "table", out / "checkpoint").awaitTermination()
-        return read_stored(spark, out / "table")
+        return read(spark, out / "table")
 
     return run
 
 
-@pytest.mark.parametrize("start, statement, order", JOBS, ids=[job[0].__name__ for job in JOBS])
+@pytest.mark.parametrize("start, read, statement, order", JOBS, ids=[job[0].__name__ for job in JOBS])
 def test_batches_and_crashes_do_not_change_a_result(
-    spark, topic, out, drain, odd_tables, odd_dir, despite_crashes, start, statement, order
+    spark, topic, out, drain, odd_tables, odd_dir, despite_crashes, start, read, statement, order
 ):
     topic.deliver(*cut(odd_tables["meter_records"], 3, order), [])
-    assert despite_crashes(lambda: drain(start)) > 0
-    _assert_matches(read_stored(spark, out / "table"), statement, odd_dir)
+    assert despite_crashes(lambda: drain(start, read)) > 0
+    _assert_matches(read(spark, out / "table"), statement, odd_dir)
 
 
 def test_failure_alerts_across_batches_and_crashes(spark, topic, out, drain, odd_tables, odd_dir, despite_crashes):
     topic.deliver(*cut(odd_tables["meter_records"], 3, SHUFFLED))
-    assert despite_crashes(lambda: drain(monitors.start_failure_alerts, inputs=[dataset.rules(spark, odd_dir)])) == 3
-    _assert_matches(read_stored(spark, out / "table"), streams.STREAM_FAILURE_ALERTS_SQL, odd_dir)
+    job = monitors.start_failure_alerts, monitors.read_failure_alerts
+    assert despite_crashes(lambda: drain(*job, inputs=[dataset.rules(spark, odd_dir)])) == 3
+    _assert_matches(monitors.read_failure_alerts(spark, out / "table"), streams.STREAM_FAILURE_ALERTS_SQL, odd_dir)
 
 
 def test_checking_sends_each_row_to_exactly_one_table(spark, topic, out, odd_tables, odd_dir, despite_crashes):
@@ -66,12 +70,21 @@ def test_checking_sends_each_row_to_exactly_one_table(spark, topic, out, odd_tab
     _assert_matches(passed.union(failed), streams.STREAM_CHECK_READINGS_SQL, odd_dir)
 
 
-def test_cleaning_across_batches_and_crashes(spark, topic, out, odd_tables, odd_dir, despite_crashes):
-    topic.deliver(*cut(odd_tables["meter_records"], 3, IN_ORDER))
+def test_cleaning_across_batches_crashes_and_late_copies(spark, topic, out, odd_tables, odd_dir, despite_crashes):
+    records = odd_tables["meter_records"]
+    topic.deliver(*cut(records, 3, IN_ORDER), records[::3])
     cleaner = StreamCleaner(spark, out.path)
-    assert despite_crashes(lambda: cleaner.start(topic.stream()).awaitTermination()) == 3
+    assert despite_crashes(lambda: cleaner.start(topic.stream()).awaitTermination()) == 4
     cleaner.finish()
     _assert_matches(cleaner.read(), streams.STREAM_CLEAN_READINGS_SQL, odd_dir)
+    assert cleaner.set_aside.read().count() + cleaner.cleaned.read().where("measured").count() == len(set(records))
+
+
+def test_a_timely_reading_is_not_refused_for_coming_in_a_later_batch(spark, topic, out):
+    topic.deliver([record(0, payload(5000, 1), 5000)], [record(1, payload(1000, 2), 1001)])
+    cleaner = StreamCleaner(spark, out.path)
+    cleaner.start(topic.stream()).awaitTermination()
+    assert (cleaner.read().count(), cleaner.set_aside.read().count()) == (2, 0)
 
 
 def test_a_gap_is_final_only_when_no_timely_reading_can_fall_into_it(spark, topic, out):
@@ -93,7 +106,7 @@ def test_a_gap_is_final_only_when_no_timely_reading_can_fall_into_it(spark, topi
 
 def test_a_silence_alert_opens_by_the_streams_clock_and_closes_on_return(drain):
     def alerts_after(*rows):
-        alerts = drain(monitors.start_silence_alerts, list(rows))
+        alerts = drain(monitors.start_silence_alerts, monitors.read_silence_alerts, list(rows))
         return rows_of(alerts.select([F.unix_seconds(name).alias(name) for name in ("silent_since", "heard_again")]))
 
     assert alerts_after(record(0, payload(0, 1), 1000), record(1, None, 1120)) == []
@@ -103,7 +116,8 @@ def test_a_silence_alert_opens_by_the_streams_clock_and_closes_on_return(drain):
 
 def test_a_late_reading_joins_two_sessions_across_an_hour(drain):
     def sessions_after(*times):
-        sessions = drain(monitors.start_online_sessions, [record(t, payload(t, 1)) for t in times])
+        rows = [record(t, payload(t, 1)) for t in times]
+        sessions = drain(monitors.start_online_sessions, monitors.read_online_sessions, rows)
         return rows_of(sessions, "session_start", "session_end", "records")
 
     assert sessions_after(3550, 3660, 3720) == [(3550, 3550, 1), (3660, 3660, 1), (3720, 3720, 1)]
@@ -112,7 +126,47 @@ def test_a_late_reading_joins_two_sessions_across_an_hour(drain):
 
 def test_a_batch_leaves_the_hours_that_it_does_not_touch(spark, out, drain):
     history = [record(hour, payload(hour * 3600, 1), hour * 3600) for hour in range(3)]
-    totals = drain(readings.start_minute_totals, history, [history[1], record(7, payload(3601, 5), 3602)])
+    later = [history[1], record(7, payload(3601, 5), 3602)]
+    totals = drain(readings.start_minute_totals, readings.read_minute_totals, history, later)
     assert rows_of(totals, "minute_start", "readings", "value_sum") == [(0, 1, 1), (3600, 2, 6), (7200, 1, 1)]
     for table in ("table", "checkpoint/seen_records"):
         assert Table(spark, out / table).partitions(after_batch=0) == {3600}
+
+
+def test_throughput_counts_every_record_after_one_from_the_far_future(drain):
+    batches = [[record(0, "ab", MIDNIGHT + 3 * 86_400)], [record(1, "c")], [record(2, None), record(3, "d", -5)]]
+    minutes = drain(monitors.start_topic_throughput, monitors.read_topic_throughput, *batches)
+    expected = [(-60, 1, 1), (MIDNIGHT, 2, 1), (MIDNIGHT + 3 * 86_400, 1, 2)]
+    assert rows_of(minutes, "minute_start", "delivered", "payload_bytes") == expected
+
+
+def test_a_failure_alert_is_withdrawn_when_good_records_dilute_it(spark, drain):
+    rules = frame(spark, [("device1", schemas.EXPORT_SIGNAL, 0, 1, None)], schemas.RANGE_RULES)
+
+    def alerts_after(rows):
+        alerts = drain(monitors.start_failure_alerts, monitors.read_failure_alerts, rows, inputs=[rules])
+        return rows_of(alerts, "window_start", "records", "failures")
+
+    failing = [record(offset, payload(3_600, 9 if offset < 2 else 1), 3_600) for offset in range(10)]
+    assert alerts_after(failing) == [(start, 10, 2) for start in range(3_360, 3_660, 60)]
+    assert alerts_after([record(10, payload(3_590, 1), 3_590)]) == [(3_600, 10, 2)]
+
+
+def test_thirty_batches_write_at_most_three_times_their_result(spark, topic, out):
+    topic.deliver(*cut([record(t, payload(t, 1), t) for t in range(0, 3_000, 10)], 30))
+    no_rules = frame(spark, [], schemas.RANGE_RULES)
+    jobs = {
+        "totals": (readings.start_minute_totals, [], readings.read_minute_totals, 50),
+        "flows": (readings.start_net_export, [], readings.read_net_export, 300),
+        "alerts": (monitors.start_failure_alerts, [no_rules], monitors.read_failure_alerts, 52),
+    }
+
+    def run(name):
+        start, inputs, read, result_rows = jobs[name]
+        start(topic.stream(), *inputs, out / name, out / f"{name}-checkpoint").awaitTermination()
+        assert read(spark, out / name).count() == result_rows
+
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(run, jobs))
+    for table, final_rows in {"totals": 50, "flows": 300, "alerts-checkpoint/minute_counts": 50}.items():
+        assert final_rows < rows_written(out / table) <= 3 * final_rows
