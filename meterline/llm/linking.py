@@ -59,19 +59,26 @@ def apply_to_groups(
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys).applyInArrow(function, schema)
 
 
-def compare_tiles(rows: DataFrame, group: Sequence[str], compare: Callable[[pa.Table, pa.Table], Tile]) -> DataFrame:
-    """The findings of ``compare`` for the rows of each pair of blocks in a group, and of each block with itself."""
+def compare_tiles(
+    rows: DataFrame, group: Sequence[str], compare: Callable[[pa.Table, pa.Table], Tile], *kept: str
+) -> DataFrame:
+    """The findings of ``compare`` for the rows of each pair of blocks in a group, and of each block with itself.
+
+    They come with the ``kept`` columns of their group.
+    """
 
     def findings(tile: pa.Table) -> pa.Table:
         left, right = tile["left"][0].as_py(), tile["right"][0].as_py()
-        if left == right:
-            return _findings(compare(tile, tile), is_diagonal=True)
-        sides = [tile.filter(tile["block"].to_numpy() == block) for block in (left, right)]
-        return _findings(compare(*sides), is_diagonal=False) if all(sides) else _NO_FINDINGS
+        sides = [tile if left == right else tile.filter(tile["block"].to_numpy() == block) for block in (left, right)]
+        found = _findings(compare(*sides), is_diagonal=left == right) if all(sides) else _NO_FINDINGS
+        for name in kept:
+            found = found.append_column(name, pa.repeat(tile[name][0], len(found)))
+        return found
 
     corners = {"left": F.least("block", "other"), "right": F.greatest("block", "other")}
     tiles = repeat_in_place(rows, "blocks", "other").withColumns(corners).drop("blocks", "other")
-    return apply_to_groups(tiles, [*group, *corners], findings, _FINDING_COLUMNS)
+    schema = ", ".join([_FINDING_COLUMNS, *map(" ".join, rows.select(*kept).dtypes)])
+    return apply_to_groups(tiles, [*group, *corners], findings, schema)
 
 
 def classes_of(nodes: DataFrame, findings: DataFrame) -> DataFrame:

@@ -2,15 +2,20 @@
 
 Each table hashes a vector to the sides on which it lies of some random hyperplanes. Vectors that share a bucket
 are compared by their exact cosine, and connected components of the links are the classes of duplicates.
+
+Most vectors have no duplicate, and sending each to every table would multiply the data. So buckets are first
+searched with a short sketch of further sign bits, and a vector follows only to where its sketch found a partner.
 """
 
 import math
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.arrays import list_array
@@ -25,6 +30,8 @@ BLOCK_ROWS = 1024
 
 _BUCKET_ROWS = 64
 _MIN_BITS = 4
+_SKETCH_WORDS, _SKETCH_WORD_BITS = 4, 63
+_BUCKET = ("scope", "dimensions", "table", "bucket")
 
 
 class SignHash(NamedTuple):
@@ -80,10 +87,11 @@ def embedding_classes(
     nodes = distinct_nodes(rows.where(takes_part), "vec_id", "scope", "embedding")
 
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    hashing = SignHash.plan(largest, threshold, miss_rate, seed)
-    bucket = ["scope", "dimensions", "table", "bucket"]
-    members = in_blocks(_in_buckets(nodes, hashing), bucket, F.lit(1 / block_rows))
-    findings = compare_tiles(members, bucket, lambda left, right: _verify(left, right, hashing, threshold))
+    hashing = SignHash.plan(largest, threshold, miss_rate / 2, seed)
+    suspects = _suspects(nodes, hashing, _sketch_limit(threshold, miss_rate / 2), block_rows)
+    members = in_blocks(suspects, _BUCKET, F.lit(1 / block_rows))
+    members = members.join(nodes.select("node", "copies", "embedding"), "node")
+    findings = compare_tiles(members, _BUCKET, partial(_verify, hashing, threshold))
 
     component_id = F.coalesce("component_id", "vec_id")
     return look_up(rows.select("vec_id", "fingerprint"), classes_of(nodes, findings), ["fingerprint"]).select(
@@ -100,8 +108,15 @@ def _hyperplanes(hashing: SignHash, dimensions: int) -> np.ndarray:
     return np.rint(random.normal(size=(hashing.tables * hashing.bits, dimensions)) * 2**10)
 
 
-def _in_buckets(nodes: DataFrame, hashing: SignHash) -> DataFrame:
-    """Each node once for each ``table``, with its ``bucket`` there."""
+def _sketch_limit(threshold: float, miss_rate: float) -> int:
+    """The most bits in which the sketches of a pair at the threshold differ, but for this probability."""
+    bits, flips = _SKETCH_WORDS * _SKETCH_WORD_BITS, math.acos(threshold) / math.pi
+    chances = (math.comb(bits, count) * flips**count * (1 - flips) ** (bits - count) for count in range(bits))
+    return sum(covered < 1 - miss_rate for covered in accumulate(chances))
+
+
+def _hashed(hashing: SignHash) -> Column:
+    """The bucket of ``embedding`` in each table."""
 
     @F.arrow_udf("array<long>")
     def buckets_of(embeddings: pa.Array) -> pa.Array:
@@ -112,14 +127,32 @@ def _in_buckets(nodes: DataFrame, hashing: SignHash) -> DataFrame:
             buckets[lengths == length] = hashing.buckets(unit_rows(matrix_of(alike)), hashing.tables)
         return list_array(np.arange(len(buckets) + 1) * hashing.tables, buckets.ravel())
 
+    return buckets_of("embedding")
+
+
+def _suspects(nodes: DataFrame, hashing: SignHash, sketch_limit: int, block_rows: int) -> DataFrame:
+    """Each ``node`` in each of its buckets that holds another with a close sketch."""
     supply_library(nodes.sparkSession)
-    kept = ["node", "copies", "scope", "embedding"]
-    sized = F.size("embedding").alias("dimensions")
-    hashed = materialize(nodes.select(*kept, sized, buckets_of("embedding").alias("buckets")))
-    return hashed.select(*kept, "dimensions", F.posexplode("buckets").alias("table", "bucket"))
+    sketch = _hashed(SignHash(_SKETCH_WORDS, _SKETCH_WORD_BITS, hashing.seed + 1)).alias("sketch")
+    dimensions = F.size("embedding").alias("dimensions")
+    hashed = materialize(nodes.select("node", "copies", "scope", dimensions, sketch, _hashed(hashing).alias("buckets")))
+    filed = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+    members = in_blocks(filed, _BUCKET, F.lit(1 / block_rows))
+    close = compare_tiles(members, _BUCKET, partial(_compare_sketches, sketch_limit), *_BUCKET)
+    return materialize(close.select("node", *_BUCKET).distinct())
+
 
+def _compare_sketches(limit: int, left: pa.Table, right: pa.Table) -> Tile:
+    first, second = (pc.list_flatten(side["sketch"]).to_numpy().reshape(-1, _SKETCH_WORDS).T for side in (left, right))
+    differing = sum(np.bitwise_count(np.bitwise_xor.outer(*words)) for words in zip(first, second))
+    return _tile(differing <= limit, left, right)
 
-def _verify(left: pa.Table, right: pa.Table, hashing: SignHash, threshold: float) -> Tile:
+
+def _tile(linked: np.ndarray, left: pa.Table, right: pa.Table) -> Tile:
+    return Tile(linked, *[side[name].to_numpy() for side in (left, right) for name in ("node", "copies")])
+
+
+def _verify(hashing: SignHash, threshold: float, left: pa.Table, right: pa.Table) -> Tile:
     """The pairs that reach the threshold and meet here for the first time, so that each is counted once."""
     first = unit_rows(matrix_of(left))
     second = first if right is left else unit_rows(matrix_of(right))
@@ -129,4 +162,4 @@ def _verify(left: pa.Table, right: pa.Table, hashing: SignHash, threshold: float
         linked &= of_first[:, None] != of_second
         if not linked.any():
             break
-    return Tile(linked, *[side[name].to_numpy() for side in (left, right) for name in ("node", "copies")])
+    return _tile(linked, left, right)
