@@ -60,30 +60,30 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     labels = tables.labels(spark, data_dir).where(~tables.in_fold(*TOXICITY_HELD_OUT))
-    return toxicity.fit_toxicity_model(tables.documents(spark, data_dir), labels)
+    return toxicity.fit_toxicity_model(tables.spread_documents(spark, data_dir), labels)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     labels = tables.labels(spark, data_dir).where(~tables.in_fold(*QUALITY_HELD_OUT))
-    return quality.fit_quality_model(tables.documents(spark, data_dir), labels)
+    return quality.fit_quality_model(tables.spread_documents(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that saw no label of the ``held_out`` quarter."""
-    scored = toxicity.score_toxicity(tables.documents(spark, data_dir), toxicity_model(spark, data_dir))
+    scored = toxicity.score_toxicity(tables.spread_documents(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", tables.in_fold(*TOXICITY_HELD_OUT).alias("held_out"), "score", "predicted")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by a model that saw no label of the ``held_out`` fifth."""
-    scored = quality.score_quality(tables.documents(spark, data_dir), quality_model(spark, data_dir))
+    scored = quality.score_quality(tables.spread_documents(spark, data_dir), quality_model(spark, data_dir))
     return scored.select("doc_id", tables.in_fold(*QUALITY_HELD_OUT).alias("held_out"), "score", "predicted")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of pieces, digests of their ids and of their decoded text, and the bytes they span."""
     model = pieces.PieceModel(tokenizer_path(PIECE_MODEL, tokenizer_dir))
-    encoded = pieces.encode_pieces(tables.documents(spark, data_dir), model)
+    encoded = pieces.encode_pieces(tables.spread_documents(spark, data_dir), model)
     shared = spark.sparkContext.broadcast(model)
 
     # Spark runs this in the same Python call as the encoding, so the pieces never travel to the JVM.
@@ -120,12 +120,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``packing_layout`` of all documents."""
-    return packing_layout(tables.documents(spark, data_dir), tokenizer_dir)
+    return packing_layout(tables.spread_documents(spark, data_dir), tokenizer_dir)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard.jaccard_classes(tables.documents(spark, data_dir))
+    return jaccard.jaccard_classes(tables.spread_documents(spark, data_dir))
 
 
 NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
@@ -182,7 +182,7 @@ FROM embeddings LEFT JOIN classes ON vec_id = one
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a suffix tree that did not see the ``held_out`` tenth."""
-    docs, held_out = tables.documents(spark, data_dir), tables.in_fold(*LANGUAGE_HELD_OUT)
+    docs, held_out = tables.spread_documents(spark, data_dir), tables.in_fold(*LANGUAGE_HELD_OUT)
     scored = language_model.score_texts(docs, language_model.fit_language_model(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 

@@ -9,7 +9,12 @@ from meterline.sources.splits import spread
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return spread(spark.read.parquet(table_path(data_dir, "documents")))
+    return spark.read.parquet(table_path(data_dir, "documents"))
+
+
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents``, spread over the cores for a job that works through every text in Python."""
+    return spread(documents(spark, data_dir))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
