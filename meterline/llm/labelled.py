@@ -1,16 +1,21 @@
 """What the classifiers share: their training texts and the form of their verdicts."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.incidence import shingle_sets
+from meterline.llm.tasks import text_function
 from meterline.sources.scratch import materialize
 
 MAX_EXAMPLES = 1_000_000
 DECISION_THRESHOLD = 0.3
 
+_SHINGLE_WORDS, _SAMPLED_SHINGLES = 5, 7
+
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """``text`` and boolean ``label`` of the documents of at most ``max_examples`` labelled ids, chosen by hash.
+    """``doc_id``, ``text`` and boolean ``label`` for at most ``max_examples`` labelled ids, chosen by hash.
 
     Labels other than 0 and 1 and those without an id are ignored. An id with several labels gets that of the
     majority, and 1 on a tie. The bound is what lets the labels be broadcast, so no text is shuffled.
@@ -22,7 +27,30 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
+
+
+def original_labels(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the ``labelled_texts`` that are no near copy of an earlier one with their label.
+
+    A thousand copies of a text are one piece of evidence, not a thousand. A text counts as original if it is the
+    first to have most of its few shingles with the least hashes.
+    """
+
+    def least_shingles(chunk: pa.Array) -> pa.Array:
+        samples = [shingles[:_SAMPLED_SHINGLES] for shingles in shingle_sets(chunk, _SHINGLE_WORDS)]
+        return pa.array(samples, pa.list_(pa.int64()))
+
+    sampled = texts.select("doc_id", "label", text_function(least_shingles, "array<long>").alias("shingles"))
+    return (
+        sampled.select("*", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        .groupBy("label", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size"))
+        .groupBy("doc_id", F.col("label").cast("int").alias("label"), "size")
+        .count()
+        .where(2 * F.col("count") > F.col("size"))
+        .select("doc_id", "label")
+    )
 
 
 def with_verdict(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.arrays import list_array, offsets_of, owners_of, runs
-from meterline.llm.labelled import DECISION_THRESHOLD, MAX_EXAMPLES, labelled_texts, with_verdict
+from meterline.llm.labelled import DECISION_THRESHOLD, MAX_EXAMPLES, labelled_texts, original_labels, with_verdict
 from meterline.llm.tasks import map_texts, text_function
 from meterline.llm.words import Words
 from meterline.sources.scratch import materialize
@@ -87,12 +87,13 @@ def fit_toxicity_model(
     vector against a target of one half, so one logistic regression minimises both. A weight w costs w + w * w / 2,
     times ``shrinkage``, over its feature's G statistic, so the credit for a text goes to well-attested features.
 
-    Spark counts and picks the features and merges equal examples. The driver then fits on examples that have
-    about ``max_entries`` features in all, or fewer; beyond that, long examples are sampled and weighted up.
+    Near copies count once. Spark counts and picks the features and merges equal examples. The weights are then
+    fitted in memory on about ``max_entries`` features at most; beyond that, examples are sampled and weighted up.
 
     Without a feature that marks toxic texts, every text gets the share of toxic labels, and 0 if there are none.
     """
-    texts = labelled_texts(docs, labels, label, max_examples)
+    originals = original_labels(labelled_texts(docs, labels, label, max_examples))
+    texts = labelled_texts(docs, originals, "label", max_examples).drop("doc_id")
     total, toxic = texts.agg(F.count("*"), F.count_if("label")).first()
     no_features = pa.array([], pa.string())
     if not 0 < toxic < total:

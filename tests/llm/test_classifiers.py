@@ -7,10 +7,10 @@ import pyarrow as pa
 import pytest
 
 from meterline.llm import quality, toxicity
-from meterline.llm.labelled import labelled_texts
+from meterline.llm.labelled import labelled_texts, original_labels
 from tests.builders import frame
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose
 
 ODD_LABELS = [(9001, 0), (9002, None), (9004, 0), (9004, 0), (9005, 7), (None, 1), (123_456, 1)]
 
@@ -115,6 +115,15 @@ def test_labels_are_bounded_and_settled_by_majority(spark):
     assert labelled_texts(docs, labels, "mark", 2).count() == 2
 
 
+def test_near_copies_with_one_label_are_one_example(spark):
+    chance = random.Random(0)
+    base = prose(chance, 500)
+    texts = [base, "", prose(chance, 3), f"{prose(chance, 300)} {base[:100]}", *[edited(chance, base, 3)] * 2]
+    rows = [(number, text, True) for number, text in enumerate(texts)] + [(9, base, False)]
+    found = original_labels(frame(spark, rows, "doc_id bigint, text string, label boolean"))
+    assert rows_of(found) == [(0, 1), (1, 1), (2, 1), (3, 1), (9, 0)]
+
+
 @pytest.mark.parametrize(
     "model, score", [("toxicity_model", toxicity.score_toxicity), ("quality_model", quality.score_quality)]
 )
@@ -138,6 +147,6 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, request, model, score):
     ],
 )
 def test_a_model_with_nothing_to_learn_gives_one_score(spark, fit, marks, expected):
-    docs = documents(spark, [(number, "same text") for number in range(len(marks))])
+    docs = documents(spark, [(number, f"text {number}") for number in range(len(marks))])
     model = fit(docs, frame(spark, enumerate(marks), "doc_id bigint, mark int"), "mark")
     assert _probabilities(model, "", "any other text") == pytest.approx([expected] * 2)
