@@ -51,8 +51,8 @@ MIN_STEM_LENGTH = 3
 # The G statistic that a feature needs; chance gives it to about one in a thousand.
 _MIN_EVIDENCE = 10.83
 _PAIR_TARGET = 0.5
-_EXAMPLE_COLUMNS = "indices array<int>, values array<double>, target double"
-_ROUNDS, _NEW_FEATURES_PER_ROUND, _SWEEPS_PER_ROUND = 40, 100, 8
+_EXAMPLE_COLUMNS = "indices array<int>, values array<tinyint>, target double"
+_PASSES, _NEW_FEATURES_PER_PASS, _SWEEPS_PER_PASS = 40, 100, 8
 
 
 @dataclass(frozen=True)
@@ -196,8 +196,8 @@ def _telling_features(texts: DataFrame, toxic: int, total: int, most: int) -> tu
 def _examples(owners: np.ndarray, found: np.ndarray, values: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((found, owners))
     offsets = offsets_of(np.bincount(owners, minlength=len(targets)))
-    indices, values = list_array(offsets, found[order].astype(np.int32)), list_array(offsets, values[order])
-    return pa.record_batch({"indices": indices, "values": values, "target": targets})
+    lists = {"indices": found[order].astype(np.int32), "values": values[order].astype(np.int8)}
+    return pa.record_batch({name: list_array(offsets, items) for name, items in lists.items()} | {"target": targets})
 
 
 def _document_examples(batch: pa.RecordBatch, features: pa.Array) -> pa.RecordBatch:
@@ -228,36 +228,40 @@ def _bounded(examples: DataFrame, max_entries: int) -> pa.Table:
 def _regress(examples: pa.Table, penalties: np.ndarray) -> np.ndarray:
     """Logistic regression by coordinate descent. The last weight is the bias; the others are never negative.
 
-    Each round admits the features that would lower the loss fastest, so most are never touched.
+    Each pass admits the features that would lower the loss fastest, so most are never touched.
     """
     size, penalties = len(penalties) + 1, np.append(penalties, 0.0)
     targets, importance = examples["target"].to_numpy(), examples["weight"].to_numpy()
-    found, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("indices", "values"))
-    order = np.argsort(found, kind="stable")
-    owners = owners_of(pc.list_value_length(examples["indices"]).to_numpy())[order]
-    found, values, starts = found[order], values[order], offsets_of(np.bincount(found, minlength=size))
+    columns = _by_feature(examples, size)
     weights, logits, bias = np.zeros(size), np.zeros(len(targets)), size - 1
 
     def improve(feature: int) -> None:
-        entries = slice(starts[feature], starts[feature + 1])
-        rows, signs = owners[entries], values[entries]
-        predicted = _sigmoid(logits[rows])
-        slope = (importance[rows] * signs) @ (predicted - targets[rows]) + penalties[feature] * (1 + weights[feature])
-        curvature = importance[rows] @ (predicted * (1 - predicted)) + penalties[feature]
+        rows, signs = columns[feature]
+        predicted, penalty = _sigmoid(logits[rows]), penalties[feature]
+        slope = (importance[rows] * signs * (predicted - targets[rows])).sum() + penalty * (1 + weights[feature])
+        curvature = (importance[rows] * predicted * (1 - predicted)).sum() + penalty
         step = min(1.0, max(-1.0, -slope / max(curvature, 1e-12)))
         step = step if feature == bias else max(step, -weights[feature])
         weights[feature] += step
         logits[rows] += step * signs
 
-    for _ in range(_ROUNDS):
-        slopes = np.bincount(found, values * (importance * (_sigmoid(logits) - targets))[owners], size)
-        slopes = np.where(weights == 0, slopes + penalties, 0)
-        steepest = np.argsort(slopes, kind="stable")[:_NEW_FEATURES_PER_ROUND]
+    for _ in range(_PASSES):
+        errors = importance * (_sigmoid(logits) - targets)
+        slopes = np.where(weights == 0, penalties + [(errors[rows] * signs).sum() for rows, signs in columns], 0)
+        steepest = np.argsort(slopes, kind="stable")[:_NEW_FEATURES_PER_PASS]
         active = {*np.flatnonzero(weights), *steepest[slopes[steepest] < 0], bias}
-        for feature in sorted(active) * _SWEEPS_PER_ROUND:
+        for feature in sorted(active) * _SWEEPS_PER_PASS:
             improve(feature)
     return weights
 
 
+def _by_feature(examples: pa.Table, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each feature, the examples that have it and their values."""
+    found, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("indices", "values"))
+    owners = np.repeat(np.arange(len(examples), dtype=np.int32), pc.list_value_length(examples["indices"]))
+    order, cuts = np.argsort(found, kind="stable"), np.cumsum(np.bincount(found, minlength=size))[:-1]
+    return list(zip(np.split(owners[order], cuts), np.split(values[order], cuts)))
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2

@@ -111,7 +111,7 @@ def test_labels_are_bounded_and_settled_by_majority(spark):
     docs = documents(spark, [(number, str(number)) for number in range(10)])
     marks = [(0, 0), (0, 0), (0, 1), (1, 0), (1, 1), (2, None), (3, 5), (None, 1), (4, 0)]
     labels = frame(spark, marks, "doc_id bigint, mark int")
-    assert rows_of(labelled_texts(docs, labels, "mark", 10)) == [("0", False), ("1", True), ("4", False)]
+    assert rows_of(labelled_texts(docs, labels, "mark", 10)) == [(0, "0", False), (1, "1", True), (4, "4", False)]
     assert labelled_texts(docs, labels, "mark", 2).count() == 2
 
 
