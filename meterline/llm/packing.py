@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences without cutting any that fit.
 
-Only the histogram of lengths goes to the driver, where ``packing_plan`` turns it into patterns. Each piece then
+Only the histogram of lengths is collected, and ``packing_plan`` turns it into patterns. Each piece then
 finds its place in them by its rank among the pieces of its length, so the packing is global, not per partition.
 """
 
@@ -32,7 +32,7 @@ _GROUPS_PER_TASK = 8
 
 
 class TextTokenizer:
-    """A tokenizer of the tokenizers package, read from its file on the driver. It adds no special tokens."""
+    """A tokenizer of the tokenizers package, read from its file once and then broadcast. It adds no special tokens."""
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")

@@ -26,7 +26,7 @@ _Kind = ModelProto.SentencePiece
 
 
 class PieceModel:
-    """A SentencePiece model, read from its file on the driver. Its size is that of the vocabulary."""
+    """A SentencePiece model, read from its file once and then broadcast. Its size is that of the vocabulary."""
 
     def __init__(self, path: str):
         self._serialized = Path(path).read_bytes()

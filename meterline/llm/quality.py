@@ -42,7 +42,7 @@ STATISTICS = (
     "repeated_lines",
 )
 
-# The driver receives one matrix from each of these partitions, and one pair of counts for each calibration step.
+# One matrix is collected from each of these partitions, and one pair of counts for each calibration step.
 _SUMMED_PARTITIONS = 16
 _CALIBRATION_STEPS = 1_000
 
