@@ -20,10 +20,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     Labels other than 0 and 1 and those without an id are ignored. An id with several labels gets that of the
     majority, and 1 on a tie. The bound is what lets the labels be broadcast, so no text is shuffled.
     """
+    value = F.col(label).try_cast("double")
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+        labels.where(F.col("doc_id").isNotNull() & value.isin(0, 1))
         .groupBy("doc_id")
-        .agg((F.avg(label) >= 0.5).alias("label"))
+        .agg((F.avg(value) >= 0.5).alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
