@@ -7,6 +7,7 @@ a join key. Lines that share a key are verified by edit distance, and each conne
 
 from functools import reduce
 from itertools import combinations, pairwise
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,9 @@ from meterline.session import shuffle_partitions
 from meterline.sources.scratch import materialize
 
 _BITS = 64
-_LANE_BITS = 32
+_LANE_BITS, _CARRY_BIT = 32, 30
+_BOTH_LANES = 2**_LANE_BITS + 1
+_ANCHOR_BYTES, _WORDS_PER_ANCHOR = 7, 2
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
 
@@ -72,9 +75,14 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_e
     return decided.select(row.alias("row")).select("row.*")
 
 
-def normalized(line: Column) -> Column:
-    """A line's runs of letters and digits, in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTERS}]{{2,}}|[^{_WORD_CHARACTERS} ]", " "))
+def with_normalized_line(rows: DataFrame, raw: str) -> DataFrame:
+    """Add ``line``: the runs of letters and digits in another column, in lower case, with one space between them."""
+    # The first class passes over most characters at a glance, and the costly test sees only the rest.
+    separator = f"[^{ascii_lowercase} ](?<![{_WORD_CHARACTERS}])[^{_WORD_CHARACTERS}]*"
+    spaced = rows.withColumn("spaced", F.trim(F.regexp_replace(F.lower(raw), separator, " ")))
+    line = F.when(F.col("spaced").contains("  "), F.regexp_replace("spaced", "  +", " ")).otherwise(F.col("spaced"))
+    # Spark copies no filter ahead of an outer generator, so the line is normalised once.
+    return spaced.withColumn("line", F.explode_outer(F.array(line))).drop("spaced")
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -85,47 +93,48 @@ def simhashes(lines: DataFrame) -> DataFrame:
     """
     identity = [name for name in lines.columns if name != "line"]
     words = lines.select(*identity, F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-    votes = words.select(*identity, F.xxhash64("word").alias("hash"), F.octet_length("word").alias("weight"))
-    both_lanes, tallies = 2**_LANE_BITS + 1, [f"tally_{bit}" for bit in range(_LANE_BITS)]
+    weight = F.octet_length("word").cast("long").alias("weight")
+    votes = words.select(*identity, F.xxhash64("word").alias("hash"), weight)
     sums = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(both_lanes) * F.col("weight")).alias(tally)
-        for bit, tally in enumerate(tallies)
+        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_BOTH_LANES) * F.col("weight")).alias(f"tally_{bit}")
+        for bit in range(_LANE_BITS)
     ]
-    ayes = [F.col(tally).bitwiseAND(2**_LANE_BITS - 1) for tally in tallies]
-    ayes += [F.shiftrightunsigned(tally, _LANE_BITS) for tally in tallies]
-    bits = [F.shiftleft((2 * aye > F.col("total")).cast("long"), bit) for bit, aye in enumerate(ayes)]
-    tallied = votes.groupBy(*identity).agg(F.sum("weight").alias("total"), *sums)
+    # With this head start, a tally reaches its carry bit exactly if it has more than half of the weight.
+    head_start = (2**_CARRY_BIT - 1 - F.shiftright(F.sum("weight"), 1)) * _BOTH_LANES
+    bits = [
+        F.shiftleft(F.shiftright(F.col(f"tally_{bit}") + F.col("head_start"), _CARRY_BIT).bitwiseAND(_BOTH_LANES), bit)
+        for bit in range(_LANE_BITS)
+    ]
+    tallied = votes.groupBy(*identity).agg(head_start.alias("head_start"), *sums)
     return tallied.select(*identity, reduce(lambda low, bit: low.bitwiseOR(bit), bits).alias("simhash"))
 
 
 def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The rows whose normalised lines ``left`` and ``right`` are similar enough; a tie is.
 
-    The edit distance takes quadratic time, so it is computed only if replacing the words that differ place by
-    place would cost too much, and only between the first and the last difference. Neither changes the outcome.
+    The edit distance takes quadratic time. So both lines are first cut ahead of some long words that they share.
+    The distances of the parts add up to an upper bound, and only a pair for which that is too high is measured whole.
     """
-    left, right, columns = F.col("left_words"), F.col("right_words"), pairs.columns
     longer = F.greatest(F.length("left"), F.length("right"))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    for side in ("left", "right"):
-        pairs = with_costly_column(pairs, f"{side}_words", F.split(side, " "))
-
-    def replacing(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
+    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+    shared = F.filter(F.array_intersect(F.split("left", " "), F.split("right", " ")), _is_long)
+    anchors = F.filter(shared, lambda _, number: number % _WORDS_PER_ANCHOR == 0)
+    cut = pairs.withColumn("cuts", F.concat(F.lit("(?= (?:"), F.array_join(anchors, "|"), F.lit(") )")))
+
+    def part_distance(one: Column, other: Column) -> Column:
+        return F.when(one == other, 0).otherwise(F.levenshtein(F.nvl(one, F.lit("")), F.nvl(other, F.lit(""))))
+
+    by_part = F.zip_with(F.split("left", F.col("cuts")), F.split("right", F.col("cuts")), part_distance)
+    is_similar = (
+        F.when(longer - F.least(F.length("left"), F.length("right")) > allowed, False)
+        .when(F.aggregate(by_part, F.lit(0), lambda total, distance: total + distance) <= allowed, True)
+        .otherwise(F.call_function("levenshtein", "left", "right", allowed) >= 0)
+    )
+    return with_costly_column(cut, "is_similar", is_similar).where("is_similar").select(*pairs.columns)
 
-    def same_start(one: Column, other: Column) -> Column:
-        agree = F.zip_with(one, other, lambda word, opposite: word.eqNullSafe(opposite))
-        return F.greatest(F.array_position(agree, False).cast("int") - 1, F.lit(0))
 
-    # One shared word stays in the middle at least, and with it the space that an added word brings along.
-    spare = F.least(F.size(left), F.size(right)) - 1
-    head = F.least(same_start(left, right), spare)
-    tail = F.least(same_start(F.reverse(left), F.reverse(right)), spare - head)
-    middles = [F.array_join(F.slice(words, head + 1, F.size(words) - head - tail), " ") for words in (left, right)]
-    distance = F.call_function("levenshtein", *middles, allowed)
-    by_replacing = F.aggregate(F.zip_with(left, right, replacing), F.lit(0), lambda total, cost: total + cost)
-    is_similar = F.when(by_replacing <= allowed, True).otherwise(distance >= 0)
-    return with_costly_column(pairs, "is_similar", is_similar).where("is_similar").select(*columns)
+def _is_long(word: Column) -> Column:
+    return F.octet_length(word) >= _ANCHOR_BYTES
 
 
 def _has_words(text: Column) -> Column:
@@ -135,7 +144,7 @@ def _has_words(text: Column) -> Column:
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each normalised ``line`` as a numbered ``node``, with its ``copies`` and the place of the ``first``."""
     split = docs.select(document_key().alias("document"), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = with_costly_column(split, "line", normalized(F.col("raw"))).where(F.col("line") != "")
+    lines = with_normalized_line(split, "raw").where(F.col("line") != "")
     # The hash spares the sort behind this aggregate from comparing texts.
     distinct = lines.groupBy(F.xxhash64("line"), "line").agg(
         F.count("*").alias("copies"), F.min(F.struct("document", "number")).alias("first")
@@ -152,16 +161,22 @@ def _line_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """
     members = _bucket_members(lines, matching)
     is_close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= matching.max_bits
-    first_groups = connected_components(_verified(members.where(is_close), lines, matching))
+    followers = members.where(is_close & (F.col("node") != F.col("other")))
+    first_groups = connected_components(_verified(followers, lines, matching))
 
     group = F.coalesce("root", "node").alias("group")
     is_leader = (F.col("node") == F.col("other")).alias("is_leader")
     grouped = materialize(members.join(first_groups, "node", "left").select("key", "node", "simhash", group, is_leader))
     leading = grouped.where("is_leader").select("key", F.col("group").alias("leading"))
-    outsiders = look_up(grouped, leading, ["key"], F.col("group") != F.col("leading"), how="left_semi")
-    outsiders = materialize(outsiders.drop("is_leader")).toDF("key", "other", "other_simhash", "other_group")
-    rest = look_up(grouped, outsiders, ["key"], F.col("group") != F.col("other_group"), is_close, how="inner")
-    return connected_components(first_groups.union(_verified(rest, lines, matching)))
+    is_outside = (F.col("group") != F.col("leading")).alias("is_outside")
+    marked = materialize(look_up(grouped, leading, ["key"]).select("key", "node", "simhash", "group", is_outside))
+    outsiders = marked.where("is_outside").drop("is_outside").toDF("key", "other", "other_simhash", "other_group")
+    once = ~F.col("is_outside") | (F.col("group") < F.col("other_group"))
+    rest = look_up(marked, outsiders, ["key"], once, is_close, how="inner")
+    between_groups = _verified(rest, lines, matching, "group", "other_group").select("group", "other_group")
+    merged = connected_components(between_groups)
+    moved = look_up(first_groups, merged.toDF("root", "merged_root"), ["root"])
+    return moved.select("node", F.coalesce("merged_root", "root").alias("root")).union(merged)
 
 
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -176,10 +191,9 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return materialize(look_up(members.drop("copies"), others, ["key"]))
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` among the candidates whose lines are similar enough."""
-    ordered = candidates.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    pairs = materialize(ordered.where(F.col("node") != F.col("other")).distinct())
+def _verified(candidates: DataFrame, lines: DataFrame, matching: LineMatching, *kept: str) -> DataFrame:
+    """The distinct pairs of ``node`` and ``other`` whose lines are similar enough, with their ``kept`` columns."""
+    pairs = materialize(candidates.select("node", "other", *kept).distinct())
     wanted = pairs.select(F.explode(F.array("node", "other")).alias("node"))
     wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
     texts = materialize(lines.select("node", "line").join(wanted, "node", "left_semi"))
@@ -187,4 +201,4 @@ def _verified(candidates: DataFrame, lines: DataFrame, matching: LineMatching) -
     for end, side in (("node", "left"), ("other", "right")):
         pairs = look_up(pairs, texts.toDF(end, side), [end], spread_by=spread_by)
     even = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node", "other")
-    return within_edit_similarity(even, matching.min_similarity).select("node", "other")
+    return within_edit_similarity(even, matching.min_similarity).select("node", "other", *kept)
