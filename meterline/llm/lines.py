@@ -184,7 +184,10 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     hashed = materialize(simhashes(lines.select("node", "copies", "line")))
     keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask))) for mask in matching.masks()]
     members = hashed.withColumn("key", F.explode(F.array(*keys)))
-    shared = materialize(members.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    # Nearly all lines that share a key by chance come in twos, and the count can dismiss those by their distance.
+    size, distance = F.count("*"), F.bit_count(F.bit_xor("simhash"))
+    buckets = members.groupBy("key").agg(((size > 2) | (size == 2) & (distance <= matching.max_bits)).alias("is_open"))
+    shared = materialize(buckets.where("is_open").select("key"))
     members = materialize(look_up(members, shared, ["key"], broadcast=fits_broadcast(shared), how="left_semi"))
     leaders = members.groupBy("key").agg(F.max(F.struct("copies", "node", "simhash")).alias("leader"))
     others = leaders.select("key", F.col("leader.node").alias("other"), F.col("leader.simhash").alias("other_simhash"))
