@@ -19,7 +19,7 @@ from meterline.operators.components import connected_components
 from meterline.operators.joins import fits_broadcast, look_up
 from meterline.operators.rows import with_costly_column
 from meterline.session import shuffle_partitions
-from meterline.sources.scratch import materialize
+from meterline.sources.scratch import materialize, materialized
 
 _BITS = 64
 _LANE_BITS, _CARRY_BIT = 32, 30
@@ -58,10 +58,10 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_e
     or digit take no part and stay, and a null text stays null. Rows equal in id and text are one document, and all
     get its result. With ``drop_emptied``, a document goes if it had lines that took part and lost them all.
     """
-    lines = _distinct_lines(docs)
-    groups = _line_groups(lines, matching)
-    firsts = lines.join(groups, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-    kept = firsts.groupBy(F.col("first.document")).agg(F.collect_list("first.number").alias("kept"))
+    with materialized(_distinct_lines(docs)) as lines:
+        groups = lines.join(_line_groups(lines, matching), "node", "left").groupBy(F.coalesce("root", "node"))
+        firsts = groups.agg(F.min("first").alias("first")).select("first.*")
+        kept = materialize(firsts.groupBy("document").agg(F.collect_list("number").alias("kept")))
 
     joined = keyed(docs).join(kept, "document", "left")
     if drop_emptied:
@@ -149,7 +149,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy(F.xxhash64("line"), "line").agg(
         F.count("*").alias("copies"), F.min(F.struct("document", "number")).alias("first")
     )
-    return materialize(distinct.select(F.monotonically_increasing_id().alias("node"), "line", "copies", "first"))
+    return distinct.select(F.monotonically_increasing_id().alias("node"), "line", "copies", "first")
 
 
 def _line_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
