@@ -77,8 +77,9 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), drop_e
 
 def with_normalized_line(rows: DataFrame, raw: str) -> DataFrame:
     """Add ``line``: the runs of letters and digits in another column, in lower case, with one space between them."""
-    # The first class passes over most characters at a glance, and the costly test sees only the rest.
-    separator = f"[^{ascii_lowercase} ](?<![{_WORD_CHARACTERS}])[^{_WORD_CHARACTERS}]*"
+    # The first class passes over most characters at a glance, and the costly test sees only the rest. Java looks
+    # back by whole characters only if the pattern holds one beyond 16 bits, so one such letter is spelt out.
+    separator = f"[^{ascii_lowercase} ](?<![{_WORD_CHARACTERS}\U00020000])[^{_WORD_CHARACTERS}]*"
     spaced = rows.withColumn("spaced", F.trim(F.regexp_replace(F.lower(raw), separator, " ")))
     line = F.when(F.col("spaced").contains("  "), F.regexp_replace("spaced", "  +", " ")).otherwise(F.col("spaced"))
     # Spark copies no filter ahead of an outer generator, so the line is normalised once.
