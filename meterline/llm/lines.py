@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import is_true
+from meterline.functions.columns import is_true, using
 from meterline.llm.tables import document_key, keyed
 from meterline.operators.components import connected_components
 from meterline.operators.joins import fits_broadcast, look_up
@@ -24,7 +24,7 @@ from meterline.sources.scratch import materialize, materialized
 _BITS = 64
 _LANE_BITS, _CARRY_BIT = 32, 30
 _BOTH_LANES = 2**_LANE_BITS + 1
-_ANCHOR_BYTES, _WORDS_PER_ANCHOR = 7, 2
+_ANCHOR_BYTES = 6
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
 
@@ -113,14 +113,16 @@ def simhashes(lines: DataFrame) -> DataFrame:
 def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The rows whose normalised lines ``left`` and ``right`` are similar enough; a tie is.
 
-    The edit distance takes quadratic time. So both lines are first cut ahead of some long words that they share.
-    The distances of the parts add up to an upper bound, and only a pair for which that is too high is measured whole.
+    The edit distance takes quadratic time. So both lines are first cut ahead of some long words that each has
+    once. The distances of the parts add up to an upper bound, and only if that is too high is a pair measured whole.
     """
     longer = F.greatest(F.length("left"), F.length("right"))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
-    shared = F.filter(F.array_intersect(F.split("left", " "), F.split("right", " ")), _is_long)
-    anchors = F.filter(shared, lambda _, number: number % _WORDS_PER_ANCHOR == 0)
-    cut = pairs.withColumn("cuts", F.concat(F.lit("(?= (?:"), F.array_join(anchors, "|"), F.lit(") )")))
+    words = {f"{side}_words": F.filter(F.split(side, " "), _is_long) for side in ("left", "right")}
+    repeated = F.concat(*[using(F.sort_array(name), _equal_to_the_next) for name in words])
+    anchors = F.array_except(F.array_intersect(*words), repeated)
+    cuts = F.concat(F.lit("(?= (?:"), F.array_join(using(anchors, _thinned), "|"), F.lit(") )"))
+    cut = pairs.withColumns(words).withColumn("cuts", cuts)
 
     def part_distance(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.levenshtein(F.nvl(one, F.lit("")), F.nvl(other, F.lit(""))))
@@ -138,6 +140,16 @@ def _is_long(word: Column) -> Column:
     return F.octet_length(word) >= _ANCHOR_BYTES
 
 
+def _equal_to_the_next(words: Column) -> Column:
+    return F.filter(words, lambda word, number: word == F.get(words, number + 1))
+
+
+def _thinned(anchors: Column) -> Column:
+    """More anchors make shorter parts but a slower search for them. This many balance the two."""
+    step = F.ceil(F.sqrt(F.size(anchors)) / 3)
+    return F.filter(anchors, lambda _, number: number % step == 0)
+
+
 def _has_words(text: Column) -> Column:
     return text.rlike(f"[{_WORD_CHARACTERS}]")
 
