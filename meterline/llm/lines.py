@@ -22,8 +22,7 @@ from meterline.session import shuffle_partitions
 from meterline.sources.scratch import materialize, materialized
 
 _BITS = 64
-_LANE_BITS, _CARRY_BIT = 32, 30
-_BOTH_LANES = 2**_LANE_BITS + 1
+_NARROW_LANE, _WIDE_LANE = 16, 32
 _ANCHOR_BYTES = 6
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
@@ -89,22 +88,28 @@ def with_normalized_line(rows: DataFrame, raw: str) -> DataFrame:
 def simhashes(lines: DataFrame) -> DataFrame:
     """From a normalised ``line`` and columns that identify it: those columns and its ``simhash``.
 
-    Each distinct word votes on every bit with its own hash, weighted by its length. The tallies of two bits share
-    one 64-bit sum.
+    Each distinct word votes on every bit with its own hash, weighted by its length.
     """
+    is_short = F.octet_length("line") < 2 ** (_NARROW_LANE - 2)
+    return _tallied(lines.where(is_short), _NARROW_LANE).union(_tallied(lines.where(~is_short), _WIDE_LANE))
+
+
+def _tallied(lines: DataFrame, lane: int) -> DataFrame:
+    """``simhashes`` with several tallies in each 64-bit sum, in lanes two bits wider than a line's length needs."""
     identity = [name for name in lines.columns if name != "line"]
+    ones, carry = sum(1 << start for start in range(0, _BITS, lane)), lane - 2
     words = lines.select(*identity, F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
     weight = F.octet_length("word").cast("long").alias("weight")
     votes = words.select(*identity, F.xxhash64("word").alias("hash"), weight)
     sums = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_BOTH_LANES) * F.col("weight")).alias(f"tally_{bit}")
-        for bit in range(_LANE_BITS)
+        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(ones) * F.col("weight")).alias(f"tally_{bit}")
+        for bit in range(lane)
     ]
     # With this head start, a tally reaches its carry bit exactly if it has more than half of the weight.
-    head_start = (2**_CARRY_BIT - 1 - F.shiftright(F.sum("weight"), 1)) * _BOTH_LANES
+    head_start = (2**carry - 1 - F.shiftright(F.sum("weight"), 1)) * ones
     bits = [
-        F.shiftleft(F.shiftright(F.col(f"tally_{bit}") + F.col("head_start"), _CARRY_BIT).bitwiseAND(_BOTH_LANES), bit)
-        for bit in range(_LANE_BITS)
+        F.shiftleft(F.shiftright(F.col(f"tally_{bit}") + F.col("head_start"), carry).bitwiseAND(ones), bit)
+        for bit in range(lane)
     ]
     tallied = votes.groupBy(*identity).agg(head_start.alias("head_start"), *sums)
     return tallied.select(*identity, reduce(lambda low, bit: low.bitwiseOR(bit), bits).alias("simhash"))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 import xxhash
 
-from meterline.llm.lines import LineMatching, dedup_lines, simhashes, within_edit_similarity
+from meterline.llm.lines import LineMatching, dedup_lines, simhashes, with_normalized_line, within_edit_similarity
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, least_connected, prose
@@ -90,8 +90,14 @@ def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
+def test_a_normalised_line_keeps_the_letters_and_digits_of_every_script(spark):
+    raw = ["  Hello,  World!  ", "a - b\t_c_", "😀", "𠀁𠀂😀𝐀 7", "Éa\u00a0漢字。", "", "x😀y"]
+    found = with_normalized_line(frame(spark, [(line,) for line in raw], "raw string"), "raw")
+    assert dict(found.collect()) == {line: _normalized(line) for line in raw}
+
+
 def test_simhash_follows_its_definition(spark):
-    lines = ["a", "é é ab", prose(random.Random(0), 20_000)]
+    lines = ["a", "é é ab", "x" * (2**14 - 1), "x" * 2**14, prose(random.Random(0), 20_000)]
     found = rows_of(simhashes(frame(spark, enumerate(lines), "number int, line string")))
     assert [simhash % 2**64 for _, simhash in found] == [_simhash(line) for line in lines]
 
@@ -104,8 +110,8 @@ def test_hashes_within_three_bits_always_share_a_key(blocks, agreeing):
 
 
 def test_the_shortcuts_never_change_a_verdict_on_edit_similarity(spark):
-    chance = random.Random(0)
-    lines = sorted({" ".join(chance.choices(["a", "b", "ab", "aab"], k=chance.randint(1, 5))) for _ in range(400)})
+    chance, words = random.Random(0), ["a", "ab", "anchor", "anchors", "another"]
+    lines = sorted({" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in range(300)})
     pairs = frame(spark, combinations(lines, 2), "left string, right string")
     expected = pairs.where("5 * levenshtein(left, right) <= greatest(length(left), length(right))")
     assert rows_of(within_edit_similarity(pairs, 0.8)) == rows_of(expected) != []
