@@ -28,7 +28,8 @@ class RuleCheckedStore:
         """Begin with flat readings and the first version of the rules. Does nothing a second time."""
         self._rules.append(rules.select(*_BAND).withColumn("load", F.lit(0)), batch=0)
         if not self._checked.exists():
-            self._checked.append(_stored(check_by_rules(readings.select(*READING_FIELDS), self._version(0)), 0))
+            unlabelled = readings.select(*READING_FIELDS, F.lit(None).cast("string").alias("old_output"))
+            self._store(check_by_rules(unlabelled, self._version(0)), 0)
 
     def apply_rules(self, rules: DataFrame) -> None:
         """Make these the rules, and check again the series for which they differ. Equal rules make no version."""
@@ -57,17 +58,16 @@ class RuleCheckedStore:
         affected = materialize(_differing_series(self._version(version - 1), new))
         stored = look_up(self._checked.read(), affected, SERIES, broadcast=fits_broadcast(affected), how="left_semi")
         before = newest_loads(stored, SERIES).select(*READING_FIELDS, F.col("test_output").alias("old_output"))
-        after = materialize(check_by_rules(before, new))
-        changed = after.where(F.col("test_output") != F.col("old_output")).withColumn("load", F.lit(version))
+        self._store(materialize(check_by_rules(before, new)), version)
+
+    def _store(self, checked: DataFrame, version: int) -> None:
+        checked = checked.withColumn("load", F.lit(version))
+        changed = checked.where(F.col("test_output") != F.col("old_output"))
         verdict = ["old_output", F.col("test_output").alias("new_output"), "all_tests_passed"]
         self._changes.append(changed.select(*READING_FIELDS, *verdict, "load"), version)
-        self._checked.append(_stored(after, version), version)
+        outcome = [*FAILURE_MESSAGES, "all_tests_passed", "test_output"]
+        self._checked.append(checked.select(*READING_FIELDS, *outcome, "load"), version)
 
 
 def _differing_series(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.subtract(new).union(new.subtract(old)).select(*SERIES).distinct()
-
-
-def _stored(checked: DataFrame, version: int) -> DataFrame:
-    outcome = [*FAILURE_MESSAGES, "all_tests_passed", "test_output"]
-    return checked.select(*READING_FIELDS, *outcome, F.lit(version).alias("load"))

@@ -47,7 +47,7 @@ def test_only_series_with_added_changed_or_removed_rules_are_checked_again(spark
     new_rules = _rules(spark, same=(0, 5), added=(0, 5), changed=(0, 4))
     store = RuleCheckedStore(spark, out.path)
     store.check(readings, _rules(spark, same=(0, 5), changed=(0, 5), removed=(0, 5)))
-    assert despite_crashes(lambda: store.apply_rules(new_rules)) == 2
+    assert despite_crashes(lambda: store.apply_rules(new_rules)) == 3
     store.apply_rules(new_rules)
     assert rows_of(store.changes(), "device_id", "all_tests_passed") == [("added", True)] * 2 + [("removed", False)] * 2
     assert_same_rows(store.checked(), check_by_rules(readings, new_rules))
