@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TREES = 12
 LEAF_SIZE = 256
-ROUNDS = 2
+REFINEMENTS = 2
 
 _DEPTH = 60
 # More matches than wanted are kept between the steps, to give the refinement more to work with.
@@ -45,7 +45,7 @@ def similar_series(readings: DataFrame, count: int = 5) -> DataFrame:
 
 
 def nearest_profiles(
-    profiles: DataFrame, count: int, trees: int = TREES, leaf_size: int = LEAF_SIZE, rounds: int = ROUNDS
+    profiles: DataFrame, count: int, trees: int = TREES, leaf_size: int = LEAF_SIZE, refinements: int = REFINEMENTS
 ) -> DataFrame:
     """``similar_series`` for stored ``load_profiles``; similarity is their dot product."""
     kept, leaf_size = _SPARE_FACTOR * count, max(leaf_size, 2 * count + 2)
@@ -58,7 +58,7 @@ def nearest_profiles(
 
     in_trees = profiles.select(*SERIES, F.posexplode_outer(paths("starts", "profile")).alias("group", "position"))
     matches = _best(_compare(in_trees, profiles.withColumn("to_beat", F.lit(-2.0)), leaf_size, kept), kept)
-    for _ in range(rounds):
+    for _ in range(refinements):
         to_beat = F.when(F.count("*") == kept, F.min("similarity")).otherwise(-2.0).alias("to_beat")
         seekers = profiles.join(matches.groupBy(*SERIES).agg(to_beat), list(SERIES))
         found = _compare(_neighbourhoods(matches), seekers, leaf_size, kept)

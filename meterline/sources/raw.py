@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterline.functions.times import HOUR, epoch_seconds, floor_to
 from meterline.sources.folders import Folder
@@ -110,11 +111,10 @@ class RawTable:
             self._folder.discard_if_own(draft)
 
     def _scan(self, folders: list[str], base: str) -> DataFrame:
-        columns = self._folder.read_text(COLUMNS_FILE)
-        nothing = self._spark.read.schema(columns).parquet()
+        schema = StructType.fromDDL(self._folder.read_text(COLUMNS_FILE))
         if not folders:
-            return nothing
-        return self._spark.read.schema(columns).option("basePath", base).parquet(*folders).select(nothing.columns)
+            return self._spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        return self._spark.read.schema(schema).option("basePath", base).parquet(*folders).select(schema.names)
 
 
 def _number(folder: str | None) -> int:
