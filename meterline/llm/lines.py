@@ -23,7 +23,8 @@ from meterline.sources.scratch import materialize, materialized
 
 _BITS = 64
 _NARROW_LANE, _WIDE_LANE = 16, 32
-_ANCHOR_BYTES = 6
+_ANCHOR_BYTES, _MEASURED_AT_ONCE = 6, 120
+_VERIFIED_ROWS = 200
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
 
@@ -115,30 +116,33 @@ def _tallied(lines: DataFrame, lane: int) -> DataFrame:
     return tallied.select(*identity, reduce(lambda low, bit: low.bitwiseOR(bit), bits).alias("simhash"))
 
 
-def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The rows whose normalised lines ``left`` and ``right`` are similar enough; a tie is.
+def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether the edit similarity of two normalised lines reaches a level; a tie does.
 
     The edit distance takes quadratic time. So both lines are first cut ahead of some long words that each has
     once. The distances of the parts add up to an upper bound, and only if that is too high is a pair measured whole.
     """
-    longer = F.greatest(F.length("left"), F.length("right"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
-    words = {f"{side}_words": F.filter(F.split(side, " "), _is_long) for side in ("left", "right")}
-    repeated = F.concat(*[using(F.sort_array(name), _equal_to_the_next) for name in words])
-    anchors = F.array_except(F.array_intersect(*words), repeated)
-    cuts = F.concat(F.lit("(?= (?:"), F.array_join(using(anchors, _thinned), "|"), F.lit(") )"))
-    cut = pairs.withColumns(words).withColumn("cuts", cuts)
+
+    def cuts(words: Column) -> Column:
+        repeated = F.flatten(F.transform(words, lambda own: using(F.sort_array(own), _equal_to_the_next)))
+        anchors = using(F.array_except(F.array_intersect(words[0], words[1]), repeated), _thinned)
+        return F.concat(F.lit("(?= (?:"), F.array_join(anchors, "|"), F.lit(") )"))
 
     def part_distance(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.levenshtein(F.nvl(one, F.lit("")), F.nvl(other, F.lit(""))))
 
-    by_part = F.zip_with(F.split("left", F.col("cuts")), F.split("right", F.col("cuts")), part_distance)
-    is_similar = (
-        F.when(longer - F.least(F.length("left"), F.length("right")) > allowed, False)
-        .when(F.aggregate(by_part, F.lit(0), lambda total, distance: total + distance) <= allowed, True)
-        .otherwise(F.call_function("levenshtein", "left", "right", allowed) >= 0)
+    def by_parts(pattern: Column) -> Column:
+        distances = F.zip_with(F.split(left, pattern), F.split(right, pattern), part_distance)
+        return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
+
+    long_words = F.array(*[F.filter(F.split(line, " "), _is_long) for line in (left, right)])
+    longer = F.greatest(F.length(left), F.length(right))
+    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
+    return (
+        F.when(F.abs(F.length(left) - F.length(right)) > allowed, False)
+        .when((longer > _MEASURED_AT_ONCE) & (using(using(long_words, cuts), by_parts) <= allowed), True)
+        .otherwise(F.call_function("levenshtein", left, right, allowed) >= 0)
     )
-    return with_costly_column(cut, "is_similar", is_similar).where("is_similar").select(*pairs.columns)
 
 
 def _is_long(word: Column) -> Column:
@@ -178,21 +182,11 @@ def _line_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
     the lines that are still outside that line's group are compared with the rest of their bucket.
     """
     members = _bucket_members(lines, matching)
-    is_close = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= matching.max_bits
-    followers = members.where(is_close & (F.col("node") != F.col("other")))
-    first_groups = connected_components(_verified(followers, lines, matching))
-
-    group = F.coalesce("root", "node").alias("group")
-    is_leader = (F.col("node") == F.col("other")).alias("is_leader")
-    grouped = materialize(members.join(first_groups, "node", "left").select("key", "node", "simhash", group, is_leader))
-    leading = grouped.where("is_leader").select("key", F.col("group").alias("leading"))
-    is_outside = (F.col("group") != F.col("leading")).alias("is_outside")
-    marked = materialize(look_up(grouped, leading, ["key"]).select("key", "node", "simhash", "group", is_outside))
-    outsiders = marked.where("is_outside").drop("is_outside").toDF("key", "other", "other_simhash", "other_group")
-    once = ~F.col("is_outside") | (F.col("group") < F.col("other_group"))
-    rest = look_up(marked, outsiders, ["key"], once, is_close, how="inner")
-    between_groups = _verified(rest, lines, matching, "group", "other_group").select("group", "other_group")
-    merged = connected_components(between_groups)
+    wanted = members.select("node")
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
+    texts = materialize(lines.select("node", "line").join(wanted, "node", "left_semi"))
+    first_groups = connected_components(_links_to_leaders(members, texts, matching))
+    merged = connected_components(_links_between_groups(members, first_groups, texts, matching))
     moved = look_up(first_groups, merged.toDF("root", "merged_root"), ["root"])
     return moved.select("node", F.coalesce("merged_root", "root").alias("root")).union(merged)
 
@@ -200,8 +194,7 @@ def _line_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
 def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``node`` under each ``key`` that it shares, beside the most frequent line of that bucket as ``other``."""
     hashed = materialize(simhashes(lines.select("node", "copies", "line")))
-    keys = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask))) for mask in matching.masks()]
-    members = hashed.withColumn("key", F.explode(F.array(*keys)))
+    members = hashed.withColumn("key", F.explode(F.array(*map(_key, matching.masks()))))
     # Nearly all lines that share a key by chance come in twos, and the count can dismiss those by their distance.
     size, distance = F.count("*"), F.bit_count(F.bit_xor("simhash"))
     buckets = members.groupBy("key").agg(((size > 2) | (size == 2) & (distance <= matching.max_bits)).alias("is_open"))
@@ -212,14 +205,40 @@ def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return materialize(look_up(members.drop("copies"), others, ["key"]))
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, matching: LineMatching, *kept: str) -> DataFrame:
-    """The distinct pairs of ``node`` and ``other`` whose lines are similar enough, with their ``kept`` columns."""
-    pairs = materialize(candidates.select("node", "other", *kept).distinct())
-    wanted = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
-    texts = materialize(lines.select("node", "line").join(wanted, "node", "left_semi"))
-    spread_by = F.xxhash64("node", "other")
-    for end, side in (("node", "left"), ("other", "right")):
-        pairs = look_up(pairs, texts.toDF(end, side), [end], spread_by=spread_by)
+def _links_to_leaders(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    followers = members.where(_is_close(matching) & (F.col("node") != F.col("other")))
+    pairs = materialize(followers.select("node", "other").distinct().join(texts, "node"))
+    pairs = look_up(pairs, texts.toDF("other", "other_line"), ["other"], spread_by=F.xxhash64("node"))
     even = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node", "other")
-    return within_edit_similarity(even, matching.min_similarity).select("node", "other", *kept)
+    is_similar = are_similar(F.col("line"), F.col("other_line"), matching.min_similarity)
+    return with_costly_column(even, "is_similar", is_similar).where("is_similar").select("node", "other")
+
+
+def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Pairs are verified inside the join, so only those that match ever become rows."""
+    group, is_leader = F.coalesce("root", "node").alias("group"), (F.col("node") == F.col("other")).alias("is_leader")
+    grouped = materialize(members.join(groups, "node", "left").select("key", "node", "simhash", group, is_leader))
+    leading = F.when(F.min("group") < F.max("group"), F.max_by("group", "is_leader")).alias("leading")
+    mixed = look_up(grouped, grouped.groupBy("key").agg(leading).dropna(), ["key"], how="inner").join(texts, "node")
+    is_outside = (F.col("group") != F.col("leading")).alias("is_outside")
+    mixed = materialize(mixed.select("key", "line", "simhash", "group", is_outside))
+    outsiders = mixed.where("is_outside").drop("is_outside").toDF("key", "other_line", "other_simhash", "other_group")
+
+    shared_keys = [F.when(_differing_bits().bitwiseAND(F.lit(mask)) == 0, _key(mask)) for mask in matching.masks()]
+    is_first = (~F.col("is_outside") | (F.col("group") < F.col("other_group"))) & _is_close(matching)
+    is_similar = are_similar(F.col("line"), F.col("other_line"), matching.min_similarity)
+    matches = F.when(is_first & (F.coalesce(*shared_keys) == F.col("key")), is_similar)
+    links = look_up(mixed, outsiders, ["key"], matches, how="inner", piece_rows=_VERIFIED_ROWS)
+    return links.select("group", "other_group")
+
+
+def _key(mask: int) -> Column:
+    return F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask)))
+
+
+def _differing_bits() -> Column:
+    return F.col("simhash").bitwiseXOR(F.col("other_simhash"))
+
+
+def _is_close(matching: LineMatching) -> Column:
+    return F.bit_count(_differing_bits()) <= matching.max_bits

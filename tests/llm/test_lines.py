@@ -7,7 +7,7 @@ import duckdb
 import pytest
 import xxhash
 
-from meterline.llm.lines import LineMatching, dedup_lines, simhashes, with_normalized_line, within_edit_similarity
+from meterline.llm.lines import LineMatching, are_similar, dedup_lines, simhashes, with_normalized_line
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, least_connected, prose
@@ -109,9 +109,10 @@ def test_hashes_within_three_bits_always_share_a_key(blocks, agreeing):
     assert all(any(not difference & mask for mask in masks) for difference in differences)
 
 
-def test_the_shortcuts_never_change_a_verdict_on_edit_similarity(spark):
+def test_the_shortcuts_never_change_a_verdict_on_edit_similarity(spark, monkeypatch):
+    monkeypatch.setattr("meterline.llm.lines._MEASURED_AT_ONCE", 0)
     chance, words = random.Random(0), ["a", "ab", "anchor", "anchors", "another"]
     lines = sorted({" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in range(300)})
     pairs = frame(spark, combinations(lines, 2), "left string, right string")
     expected = pairs.where("5 * levenshtein(left, right) <= greatest(length(left), length(right))")
-    assert rows_of(within_edit_similarity(pairs, 0.8)) == rows_of(expected) != []
+    assert rows_of(pairs.where(are_similar(pairs["left"], pairs["right"], 0.8))) == rows_of(expected) != []
