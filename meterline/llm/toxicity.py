@@ -109,8 +109,10 @@ def fit_toxicity_model(
 
     weight = F.count("*") * F.when(F.col("target") == _PAIR_TARGET, float(pairing_weight)).otherwise(1.0)
     examples = map_texts(texts, examples_of, _EXAMPLE_COLUMNS).groupBy("indices", "values", "target")
-    sample = _bounded(materialize(examples.agg(weight.alias("weight"))), max_entries)
-    *weights, bias = _regress(sample, shrinkage / evidence)
+    merged = materialize(examples.agg(weight.alias("weight")))
+    *weights, bias = _regress(_bounded(merged, max_entries), shrinkage / evidence)
+    # Arrow would hold on to the examples' memory through all later jobs of the application.
+    pa.default_memory_pool().release_unused()
     used = np.flatnonzero(weights)
     return ToxicityModel(features.take(used), np.array(weights)[used], bias)
 
@@ -222,7 +224,7 @@ def _bounded(examples: DataFrame, max_entries: int) -> pa.Table:
     count, entries = examples.agg(F.count("*"), F.sum(size)).first()
     chance = F.least(F.lit(1.0), max_entries / count / size) if entries > max_entries else F.lit(1.0)
     sample = examples.where(F.pmod(order, F.lit(2**32)) < chance * 2**32)
-    return sample.withColumns({"weight": F.col("weight") / chance, "order": order}).toArrow().sort_by("order")
+    return sample.withColumn("weight", F.col("weight") / chance).orderBy(order).toArrow()
 
 
 def _regress(examples: pa.Table, penalties: np.ndarray) -> np.ndarray:
