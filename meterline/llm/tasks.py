@@ -32,7 +32,7 @@ def text_function(function: Callable[[pa.Array], pa.Array], result_type: str) ->
     """A column that a function computes from chunks of the ``text`` column."""
 
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _then_release(batches):
             yield from (function(texts[chunk]) for chunk in _chunks(texts))
 
     supply_library(SparkSession.active())
@@ -45,7 +45,7 @@ def map_texts(
     """The rows that a function makes of chunks of rows with a ``text`` column."""
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _then_release(batches):
             for chunk in _chunks(batch["text"]):
                 yield from function(batch[chunk])
 
@@ -76,5 +76,11 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
             yield f"{path}/{entry.name}", entry.read_bytes()
 
 
+def _then_release(batches: Iterator) -> Iterator:
+    """The batches of a task. Its worker may idle for long afterwards, and should not sit on Arrow's spare memory."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def _chunks(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
