@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.arrays import offsets_of, owners_of, pack, runs, unpack
+from meterline.llm.arrays import extend_hashes, offsets_of, pack, runs, unpack
 from meterline.llm.linking import apply_to_groups
 from meterline.llm.suffix_tree import ROOT, Entries, Shard, SuffixTree, Tokens
 from meterline.llm.tables import document_key
@@ -29,8 +29,10 @@ from meterline.sources.scratch import materialize
 
 _TOKENS_PER_SHARD = 1_000_000
 _NO_ENTRIES = Entries(*np.zeros((3, 0), np.int64))
-_SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-_ROWS_PER_BATCH = 50_000
+_TOTAL_COLUMNS = "key long, n_tokens long, n_known long, base_score double, score double"
+_KEYS_AT_ONCE = 500_000
+# Partial scores travel as whole multiples of this, so the order in which they meet cannot change their sum.
+_SCORE_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     regular, irregular = _with_row_keys(docs)
-    sums = _score_by_key(regular.union(irregular.dropDuplicates(["key"])).select("key", "text"), model)
+    sums = _score_by_key(regular.union(irregular.dropDuplicates(["key"])).select("key", "text"), model, docs.count())
     train_tokens = F.lit(int(model.tree.totals[ROOT])).cast("long").alias("train_tokens")
     scored = look_up(regular.union(irregular).select("doc_id", "key"), sums, ["key"])
     return scored.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
@@ -212,11 +214,12 @@ def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return regular.withColumn("key", F.col("doc_id")), irregular.withColumn("key", F.xxhash64(document_key()))
 
 
-def _score_by_key(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The ``_SUMS`` for each ``key``. A small model is copied into several lanes, so that all tasks have work."""
+def _score_by_key(texts: DataFrame, model: LanguageModel, size: int) -> DataFrame:
+    """The totals for each of ``size`` keys. A small model is copied into lanes, so that all tasks have work."""
     spark = texts.sparkSession
     shared, shard_count = spark.sparkContext.broadcast(model.tree), model.shard_count
     lanes = max(1, shuffle_partitions(spark) // shard_count)
+    buckets = max(shuffle_partitions(spark), math.ceil(size / _KEYS_AT_ONCE))
 
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = Tokens.of(batch["text"])
@@ -231,41 +234,62 @@ def _score_by_key(texts: DataFrame, model: LanguageModel) -> DataFrame:
         yield pa.record_batch({"route": list(cells), "content": list(cells.values())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, answers, waiting = shared.value, [], 0
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for _, of_route in groupby(rows, itemgetter(0)):
-            shard = Shard(_NO_ENTRIES, tree)
-            for _, content, is_request in of_route:
-                if not is_request:
-                    shard = Shard(Entries.from_bytes(content), tree)
-                    continue
-                answers.append(_answer(tree, shard, content))
-                waiting += len(answers[-1])
-                if waiting >= _ROWS_PER_BATCH:
-                    yield pa.concat_batches(answers)
-                    answers, waiting = [], 0
-        if answers:
-            yield pa.concat_batches(answers)
+        waiting, size = [], 0
+        for sums in _answers(shared.value, batches):
+            waiting.append(sums)
+            size += sums.shape[1]
+            if size >= _KEYS_AT_ONCE:
+                yield _in_buckets(_summed(waiting), buckets)
+                waiting, size = [], 0
+        if waiting:
+            yield _in_buckets(_summed(waiting), buckets)
 
     requests = map_texts(texts.withColumn("spread", F.xxhash64("key")), ask, "route long, content binary")
     route = F.col("shard") * lanes + F.col("lane")
     tables = repeat_in_place(model.shards, F.lit(lanes), "lane").select(route, "entries", F.lit(False))
     met = requests.withColumn("is_request", F.lit(True)).union(tables)
     in_order = met.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route", "is_request")
-    answers = in_order.mapInArrow(answer, ", ".join(["key long", *map(" ".join, _SUMS.items())]))
-    return answers.groupBy("key").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    answers = in_order.mapInArrow(answer, "bucket long, sums binary")
+    return apply_to_groups(answers, ["bucket"], _totals, _TOTAL_COLUMNS)
 
 
-def _answer(tree: SuffixTree, shard: Shard, request: bytes) -> pa.RecordBatch:
+def _answers(tree: SuffixTree, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """For each request, five rows: its keys and their ``_TOTAL_COLUMNS``. A route's shard precedes its requests."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for _, of_route in groupby(rows, itemgetter(0)):
+        shard = Shard(_NO_ENTRIES, tree)
+        for _, content, is_request in of_route:
+            if is_request:
+                yield _answer(tree, shard, content)
+            else:
+                shard = Shard(Entries.from_bytes(content), tree)
+
+
+def _answer(tree: SuffixTree, shard: Shard, request: bytes) -> np.ndarray:
     steps, sizes, codes, distinct, states = unpack(request)
-    symbols, owners = distinct[codes], owners_of(sizes)
-    counts = tree.counts(shard, distinct, np.zeros_like(distinct), 0)[codes]
-    return pa.record_batch(
-        {
-            "key": np.cumsum(steps),
-            "n_tokens": sizes,
-            "n_known": np.bincount(owners[counts > 0], minlength=len(sizes)),
-            "base_score": np.bincount(owners, np.log10(tree.base_probabilities(counts))),
-            "score": np.bincount(owners, np.log10(tree.probabilities(shard, symbols, states))),
-        }
-    )
+    counts, starts = tree.counts(shard, distinct, np.zeros_like(distinct), 0)[codes], offsets_of(sizes)[:-1]
+    logarithms = np.log10([tree.base_probabilities(counts), tree.probabilities(shard, distinct[codes], states)])
+    scores = np.rint(np.add.reduceat(logarithms, starts, axis=1) / _SCORE_UNIT).astype(np.int64)
+    return np.vstack([np.cumsum(steps), sizes, np.add.reduceat(counts > 0, starts), scores])
+
+
+def _summed(answers: list[np.ndarray]) -> np.ndarray:
+    """Add up the answers for equal keys."""
+    joined = np.concatenate(answers, axis=1)
+    joined = joined[:, np.argsort(joined[0])]
+    keys, sizes = runs(joined[0])
+    return np.vstack([keys, np.add.reduceat(joined[1:], offsets_of(sizes)[:-1], axis=1)])
+
+
+def _in_buckets(sums: np.ndarray, buckets: int) -> pa.RecordBatch:
+    cells = {bucket: pack(*sums[:, places]) for bucket, places in _by_shard(extend_hashes(sums[0], sums[0]), buckets)}
+    return pa.record_batch({"bucket": list(cells), "sums": list(cells.values())})
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = []
+    for batch in batches:
+        totals = [_summed(totals + [np.array(unpack(packed)) for packed in batch["sums"].to_pylist()])]
+    keys, tokens, known, base_scores, scores = totals[0]
+    scaled = {"base_score": base_scores * _SCORE_UNIT, "score": scores * _SCORE_UNIT}
+    yield pa.record_batch({"key": keys, "n_tokens": tokens, "n_known": known} | scaled)
