@@ -218,8 +218,8 @@ def _score_by_key(texts: DataFrame, model: LanguageModel, size: int) -> DataFram
     """The totals for each of ``size`` keys. A small model is copied into lanes, so that all tasks have work."""
     spark = texts.sparkSession
     shared, shard_count = spark.sparkContext.broadcast(model.tree), model.shard_count
-    lanes = max(1, shuffle_partitions(spark) // shard_count)
-    buckets = max(shuffle_partitions(spark), math.ceil(size / _KEYS_AT_ONCE))
+    tasks = shuffle_partitions(spark)
+    lanes, buckets = max(1, tasks // shard_count), max(tasks, math.ceil(size / _KEYS_AT_ONCE))
 
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = Tokens.of(batch["text"])
@@ -248,7 +248,9 @@ def _score_by_key(texts: DataFrame, model: LanguageModel, size: int) -> DataFram
     route = F.col("shard") * lanes + F.col("lane")
     tables = repeat_in_place(model.shards, F.lit(lanes), "lane").select(route, "entries", F.lit(False))
     met = requests.withColumn("is_request", F.lit(True)).union(tables)
-    in_order = met.repartition(shuffle_partitions(spark), "route").sortWithinPartitions("route", "is_request")
+    # Routes are few and equally heavy, so they are dealt out in turn. A hash would give some tasks several times more.
+    task = F.pmod("route", F.lit(tasks)).cast("int")
+    in_order = met.repartitionById(tasks, task).sortWithinPartitions("route", "is_request")
     answers = in_order.mapInArrow(answer, "bucket long, sums binary")
     return apply_to_groups(answers, ["bucket"], _totals, _TOTAL_COLUMNS)
 
