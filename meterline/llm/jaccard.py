@@ -9,7 +9,9 @@ three times, so that only the blocks of the product that can hold a link are com
    that many documents share comes last in the order, and so ties nothing together.
 3. Within a group, blocks of rows are multiplied, and pairs whose overlap is too small for their sizes are dropped.
 
-Time is linear in the corpus, plus quadratic in the distinct texts of each group, spread over one task per tile.
+Sizes also bound an overlap from below: two sets that each hold most of a third must share the rest of it. In a
+group of more than one block, that settles all pairs of texts close to the group's core without multiplying them.
+Time is linear in the corpus, plus a group's distinct texts times its unsettled ones, with one task per tile.
 """
 
 from fractions import Fraction
@@ -23,10 +25,19 @@ from pyspark.sql import functions as F
 
 from meterline.llm.arrays import list_array, offsets_of
 from meterline.llm.incidence import Block, shingle_sets
-from meterline.llm.linking import Tile, apply_to_groups, classes_of, compare_tiles, distinct_nodes, in_blocks
+from meterline.llm.linking import (
+    Tile,
+    apply_to_groups,
+    classes_of,
+    clique_findings,
+    compare_tiles,
+    component_members,
+    distinct_nodes,
+    in_blocks,
+    no_cliques,
+)
 from meterline.llm.tables import document_key, keyed
 from meterline.llm.tasks import text_function
-from meterline.operators.components import connected_components
 from meterline.operators.joins import fits_broadcast, look_up
 from meterline.sources.scratch import materialize
 
@@ -48,7 +59,8 @@ def jaccard_classes(
     ``n_links`` counts the other rows linked directly, copies and repeated rows included. ``component_id`` is the
     least id that links lead to, and null only if all those ids are. A text without words links with nothing.
     """
-    return _classified(docs, ngram, threshold, block_rows).select("doc_id", "n_shingles", "component_id", "n_links")
+    classes = _classified(docs, ngram, threshold, block_rows, count_links=True)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -58,13 +70,14 @@ def drop_near_duplicates(
 
     Texts without words all stay, except that of rows equal in id and text only one is ever kept.
     """
-    classes = _classified(docs, ngram, threshold, block_rows)
+    classes = _classified(docs, ngram, threshold, block_rows, count_links=False)
     alone = F.when(F.col("root").isNull(), F.col("document"))
     kept = classes.groupBy("root", alone).agg(F.min("document").alias("document")).select("document")
     return keyed(docs).dropDuplicates(["document"]).join(kept, "document", "left_semi").select("row.*")
 
 
-def _classified(docs: DataFrame, ngram: int, threshold: float, block_rows: int) -> DataFrame:
+def _classified(docs: DataFrame, ngram: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
+    """Each ``document`` with its class. Without ``count_links``, its ``n_links`` is null."""
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
@@ -76,22 +89,24 @@ def _classified(docs: DataFrame, ngram: int, threshold: float, block_rows: int)
 
     sets = _sets_of(_without_loners(nodes, named, texts, ngram, similarity), texts, ngram)
     share = F.greatest(F.lit(1.0), F.col("size") / _SHINGLES_PER_ROW) / block_rows
-    members = in_blocks(_groups(sets, similarity).join(sets.select("node", "size"), "node"), ["group"], share)
+    members = materialize(_groups(sets, similarity).join(sets.select("node", "size"), "node"))
+    cliques = _cliques(members, sets, share, similarity, count_links)
+    placed = in_blocks(members.join(cliques.drop("copies"), "node", "left"), ["group"], share)
     blocks = apply_to_groups(
-        members.join(sets.drop("size"), "node"),
+        placed.join(sets.drop("size"), "node"),
         ["group", "block"],
         _build_block,
         "group long, block long, blocks long, matrix binary",
     )
     findings = compare_tiles(blocks, ["group"], lambda left, right: _multiply(left, right, similarity))
 
-    return look_up(named, classes_of(nodes, findings), ["fingerprint"]).select(
+    return look_up(named, classes_of(nodes, findings.union(clique_findings(cliques))), ["fingerprint"]).select(
         "document",
         "root",
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.lit(count_links), F.coalesce("n_links", F.lit(0))).alias("n_links"),
     )
 
 
@@ -155,8 +170,35 @@ def _groups(sets: DataFrame, similarity: Fraction) -> DataFrame:
         .withColumn("passed", F.sum("count").over(from_the_end))
         .where(F.col("passed") >= _least_overlap(similarity))
     )
-    roots = connected_components(ties.select("node", "holder"))
-    return roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
+    return component_members(ties.select("node", "holder"))
+
+
+def _cliques(members: DataFrame, sets: DataFrame, share: Column, similarity: Fraction, count_links: bool) -> DataFrame:
+    """``node``, ``copies`` and ``clique`` of the sets close to the core of a group of several blocks.
+
+    The core is the k shingles that most members have. Two sets with a and b of them share at least a + b - k, so
+    what they have to spare over the threshold is the sum of one ``slack`` each, and they link if it is not negative.
+    Where links are not counted, a sure link to the member with the most slack is as good as one to all.
+    """
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.sum(share).alias("share"))
+    crowded = materialize(sizes.where(F.col("share") > 1).drop("share"))
+    if crowded.isEmpty():
+        return no_cliques(sets)
+    are_few = fits_broadcast(crowded)
+    crowd = look_up(members, crowded, ["group"], broadcast=are_few, how="inner").join(sets.drop("size"), "node")
+    entries = crowd.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    held = entries.groupBy("group", "members", "shingle").count()
+    core = materialize(held.where(2 * F.col("count") > F.col("members")).select("group", "shingle"))
+    in_core = look_up(entries, core, core.columns, broadcast=fits_broadcast(core), how="left_semi")
+    common = in_core.groupBy("group", "node", "copies", "size").agg(F.count("*").alias("common"))
+    measured = look_up(common, core.groupBy("group").agg(F.count("*").alias("core")), ["group"], broadcast=are_few)
+
+    above, below = similarity.as_integer_ratio()
+    slack = (2 * F.col("common") - F.col("core")) * (above + below) - 2 * F.col("size") * above
+    slacks = materialize(measured.select("node", "copies", F.col("group").alias("clique"), slack.alias("slack")))
+    partners = slacks.groupBy("clique").agg(F.max(F.lit(0) if count_links else "slack").alias("partner_slack"))
+    compared = look_up(slacks, partners, ["clique"], broadcast=are_few)
+    return materialize(compared.where(F.col("slack") + F.col("partner_slack") >= 0).select("node", "copies", "clique"))
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:

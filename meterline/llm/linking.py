@@ -3,6 +3,9 @@
 Rows with equal content become one *node*. A group of nodes that might link is cut into bounded *blocks*, and each
 pair of blocks is a *tile* for one task. A tile reports one row per node, never one per pair: its links there, and
 the least node that they lead to.
+
+A mass of near copies would still take quadratic time. So an operator may prove that some nodes all link with each
+other, and name them a *clique*. Its inner links are counted from its size, and its blocks never meet.
 """
 
 from collections.abc import Callable, Sequence
@@ -43,12 +46,47 @@ def distinct_nodes(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
 
 
 def in_blocks(members: DataFrame, group: Sequence[str], share: Column) -> DataFrame:
-    """Add the number of ``blocks`` in each member's group, and its own ``block``. It takes ``share`` of a block."""
-    sizes = members.groupBy(*group).agg(F.ceil(F.sum(share)).alias("blocks"))
-    oversized = materialize(sizes.where(F.col("blocks") > 1))
-    sized = look_up(members, oversized, group, broadcast=fits_broadcast(oversized), spread_by=F.xxhash64("node"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    return sized.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)})
+    """Add each member's ``block``, of which it takes ``share``, and how many of its group's ``blocks`` it must meet.
+
+    A group's largest ``clique`` fills the last blocks, which meet only those ahead of them. Its members are left
+    out if the group has no others.
+    """
+    parts = members.groupBy(*group, "clique").agg(F.sum(share).alias("share"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("share", "clique")))
+    sizes = parts.groupBy(*group).agg(F.sum("share").alias("total"), largest.alias("largest"))
+    inner_share = F.coalesce("largest.share", F.lit(0.0))
+    divided = materialize(
+        sizes.where((F.col("total") > 1) | (inner_share > 0)).select(
+            *group,
+            F.col("largest.clique").alias("inner_clique"),
+            F.ceil(inner_share).alias("inner_blocks"),
+            F.ceil(F.col("total") - inner_share).alias("outer_blocks"),
+        )
+    )
+    spread = F.xxhash64("node")
+    sized = look_up(members, divided, group, broadcast=fits_broadcast(divided), spread_by=spread)
+    inner, outer = F.coalesce("inner_blocks", F.lit(0)), F.coalesce("outer_blocks", F.lit(1))
+    is_inner = F.col("clique") == F.col("inner_clique")
+    block = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    blocks = F.when(is_inner, outer).otherwise(outer + inner)
+    return sized.select(*members.columns, block.alias("block"), blocks.alias("blocks")).where(F.col("blocks") > 0)
+
+
+def component_members(links: DataFrame) -> DataFrame:
+    """From two columns of linked nodes: each ``node`` that has a link, and the least of its component as ``group``."""
+    roots = connected_components(links)
+    return roots.union(roots.select("root", "root").distinct()).toDF("node", "group")
+
+
+def no_cliques(nodes: DataFrame) -> DataFrame:
+    """An empty table of ``node``, ``copies`` and ``clique``, which the planner removes from any join."""
+    return nodes.select("node", "copies", F.col("node").alias("clique")).limit(0)
+
+
+def clique_findings(cliques: DataFrame) -> DataFrame:
+    """What tiles would report for the pairs within each ``clique``."""
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return look_up(cliques, totals, ["clique"]).select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
 
 
 def apply_to_groups(

@@ -5,6 +5,9 @@ are compared by their exact cosine, and connected components of the links are th
 
 Most vectors have no duplicate, and sending each to every table would multiply the data. So buckets are first
 searched with a short sketch of further sign bits, and a vector follows only to where its sketch found a partner.
+
+A mass of near copies crowds a bucket in every table. Vectors within half the linking angle of its centre all link
+with each other, so one exact cosine with that centre settles their pairs.
 """
 
 import math
@@ -19,10 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.arrays import list_array
-from meterline.llm.linking import Tile, classes_of, compare_tiles, distinct_nodes, in_blocks
+from meterline.llm.linking import (
+    Tile,
+    classes_of,
+    clique_findings,
+    compare_tiles,
+    component_members,
+    distinct_nodes,
+    in_blocks,
+    no_cliques,
+)
 from meterline.llm.tasks import supply_library
-from meterline.llm.vectors import is_usable, matrix_of, unit_rows
-from meterline.operators.joins import look_up
+from meterline.llm.vectors import dot, is_usable, matrix_of, unit_rows, unit_vector
+from meterline.operators.joins import fits_broadcast, look_up
 from meterline.sources.scratch import materialize
 
 THRESHOLD = 0.93
@@ -30,6 +42,7 @@ BLOCK_ROWS = 1024
 
 _BUCKET_ROWS = 64
 _MIN_BITS = 4
+_ROUNDING_MARGIN = 1e-9
 _SKETCH_WORDS, _SKETCH_WORD_BITS = 4, 63
 _BUCKET = ("scope", "dimensions", "table", "bucket")
 
@@ -88,10 +101,12 @@ def embedding_classes(
 
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     hashing = SignHash.plan(largest, threshold, miss_rate / 2, seed)
-    suspects = _suspects(nodes, hashing, _sketch_limit(threshold, miss_rate / 2), block_rows)
+    hashed, sketch_limit = _signatures(nodes, hashing), _sketch_limit(threshold, miss_rate / 2)
+    cliques = _cliques(nodes, hashed, sketch_limit, threshold, block_rows)
+    suspects = _suspects(hashed.join(cliques.drop("copies"), "node", "left"), sketch_limit, block_rows)
     members = in_blocks(suspects, _BUCKET, F.lit(1 / block_rows))
     members = members.join(nodes.select("node", "copies", "embedding"), "node")
-    findings = compare_tiles(members, _BUCKET, partial(_verify, hashing, threshold))
+    findings = compare_tiles(members, _BUCKET, partial(_verify, hashing, threshold)).union(clique_findings(cliques))
 
     component_id = F.coalesce("component_id", "vec_id")
     return look_up(rows.select("vec_id", "fingerprint"), classes_of(nodes, findings), ["fingerprint"]).select(
@@ -130,16 +145,50 @@ def _hashed(hashing: SignHash) -> Column:
     return buckets_of("embedding")
 
 
-def _suspects(nodes: DataFrame, hashing: SignHash, sketch_limit: int, block_rows: int) -> DataFrame:
-    """Each ``node`` in each of its buckets that holds another with a close sketch."""
+def _signatures(nodes: DataFrame, hashing: SignHash) -> DataFrame:
+    """Each ``node`` with its ``sketch`` and its ``buckets`` in place of its vector."""
     supply_library(nodes.sparkSession)
     sketch = _hashed(SignHash(_SKETCH_WORDS, _SKETCH_WORD_BITS, hashing.seed + 1)).alias("sketch")
     dimensions = F.size("embedding").alias("dimensions")
-    hashed = materialize(nodes.select("node", "copies", "scope", dimensions, sketch, _hashed(hashing).alias("buckets")))
-    filed = hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
-    members = in_blocks(filed, _BUCKET, F.lit(1 / block_rows))
+    return materialize(nodes.select("node", "copies", "scope", dimensions, sketch, _hashed(hashing).alias("buckets")))
+
+
+def _filed(hashed: DataFrame) -> DataFrame:
+    return hashed.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
+
+
+def _cliques(nodes: DataFrame, hashed: DataFrame, sketch_limit: int, threshold: float, block_rows: int) -> DataFrame:
+    """``node``, ``copies`` and ``clique`` of the vectors within half the linking angle of the centre of a crowd.
+
+    In a bucket of more than one block, each node follows the least one if their sketches are close. Nodes that
+    are connected in this way, through any table, are a crowd.
+    """
+    sizes = _filed(hashed).groupBy(*_BUCKET).agg(F.count("*").alias("members"), F.min("node").alias("leader"))
+    words = {f"leader_word_{place}": F.col("sketch")[place] for place in range(_SKETCH_WORDS)}
+    leaders = hashed.withColumns(words).select(F.col("node").alias("leader"), *words)
+    crowded = materialize(sizes.where(F.col("members") > block_rows).join(leaders, "leader"))
+    if crowded.isEmpty():
+        return no_cliques(nodes)
+    followers = look_up(_filed(hashed), crowded, _BUCKET, broadcast=fits_broadcast(crowded), how="inner")
+    differing = sum(F.bit_count(own.bitwiseXOR(F.col(name))) for name, own in words.items())
+    crowds = component_members(followers.where(differing <= sketch_limit).select("node", "leader")).join(nodes, "node")
+    members = materialize(crowds.select("node", "copies", "group", unit_vector(F.col("embedding")).alias("unit")))
+
+    components = members.select("group", F.posexplode("unit").alias("place", "value"))
+    sums = components.groupBy("group", "place").agg(F.sum("value").alias("value"))
+    centre = F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("centre")
+    compared = look_up(members, materialize(sums.groupBy("group").agg(centre)), ["group"], spread_by=F.xxhash64("node"))
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    is_close = dot(F.col("unit"), F.col("centre")) > least_cosine * F.sqrt(dot(F.col("centre"), F.col("centre")))
+    return materialize(compared.where(is_close).select("node", "copies", F.col("group").alias("clique")))
+
+
+def _suspects(hashed: DataFrame, sketch_limit: int, block_rows: int) -> DataFrame:
+    """Each ``node`` and its ``clique`` in each of its buckets that holds a close sketch from outside that clique."""
+    members = in_blocks(_filed(hashed), _BUCKET, F.lit(1 / block_rows))
     close = compare_tiles(members, _BUCKET, partial(_compare_sketches, sketch_limit), *_BUCKET)
-    return materialize(close.select("node", *_BUCKET).distinct())
+    cliques = hashed.select("node", "clique").dropna()
+    return materialize(close.select("node", *_BUCKET).distinct().join(cliques, "node", "left"))
 
 
 def _compare_sketches(limit: int, left: pa.Table, right: pa.Table) -> Tile:
@@ -149,6 +198,9 @@ def _compare_sketches(limit: int, left: pa.Table, right: pa.Table) -> Tile:
 
 
 def _tile(linked: np.ndarray, left: pa.Table, right: pa.Table) -> Tile:
+    """Pairs within a clique are left out, since they are counted with it."""
+    first, second = left["clique"].fill_null(-1).to_numpy(), right["clique"].fill_null(-2).to_numpy()
+    linked = linked & (first[:, None] != second)
     return Tile(linked, *[side[name].to_numpy() for side in (left, right) for name in ("node", "copies")])
 
 

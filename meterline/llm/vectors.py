@@ -1,4 +1,4 @@
-"""Telling usable embeddings from broken ones, and reading them inside tasks."""
+"""Telling usable embeddings from broken ones, and computing with them as columns and inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterline.functions.columns import using
+
 
 def is_usable() -> Column:
     """Whether ``embedding`` is a vector of finite numbers that are not all zero. Spark sorts NaN above infinity."""
@@ -14,6 +16,21 @@ def is_usable() -> Column:
     return F.coalesce(is_finite & ((least != 0) | (greatest != 0)), F.lit(False))
 
 
+def dot(left: Column, right: Column) -> Column:
+    """The inner product of two arrays of doubles."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def unit_vector(vector: Column) -> Column:
+    """A usable vector scaled to length 1 in double precision, in the two steps of ``unit_rows``."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return using(divisor, lambda by: F.transform(values, lambda value: value / by))
+
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector)).cast("double")
+    return using(divided(vector, largest), lambda scaled: divided(scaled, F.sqrt(dot(scaled, scaled))))
+
+
 def matrix_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The usable embeddings of one length in some rows, in double precision."""
     values = pc.list_flatten(rows["embedding"]).to_numpy()

@@ -3,10 +3,12 @@
 import random
 import re
 from collections.abc import Hashable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.linking import compare_tiles
 from tests.builders import frame
 
 # Names that the operators use for their own columns.
@@ -59,6 +61,18 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashing_columns(frame(spark, rows, "doc_id bigint, text string").repartition(3))
 
 
+def watch_tiles(monkeypatch, operator: ModuleType) -> list[int]:
+    """A list that gets the number of rows that an operator sends to tiles, each time that it compares any."""
+    sent = []
+
+    def watched(rows, *arguments):
+        sent.append(rows.agg(F.sum("blocks")).first()[0] or 0)
+        return compare_tiles(rows, *arguments)
+
+    monkeypatch.setattr(operator, "compare_tiles", watched)
+    return sent
+
+
 def least_connected(vertices: Iterable[Hashable], edges: Iterable[tuple]) -> dict:
     """For each vertex, the least one of its component."""
     component = {vertex: {vertex} for vertex in vertices}

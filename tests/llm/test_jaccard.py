@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from meterline.llm import jaccard
 from meterline.llm.incidence import Block
 from meterline.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_DOCUMENTS, class_ids, documents, edited, prose, words_of
+from tests.llm.corpus import ODD_DOCUMENTS, class_ids, documents, edited, prose, watch_tiles, words_of
 
 
 def _brute_force(rows, ngram, threshold):
@@ -57,6 +58,27 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter({(3, f"{text} more"), (8, ""), *ODD_DOCUMENTS})
 
 
+def test_a_mass_of_close_copies_is_counted_without_a_product(spark, monkeypatch):
+    chance, sent = random.Random(0), watch_tiles(monkeypatch, jaccard)
+    base = prose(chance, 200)
+    rows = list(enumerate([edited(chance, base, chance.randint(0, 2)) for _ in range(100)] * 2))
+    found = jaccard_classes(documents(spark, rows), block_rows=8)
+    assert Counter(rows_of(found)) == _brute_force(rows, 5, Fraction(4, 5))
+    assert sent == [0]
+
+
+def test_copies_that_link_only_through_their_original_are_dropped_without_a_product(spark, monkeypatch):
+    chance, sent = random.Random(0), watch_tiles(monkeypatch, jaccard)
+    base = prose(chance, 200)
+    close, far = ([edited(chance, base, changes) for _ in range(count)] for changes, count in ((4, 79), (6, 7)))
+    rows = list(enumerate([*far, *close, base]))
+    kept = drop_near_duplicates(documents(spark, rows), block_rows=8)
+    expected = sorted({(least,) for _, _, least, _ in _brute_force(rows, 5, Fraction(4, 5))})
+    assert rows_of(kept, "doc_id") == expected and len(expected) > 1
+    # The block of far copies meets itself and the ten others, which meet nothing else.
+    assert sent[0] <= 11 + 10
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 

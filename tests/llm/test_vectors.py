@@ -5,12 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from meterline.llm import neighbours
+from meterline.llm import near_vectors, neighbours
 from meterline.llm.forest import Forest
 from meterline.llm.near_vectors import SignHash, embedding_classes
 from meterline.llm.vectors import unit_rows
 from tests.compare import rows_of
-from tests.llm.corpus import BROKEN_VECTORS, class_ids, with_clashing_columns
+from tests.llm.corpus import BROKEN_VECTORS, class_ids, watch_tiles, with_clashing_columns
 
 
 def _table(spark, rows):
@@ -83,6 +83,15 @@ def test_embedding_classes_equal_a_comparison_of_all_pairs(spark, as_if_large):
     assert Counter(rows_of(found)) == Counter(expected + [(own, 0, own, True) for own, _, _ in odd])
 
 
+def test_masses_of_close_vectors_are_counted_without_comparing_pairs(spark, monkeypatch):
+    chance, sent = np.random.default_rng(0), watch_tiles(monkeypatch, near_vectors)
+    centres = chance.normal(size=16) * np.repeat([[1], [-1]], 100, axis=0)
+    points = (centres + chance.normal(0, 0.05, centres.shape)) * chance.choice([1e-200, 1, 1e200], (200, 1))
+    found = embedding_classes(_table(spark, _numbered(points) * 2), block_rows=12)
+    assert rows_of(found) == sorted([(own, 199, own // 100 * 100, own % 100 == 0) for own in range(200)] * 2)
+    assert sent == [0, 0]
+
+
 def test_an_empty_table_has_no_embedding_classes(spark):
     assert embedding_classes(_table(spark, [])).collect() == []
 
