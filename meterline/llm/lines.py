@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.columns import is_true, using
+from meterline.functions.columns import is_true
+from meterline.llm.edit_distance import are_similar
 from meterline.llm.tables import document_key, keyed
 from meterline.operators.components import connected_components
 from meterline.operators.joins import fits_broadcast, look_up
@@ -23,7 +24,6 @@ from meterline.sources.scratch import materialize, materialized
 
 _BITS = 64
 _NARROW_LANE, _WIDE_LANE = 16, 32
-_ANCHOR_BYTES, _MEASURED_AT_ONCE = 6, 120
 _VERIFIED_ROWS = 200
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
@@ -116,49 +116,6 @@ def _tallied(lines: DataFrame, lane: int) -> DataFrame:
     return tallied.select(*identity, reduce(lambda low, bit: low.bitwiseOR(bit), bits).alias("simhash"))
 
 
-def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether the edit similarity of two normalised lines reaches a level; a tie does.
-
-    The edit distance takes quadratic time. So both lines are first cut ahead of some long words that each has
-    once. The distances of the parts add up to an upper bound, and only if that is too high is a pair measured whole.
-    """
-
-    def cuts(words: Column) -> Column:
-        repeated = F.flatten(F.transform(words, lambda own: using(F.sort_array(own), _equal_to_the_next)))
-        anchors = using(F.array_except(F.array_intersect(words[0], words[1]), repeated), _thinned)
-        return F.concat(F.lit("(?= (?:"), F.array_join(anchors, "|"), F.lit(") )"))
-
-    def part_distance(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.levenshtein(F.nvl(one, F.lit("")), F.nvl(other, F.lit(""))))
-
-    def by_parts(pattern: Column) -> Column:
-        distances = F.zip_with(F.split(left, pattern), F.split(right, pattern), part_distance)
-        return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
-
-    long_words = F.array(*[F.filter(F.split(line, " "), _is_long) for line in (left, right)])
-    longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
-    return (
-        F.when(F.abs(F.length(left) - F.length(right)) > allowed, False)
-        .when((longer > _MEASURED_AT_ONCE) & (using(using(long_words, cuts), by_parts) <= allowed), True)
-        .otherwise(F.call_function("levenshtein", left, right, allowed) >= 0)
-    )
-
-
-def _is_long(word: Column) -> Column:
-    return F.octet_length(word) >= _ANCHOR_BYTES
-
-
-def _equal_to_the_next(words: Column) -> Column:
-    return F.filter(words, lambda word, number: word == F.get(words, number + 1))
-
-
-def _thinned(anchors: Column) -> Column:
-    """More anchors make shorter parts but a slower search for them. This many balance the two."""
-    step = F.ceil(F.sqrt(F.size(anchors)) / 3)
-    return F.filter(anchors, lambda _, number: number % step == 0)
-
-
 def _has_words(text: Column) -> Column:
     return text.rlike(f"[{_WORD_CHARACTERS}]")
 

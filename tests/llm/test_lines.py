@@ -7,7 +7,8 @@ import duckdb
 import pytest
 import xxhash
 
-from meterline.llm.lines import LineMatching, are_similar, dedup_lines, simhashes, with_normalized_line
+from meterline.llm.edit_distance import are_similar
+from meterline.llm.lines import LineMatching, dedup_lines, simhashes, with_normalized_line
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, least_connected, prose
@@ -110,9 +111,20 @@ def test_hashes_within_three_bits_always_share_a_key(blocks, agreeing):
 
 
 def test_the_shortcuts_never_change_a_verdict_on_edit_similarity(spark, monkeypatch):
-    monkeypatch.setattr("meterline.llm.lines._MEASURED_AT_ONCE", 0)
+    monkeypatch.setattr("meterline.llm.edit_distance._MEASURED_AT_ONCE", 0)
+    monkeypatch.setattr("meterline.llm.edit_distance._LONG_LINE", 0)
     chance, words = random.Random(0), ["a", "ab", "anchor", "anchors", "another"]
     lines = sorted({" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in range(300)})
     pairs = frame(spark, combinations(lines, 2), "left string, right string")
     expected = pairs.where("5 * levenshtein(left, right) <= greatest(length(left), length(right))")
     assert rows_of(pairs.where(are_similar(pairs["left"], pairs["right"], 0.8))) == rows_of(expected) != []
+
+
+def test_long_lines_of_one_repeated_phrase_get_the_exact_verdict(spark):
+    chance, words = random.Random(0), ["año", "años", "a ño", "\U00020000é", "x", "zzzzzz"]
+    phrases = {f"one phrase {' '.join(chance.choices(words, k=3))}" for _ in range(12)}
+    lines = sorted(" ".join([phrase] * 45) for phrase in phrases)
+    pairs = frame(spark, combinations(lines, 2), "left string, right string")
+    expected = rows_of(pairs.where("5 * levenshtein(left, right) <= greatest(length(left), length(right))"))
+    assert rows_of(pairs.where(are_similar(pairs["left"], pairs["right"], 0.8))) == expected
+    assert 0 < len(expected) < pairs.count()
