@@ -14,6 +14,8 @@ from meterline.functions.columns import using
 _ANCHOR_BYTES = 6
 # The lengths from which the search for anchors, and then the last two bounds, cost less than they save.
 _MEASURED_AT_ONCE, _LONG_LINE = 120, 1_000
+# A part is measured if its length is at most so many times the square root of its line's.
+_PART_ROOTS = 10
 
 
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
@@ -80,8 +82,13 @@ def _unmatched_letters(left: Column, right: Column) -> Column:
 
 
 def _by_parts(left: Column, right: Column, cut: Callable[[Column], Column]) -> Column:
+    """A part too long to measure cheaply counts as retyped, which is still an upper bound."""
+    affordable = _PART_ROOTS * F.sqrt(F.octet_length(left))
+
     def distance(one: Column, other: Column) -> Column:
-        return _distance(F.nvl(one, F.lit("")), F.nvl(other, F.lit("")))
+        one, other = F.nvl(one, F.lit("")), F.nvl(other, F.lit(""))
+        retyped = F.greatest(F.octet_length(one), F.octet_length(other))
+        return F.when((retyped > affordable) & (one != other), retyped).otherwise(_distance(one, other))
 
     return _total(F.zip_with(cut(left), cut(right), distance))
 
