@@ -2,9 +2,11 @@
 
 Lines are normalised and counted, and each distinct one gets a 64-bit SimHash of its words. Cut into blocks, two
 hashes that differ in few bits must agree in several blocks (Manku et al., WWW 2007), so each choice of blocks is
-a join key. Lines that share a key are verified by edit distance, and each connected group keeps one occurrence.
+a join key. Similar lines often differ in more bits than such keys can cover, so the bands of their MinHashes are
+keys too. Lines that share a key are verified by edit distance, and each connected group keeps one occurrence.
 """
 
+from contextlib import ExitStack
 from functools import reduce
 from itertools import combinations, pairwise
 from string import ascii_lowercase
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.columns import is_true
 from meterline.llm.edit_distance import are_similar
+from meterline.llm.min_hashes import Banding
 from meterline.llm.tables import document_key, keyed
 from meterline.operators.components import connected_components
 from meterline.operators.joins import fits_broadcast, look_up
@@ -24,18 +27,28 @@ from meterline.sources.scratch import materialize, materialized
 
 _BITS = 64
 _NARROW_LANE, _WIDE_LANE = 16, 32
-_VERIFIED_ROWS = 200
+_COMPARED_ROWS = 200
+# The bands are shuffled in so many passes, and need the disk of only one.
+_PASSES = 4
+# A key's bits from here on hold its shingle width, which is 0 for a SimHash.
+_WIDTH_BIT = 56
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 
 
 class LineMatching(NamedTuple):
     """When two normalised lines count as the same.
 
-    Their hashes must agree in ``agreeing`` of ``blocks`` blocks, as they do whenever they differ in no more than
-    ``blocks - agreeing`` bits, and may differ in ``max_bits`` bits at most. One minus their edit distance over the
-    longer length must reach ``min_similarity``.
+    One minus their edit distance over the longer length must reach ``min_similarity``. The other fields decide
+    which pairs are measured, and either of two searches is enough.
 
-    A key has 64 * agreeing / blocks bits, and should have about as many values as there are distinct lines. The
+    A pair whose shingles have a Jaccard similarity of ``min_overlap`` is missed at ``miss_rate``, and a closer one
+    far less often. A third is left when half of the shingles are spoilt, as by changing a fifth of a line word by
+    word. Single characters changed all over a long line spoil more, and call for a lower ``min_overlap``.
+
+    A pair is also measured if its SimHashes differ in ``max_bits`` bits at most and agree in ``agreeing`` of
+    ``blocks`` blocks, as they do whenever they differ in no more than ``blocks - agreeing`` bits.
+
+    Such a key has 64 * agreeing / blocks bits, and should have about as many values as there are distinct lines. The
     defaults suit a few hundred million; 3 of 6 blocks or 5 of 8 give the same guarantee for larger corpora.
     """
 
@@ -43,6 +56,11 @@ class LineMatching(NamedTuple):
     blocks: int = 5
     agreeing: int = 2
     max_bits: int = 12
+    min_overlap: float = 1 / 3
+    miss_rate: float = 0.01
+
+    def banding(self) -> Banding:
+        return Banding.planned(self.min_overlap, self.miss_rate)
 
     def masks(self) -> list[int]:
         """The bits of each key, as signed 64-bit numbers."""
@@ -138,64 +156,93 @@ def _line_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
     compared with the most frequent one of its bucket, which joins up a mass of variants in linear time. Then only
     the lines that are still outside that line's group are compared with the rest of their bucket.
     """
-    members = _bucket_members(lines, matching)
-    wanted = members.select("node")
-    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct()
-    texts = materialize(lines.select("node", "line").join(wanted, "node", "left_semi"))
-    first_groups = connected_components(_links_to_leaders(members, texts, matching))
-    merged = connected_components(_links_between_groups(members, first_groups, texts, matching))
+    members, sketches = _bucket_members(lines, matching)
+    leader_pairs = _pairs_with_leaders(members, sketches, matching)
+    first_groups = connected_components(_verified(leader_pairs, lines, matching))
+    other_pairs = _pairs_between_groups(members, first_groups, sketches, matching)
+    merged = connected_components(_verified(other_pairs, lines, matching).select("group", "other_group"))
     moved = look_up(first_groups, merged.toDF("root", "merged_root"), ["root"])
     return moved.select("node", F.coalesce("merged_root", "root").alias("root")).union(merged)
 
 
-def _bucket_members(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Each ``node`` under each ``key`` that it shares, beside the most frequent line of that bucket as ``other``."""
-    hashed = materialize(simhashes(lines.select("node", "copies", "line")))
-    members = hashed.withColumn("key", F.explode(F.array(*map(_key, matching.masks()))))
-    # Nearly all lines that share a key by chance come in twos, and the count can dismiss those by their distance.
-    size, distance = F.count("*"), F.bit_count(F.bit_xor("simhash"))
-    buckets = members.groupBy("key").agg(((size > 2) | (size == 2) & (distance <= matching.max_bits)).alias("is_open"))
-    shared = materialize(buckets.where("is_open").select("key"))
-    members = materialize(look_up(members, shared, ["key"], broadcast=fits_broadcast(shared), how="left_semi"))
-    leaders = members.groupBy("key").agg(F.max(F.struct("copies", "node", "simhash")).alias("leader"))
-    others = leaders.select("key", F.col("leader.node").alias("other"), F.col("leader.simhash").alias("other_simhash"))
-    return materialize(look_up(members.drop("copies"), others, ["key"]))
-
-
-def _links_to_leaders(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    followers = members.where(_is_close(matching) & (F.col("node") != F.col("other")))
-    pairs = materialize(followers.select("node", "other").distinct().join(texts, "node"))
-    pairs = look_up(pairs, texts.toDF("other", "other_line"), ["other"], spread_by=F.xxhash64("node"))
-    even = pairs.repartition(shuffle_partitions(pairs.sparkSession), "node", "other")
-    is_similar = are_similar(F.col("line"), F.col("other_line"), matching.min_similarity)
-    return with_costly_column(even, "is_similar", is_similar).where("is_similar").select("node", "other")
-
+def _bucket_members(lines: DataFrame, matching: LineMatching) -> tuple[DataFrame, DataFrame]:
+    """The members of all buckets, and the ``length`` and ``sketch`` of each ``node`` and ``width`` among them.
 
-def _links_between_groups(members: DataFrame, groups: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Pairs are verified inside the join, so only those that match ever become rows."""
-    group, is_leader = F.coalesce("root", "node").alias("group"), (F.col("node") == F.col("other")).alias("is_leader")
-    grouped = materialize(members.join(groups, "node", "left").select("key", "node", "simhash", group, is_leader))
-    leading = F.when(F.min("group") < F.max("group"), F.max_by("group", "is_leader")).alias("leading")
-    mixed = look_up(grouped, grouped.groupBy("key").agg(leading).dropna(), ["key"], how="inner").join(texts, "node")
+    A member is a ``node`` under a ``key``, beside the bucket's most frequent line as ``other``, which has no row.
+    """
+    banding, lines = matching.banding(), lines.select("node", "copies", F.length("line").alias("length"), "line")
+    width_bits = F.shiftleft(F.col("width").cast("long"), _WIDTH_BIT)
+    bands = [width_bits + (number << 32) + value for number, value in enumerate(banding.values())]
+    with ExitStack() as stack:
+        hashed = stack.enter_context(materialized(simhashes(lines)))
+        signed = stack.enter_context(materialized(banding.signatures(lines, matching.min_similarity)))
+        passes = [(hashed, list(map(_key, matching.masks()))), *((signed, bands[n::_PASSES]) for n in range(_PASSES))]
+        members = reduce(DataFrame.union, [stack.enter_context(materialized(_sharing(*each))) for each in passes])
+
+        sketches = signed.select("node", "width", "length", banding.sketch().alias("sketch"))
+        sketches = sketches.union(hashed.select("node", F.lit(0), "length", F.array("simhash")))
+        sketches = materialize(sketches.join(members.select("node", _width()).distinct(), ["node", "width"], "semi"))
+        leaders = members.groupBy("key").agg(F.max(F.struct("copies", "node"))["node"].alias("other"))
+        followers = look_up(members.drop("copies"), leaders, ["key"]).where(F.col("node") != F.col("other"))
+        return materialize(followers), sketches
+
+
+def _sharing(hashed: DataFrame, keys: list[Column]) -> DataFrame:
+    """Each ``node`` and its ``copies`` under each ``key`` that another has too."""
+    members = hashed.select(F.explode(F.array(*keys)).alias("key"), "node", "copies")
+    shared = materialize(members.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    return look_up(members, shared, ["key"], broadcast=fits_broadcast(shared), how="left_semi")
+
+
+def _pairs_with_leaders(members: DataFrame, sketches: DataFrame, matching: LineMatching) -> DataFrame:
+    pairs = members.select("node", "other", _width()).distinct().join(sketches, ["node", "width"])
+    others = sketches.toDF("other", "width", "other_length", "other_sketch")
+    pairs = look_up(pairs, others, ["other", "width"], spread_by=F.xxhash64("node"))
+    return pairs.where(_is_close(matching)).select("node", "other")
+
+
+def _pairs_between_groups(
+    members: DataFrame, groups: DataFrame, sketches: DataFrame, matching: LineMatching
+) -> DataFrame:
+    """Sketches are compared inside the join, so lines that share a key by chance never become a pair."""
+    own = members.join(groups, "node", "left").select("key", "node", "other", F.coalesce("root", "node").alias("group"))
+    buckets = own.groupBy("key", "other").agg((F.min("group") < F.max("group")).alias("is_mixed")).where("is_mixed")
+    buckets = buckets.join(groups.toDF("other", "root"), "other", "left")
+    buckets = buckets.select("key", F.coalesce("root", "other").alias("leading"))
     is_outside = (F.col("group") != F.col("leading")).alias("is_outside")
-    mixed = materialize(mixed.select("key", "line", "simhash", "group", is_outside))
-    outsiders = mixed.where("is_outside").drop("is_outside").toDF("key", "other_line", "other_simhash", "other_group")
+    mixed = look_up(own, buckets, ["key"], how="inner").select("key", "node", "group", is_outside, _width())
+    mixed = materialize(mixed.join(sketches, ["node", "width"]))
+    outsiders = mixed.where("is_outside").select("key", "node", "group", "length", "sketch")
+    outsiders = outsiders.toDF("key", "other", "other_group", "other_length", "other_sketch")
+
+    is_first = ~F.col("is_outside") | (F.col("group") < F.col("other_group"))
+    pairs = look_up(mixed, outsiders, ["key"], is_first & _is_close(matching), how="inner", piece_rows=_COMPARED_ROWS)
+    return pairs.select("node", "other", "group", "other_group")
 
-    shared_keys = [F.when(_differing_bits().bitwiseAND(F.lit(mask)) == 0, _key(mask)) for mask in matching.masks()]
-    is_first = (~F.col("is_outside") | (F.col("group") < F.col("other_group"))) & _is_close(matching)
+
+def _verified(pairs: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """The distinct pairs whose ``node`` and ``other`` have similar lines."""
+    pairs = materialize(pairs.distinct())
+    wanted = materialize(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
+    texts = materialize(lines.select("node", "line").join(wanted, "node", "left_semi"))
+    both = look_up(pairs, texts, ["node"], spread_by=F.xxhash64("other"))
+    both = look_up(both, texts.toDF("other", "other_line"), ["other"], spread_by=F.xxhash64("node"))
+    even = both.repartition(shuffle_partitions(pairs.sparkSession), "node", "other")
     is_similar = are_similar(F.col("line"), F.col("other_line"), matching.min_similarity)
-    matches = F.when(is_first & (F.coalesce(*shared_keys) == F.col("key")), is_similar)
-    links = look_up(mixed, outsiders, ["key"], matches, how="inner", piece_rows=_VERIFIED_ROWS)
-    return links.select("group", "other_group")
+    return with_costly_column(even, "is_similar", is_similar).where("is_similar").select(*pairs.columns)
 
 
 def _key(mask: int) -> Column:
-    return F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask)))
+    return F.shiftrightunsigned(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(F.lit(mask))), _BITS - _WIDTH_BIT)
 
 
-def _differing_bits() -> Column:
-    return F.col("simhash").bitwiseXOR(F.col("other_simhash"))
+def _width() -> Column:
+    return F.shiftright("key", _WIDTH_BIT).cast("int").alias("width")
 
 
 def _is_close(matching: LineMatching) -> Column:
-    return F.bit_count(_differing_bits()) <= matching.max_bits
+    fits = F.least("length", "other_length") + 1 > F.greatest("length", "other_length") * matching.min_similarity
+    by_simhash = F.bit_count(F.col("sketch")[0].bitwiseXOR(F.col("other_sketch")[0])) <= matching.max_bits
+    by_shingles = matching.banding().are_close("sketch", "other_sketch")
+    return fits & F.when(F.col("width") == 0, by_simhash).otherwise(by_shingles)

@@ -21,6 +21,8 @@ def _simhash(line):
 
 
 def _are_similar(one, other):
+    if 5 * abs(len(one) - len(other)) > max(len(one), len(other)):
+        return False
     return 5 * duckdb.execute("SELECT levenshtein(?, ?)", [one, other]).fetchone()[0] <= max(len(one), len(other))
 
 
@@ -28,17 +30,10 @@ def _normalized(line):
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
-def _brute_force(rows, matching):
-    """Each document's text after comparing all pairs of lines."""
-    hashes = {line: _simhash(line) for _, text in rows for line in map(_normalized, (text or "").split("\n")) if line}
-    masks = matching.masks()
-
-    def match(one, other):
-        differing = hashes[one] ^ hashes[other]
-        is_candidate = differing.bit_count() <= matching.max_bits and any(not differing & mask for mask in masks)
-        return is_candidate and _are_similar(one, other)
-
-    groups, seen, results = least_connected(hashes, [p for p in combinations(hashes, 2) if match(*p)]), set(), {}
+def _brute_force(rows):
+    """Each document's text after comparing all pairs of lines by edit similarity alone."""
+    lines = {line for _, text in rows for line in map(_normalized, (text or "").split("\n")) if line}
+    groups, seen, results = least_connected(lines, [p for p in combinations(lines, 2) if _are_similar(*p)]), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         staying = []
         for line in (text or "").split("\n"):
@@ -70,10 +65,29 @@ def test_the_result_equals_a_comparison_of_all_pairs(spark, as_if_large):
     docs = documents(spark, rows)
     found = dedup_lines(docs)
     assert found.columns == [*docs.columns, "lines_removed"]
-    assert Counter(rows_of(found, "doc_id", "text", "lines_removed")) == _brute_force(rows, LineMatching())
+    assert Counter(rows_of(found, "doc_id", "text", "lines_removed")) == _brute_force(rows)
     assert rows_of(found.select("row", "lines", "kept").distinct()) == [("extra",) * 3]
 
 
+def test_similar_lines_match_however_far_apart_their_simhashes_are(spark):
+    # The lines, their changed words and their typing errors are made up for the test.
+    chance, pairs = random.Random(1), []
+    for words in (3, 6, 12, 25, 60, 150) * 10:
+        one, other = prose(chance, words), prose(chance, words).replace(" ", "")
+        mistyped = "".join("x" if chance.random() < 0.04 else letter for letter in other)
+        pairs += [(one, edited(chance, one, 1 + words // 8)), (other, mistyped)]
+    pairs = [pair for pair in pairs if _are_similar(*pair)]
+    assert sum((_simhash(one) ^ _simhash(other)).bit_count() > LineMatching().max_bits for one, other in pairs) > 20
+    rows = list(enumerate(line for pair in pairs for line in pair))
+    found = dedup_lines(documents(spark, rows))
+    assert Counter(rows_of(found, "doc_id", "text", "lines_removed")) == _brute_force(rows)
+
+
+@pytest.mark.parametrize("overlap, miss_rate", [(1 / 3, 0.01), (0.1, 0.01), (0.5, 1e-6)])
+def test_bands_are_planned_for_the_miss_rate(overlap, miss_rate):
+    assert (1 - overlap**2) ** LineMatching(min_overlap=overlap, miss_rate=miss_rate).banding().bands < miss_rate
+
+
 def test_only_documents_that_lose_all_their_lines_are_dropped(spark):
     long_line = prose(random.Random(0), 400)
     rows = [
