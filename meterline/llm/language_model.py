@@ -3,12 +3,14 @@
 A context is retained if it is frequent and predicts the next word better than its own suffix does. A token is
 scored in its longest retained context. The frequent n-grams are bounded in number, and are broadcast. The counts
 of all the others grow with the corpus and stay in a table of shards, to which tokens are sent in packed batches.
+So do the contexts that are not broadcast, in a second table.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -19,29 +21,34 @@ from pyspark.sql import functions as F
 
 from meterline.llm.arrays import extend_hashes, offsets_of, pack, runs, unpack
 from meterline.llm.linking import apply_to_groups
+from meterline.llm.rare_contexts import Events, RareContexts
 from meterline.llm.suffix_tree import ROOT, Entries, Shard, SuffixTree, Tokens
 from meterline.llm.tables import document_key
 from meterline.llm.tasks import map_texts
 from meterline.operators.joins import fits_broadcast, look_up
 from meterline.operators.rows import repeat_in_place
 from meterline.session import shuffle_partitions
-from meterline.sources.scratch import materialize
+from meterline.sources.scratch import materialize, materialized
 
 _TOKENS_PER_SHARD = 1_000_000
 _NO_ENTRIES = Entries(*np.zeros((3, 0), np.int64))
 _TOTAL_COLUMNS = "key long, n_tokens long, n_known long, base_score double, score double"
+_REQUEST_COLUMNS = "route long, content binary"
 _KEYS_AT_ONCE = 500_000
+# Texts are scored in up to so many passes, and their shuffles need the disk of only one.
+_PASSES = 3
 # Partial scores travel as whole multiples of this, so the order in which they meet cannot change their sum.
 _SCORE_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tree, and a table of the packed ``entries`` of each ``shard``."""
+    """The tree, a table of the packed ``entries`` of each ``shard``, and one of the retained rare contexts."""
 
     tree: SuffixTree
     shards: DataFrame
     shard_count: int
+    contexts: DataFrame
 
 
 def fit_language_model(
@@ -56,9 +63,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of all texts, and keep the contexts of up to ``max_depth`` words that pass two tests.
 
-    A context must precede ``min_share`` of all tokens and ``min_count`` of them. Its next word's distribution must
-    diverge from its parent's by ``min_divergence`` nats, or that of a longer context with it as suffix must.
-    The broadcast tree has at most ``2 * (max_depth + 1) / min_share`` nodes. Repeated texts count each time.
+    A context must precede ``min_count`` tokens. Its next word's distribution must diverge from its parent's by
+    ``min_divergence`` nats, or that of a longer context with it as suffix must. Repeated texts count each time.
+    ``min_share`` changes no score. It bounds the broadcast tree to ``2 * (max_depth + 1) / min_share`` nodes.
     """
     if max_depth < 1 or not 0 < discount <= 1:
         raise ValueError("Contexts need at least one word, and the discount must be above 0 and at most 1")
@@ -70,13 +77,16 @@ def fit_language_model(
     tree = replace(tree, totals=tree.with_suffixes(_sum_over_shards(table, tree, _occurrences)))
     nodes = np.flatnonzero(tree.depths > 0)
     kinds = _sum_over_shards(table, tree, _kinds) + np.bincount(tree.prefixes[nodes], minlength=len(tree.keys))
-    is_frequent = tree.totals >= max(min_share * tokens, min_count, 2)
+    is_frequent = tree.totals >= max(min_count, 2)
     tree = replace(tree, kinds=kinds.astype(np.int64), retained=is_frequent & (kinds > 0))
 
     gains = _sum_over_shards(table, tree, _gains)
     gains += tree.gains(Shard(_NO_ENTRIES, tree), nodes, tree.prefixes[nodes], tree.totals[nodes])
     diverges = tree.retained & (gains >= min_divergence * tree.totals)
-    return LanguageModel(replace(tree, retained=tree.with_suffixes(diverges) > 0), table, shard_count)
+    with materialized(_count_rare_contexts(texts, tree, shard_count, max(min_count, 2))) as candidates:
+        contexts = materialize(_diverging(candidates, table, tree, shard_count, min_divergence))
+    diverges[_extended_states(contexts)] = True
+    return LanguageModel(replace(tree, retained=tree.with_suffixes(diverges) > 0), table, shard_count, contexts)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -88,7 +98,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     regular, irregular = _with_row_keys(docs)
-    sums = _score_by_key(regular.union(irregular.dropDuplicates(["key"])).select("key", "text"), model, docs.count())
+    texts = regular.union(irregular.dropDuplicates(["key"])).select("key", "text")
+    size, passes = docs.count(), min(_PASSES, model.shard_count)
+    parts = [texts.where(F.pmod(F.hash("key"), F.lit(passes)) == number) for number in range(passes)]
+    sums = reduce(DataFrame.union, [materialize(_score_by_key(part, model, size // passes)) for part in parts])
     train_tokens = F.lit(int(model.tree.totals[ROOT])).cast("long").alias("train_tokens")
     scored = look_up(regular.union(irregular).select("doc_id", "key"), sums, ["key"])
     return scored.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
@@ -199,6 +212,100 @@ def _sum_over_shards(
     return np.bincount(summed["node"].to_numpy(), summed["value"].to_numpy(), len(tree.keys)).astype(float)
 
 
+def _count_rare_contexts(texts: DataFrame, tree: SuffixTree, shard_count: int, min_count: int) -> DataFrame:
+    """For each ``shard``, the counted ``events`` of the contexts with ``min_count`` that are not in the tree."""
+    shared = texts.sparkSession.sparkContext.broadcast(tree)
+
+    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = Tokens.of(batch["text"])
+        events = Events.of(shared.value, tokens, np.ones_like(tokens.hashes))
+        events = events._replace(routes=events.routes % shard_count).at(np.flatnonzero(events.homes()))
+        yield from _rows({to: events.at(places).to_bytes() for to, places in _by_shard(events.homes(), shard_count)})
+
+    def count(cells: pa.Table) -> pa.Table:
+        events = Events.joined(map(Events.from_bytes, cells["content"].to_pylist()))
+        counted = events.reaching(repeat(events.values), min_count)
+        return pa.table({"shard": cells["route"][:1], "events": [counted.to_bytes()]})
+
+    return apply_to_groups(map_texts(texts, send, _REQUEST_COLUMNS), ["route"], count, "shard long, events binary")
+
+
+def _diverging(
+    candidates: DataFrame, table: DataFrame, tree: SuffixTree, shard_count: int, min_divergence: float
+) -> DataFrame:
+    """The rare contexts that pass the divergence test. Their events first fetch their probabilities in their states."""
+    shared = table.sparkSession.sparkContext.broadcast(tree)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, packed in _tuples(batches):
+            events = Events.from_bytes(packed)
+            cells = {
+                route: pack(np.array([home]), places, events.symbols[places], events.states[places])
+                for route, places in _by_shard(events.routes, shard_count)
+            }
+            yield from _rows(cells)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packed, requests in _by_route(batches):
+            shard, cells = Shard(Entries.from_bytes(packed), shared.value), {}
+            for home, places, symbols, states in map(unpack, requests):
+                cells[home.item()] = pack(places, shared.value.probabilities(shard, symbols, states, 1).view(np.int64))
+            yield from _rows(cells)
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for home, packed, answers in _by_route(batches):
+            events = Events.from_bytes(packed)
+            inherited = np.zeros(len(events.states))
+            for places, bits in map(unpack, answers):
+                inherited[places] = bits.view(float)
+            retained = RareContexts(events, shared.value.discount).retained(inherited, min_divergence)
+            yield from _rows({home: retained.to_bytes()})
+
+    answers = _met(candidates.mapInArrow(ask, _REQUEST_COLUMNS), table).mapInArrow(answer, _REQUEST_COLUMNS)
+    return _met(answers, candidates).mapInArrow(prune, _REQUEST_COLUMNS).toDF(*candidates.columns)
+
+
+def _extended_states(contexts: DataFrame) -> np.ndarray:
+    """The nodes that are the longest suffix in the tree of some rare context."""
+
+    def states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packed in _tuples(batches):
+            yield pa.record_batch({"node": pd.unique(Events.from_bytes(packed).states)})
+
+    return contexts.mapInArrow(states, "node long").distinct().toArrow()["node"].to_numpy()
+
+
+def _met(requests: DataFrame, table: DataFrame, lanes: int = 1) -> DataFrame:
+    """The requests of each route in one task, behind a copy of that route's shard."""
+    tasks, (shard, packed) = shuffle_partitions(requests.sparkSession), table.columns
+    route = F.col(shard) * lanes + F.col("lane")
+    tables = repeat_in_place(table, F.lit(lanes), "lane").select(route, packed, F.lit(False))
+    met = requests.withColumn("is_request", F.lit(True)).union(tables)
+    # Routes are few and equally heavy, so they are dealt out in turn. A hash would give some tasks several times more.
+    task = F.pmod("route", F.lit(tasks)).cast("int")
+    return met.repartitionById(tasks, task).sortWithinPartitions("route", "is_request")
+
+
+def _by_route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes | None, Iterator[bytes]]]:
+    """From the rows of ``_met``: each route that has requests, its shard if it has one, and those requests."""
+    for route, of_route in groupby(_tuples(batches), itemgetter(0)):
+        packed = None
+        for is_request, rows in groupby(of_route, itemgetter(2)):
+            if is_request:
+                yield route, packed, map(itemgetter(1), rows)
+            else:
+                packed = next(rows)[1]
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _rows(cells: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    if cells:
+        yield pa.record_batch({"route": list(cells), "content": list(cells.values())})
+
+
 def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose id can be their ``key``, and those with a null or repeated id, whose key is a hash."""
     hashed = docs.withColumn("id_hash", F.xxhash64("doc_id"))
@@ -223,15 +330,20 @@ def _score_by_key(texts: DataFrame, model: LanguageModel, size: int) -> DataFram
 
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = Tokens.of(batch["text"])
-        states, symbols, rare = shared.value.locate(tokens)
-        keys = np.repeat(batch["key"].to_numpy(), tokens.counts)
+        events = Events.of(shared.value, tokens, np.repeat(batch["key"].to_numpy(), tokens.counts))
         spread = np.repeat(batch["spread"].to_numpy(), tokens.counts)
-        routes = np.where(rare != 0, rare, spread // lanes) % shard_count * lanes + spread % lanes
-        cells = {}
-        for route, places in _by_shard(routes, shard_count * lanes):
-            asking, sizes = runs(keys[places])
-            cells[route] = pack(np.diff(asking, prepend=0), sizes, *pd.factorize(symbols[places]), states[places])
-        yield pa.record_batch({"route": list(cells), "content": list(cells.values())})
+        routes, homes = (
+            np.where(rare != 0, rare, spread // lanes) % shard_count * lanes + spread % lanes
+            for rare in (events.routes, events.homes())
+        )
+        events = events._replace(routes=routes)
+        yield from _rows({to: events.at(places).to_bytes() for to, places in _by_shard(homes, shard_count * lanes)})
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, packed, requests in _by_route(batches):
+            contexts = RareContexts(Events.from_bytes(packed), shared.value.discount) if packed else None
+            for events in _gathered(requests):
+                yield from _rows(_passed_on(events, contexts, shard_count * lanes))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -244,33 +356,51 @@ def _score_by_key(texts: DataFrame, model: LanguageModel, size: int) -> DataFram
         if waiting:
             yield _in_buckets(_summed(waiting), buckets)
 
-    requests = map_texts(texts.withColumn("spread", F.xxhash64("key")), ask, "route long, content binary")
-    route = F.col("shard") * lanes + F.col("lane")
-    tables = repeat_in_place(model.shards, F.lit(lanes), "lane").select(route, "entries", F.lit(False))
-    met = requests.withColumn("is_request", F.lit(True)).union(tables)
-    # Routes are few and equally heavy, so they are dealt out in turn. A hash would give some tasks several times more.
-    task = F.pmod("route", F.lit(tasks)).cast("int")
-    in_order = met.repartitionById(tasks, task).sortWithinPartitions("route", "is_request")
-    answers = in_order.mapInArrow(answer, "bucket long, sums binary")
+    requests = map_texts(texts.withColumn("spread", F.xxhash64("key")), ask, _REQUEST_COLUMNS)
+    requests = _met(requests, model.contexts, lanes).mapInArrow(mix, _REQUEST_COLUMNS)
+    answers = _met(requests, model.shards, lanes).mapInArrow(answer, "bucket long, sums binary")
     return apply_to_groups(answers, ["bucket"], _totals, _TOTAL_COLUMNS)
 
 
+def _gathered(requests: Iterator[bytes]) -> Iterator[Events]:
+    """The events of many requests at once, so that dealing them out again leaves no tiny batches."""
+    waiting, size = [], 0
+    for events in map(Events.from_bytes, requests):
+        waiting.append(events)
+        size += len(events.states)
+        if size >= _KEYS_AT_ONCE:
+            yield Events.joined(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield Events.joined(waiting)
+
+
+def _passed_on(events: Events, contexts: RareContexts | None, route_count: int) -> dict[int, bytes]:
+    """The request for each route. It has the mixtures of those tokens that follow a retained rare context."""
+    own, shares = contexts.mixtures(events) if contexts else (np.zeros(len(events.states)), np.ones(len(events.states)))
+    is_mixed, cells = (own != 0) | (shares != 1), {}
+    for route, places in _by_shard(events.routes, route_count):
+        asking, sizes = runs(events.values[places])
+        mixed = np.flatnonzero(is_mixed[places])
+        tokens = (*pd.factorize(events.symbols[places]), events.states[places])
+        mixtures = (numbers[places[mixed]].view(np.int64) for numbers in (own, shares))
+        cells[route] = pack(np.diff(asking, prepend=0), sizes, *tokens, mixed, *mixtures)
+    return cells
+
+
 def _answers(tree: SuffixTree, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """For each request, five rows: its keys and their ``_TOTAL_COLUMNS``. A route's shard precedes its requests."""
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for _, of_route in groupby(rows, itemgetter(0)):
-        shard = Shard(_NO_ENTRIES, tree)
-        for _, content, is_request in of_route:
-            if is_request:
-                yield _answer(tree, shard, content)
-            else:
-                shard = Shard(Entries.from_bytes(content), tree)
+    """For each request, five rows: its keys and their ``_TOTAL_COLUMNS``."""
+    for _, packed, requests in _by_route(batches):
+        shard = Shard(Entries.from_bytes(packed) if packed else _NO_ENTRIES, tree)
+        yield from (_answer(tree, shard, request) for request in requests)
 
 
 def _answer(tree: SuffixTree, shard: Shard, request: bytes) -> np.ndarray:
-    steps, sizes, codes, distinct, states = unpack(request)
+    steps, sizes, codes, distinct, states, mixed, own, shares = unpack(request)
     counts, starts = tree.counts(shard, distinct, np.zeros_like(distinct), 0)[codes], offsets_of(sizes)[:-1]
-    logarithms = np.log10([tree.base_probabilities(counts), tree.probabilities(shard, distinct[codes], states)])
+    probabilities = tree.probabilities(shard, distinct[codes], states)
+    probabilities[mixed] = own.view(float) + shares.view(float) * probabilities[mixed]
+    logarithms = np.log10([tree.base_probabilities(counts), probabilities])
     scores = np.rint(np.add.reduceat(logarithms, starts, axis=1) / _SCORE_UNIT).astype(np.int64)
     return np.vstack([np.cumsum(steps), sizes, np.add.reduceat(counts > 0, starts), scores])
 

@@ -16,14 +16,14 @@ SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bi
 class PlainTree:
     """The same model, from dictionaries of all contexts."""
 
-    def __init__(self, texts, max_depth, min_share, min_count):
+    def __init__(self, texts, max_depth, min_count):
         self.max_depth, self.following = max_depth, defaultdict(Counter)
         for text in texts:
             for history, word in self._events(text):
                 for start in range(len(history) + 1):
                     self.following[history[start:]][word] += 1
         self.totals = {context: counts.total() for context, counts in self.following.items()}
-        frequent = [c for c, total in self.totals.items() if c and total >= max(min_share * self.totals[()], min_count)]
+        frequent = [c for c, total in self.totals.items() if c and total >= min_count]
         self.retained = {c[start:] for c in frequent if self._divergence(c) >= 0.02 for start in range(len(c))}
 
     def scores(self, text):
@@ -62,13 +62,14 @@ def _texts(seed, count):
     return [" ".join(f"{chance.choice(phrases)} {prose(chance, 2)}" for _ in range(size % 7)) for size in range(count)]
 
 
-@pytest.mark.parametrize("max_depth, min_share, tokens_per_shard", [(3, 1e-5, 10**6), (2, 0.01, 300)])
+@pytest.mark.parametrize("max_depth, min_share, tokens_per_shard", [(3, 1e-5, 10**6), (2, 0.01, 300), (3, 0.5, 900)])
 def test_scores_equal_those_of_a_plain_suffix_tree(spark, max_depth, min_share, tokens_per_shard):
     training = [*enumerate(_texts(0, 200)), *ODD_DOCUMENTS]
     scored = [*training, *enumerate([*_texts(1, 30), " ".join(_texts(2, 2_000))], start=1_000)]
-    settings = {"max_depth": max_depth, "min_share": min_share, "min_count": 5}
+    settings = {"max_depth": max_depth, "min_count": 5}
     plain = PlainTree([text for _, text in training], **settings)
-    model = fit_language_model(documents(spark, training), tokens_per_shard=tokens_per_shard, **settings)
+    layout = {"min_share": min_share, "tokens_per_shard": tokens_per_shard}
+    model = fit_language_model(documents(spark, training), **layout, **settings)
 
     expected = [(doc_id, *plain.scores(text)) for doc_id, text in scored]
     assert_same_rows(score_texts(documents(spark, scored), model), frame(spark, expected, SCORE_COLUMNS), 1e-6)
