@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -69,6 +71,16 @@ def test_the_result_equals_a_comparison_of_all_pairs(spark, as_if_large):
     assert rows_of(found.select("row", "lines", "kept").distinct()) == [("extra",) * 3]
 
 
+def test_several_passes_lose_no_link_and_leave_no_large_table(spark, monkeypatch):
+    shared, rows = Path(spark.conf.get("spark.checkpoint.dir")), _corpus()
+    earlier = set(shared.iterdir())
+    monkeypatch.setattr("meterline.llm.lines._passes", lambda *sizes: 2)
+    found = dedup_lines(documents(spark, rows))
+    assert Counter(rows_of(found, "doc_id", "text", "lines_removed")) == _brute_force(rows)
+    left = [file for folder in set(shared.iterdir()) - earlier for file in folder.rglob("*.parquet")]
+    assert left and not {"line", "key", "sketch", "signature"} & {n for f in left for n in pq.read_schema(f).names}
+
+
 def test_similar_lines_match_however_far_apart_their_simhashes_are(spark):
     # The lines, their changed words and their typing errors are made up for the test.
     chance, pairs = random.Random(1), []
