@@ -8,8 +8,16 @@ from meterline.operators.readings import with_time
 from meterline.operators.records import triage
 from meterline.plans.reconcile import require_same_records
 from meterline.schemas import READING_FIELDS, RECORD_ID, SERIES
+from meterline.session import configured
 from meterline.sources.scratch import cached, materialize
-from meterline.sources.uploads import empty_files, parse_csv_files, parse_json_files, read_files
+from meterline.sources.uploads import (
+    SMALL_FILE_SETTINGS,
+    empty_files,
+    list_files,
+    parse_csv_files,
+    parse_json_files,
+    read_files,
+)
 
 TYPED_READINGS = (
     "measured_day date, measured_at timestamp, reported_at timestamp, "
@@ -63,16 +71,18 @@ def quarantine(records: DataFrame, accepted_dir: str, quarantine_dir: str) -> No
 
 def load_json_folder(spark: SparkSession, folder: str, readings_dir: str, rejected_dir: str) -> None:
     """Store the readings of a folder's JSON files, and a list of the files that are not complete."""
-    with cached(parse_json_files(read_files(spark, folder, "json"))) as rows:
+    files = list_files(spark, folder, "json")
+    with configured(spark, SMALL_FILE_SETTINGS), cached(parse_json_files(read_files(files))) as rows:
         readings = rows.where(~F.col("rejected")).select("file_id", "element_no", *READING_FIELDS)
-        rejected = rows.where("rejected").select("file_id", "file_name").union(empty_files(spark, folder, "json"))
+        rejected = rows.where("rejected").select("file_id", "file_name").union(empty_files(files))
         readings.write.parquet(readings_dir, mode="overwrite")
         rejected.hint("rebalance").write.parquet(rejected_dir, mode="overwrite")
 
 
 def load_csv_folder(spark: SparkSession, folder: str, readings_dir: str, rejected_dir: str) -> None:
     """Store the readings of a folder's CSV files, and the lines that do not have five cells."""
-    with cached(parse_csv_files(read_files(spark, folder, "csv"))) as rows:
+    files = list_files(spark, folder, "csv")
+    with configured(spark, SMALL_FILE_SETTINGS), cached(parse_csv_files(read_files(files))) as rows:
         readings = rows.where(~F.col("rejected")).select("file_id", *READING_FIELDS)
         rejected = rows.where("rejected").select("file_id", "file_name", "line_no", "line")
         readings.write.parquet(readings_dir, mode="overwrite")

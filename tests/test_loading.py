@@ -40,6 +40,15 @@ def test_json_files_are_loaded_whole_or_rejected(spark, tmp_path, out):
     assert rows_of(spark.read.parquet(out / "rejected")) == [(2, "2.json"), (3, "3.json"), (5, "5.json")]
 
 
+def test_many_small_files_share_a_task_and_the_empty_ones_are_listed(spark, tmp_path, out, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 1})
+    texts = {f"{number}.json": '[{"value": 1}]' for number in range(200)} | {"200.json": "", "a b+c%20.json": ""}
+    loading.load_json_folder(spark, _write_files(tmp_path / "files", texts), out / "readings", out / "rejected")
+    readings = spark.read.parquet(out / "readings")
+    assert (readings.count(), len(readings.inputFiles())) == (200, 1)
+    assert set(rows_of(spark.read.parquet(out / "rejected"))) == {(200, "200.json"), (None, "a b+c%20.json")}
+
+
 def test_csv_lines_without_five_cells_are_set_aside(spark, tmp_path, out):
     lines = [HEADER, '1,2,"a,b", s ,3', "", HEADER, "x,,,,", "1,2,d,s,3,5", "1,2"]
     folder = _write_files(tmp_path / "files", {"7.csv": "\r\n".join(lines), "8.csv": ""})
