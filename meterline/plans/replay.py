@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterline.functions.columns import or_zero
 from meterline.functions.times import parse_epoch, plausible_epoch, to_micros
 from meterline.operators.folds import before
+from meterline.operators.records import NUMBER_FIELDS
 from meterline.operators.rows import repeat
 from meterline.operators.windows import COPIES, SplitWindow
 from meterline.schemas import READING_FIELDS, SERIES, TIME_FIELDS
@@ -23,18 +24,25 @@ def as_records(readings: DataFrame, topic: str = TOPIC, partitions: int = PARTIT
 
     def typed(rows: DataFrame) -> DataFrame:
         fields = rows.select(*[parse_epoch(name).alias(name) for name in TIME_FIELDS], *SERIES, "value")
-        return fields.select(
-            F.pmod(F.xxhash64(*SERIES), F.lit(partitions)).cast("int").alias("msg_partition"),
-            "t_measurement",
-            F.to_json(F.struct(*READING_FIELDS), {"ignoreNullFields": "false"}).alias("payload"),
-        ).withColumn("tie", F.xxhash64("payload"))
+        partition = F.pmod(F.xxhash64(*SERIES), F.lit(partitions)).cast("int")
+        return fields.withColumns({"msg_partition": partition, "tie": F.xxhash64(payload)})
 
+    payload = F.to_json(F.struct(*READING_FIELDS), {"ignoreNullFields": "false"})
     in_order = SplitWindow.plan(readings, ["msg_partition"], ["t_measurement", "tie"], typed)
-    placed = in_order.add(in_order.count_copies(typed(readings)), ahead=before(F.sum, COPIES))
+    if in_order.merges_copies:
+        # Grouping drops the sign of a zero, so the numbers are taken from a row and not from the key.
+        numbers = {name: F.first(name).alias(f"sent_{name}") for name in NUMBER_FIELDS}
+        fields = typed(readings)
+        merged = fields.groupBy(fields.columns).agg(F.count("*").alias(COPIES), *numbers.values())
+        counted = merged.drop(*numbers).withColumnsRenamed({f"sent_{name}": name for name in numbers})
+    else:
+        counted = in_order.count_copies(typed(readings))
+    # Only the fields are shuffled and sorted. Their payload is about twice as large, and is written afterwards.
+    placed = in_order.add(counted, ahead=before(F.sum, COPIES))
     rows = repeat(placed, COPIES, "copy") if in_order.merges_copies else placed.withColumn("copy", F.lit(0))
     return rows.select(
         F.lit(None).cast("binary").alias("msg_key"),
-        F.col("payload").cast("binary").alias("msg_value"),
+        payload.cast("binary").alias("msg_value"),
         F.lit(topic).alias("topic"),
         "msg_partition",
         (or_zero("ahead") + F.col("copy")).alias("msg_offset"),
@@ -45,4 +53,4 @@ def as_records(readings: DataFrame, topic: str = TOPIC, partitions: int = PARTIT
 
 def replay(readings: DataFrame, records_dir: str, topic: str = TOPIC, partitions: int = PARTITIONS) -> None:
     """Overwrite a folder with the readings ``as_records``. The ingest can follow it in place of a broker."""
-    as_records(readings, topic, partitions).write.parquet(records_dir, mode="overwrite")
+    as_records(readings, topic, partitions).write.parquet(records_dir, mode="overwrite", compression="zstd")
