@@ -126,6 +126,23 @@ def test_refreshing_sparse_series_with_many_nulls_equals_a_full_run(spark, out):
     assert_same_rows(store.cleaned(), clean(history.unionByName(flatten(_records(spark, *records)))))
 
 
+def test_checked_rows_are_stored_without_another_shuffle(spark, out, monkeypatch, capsys):
+    append, plans = Table.append, {}
+
+    def explain_and_append(table, rows, batch=None):
+        rows.explain()
+        plans[table.path] = capsys.readouterr().out
+        append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", explain_and_append)
+    history = frame(spark, [reading(3_570, 1), reading(3_580, None), reading(3_630, 2)])
+    store = CheckedStore(spark, out.path, frame(spark, [], schemas.RANGE_RULES))
+    store.load_history(history)
+    assert "REBALANCE" in plans[out / "flat"] and "REBALANCE" not in plans[out / "checked"]
+    assert_same_rows(store.cleaned(), clean(history))
+    assert Table(spark, out / "checked").partitions() == {0, 3_600}
+
+
 def test_a_late_reading_redoes_its_neighbours_but_not_the_distant_past(spark, out):
     points = [(0, 1), (10, 1), (3_600, 1), (7_200, 2), (7_900, None), (9_000, None), (10_000, 4), (10_900, 6)]
     history = [reading(t, value) for t, value in points]
