@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 USUAL_SIZES = {SCAN_BYTES: "134217728b", MERGED_BYTES: "64MB", INITIAL_PARTITIONS: "8"}
 REPORTS = [
     "range_violation_episodes",
+    "repair_out_of_range",
 ]
 
 
