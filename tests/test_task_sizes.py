@@ -13,6 +13,7 @@ USUAL_SIZES = {SCAN_BYTES: "134217728b", MERGED_BYTES: "64MB", INITIAL_PARTITION
 REPORTS = [
     "range_violation_episodes",
     "repair_out_of_range",
+    "stuck_value_runs",
 ]
 
 
