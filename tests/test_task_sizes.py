@@ -14,6 +14,7 @@ REPORTS = [
     "range_violation_episodes",
     "repair_out_of_range",
     "stuck_value_runs",
+    "fill_linear",
 ]
 
 
