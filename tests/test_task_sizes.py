@@ -15,6 +15,7 @@ REPORTS = [
     "repair_out_of_range",
     "stuck_value_runs",
     "fill_linear",
+    "spike_readings",
 ]
 
 
