@@ -16,6 +16,7 @@ REPORTS = [
     "stuck_value_runs",
     "fill_linear",
     "spike_readings",
+    "peak_demand",
 ]
 
 
