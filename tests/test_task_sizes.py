@@ -17,6 +17,7 @@ REPORTS = [
     "fill_linear",
     "spike_readings",
     "peak_demand",
+    "fill_smooth_curve",
 ]
 
 
