@@ -12,7 +12,7 @@ from meterline.functions.columns import is_true, or_zero
 from meterline.functions.numbers import whole_quotient
 from meterline.functions.times import MINUTE, QUARTER_HOUR, floor_to
 from meterline.operators.energy import quarter_hour_energy
-from meterline.operators.joins import join_null_safe
+from meterline.operators.joins import fits_broadcast, join_null_safe
 from meterline.operators.readings import slot_window
 from meterline.operators.rows import repeat
 from meterline.plans.maintenance import ReadingStore
@@ -73,10 +73,15 @@ class EnergyLedger:
             .agg(F.max_by("total_energy", "load").alias("earlier"), F.bool_or("measured").alias("was_measured"))
         )
         quarters = materialize(_around(touched, standing.where("was_measured").select(*QUARTER)))
+        needed = quarters.select(*QUARTER)
+        needed = needed.hint("broadcast" if fits_broadcast(needed) else "shuffle_hash")
 
+        def in_needed_quarters(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows.select("*", quarter_start), needed, QUARTER, "left_semi").drop("quarter_start")
+
+        # In a large fleet some late reading falls into every minute, so the minutes alone rule out next to nothing.
         reach = QUARTER_HOUR // MINUTE // 2
-        nearby = readings.near(quarters, F.col("quarter_start") + reach * MINUTE, reach).select("*", quarter_start)
-        totals = _totals(join_null_safe(nearby, quarters, QUARTER, "left_semi").drop("quarter_start"))
+        totals = _totals(readings.near(quarters, F.col("quarter_start") + reach * MINUTE, reach, in_needed_quarters))
         stale = repeat(quarters, "stale_quarters", "step")
         stale = stale.withColumn("quarter_start", F.col("quarter_start") + F.col("step") * QUARTER_HOUR)
         compared = join_null_safe(join_null_safe(totals, stale, QUARTER, "left_semi"), standing, QUARTER, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterline import schemas
 from meterline.operators.checks import check_by_limits, check_by_rules
 from meterline.operators.energy import quarter_hour_energy
+from meterline.plans import maintenance
 from meterline.plans.ledger import EnergyLedger
 from meterline.plans.publishing import Publication
 from meterline.plans.recheck import RuleCheckedStore
@@ -69,6 +70,21 @@ def test_replayed_records_parse_back_to_their_readings_in_order(spark, odd_dir,
     assert all(found == sorted(found) for found in times.values()) and {len(p) for p in partitions.values()} == {1}
 
 
+def test_a_restatement_merges_no_readings_of_untouched_series(spark, out, monkeypatch):
+    latest, merged = maintenance._latest_per_reading, set()
+
+    def note_and_merge(rows):
+        merged.update(row.device_id for row in rows.collect())
+        return latest(rows)
+
+    monkeypatch.setattr(maintenance, "_latest_per_reading", note_and_merge)
+    ledger = EnergyLedger(spark, out.path)
+    ledger.open(frame(spark, [reading(900, 1, device) for device in ("revised", "untouched")]))
+    ledger.apply(frame(spark, [record(0, payload(900, 3, "revised"))], schemas.RECORDS))
+    assert merged == {"revised"}
+    assert rows_of(ledger.balances(), "device_id", "final_energy") == [("revised", 3), ("untouched", 1)]
+
+
 def test_a_late_reading_adjusts_the_estimates_of_other_quarter_hours(spark, out, despite_crashes):
     ledger, late = EnergyLedger(spark, out.path), frame(spark, [record(0, payload(1_800, 3))], schemas.RECORDS)
     ledger.open(frame(spark, [reading(t, 1) for t in (890, 900, 1_800, 1_810, 2_700)]))
