@@ -18,6 +18,7 @@ REPORTS = [
     "spike_readings",
     "peak_demand",
     "fill_smooth_curve",
+    "backfill_from_files",
 ]
 
 
