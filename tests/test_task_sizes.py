@@ -19,6 +19,7 @@ REPORTS = [
     "peak_demand",
     "fill_smooth_curve",
     "backfill_from_files",
+    "conflicting_readings",
 ]
 
 
