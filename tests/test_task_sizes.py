@@ -20,6 +20,7 @@ REPORTS = [
     "fill_smooth_curve",
     "backfill_from_files",
     "conflicting_readings",
+    "level_shifts",
 ]
 
 
