@@ -21,6 +21,7 @@ REPORTS = [
     "backfill_from_files",
     "conflicting_readings",
     "level_shifts",
+    "reconcile_uploads",
 ]
 
 
