@@ -22,6 +22,7 @@ REPORTS = [
     "conflicting_readings",
     "level_shifts",
     "reconcile_uploads",
+    "ingest_funnel",
 ]
 
 
