@@ -1,10 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import repeat
+from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from meterline.llm.language_model import fit_language_model, score_texts
+from meterline.llm.linking import apply_to_groups
+from meterline.llm.rare_contexts import Events
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, words_of
@@ -83,3 +89,33 @@ def test_a_model_of_no_text_is_certain_of_everything(spark):
     model = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, [(1, "two words")]), model)) == [(1, 3, 0, 0, 0, 0)]
     assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_no_shuffle_holds_the_contexts_of_all_tokens(spark, monkeypatch):
+    shuffled, shared = [], Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+
+    def measured(rows, keys, *others):
+        if keys == ["route"]:
+            shuffled.append(rows.selectExpr("sum(length(content))").first()[0])
+        return apply_to_groups(rows, keys, *others)
+
+    monkeypatch.setattr("meterline.llm.language_model.apply_to_groups", measured)
+    fit_language_model(documents(spark, [*enumerate(_texts(0, 200))]), min_share=0.01, tokens_per_shard=200)
+    assert max(shuffled) < sum(shuffled) / 2
+    left = [file for folder in set(shared.iterdir()) - earlier for file in folder.rglob("*.parquet")]
+    assert left and not any("tokens" in pq.read_schema(file).names for file in left)
+
+
+def test_events_are_packed_whole_and_with_each_context_once():
+    chance, size = np.random.default_rng(0), 50_000
+
+    def words(*shape):
+        hashes, numbers = chance.integers(-(2**63), 0, shape), chance.integers(1, 999, shape)
+        return np.where(chance.random(shape) < 1 / 3, hashes, numbers)
+
+    ones, contexts = np.ones(size, np.int64), words(3, size // 25)
+    events = Events(ones, ones, ones, words(size), np.tile(contexts, 25)).reaching(repeat(ones), 20)
+    assert events.values.sum() == size and len(events.to_bytes()) < 6 * size
+    for some in (events, events.at(np.arange(0))):
+        assert all(map(np.array_equal, Events.from_bytes(some.to_bytes()), some))
