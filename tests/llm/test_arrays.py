@@ -3,9 +3,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterline.llm.arrays import pack, slices, unpack
+from meterline.llm.arrays import maybe_frequent, pack, remainders, slices, unpack
 from meterline.llm.linking import local_roots
-from meterline.llm.words import WordCache, Words
+from meterline.llm.words import WordCache, Words, hashed_words
 from tests.llm.corpus import least_connected, words_of
 
 unhurried = settings(deadline=None, max_examples=50)
@@ -52,3 +52,27 @@ def test_a_full_cache_keeps_its_frequent_words_and_stays_right():
         words = [b"frequent", b"rare %d" % (number % 50)]
         assert cache.look_up(pa.array(words)).to_pylist() == [list(word) for word in words]
     assert (asked.count(b"frequent"), asked.count(b"rare 20")) == (1, 2)
+
+
+@unhurried
+@given(st.lists(st.text("ab é\0\x08\t\n\r\x0e\x1c", max_size=30), min_size=1))
+def test_words_share_a_hash_exactly_if_they_are_equal(texts):
+    texts = [*texts, *(f"{'a' * size} {'a' * size}b b{'a' * size} {'a' * size}\0" for size in range(70)), *texts]
+    hashes, counts = hashed_words(pa.array(["cut off", *texts])[1:])
+    words = words_of(" ".join(texts))
+    assert counts.tolist() == [len(words_of(text)) for text in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
+@unhurried
+@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.integers(1, 10**6))
+def test_remainders_hold_for_numbers_of_any_size(numbers, divisor):
+    numbers = [-(2**63), *numbers]
+    assert remainders(np.array(numbers), divisor).tolist() == [number % divisor for number in numbers]
+
+
+def test_most_rare_hashes_and_no_frequent_one_are_ruled_out():
+    distinct = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, 10_000)
+    hashes = np.concatenate([distinct, np.repeat(distinct[:10], 19)])
+    likely = hashes[maybe_frequent(hashes, 20)]
+    assert np.isin(likely, distinct[:10]).sum() == 200 and len(likely) < 300
