@@ -107,6 +107,20 @@ def test_no_shuffle_holds_the_contexts_of_all_tokens(spark, monkeypatch):
     assert left and not any("tokens" in pq.read_schema(file).names for file in left)
 
 
+def test_the_chunks_of_a_task_share_one_row_for_each_shard(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10})
+    most_rows = []
+
+    def measured(rows, keys, *others):
+        most_rows.append(rows.groupBy(*keys).count().selectExpr("max(count)").first()[0])
+        return apply_to_groups(rows, keys, *others)
+
+    monkeypatch.setattr("meterline.llm.language_model.apply_to_groups", measured)
+    docs = documents(spark, [*enumerate(_texts(0, 200))]).coalesce(1)
+    fit_language_model(docs, min_share=0.01, tokens_per_shard=200)
+    assert set(most_rows) == {1}
+
+
 def test_events_are_packed_whole_and_with_each_context_once():
     chance, size = np.random.default_rng(0), 50_000
 
