@@ -150,3 +150,21 @@ def test_a_model_with_nothing_to_learn_gives_one_score(spark, fit, marks, expect
     docs = documents(spark, [(number, f"text {number}") for number in range(len(marks))])
     model = fit(docs, frame(spark, enumerate(marks), "doc_id bigint, mark int"), "mark")
     assert _probabilities(model, "", "any other text") == pytest.approx([expected] * 2)
+
+
+def test_one_matrix_is_collected_however_many_partitions_are_summed(spark, monkeypatch):
+    chance, width, size = np.random.default_rng(0), len(quality.STATISTICS), 70
+    statistics, labels = chance.random((60, width)), chance.integers(0, 2, 60)
+    fourier = quality.FourierMap(np.zeros(width), np.ones(width), chance.random((width, size)), chance.random(size))
+    examples = spark.createDataFrame(pa.table({"statistics": statistics.tolist(), "label": labels})).repartition(6)
+    collect, collected = type(examples).collect, []
+
+    def watched(rows):
+        collected.extend(found := collect(rows))
+        return found
+
+    monkeypatch.setattr(type(examples), "collect", watched)
+    gram, moments = quality._normal_equations(examples, fourier, 0.5)
+    features = fourier(statistics)
+    assert np.allclose(gram, features.T @ features) and np.allclose(moments, features.T @ (labels - 0.5))
+    assert sum(len(row.sums) for row in collected) == gram.nbytes + moments.nbytes

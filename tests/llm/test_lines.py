@@ -81,6 +81,20 @@ def test_several_passes_lose_no_link_and_leave_no_large_table(spark, monkeypatch
     assert left and not {"line", "key", "sketch", "signature"} & {n for f in left for n in pq.read_schema(f).names}
 
 
+def test_buckets_of_two_lines_are_matched_without_a_broadcast_of_their_keys(spark, monkeypatch):
+    line, offered = prose(random.Random(0), 40), []
+
+    def measured(table):
+        if "key" in table.columns:
+            offered.append(table.count())
+        return True
+
+    monkeypatch.setattr("meterline.llm.lines.fits_broadcast", measured)
+    found = dedup_lines(documents(spark, [(1, line), (2, f"{line} a")]))
+    assert rows_of(found, "doc_id", "text") == [(1, line), (2, "")]
+    assert set(offered) == {0}
+
+
 def test_similar_lines_match_however_far_apart_their_simhashes_are(spark):
     # The lines, their changed words and their typing errors are made up for the test.
     chance, pairs = random.Random(1), []
